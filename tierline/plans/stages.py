@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tierline.operators import cleansing, health, incidents, marts, quality
 from tierline.operators.row_counts import UNREADABLE
 from tierline.operators.versions import STAMP, stamp_lineage
-from tierline.runtime import DEFAULT_RETRY, Retry, cached, concurrently, materialize
+from tierline.runtime import DEFAULT_RETRY, Retry, cached, concurrently
 from tierline.scale.joins import lacking_keys, stack
 from tierline.scale.ranking import last_id
 from tierline.sources import tables
@@ -69,9 +69,10 @@ def publish_silver(
 def _publish_split(
     warehouse: Warehouse, judged: DataFrame, clean: str, quarantine: str, run_time: datetime
 ) -> None:
-    with cached(judged):
-        set_aside = cleansing.with_quarantine_time(cleansing.rejected(judged), run_time)
-        warehouse.replace_all({clean: cleansing.accepted(judged), quarantine: set_aside})
+    rows = cleansing.with_quarantine_time(judged, run_time)
+    destination = F.when(F.isnull(cleansing.REASON), clean).otherwise(quarantine)
+    schemas = {clean: cleansing.accepted(rows).schema, quarantine: rows.schema}
+    warehouse.replace_split(rows, destination, schemas)
 
 
 def judged_customers(warehouse: Warehouse) -> DataFrame:
@@ -153,11 +154,11 @@ def log_incidents(
     predictions = warehouse.read_or_empty(tables.HEALTH_PREDICTIONS, health.PREDICTION_SCHEMA)
     due = incidents.current_incidents(_given_or_stored_report(warehouse, checks), predictions)
     due = due.withColumn("detected_at", F.lit(run_time))
-    new = materialize(_unrecorded(warehouse, name, due, "detected_at", run_time, "source"), "raised")
-    summary = incidents.IncidentSummary.of(new)
-    if summary.raised:
-        after = last_id(warehouse.read(name), "incident_id")
-        warehouse.append(name, incidents.with_incident_ids(new, after))
+    with cached(_unrecorded(warehouse, name, due, "detected_at", run_time, "source")) as new:
+        summary = incidents.IncidentSummary.of(new)
+        if summary.raised:
+            after = last_id(warehouse.read(name), "incident_id")
+            warehouse.append(name, incidents.with_incident_ids(new, after))
     log.info("Incidents: %s", summary)
     return summary
 

@@ -46,15 +46,10 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame, eager: bool = False) -> Iterator[DataFrame]:
-    """Compute ``rows`` once for several actions. Lost blocks are rebuilt from the lineage.
-
-    ``eager`` computes all of them first, so that joins are planned with their true size.
-    """
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute ``rows`` once for several actions. Lost blocks are rebuilt from the lineage."""
     rows.persist()
     try:
-        if eager:
-            rows.write.format("noop").mode("append").save()
         yield rows
     finally:
         rows.unpersist()

@@ -14,6 +14,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording a Python call site costs several JVM calls for each column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A refresh compiles several hundred classes, and the default cache would keep only 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Lets adaptive execution size the partitions of cached results too, which avoids tiny files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 

@@ -49,8 +49,8 @@ AUDITED = BRONZE + SILVER + MARTS
 # Tables that take merges are partitioned by these whole-number expressions, so that a merge
 # rewrites only the partitions that it touches. ``Warehouse(partitioning=...)`` overrides them.
 PARTITIONING = {
-    CUSTOMERS: "year(created_at)",
-    CUSTOMERS_QUARANTINE: "year(created_at)",
+    CUSTOMERS: "pmod(hash(customer_id), 4)",
+    CUSTOMERS_QUARANTINE: "pmod(hash(customer_id), 4)",
     ORDERS: "year(order_date)",
     ORDERS_QUARANTINE: "year(order_date)",
     CUSTOMER_SALES: "pmod(hash(customer_id), 4)",

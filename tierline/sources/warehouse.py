@@ -1,8 +1,11 @@
 """The layered tables of one deployment, kept in the Spark catalog."""
 
-from collections.abc import Iterator, Mapping, Sequence
+import re
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
+from itertools import count
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.errors import AnalysisException
@@ -17,6 +20,9 @@ from tierline.sources.inputs import literal_rows
 from tierline.sources.tables import PARTITIONING
 
 PARTITION = "_partition"
+
+_FOLDER = "tierline.folder"
+_PARTITIONED_BY = "tierline.partitioned_by"
 _RUN_LOCK = "control.run_lock"
 
 
@@ -28,8 +34,8 @@ class Warehouse:
     """Reads and writes tables by their ``layer.table`` names.
 
     Each layer is a database called ``<catalog>_<layer>``, under ``location`` if that is given, so
-    any SQL client of the same metastore can query it. Tables are Parquet, which has no
-    transactions: there should be one writer per table, and ``exclusive`` helps with that.
+    any SQL client of the same metastore can query it. Tables are external Parquet tables, which
+    have no transactions: there should be one writer per table, and ``exclusive`` helps with that.
     """
 
     def __init__(
@@ -60,7 +66,11 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """The table's rows."""
-        return self._stored(name).drop(PARTITION)
+        rows = self._stored(name)
+        if PARTITION not in rows.columns:
+            return rows
+        # The filter removes nothing, but makes Spark plan with the true size of the partitions.
+        return rows.where(f"{PARTITION} IS NOT NULL").drop(PARTITION)
 
     def read_or_empty(self, name: str, schema: str) -> DataFrame:
         """The table's rows, or none if it is missing. Any other failure is raised."""
@@ -72,35 +82,48 @@ class Warehouse:
 
     def ensure(self, name: str, schema: StructType | str, batched: bool = False) -> None:
         """Create the table, empty, unless it exists. ``batched`` suits it to ``append_batch``."""
-        if self.exists(name):
-            return
-        self._ensure_layer(name)
-        columns = schema if isinstance(schema, str) else schema.toNullable().toDDL()
-        layout = ""
-        if batched or name in self.partitioning:
-            layout = f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({PARTITION} long)"
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.sql_name(name)} ({columns}) USING parquet {layout}"
-        )
+        if not self.exists(name):
+            folder = f"{self._home(name)}/{uuid4().hex}"
+            self._declare(name, schema, folder, partitioned=batched or name in self.partitioning)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace the table's data and schema, and return the stored rows."""
-        self._ensure_layer(name)
-        writer = self._with_partition(name, rows).write.format("parquet").mode("overwrite")
-        if name in self.partitioning:
-            writer = writer.partitionBy(PARTITION).option("partitionOverwriteMode", "dynamic")
-        writer.saveAsTable(self.sql_name(name))
+        """Replace the table's data and schema, and return the stored rows.
+
+        Two folders take turns, and the table moves to the new one only when that is complete. So a
+        failed write leaves the table as it was, and running queries can finish on the old rows.
+        """
+        folder = self._spare_folder(name, [name])
+        levels = [PARTITION] if name in self.partitioning else []
+        _overwrite(self._with_partition(name, rows), folder, levels)
+        self._switch(name, rows.schema, folder)
         return self.read(name)
 
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
+        """Replace several independent tables at the same time."""
+        concurrently(self.spark, *[partial(self.replace, *table) for table in tables.items()])
+
+    def replace_split(
+        self, rows: DataFrame, destination: Column, schemas: Mapping[str, StructType]
+    ) -> None:
+        """Replace several partitioned tables of one layer in a single pass over ``rows``.
+
+        ``destination`` is the name of each row's table, and ``schemas`` says what each table shows.
+        The tables become subfolders of one write, so nothing is cached or computed twice.
+        """
+        folder = self._spare_folder(f"{min(schemas)}_split", schemas)
+        partition = F.coalesce(*[F.when(destination == n, self._partition(n)) for n in schemas])
+        routed = rows.withColumns({"_table": destination, PARTITION: partition})
+        written = Observation()
+        observed = routed.observe(written, F.collect_set("_table").alias("tables"))
+        _overwrite(observed, folder, ["_table", PARTITION])
+        for name, schema in schemas.items():
+            self._switch(name, schema, f"{folder}/_table={name}", name in written.get["tables"])
+
     def seed(self, name: str, rows: DataFrame) -> None:
         """Start a missing table off with ``rows``. An existing table is left alone."""
         if not self.exists(name):
             self.replace(name, rows)
 
-    def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
-        """Replace several independent tables at the same time."""
-        concurrently(self.spark, *[partial(self.replace, *table) for table in tables.items()])
-
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows, matching columns by name and creating the table if it is missing.
 
@@ -110,8 +133,7 @@ class Warehouse:
         known = {column.lower() for column in self._stored(name).columns}
         added = StructType([field for field in rows.schema if field.name.lower() not in known])
         if added.fields:
-            columns = added.toNullable().toDDL()
-            self.spark.sql(f"ALTER TABLE {self.sql_name(name)} ADD COLUMNS ({columns})")
+            self.spark.sql(f"ALTER TABLE {self.sql_name(name)} ADD COLUMNS ({_columns(added)})")
         self._insert(name, self._with_partition(name, rows), overwrite=False)
 
     def append_batch(self, name: str, rows: DataFrame, batch_id: int) -> None:
@@ -125,15 +147,18 @@ class Warehouse:
         """Upsert the changes that meet ``keep`` into the table, and delete the keys of the others.
 
         Null is a key like any other, and repeating a merge changes nothing. Only the partitions
-        that hold a changed key or gain a row are rewritten. ``changes`` has one row per key and is
-        read more than once, so it should be stored or cached.
+        that a change belongs to are rewritten. ``changes`` has one row per key and is read more
+        than once, so it should be stored or cached.
         """
-        if name not in self.partitioning:
-            raise ValueError(f"{name} needs an entry in the warehouse's partitioning to be merged")
+        if self.get_property(name, _PARTITIONED_BY) != self.partitioning.get(name):
+            raise ValueError(f"To be merged, {name} must be stored in the warehouse's partitioning")
         stored = self._stored(name)
         kept = changes if keep is None else changes.where(keep)
         upserts = self._with_partition(name, kept).select(*stored.columns)
-        affected = having_keys(stored, changes, keys).union(upserts)
+        if self._partition_follows_from(name, keys, stored.columns):
+            affected = self._with_partition(name, changes)
+        else:
+            affected = having_keys(stored, changes, keys).union(upserts)
         touched = set(affected.agg(F.collect_set(PARTITION)).first()[0])
         if not touched:
             return
@@ -154,8 +179,7 @@ class Warehouse:
 
     def set_property(self, name: str, key: str, value: str) -> None:
         """Keep a note on the table, until the table is next replaced."""
-        note = f"{quoted(key)} = {quoted(value)}"
-        self.spark.sql(f"ALTER TABLE {self.sql_name(name)} SET TBLPROPERTIES ({note})")
+        self.spark.sql(f"ALTER TABLE {self.sql_name(name)} SET {_properties({key: value})}")
 
     @contextmanager
     def exclusive(self) -> Iterator[None]:
@@ -187,15 +211,48 @@ class Warehouse:
     def _stored(self, name: str) -> DataFrame:
         return self.spark.table(self.sql_name(name))
 
-    def _ensure_layer(self, name: str) -> None:
-        layer, database = name.split(".")[0], self.sql_name(name).split(".")[0]
-        place = "LOCATION " + quoted(f"{self.location}/{layer}") if self.location else ""
+    def _ensure_layer(self, name: str) -> str:
+        """Create the table's layer if it is missing, and return the layer's folder."""
+        database = self.sql_name(name).split(".")[0]
+        place = "LOCATION " + quoted(f"{self.location}/{database}") if self.location else ""
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {database} {place}")
+        return unquote(self.spark.catalog.getDatabase(database).locationUri)
+
+    def _home(self, name: str) -> str:
+        return f"{self._ensure_layer(name)}/{name.split('.')[1]}"
+
+    def _spare_folder(self, name: str, readers: Collection[str]) -> str:
+        """The first numbered folder of ``name`` in which none of the tables ``readers`` lies."""
+        home = self._home(name)
+        in_use = [f"{self.get_property(reader, _FOLDER)}/" for reader in readers]
+        folders = (f"{home}/{turn}" for turn in count())
+        return next(f for f in folders if not any(used.startswith(f"{f}/") for used in in_use))
+
+    def _declare(self, name: str, schema: StructType | str, folder: str, partitioned: bool) -> None:
+        layout = f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({PARTITION} bigint)"
+        notes = {_FOLDER: folder, _PARTITIONED_BY: self.partitioning.get(name, "")}
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.sql_name(name)} ({_columns(schema)}) USING parquet "
+            f"{layout if partitioned else ''} LOCATION {quoted(folder)} {_properties(notes)}"
+        )
+
+    def _switch(self, name: str, schema: StructType, folder: str, is_written: bool = True) -> None:
+        """Point the name at a new folder. Dropping an external table leaves its files alone."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.sql_name(name)}")
+        self._declare(name, schema, folder, partitioned=name in self.partitioning)
+        if is_written and name in self.partitioning:
+            self.spark.catalog.recoverPartitions(self.sql_name(name))
+
+    def _partition(self, name: str) -> Column:
+        return F.expr(f"bigint(coalesce({self.partitioning[name]}, 0))")
+
+    def _partition_follows_from(self, name: str, keys: Sequence[str], columns: list[str]) -> bool:
+        return set(re.findall(r"\w+", self.partitioning[name])).intersection(columns) <= set(keys)
 
     def _with_partition(self, name: str, rows: DataFrame) -> DataFrame:
         if name not in self.partitioning:
             return rows
-        return rows.withColumn(PARTITION, F.expr(f"bigint(coalesce({self.partitioning[name]}, 0))"))
+        return rows.withColumn(PARTITION, self._partition(name))
 
     def _insert(self, name: str, rows: DataFrame, overwrite: bool) -> None:
         # The union puts the columns in the table's order, and runs the write in the warehouse's
@@ -210,3 +267,17 @@ class Warehouse:
             f"INSERT OVERWRITE {self.sql_name(name)} PARTITION ({PARTITION} = {partition}) "
             f"SELECT {nulls} WHERE false"
         )
+
+
+def _overwrite(rows: DataFrame, folder: str, levels: list[str]) -> None:
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(levels).parquet(folder)
+
+
+def _columns(schema: StructType | str) -> str:
+    return schema if isinstance(schema, str) else schema.toNullable().toDDL()
+
+
+def _properties(notes: Mapping[str, str]) -> str:
+    pairs = ", ".join(f"{quoted(key)} = {quoted(value)}" for key, value in notes.items())
+    return f"TBLPROPERTIES ({pairs})"

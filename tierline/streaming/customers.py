@@ -22,7 +22,7 @@ def upsert_customers(warehouse: Warehouse, versions: DataFrame, run: StreamRun)
     warehouse.ensure(CUSTOMERS_QUARANTINE, cleansing.with_quarantine_time(judged, utc_now()).schema)
 
     def upsert(batch: DataFrame, _batch_id: int) -> None:
-        with cached(cleansing.with_quarantine_time(batch, utc_now()), eager=True) as changes:
+        with cached(cleansing.with_quarantine_time(batch, utc_now())) as changes:
             merges = split_merges(warehouse, changes, "customer_id", CUSTOMERS, CUSTOMERS_QUARANTINE)
             concurrently(warehouse.spark, *merges)
 

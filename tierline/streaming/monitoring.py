@@ -53,7 +53,7 @@ def _keep_current(
     warehouse.ensure(name, (groups.drop(only_if) if only_if else groups).schema)
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        with cached(batch, eager=True):
+        with cached(batch):
             warehouse.merge(name, batch, keys, keep=F.col(only_if) if only_if else None)
 
     return run.writer(groups, "update").foreachBatch(merge).start()

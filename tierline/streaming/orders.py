@@ -104,7 +104,7 @@ def maintain_revenue(
         warehouse.append_batch(tables.ORDER_LEDGER, _new_leaders(earlier, batch), batch_id)
         entries = warehouse.read_batches(tables.ORDER_LEDGER, batch_id, batch_id)
         mart = warehouse.read(tables.DAILY_CITY_REVENUE)
-        with cached(_moved(mart, entries, clean_customers, batch_id), eager=True) as changes:
+        with cached(_moved(mart, entries, clean_customers, batch_id)) as changes:
             # Valid amounts are positive, so a group has orders exactly if it has revenue.
             warehouse.merge(tables.DAILY_CITY_REVENUE, changes, _MART_KEY, F.col("revenue") > 0)
 
