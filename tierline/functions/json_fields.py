@@ -1,7 +1,9 @@
 """Strict reading of JSON request bodies.
 
-Fields are read as variants, which keep what a schema of plain types would blur: a number is not a
-string, and an explicit null is not an absent field. A field sent twice has its last value.
+``from_json`` alone is too forgiving for validation: it reads the number 7 as the string "7", an
+explicit null as an absent field, and ignores whatever follows the first value. So each scalar is
+first rewritten as a string that shows what it was: ``"Ann"`` as ``":Ann"``, ``7.50`` as ``"7.50:"``
+and ``null`` as ``"null:"``. That also keeps every digit of a number.
 """
 
 from collections.abc import Sequence
@@ -9,6 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A string that is cut off runs to the end of the body, so that nothing inside it is rewritten.
+_STRING = r'"((?:[^"\\]++|\\.)*+)(?:"|\\?\z)'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+_SCALAR = rf"(?s){_STRING}|(?<![0-9])({_NUMBER}|null)(?!\s*+:)"
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -19,66 +26,55 @@ _STRICT = {
 def with_json_fields(rows: DataFrame, column: str, names: Sequence[str]) -> DataFrame:
     """Add ``fields``, which is null unless ``column`` holds exactly one well-formed JSON object.
 
-    It has a member ``struct<kind, text>`` for each of ``names``. ``kind`` is null for an absent
-    field, ``VOID`` for an explicit null, and otherwise the value's SQL type, such as ``STRING``.
+    It has a member for each of ``names``, to be read with the functions below. A field that was
+    sent twice has its last value.
     """
-    body = F.col(column)
-    # Spark's parser ignores whatever follows the first value. So the body is followed by a seal
-    # that it cannot forge, which the parser reaches only if the body was one whole value.
-    seal = F.xxhash64(body).cast("string")
-    sealed = F.concat(F.lit('{"items":['), body, F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
-    members = ", ".join(f"`{name}`: variant" for name in [*names, "_seal"])
-    parsed = F.from_json(sealed, f"items array<struct<{members}>>, unread string", _STRICT)
-
-    items = F.col("_parsed.items")
-    sent, closing = F.get(items, 0), F.get(items, 1)
-    is_object = sent.isNotNull() & (F.size(items) == 2) & (closing["_seal"].cast("string") == seal)
-    # A nested value that repeats a key cannot become a variant, though its field was sent.
-    unread_keys = F.when(F.col("_parsed.unread").isNotNull(), F.json_object_keys(body))
-
-    def member(name: str) -> Column:
-        unread = F.when(F.array_contains(unread_keys, name), "OBJECT")
-        kind = F.coalesce(F.schema_of_variant(sent[name]), unread)
-        return F.struct(kind.alias("kind"), sent[name].cast("string").alias("text")).alias(name)
-
-    fields = F.when(is_object, F.struct(*map(member, names)))
-    return rows.withColumn("_parsed", parsed).withColumn("fields", fields).drop("_parsed")
+    marked = F.regexp_replace(column, _SCALAR, '"$2:$1"')
+    # The parser finds the closing object in second place only if the body was one whole value.
+    sealed = F.concat(F.lit('{"items":['), marked, F.lit(',{"end":true}]}'))
+    members = "".join(f"`:{name}` string, " for name in names)
+    schema = f"items array<struct<{members}end boolean>>, unread string"
+    is_object = F.expr(
+        "_json.unread IS NULL AND get(_json.items, 0) IS NOT NULL AND get(_json.items, 1).end"
+    )
+    fields = F.struct(*[F.expr(f"get(_json.items, 0).`:{name}` AS `{name}`") for name in names])
+    parsed = rows.withColumn("_json", F.from_json(sealed, schema, _STRICT))
+    return parsed.withColumn("fields", F.when(is_object, fields)).drop("_json")
 
 
 def is_sent(field: Column) -> Column:
     """Whether the body has the field, even as null."""
-    return field["kind"].isNotNull()
+    return field.isNotNull()
 
 
 def has_no_value(field: Column) -> Column:
     """Whether the field is absent or null."""
-    return field["kind"].isNull() | (field["kind"] == "VOID")
+    return field.isNull() | (field == "null:")
 
 
 def json_string(field: Column) -> Column:
     """The unescaped text of a JSON string; null for any other value."""
-    return F.when(field["kind"] == "STRING", field["text"])
+    return F.when(field.startswith(":"), F.substr(field, F.lit(2)))
 
 
 def json_decimal(field: Column, decimal_type: str) -> Column:
-    """An unsigned number, or a string of its digits, rounded half up; null if it doesn't fit."""
-    digits = _plain_notation(field)
-    return F.when(digits.rlike(r"^[0-9]+(\.[0-9]+)?\z"), digits.try_cast(decimal_type))
+    """A positive number, or a string of its digits, rounded half up; null if it doesn't fit."""
+    digits = F.btrim(field, F.lit(":"))
+    is_numeric = field.rlike(rf"^(?::[0-9]++(?:\.[0-9]++)?|{_NUMBER}:)\z")
+    # The rough range keeps an exponent such as e-999999999 from being worked out exactly.
+    is_moderate = digits.try_cast("double").between(1e-40, 1e40)
+    return F.when(is_numeric & is_moderate, digits).try_cast(decimal_type)
 
 
 def json_whole_number(field: Column) -> Column:
-    """An unsigned whole number such as ``2``, ``2.0`` or ``"2"``; null if it isn't an int."""
-    whole = F.regexp_extract(_plain_notation(field), r"^0*([0-9]{1,10})(\.0+)?\z", 1)
-    return F.nullif(whole, F.lit("")).try_cast("int")
+    """A positive whole number such as ``20``, ``2e1`` or ``"20.0"``; null if it isn't an int."""
+    rounded = json_decimal(field, "decimal(10,0)").try_cast("int")
+    sent_digits = F.regexp_replace(field, "[eE].*|[.:]", "")
+    # Rounding lost nothing if it left the significant digits as they were.
+    return F.when(F.btrim(sent_digits, F.lit("0")) == F.btrim(rounded, F.lit("0")), rounded)
 
 
 def json_date(field: Column) -> Column:
     """A real date written exactly as yyyy-mm-dd; null for anything else."""
-    text = json_string(field)
-    return F.when(text.rlike(r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text.try_cast("date"))
-
-
-def _plain_notation(field: Column) -> Column:
-    """The field's text, with the exponent of a number such as ``1e7`` written out."""
-    written_out = field["text"].try_cast("decimal(38,24)").cast("string")
-    return F.when(field["kind"] == "DOUBLE", written_out).otherwise(field["text"])
+    is_iso = field.rlike(r"^:(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
+    return F.when(is_iso, json_string(field)).try_cast("date")
