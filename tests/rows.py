@@ -30,7 +30,7 @@ def customer(customer_id: int | None, day: int = 0, **fields) -> dict:
     } | fields
 
 
-def order(order_id: int | None, customer_id: int | None, amount="10", day: int = 0, **fields) -> dict:
+def order(order_id: int | None, customer_id: int | None, amount="10", day=0, **fields) -> dict:
     """A sound order version that landed on ``day``."""
     return {
         "order_id": order_id,

@@ -63,13 +63,16 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         database.execute("SET TimeZone = 'UTC'")
         for name in SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            database.read_parquet(str(files)).create_view(name)
         return database.sql(sql).to_arrow_table()
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns and rows in any row order. Only doubles may differ, by rounding."""
-    tables = [side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected)]
+    tables = [
+        side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected)
+    ]
     assert tables[0].column_names == tables[1].column_names
     assert tables[0].num_rows == tables[1].num_rows
     exact_first = sorted(tables[0].schema, key=lambda field: pa.types.is_floating(field.type))

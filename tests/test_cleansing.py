@@ -17,7 +17,9 @@ def judged(spark, *rows):
 
 
 def test_standard_forms(spark):
-    typed = customer(1, name=" o'NEIL mary-JANE\t", email=" A@B.Com ", phone="+1 (२) 3", city=" ÉVORA")
+    typed = customer(
+        1, name=" o'NEIL mary-JANE\t", email=" A@B.Com ", phone="+1 (२) 3", city=" ÉVORA"
+    )
     assert values(judged(spark, typed), "name", "email", "phone", "city") == [
         ("O'neil Mary-jane\t", "a@b.com", "13", "Évora")
     ]
@@ -40,19 +42,20 @@ def test_a_newer_bad_version_hides_an_older_good_one(spark):
     assert values(result, REASON) == ["email_invalid_format"]
 
 
-@settings(max_examples=10, deadline=None, database=None)
-@given(
-    st.lists(
-        st.tuples(st.sampled_from([None, 1, 2]), st.integers(0, 1), st.none() | st.text("aZ é", max_size=2))
-    ).flatmap(lambda rows: st.tuples(st.just(rows), st.permutations(rows * 2)))
+VERSIONS = st.builds(
+    customer,
+    st.sampled_from([None, 1, 2]),
+    day=st.integers(0, 1),
+    name=st.none() | st.text("aZ é", max_size=2),
 )
-def test_order_and_repeats_never_matter_and_no_key_is_lost(spark, deliveries):
-    results = [
-        records(judged(spark, *[customer(key, day, name=name) for key, day, name in rows]).sort("customer_id"))
-        for rows in deliveries
-    ]
-    assert results[0] == results[1]
-    assert len(results[0]) == len({key for key, _, _ in deliveries[0]})
+
+
+@settings(max_examples=10, deadline=None, database=None)
+@given(rows=st.lists(VERSIONS), data=st.data())
+def test_order_and_repeats_never_matter_and_no_key_is_lost(spark, rows, data):
+    once = values(judged(spark, *rows))
+    assert values(judged(spark, *data.draw(st.permutations(rows * 2)))) == once
+    assert len(once) == len({row["customer_id"] for row in rows})
 
 
 def test_order_reasons_and_the_cascade_from_a_rejected_customer(any_spark):
@@ -87,10 +90,15 @@ def test_marts_by_hand(spark):
     sales = marts.LandedSales(
         table(spark, "customers_raw", customers), table(spark, "orders_raw", orders)
     )
-    figures = by_key(sales.by_customer(), "customer_id", "total_revenue", "order_count", "avg_order_value")
+    figures = by_key(
+        sales.by_customer(), "customer_id", "total_revenue", "order_count", "avg_order_value"
+    )
     assert figures == {1: (money("100.02"), 2, money("33.34")), 2: (60, 1, 60), 3: (60, 1, 60)}
     assert values(sales.by_city()) == [("Chennai", money("100.02"), 2), ("Mumbai", 120, 2)]
-    assert values(sales.by_day()) == [(None, money("0.01"), 1), (date(2025, 5, 1), money("220.01"), 3)]
+    assert values(sales.by_day()) == [
+        (None, money("0.01"), 1),
+        (date(2025, 5, 1), money("220.01"), 3),
+    ]
     leaders = reports.top_customers(sales.by_customer(), size=2)
     assert by_key(leaders, "position", "customer_id") == {1: 1, 2: 2}
     seen = reports.kpi_summary(sales.by_day(), sales.customers)
@@ -103,13 +111,15 @@ def test_stored_orders_without_a_customer_count_under_unknown(spark):
 
 
 def test_the_live_dashboard_keeps_null_unknown_and_empty_cities_apart(spark):
-    customers = [customer(1, city=None), customer(2, city="Unknown"), customer(3, city=""), customer(4)]
+    customers = [
+        customer(1, city=None),
+        customer(2, city="Unknown"),
+        customer(3, city=""),
+        customer(4),
+    ]
     orders = [order(1, 1, "5"), order(2, 2, "7"), order(3, 3, "5"), order(4, 99, "100")]
-    (metrics,) = records(
-        reports.dashboard_metrics(
-            table(spark, "shop_customers", customers), table(spark, "shop_orders", orders), top_size=2
-        )
-    )
+    shop = table(spark, "shop_customers", customers), table(spark, "shop_orders", orders)
+    (metrics,) = records(reports.dashboard_metrics(*shop, top_size=2))
     assert (metrics["total_revenue"], metrics["total_customers"]) == (117, 4)
     assert [leader["customer_id"] for leader in metrics["top_customers"]] == [2, 1]
     cities = [tuple(entry.values()) for entry in metrics["revenue_by_city"]]
@@ -119,9 +129,8 @@ def test_the_live_dashboard_keeps_null_unknown_and_empty_cities_apart(spark):
 def test_a_page_is_a_range_of_offsets(spark):
     rows = spark.range(25).selectExpr("1000 - id * id AS order_id")
     pages = lookups.paginate(rows, "order_id", page_size=10)
-    assert_same_rows(
-        lookups.page(rows, "order_id", skip=20, limit=10), pages.where("page_no = 2").select("order_id")
-    )
+    last_page = pages.where("page_no = 2").select("order_id")
+    assert_same_rows(lookups.page(rows, "order_id", skip=20, limit=10), last_page)
 
 
 def test_checks_count_keys_not_rows_and_only_critical_ones_close_the_gate(spark):

@@ -9,10 +9,9 @@ from tierline.jobs import all_jobs
 
 @pytest.fixture
 def data_dir(spark, tmp_path):
-    rows = [customer(1)], [order(1, 1)]
-    return write_inputs(
-        tmp_path / "in", customers_raw=rows[0], orders_raw=rows[1], shop_customers=rows[0], shop_orders=rows[1]
-    )
+    customers = dict.fromkeys(["customers_raw", "shop_customers"], [customer(1)])
+    orders = dict.fromkeys(["orders_raw", "shop_orders"], [order(1, 1)])
+    return write_inputs(tmp_path / "in", **customers, **orders)
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -29,7 +28,7 @@ def test_a_job_stores_into_the_named_warehouse_and_exports_its_result(spark, dat
 
 
 def test_a_locked_warehouse_fails_the_refresh_until_it_is_unlocked(spark, data_dir, capsys):
-    refresh = ["refresh", "--catalog", "cli_night", "--data-dir", data_dir, "--stop-after", "bronze"]
+    refresh = ["refresh", "--catalog=cli_night", "--data-dir", data_dir, "--stop-after=bronze"]
     with Warehouse(spark, "cli_night").exclusive():
         assert main(refresh) == 1
         assert main(["unlock", "--catalog", "cli_night"]) == 0

@@ -14,7 +14,8 @@ def search_groups(customers: list[dict]) -> dict:
     for row in customers:
         email = (row.get("email") or "").strip(" ").lower()
         phone = re.sub("[^0-9]", "", row.get("phone") or "")
-        for value, links in ((email, re.match(EMAIL_PATTERN + "$", email)), (phone, len(phone) >= 7)):
+        is_email = re.match(EMAIL_PATTERN + "$", email)
+        for value, links in ((email, is_email), (phone, len(phone) >= 7)):
             if links:
                 contacts[row["customer_id"]].append(value)
                 holders[value].add(row["customer_id"])
@@ -23,7 +24,9 @@ def search_groups(customers: list[dict]) -> dict:
         group, reached = set(), {row["customer_id"]}
         while reached != group:
             group = reached
-            reached = group.union(*[holders[value] for member in group for value in contacts[member]])
+            reached = group.union(
+                *[holders[value] for member in group for value in contacts[member]]
+            )
         groups[row["customer_id"]] = (min(group), len(group))
     return groups
 

@@ -47,14 +47,18 @@ def test_merges_equal_a_rebuild_and_a_repeat_changes_nothing(warehouse, landed,
 
     assert update() > 0
     assert_rebuilt(warehouse, *landed)
-    assert_same_rows(warehouse.read(tables.CUSTOMER_SALES).drop(marts.BUILT_AT), sales.by_customer())
+    assert_same_rows(
+        warehouse.read(tables.CUSTOMER_SALES).drop(marts.BUILT_AT), sales.by_customer()
+    )
     assert_same_rows(warehouse.read(tables.DAILY_REVENUE).drop(marts.BUILT_AT), sales.by_day())
     merged = contents()
     assert update() == 0
     assert contents() == merged
 
 
-def test_an_interrupted_merge_loses_no_row_between_the_tables(warehouse, landed, increment, monkeypatch):
+def test_an_interrupted_merge_loses_no_row_between_the_tables(
+    warehouse, landed, increment, monkeypatch
+):
     merge = warehouse.merge
 
     def fail_on_the_quarantine(name, *arguments, **options):
@@ -69,7 +73,9 @@ def test_an_interrupted_merge_loses_no_row_between_the_tables(warehouse, landed,
     assert_rebuilt(warehouse, *landed)
 
 
-def test_customers_alone_move_their_orders_and_a_late_old_version_does_nothing(spark, warehouse, increment):
+def test_customers_alone_move_their_orders_and_a_late_old_version_does_nothing(
+    spark, warehouse, increment
+):
     arrivals = [customer(3, day=1), customer(1, day=-99, email=None)]
     increments.merge_increment(warehouse, table(spark, "customers_raw", arrivals))
     reasons = by_key(stages.judged_orders(warehouse), "order_id", cleansing.REASON)

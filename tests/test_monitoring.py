@@ -20,7 +20,9 @@ EXACTLY_TWO = [0, 0, 0, 0, 1, 5]
 
 
 def history(spark, **series: list[int]):
-    return table(spark, "count_history", [row for name, s in series.items() for row in audits(s, name)])
+    return table(
+        spark, "count_history", [row for name, s in series.items() for row in audits(s, name)]
+    )
 
 
 def test_z_scores_at_their_boundaries(spark):
@@ -62,7 +64,8 @@ def clip_in_python(rows: list[dict]) -> dict:
             kept, passes = inliers, passes + 1
         spread = pytest.approx(statistics.stdev(kept)) if len(kept) > 1 else None
         mean = pytest.approx(float(statistics.mean(kept)))
-        results[key] = (passes, len(kept), len(counts) - len(kept), mean, spread, counts[-1] not in kept)
+        removed = len(counts) - len(kept)
+        results[key] = (passes, len(kept), removed, mean, spread, counts[-1] not in kept)
     return results
 
 
@@ -107,7 +110,9 @@ def test_steady_growth_is_no_anomaly_even_for_huge_counts(any_spark):
 
 def test_risk_levels(spark):
     findings = [(1, 0, None), (0, 2, None), (1, 2, None), (4, 0, None), (None, None, None)]
-    rows = literal_rows(spark, findings, "anomaly_count int, dq_fail_count int, dq_pass_rate double")
+    rows = literal_rows(
+        spark, findings, "anomaly_count int, dq_fail_count int, dq_pass_rate double"
+    )
     assert by_key(health.DEFAULT_SCALE.score(rows), "risk_score", "risk_level") == {
         0: "LOW",
         30: "LOW",
@@ -119,19 +124,23 @@ def test_risk_levels(spark):
 
 def test_recommendations(spark):
     counts = history(spark, b=[1] * 5 + [9], a=[1] * 5 + [-1])
-    checks = table(spark, "check_history", [*report(1, 0, catalog="z"), *report(2, 1, 1, 1, 1, catalog="z")])
+    checks = table(
+        spark, "check_history", [*report(1, 0, catalog="z"), *report(2, 1, 1, 1, 1, catalog="z")]
+    )
     predictions = health.predict_health(counts, checks)
     assert by_key(predictions, "catalog_name", "dq_pass_rate", "recommendation") == {
         "a": (100, "Monitor closely. Anomalies: a: count=-1 z=2.04; b: count=9 z=2.04. "),
         "z": (0, "Immediate attention required. 4 DQ check(s) failing."),
     }
-    assert values(check_history.status_counts(checks)) == [("FAIL", 4), ("PASS", 1)]
+    assert values(check_history.status_counts(checks)) == [("FAIL", 4, 1), ("PASS", 1, 1)]
 
 
 def test_later_history_never_changes_an_earlier_score(spark):
     dice = random.Random(3)
     counts = history(spark, **{name: dice.choices([5, 900], [9, 1], k=20) for name in "abc"})
-    checks = table(spark, "check_history", [r for n in range(1, 21) for r in report(n, n % 3, n % 2)])
+    checks = table(
+        spark, "check_history", [r for n in range(1, 21) for r in report(n, n % 3, n % 2)]
+    )
     early = health.backfill_health(
         counts.where(counts.audit_ts < at(12)), checks.where(checks.run_ts < at(12))
     )

@@ -17,7 +17,10 @@ AT_ONCE = Retry(wait_seconds=0)
 
 @pytest.fixture
 def extract(spark):
-    rows = {"customers": [customer(1), customer(2, email=None)], "orders": [order(1, 1), order(2, 9)]}
+    rows = {
+        "customers": [customer(1), customer(2, email=None)],
+        "orders": [order(1, 1), order(2, 9)],
+    }
     return lambda entity: table(spark, f"shop_{entity}", rows[entity])
 
 
@@ -75,7 +78,8 @@ def test_a_run_killed_right_after_an_append_records_history_once(warehouse, extr
     assert values(audit, "audit_ts") == [finished.run_time] * 9
     assert all(values(audit, "run_user"))
     assert values(warehouse.read(tables.HEALTH_PREDICTIONS), "risk_level") == ["LOW"]
-    assert values(warehouse.read(tables.ORDERS_QUARANTINE), "_quarantined_at") == [finished.run_time]
+    quarantine = warehouse.read(tables.ORDERS_QUARANTINE)
+    assert values(quarantine, "_quarantined_at") == [finished.run_time]
     assert values(warehouse.read(tables.CITY_REVENUE), "_built_at") == [finished.run_time]
 
     following = run_refresh(warehouse, extract, resume=True, stop_after="bronze")

@@ -29,7 +29,9 @@ def test_only_one_well_formed_object_is_a_body(spark):
 
 def test_damaged_bodies_are_read_as_a_strict_parser_reads_them(spark):
     dice = random.Random(4)
-    intact = r'''{"name": "A \"b\" \\ \u00e9", "n": [-1.5e3, null, {"name": 0}], "city": 12, "t": true}'''
+    intact = (
+        r'{"name": "A \"b\" \\ \u00e9", "n": [-1.5e3, null, {"name": 0}], "city": 12, "t": true}'
+    )
     bodies = {json.dumps({"name": 'long \\"' * 50_000})}
     for _ in range(20_000):
         letters = list(intact[: dice.choice([len(intact)] * 9 + [dice.randrange(1, len(intact))])])
@@ -46,10 +48,11 @@ def test_damaged_bodies_are_read_as_a_strict_parser_reads_them(spark):
         return True, name if isinstance(name, str) else None, "city" in sent
 
     bodies = [body for body in bodies if body.startswith("{")]
-    rows = with_json_fields(literal_rows(spark, zip(bodies), "body string"), "body", ["name", "city"])
-    found = rows.select(
-        "body", rows.fields.isNotNull(), json_string(rows.fields["name"]), is_sent(rows.fields["city"])
+    rows = with_json_fields(
+        literal_rows(spark, zip(bodies), "body string"), "body", ["name", "city"]
     )
+    sent = rows.fields
+    found = rows.select("body", sent.isNotNull(), json_string(sent["name"]), is_sent(sent["city"]))
     assert {row[0]: row[1:] for row in values(found)} == {body: read(body) for body in bodies}
 
 
@@ -58,7 +61,7 @@ def test_patch_fields(spark):
         " {}\n": [],
         '{"phone": null, "city": "", "extra": {"name": 1, "name": 2}, "_seal": 1, "Name": 1}': [],
         '{"name": null, "email": null}': ["name", "email"],
-        '{"city": [], "phone": 12345, "email": true, "name": 7}': ["name", "email", "phone", "city"],
+        '{"city": [], "phone": 12345, "email": true, "name": 7}': [*requests.CUSTOMER_FIELDS],
         '{"name": 1, "name": "last"}': [],
         '{"name": "first", "n\\u0061me": null}': ["name"],
         '{"email": "a@b.co\\n"}': ["email"],
@@ -68,7 +71,8 @@ def test_patch_fields(spark):
         '{"city": [{"k": 1, "k": 2}, 3], "name": "fine"}': ["city"],
         '{"city": {"in": {"k": 1, "k": 2}, "name": 1}, "phone": "1"}': ["city"],
         json.dumps({"name": "😀" * 200, "phone": "1" * 30, "city": "é" * 120}): [],
-        json.dumps({"name": "😀" * 201, "phone": "1" * 31, "city": "é" * 121}): ["name", "phone", "city"],
+        json.dumps({"name": "😀" * 201, "phone": "1" * 31}): ["name", "phone"],
+        json.dumps({"city": "é" * 121}): ["city"],
         json.dumps({"email": "a" * 250 + "@b.co"}): [],
         json.dumps({"email": "a" * 251 + "@b.co"}): ["email"],
     }
@@ -91,7 +95,15 @@ def typed(spark, field, texts) -> dict:
 
 
 def test_quantities(spark):
-    good = {"2": 2, "2.0": 2, '"2"': 2, '"002.000"': 2, "1e2": 100, "2.5E+7": 25_000_000, "100.0": 100}
+    good = {
+        "2": 2,
+        "2.0": 2,
+        '"2"': 2,
+        '"002.000"': 2,
+        "1e2": 100,
+        "2.5E+7": 25_000_000,
+        "100.0": 100,
+    }
     good["2147483647"] = 2**31 - 1
     bad = ["0", "-1", "1.5", "2147483648", "1e400", "1e-400", "true", "null", "[1]", '""', '"1e2"']
     bad += ['" 1"', '"+1"', '"1."', '"1\\n"', '"१"', '"1.' + "0" * 50 + '1"', "1." + "0" * 50 + "1"]
@@ -100,16 +112,20 @@ def test_quantities(spark):
 
 def test_amounts_are_rounded_half_up_before_they_are_judged(spark):
     good = {"0.005": "0.01", "1.005": "1.01", '"2.675"': "2.68", "1e7": "10000000", "5e-3": "0.01"}
-    good |= {"9999999999.994": "9999999999.99", '"0.' + "9" * 60 + '"': "1", '"' + "0" * 50 + '1"': "1"}
+    good["9999999999.994"] = "9999999999.99"
+    good |= {'"0.' + "9" * 60 + '"': "1", '"' + "0" * 50 + '1"': "1"}
     good |= {"1.004" + "9" * 50: "1.00", "1.00499999999999999999e0": "1.00"}
-    bad = ["0.004", "0", "-0.5", "9999999999.995", "1e99", "1e-999999999", '"12,50"', '".5"', '"NaN"', "{}", "9" * 60]
+    bad = ["0.004", "0", "-0.5", "9999999999.995", "1e99", "1e-999999999"]
+    bad += ['"12,50"', '".5"', '"NaN"', "{}", "9" * 60]
     expected = {text: money(amount) for text, amount in good.items()} | dict.fromkeys(bad)
     assert typed(spark, "amount", list(expected)) == expected
 
 
 def test_dates(spark):
-    good = {'"2024-02-29"': date(2024, 2, 29), '"0001-01-01"': date.min, '"1582-10-10"': date(1582, 10, 10)}
-    bad = ['"2025-02-29"', '"2025"', '"2025-7-1"', '"2025-07-01 "', '"2025-07-01T00:00"', "20250701"]
+    good = {'"2024-02-29"': date(2024, 2, 29), '"0001-01-01"': date.min}
+    good['"1582-10-10"'] = date(1582, 10, 10)
+    bad = ['"2025-02-29"', '"2025"', '"2025-7-1"', '"2025-07-01 "']
+    bad += ['"2025-07-01T00:00"', "20250701"]
     assert typed(spark, "order_date", [*good, *bad]) == good | dict.fromkeys(bad)
 
 
@@ -136,7 +152,7 @@ def test_the_full_address_grammar(spark):
         "domain_reserved": ["a@shop.test", "a@printer.LOCAL"],
         "address_length": ["a" * 64 + "@" + ("b" * 63 + ".") * 3 + "com"],
     }
-    problems["domain_syntax"] += ["a@[10.0.0.1]", "a@ab--c.com", "a@☃.com", "a@" + "b" * 64 + ".com"]
+    problems["domain_syntax"] += ["a@[10.0.0.1]", "a@ab--c.com", "a@☃.com", f"a@{'b' * 64}.com"]
     expected = {email: (form, None) for email, form in normalized.items()}
     expected |= {email: (None, problem) for problem, emails in problems.items() for email in emails}
 

@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import Window
@@ -132,7 +133,7 @@ def test_null_is_a_key_like_any_other(spark):
 def test_components_of_a_chain_a_star_and_a_ring(spark, edges_per_task):
     nodes = random.Random(2).sample(range(-(10**12), 10**12), 200)
     chain, star, ring = nodes[:120], nodes[120:190], nodes[190:]
-    edges = [*zip(chain, chain[1:]), *[(leaf, star[0]) for leaf in star], *zip(ring, ring[1:] + ring)]
+    edges = [*pairwise(chain), *[(leaf, star[0]) for leaf in star], *pairwise(ring + ring[:1])]
     labels = connected_components(literal_rows(spark, edges * 2, "a long, b long"), edges_per_task)
     groups = defaultdict(set)
     for node, component in by_key(labels, "node", "component").items():

@@ -70,7 +70,9 @@ def serve_one_by_one(data_dir: str) -> tuple[dict, dict]:
         for name in ("validate_customer_requests", "validate_order_requests")
         for row in run_sql(sql[name], data_dir).to_pylist()
     }
-    stored = {row["customer_id"]: row for row in run_sql("FROM shop_customers", data_dir).to_pylist()}
+    stored = {
+        row["customer_id"]: row for row in run_sql("FROM shop_customers", data_dir).to_pylist()
+    }
     original_ids, next_id = set(stored), max(stored) + 1
     holders, statuses = Counter(row["email"] for row in stored.values()), {}
     queue = run_sql(sql["parsed_requests"] + " ORDER BY request_id", data_dir).to_pylist()

@@ -38,7 +38,8 @@ def feed(spark, warehouse, tmp_path, monkeypatch):
                 write(*arguments, **options)
                 raise OSError("power cut")
 
-            with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="power"):
+            dies = pytest.raises(StreamingQueryException, match="power cut")
+            with monkeypatch.context() as patched, dies:
                 patched.setattr(warehouse, crash_after, write_and_die)
                 start()
         start()
@@ -51,7 +52,8 @@ def test_a_customer_moves_between_the_tables_by_version_and_not_by_arrival(wareh
     deliver([customer(1, 1), customer(2, 1, email=None), customer(3, 1, name="a")])
     late = [customer(1, 2, email="bad"), customer(2, 2), customer(3, 1, name="Z"), customer(3, 0)]
     deliver(late, crash_after="merge")
-    assert by_key(warehouse.read(tables.CUSTOMERS), "customer_id", "name") == {2: "Person 2", 3: "A"}
+    clean = warehouse.read(tables.CUSTOMERS)
+    assert by_key(clean, "customer_id", "name") == {2: "Person 2", 3: "A"}
     assert values(warehouse.read(tables.CUSTOMERS_QUARANTINE), "customer_id") == [1]
 
 
@@ -60,17 +62,21 @@ def test_corrections_take_back_revenue_exactly_once(spark, warehouse, feed):
     deliver = partial(feed, "orders_raw", partial(orders.maintain_revenue, clean_customers=buyers))
 
     def mart():
-        return values(warehouse.read(tables.DAILY_CITY_REVENUE), "order_date", "city", "revenue", "order_count")
+        return values(warehouse.read(tables.DAILY_CITY_REVENUE).drop("_last_batch"))
 
     deliver([order(1, 1, "10", 1, order_date=None), order(2, 1, "20", 1), order(None, 1, "1", 1)])
     may_day = date(2025, 5, 1)
     assert mart() == [(None, "Chennai", 10, 1), (may_day, "Chennai", 21, 1)]
-    deliver([order(1, 2, "15", 2), order(2, 1, "-1", 2), order(None, 1, "99", 0)], crash_after="merge")
+    deliver(
+        [order(1, 2, "15", 2), order(2, 1, "-1", 2), order(None, 1, "99", 0)], crash_after="merge"
+    )
     assert mart() == [(may_day, "Chennai", 1, 0), (may_day, "Pune", 15, 1)]
 
 
 def test_a_repeated_batch_routes_no_row_twice(spark, warehouse, feed):
-    job = partial(orders.route_orders, clean_customers=table(spark, "shop_customers", [customer(1)]))
+    job = partial(
+        orders.route_orders, clean_customers=table(spark, "shop_customers", [customer(1)])
+    )
     feed("orders_raw", job, [order(1, 1), order(1, 1), order(2, 9)], crash_after="append_batch")
     assert values(warehouse.read(tables.ROUTED_ORDERS), "order_id") == [1, 1]
     quarantine = warehouse.read(tables.ROUTED_ORDERS_QUARANTINE)
@@ -83,7 +89,8 @@ def test_a_request_redelivered_after_a_restart_creates_no_second_order(spark, wa
     feed("api_requests", job, [new_order(5, 1), new_order(6, 9)])
     again = [new_order(5, 1), new_order(6, 9), new_order(2, 1), new_order(2, 1)]
     feed("api_requests", job, again, crash_after="append_batch")
-    assert by_key(warehouse.read(tables.STREAMED_ORDERS), "request_id", "order_id") == {5: 101, 2: 102}
+    created = warehouse.read(tables.STREAMED_ORDERS)
+    assert by_key(created, "request_id", "order_id") == {5: 101, 2: 102}
     refused = warehouse.read(tables.REJECTED_ORDER_REQUESTS)
     assert by_key(refused, "request_id", "status_code") == {6: 400}
 
@@ -93,7 +100,9 @@ def test_streamed_requests_get_the_outcomes_and_ids_of_the_bulk_job(spark, sampl
     bulk = run_sql(specifications()["insert_orders"], sample_dir)
     outcomes = streamed.drop("order_id")
     assert_same_rows(outcomes, bulk.select(outcomes.columns))
-    assert_same_rows(streamed.select("status_code", "order_id"), bulk.select(["status_code", "order_id"]))
+    assert_same_rows(
+        streamed.select("status_code", "order_id"), bulk.select(["status_code", "order_id"])
+    )
 
 
 def test_late_readings_undo_an_alert(warehouse, feed):

@@ -26,7 +26,9 @@ def test_replace_changes_data_and_schema_and_reuses_two_folders(spark, tmp_path)
 def test_a_failed_replace_leaves_the_table_as_it_was(spark, warehouse):
     warehouse.replace(TABLE, spark.range(2))
     with pytest.raises(Exception, match="source is down"):
-        warehouse.replace(TABLE, spark.range(9).selectExpr("if(id < 5, id, raise_error('source is down'))"))
+        warehouse.replace(
+            TABLE, spark.range(9).selectExpr("if(id < 5, id, raise_error('source is down'))")
+        )
     assert values(warehouse.read(TABLE), "id") == [0, 1]
 
 

@@ -26,9 +26,12 @@ def moment_terms(value: Column) -> dict[str, Column]:
     }
 
 
-def moment_sums(value: Column) -> list[Column]:
-    """The aggregates that ``Deviation`` reads."""
-    return [F.try_sum(term).alias(name) for name, term in moment_terms(value).items()]
+def moment_sums(value: Column, times: Column | None = None) -> list[Column]:
+    """The aggregates that ``Deviation`` reads. A row may stand for its value several ``times``."""
+    return [
+        F.try_sum(term if times is None else F.try_multiply(term, times)).alias(name)
+        for name, term in moment_terms(value).items()
+    ]
 
 
 class Deviation:

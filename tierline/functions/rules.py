@@ -11,13 +11,10 @@ from pyspark.sql import functions as F
 
 def first_broken(rules: Mapping[str, Column]) -> Column:
     """The name of the first rule that the row breaks; null if it breaks none."""
-    return F.coalesce(*_names_if_broken(rules))
+    return F.coalesce(*[F.when(holds, None).otherwise(name) for name, holds in rules.items()])
 
 
 def all_broken(rules: Mapping[str, Column]) -> Column:
     """The names of all rules that the row breaks, in the order of ``rules``."""
-    return F.array_compact(F.array(*_names_if_broken(rules)))
-
-
-def _names_if_broken(rules: Mapping[str, Column]) -> list[Column]:
-    return [F.when(~holds.eqNullSafe(True), name) for name, holds in rules.items()]
+    names = [F.when(holds, "").otherwise(name) for name, holds in rules.items()]
+    return F.array_remove(F.array(*names), "")

@@ -49,11 +49,12 @@ def forecast(days: DataFrame, start: date, horizon: int) -> DataFrame:
     )
     share = F.try_divide("weight", cities.agg(F.sum("weight")).scalar())
     trading_days = past.agg(F.count_distinct("order_date")).scalar()
-    return cities.select(
+    shares = cities.select(
         "city",
         F.coalesce(share, F.lit(0.0)).alias("share"),
         (F.col("revenue") / trading_days).alias("baseline_revenue"),
-    ).select("*", F.posexplode(F.lit(curve)).alias("offset", "company")).select(
+    )
+    return shares.select("*", F.posexplode(F.lit(curve)).alias("offset", "company")).select(
         "city",
         F.date_add(F.lit(start), "offset").alias("order_date"),
         F.round(F.col("share") * F.col("company"), 2).alias("forecast_revenue"),
@@ -67,6 +68,8 @@ def _company_curve(totals: dict[int, float], horizon: int) -> list[float]:
     revenue = np.array([totals.get(day, 0.0) for day in past])
     if len(totals) < _MIN_DAYS_FOR_A_CURVE:
         return [float(revenue.mean())] * horizon
+    # One freak day, such as a bulk import, must not bend the trend or its weekday.
+    revenue = np.minimum(revenue, 2 * np.quantile(list(totals.values()), 0.9))
     weekday = np.bincount(past % 7, revenue) / np.bincount(past % 7) / revenue.mean()
 
     def design(days: np.ndarray) -> np.ndarray:

@@ -30,10 +30,11 @@ def run_features(history: DataFrame, checks: DataFrame) -> DataFrame:
     """One row per run: whether it ``failed``, and features from strictly earlier rows."""
     series = deployment_series(history, checks)
     sizes = history.where(F.col("table_name").isin(*_QUARANTINES.values())).where("row_count >= 0")
+    results = checks.withColumn("failed", has_failed())
     moments = series.points(
         stack(
             sizes.select("catalog_name", F.col("audit_ts").alias("at"), "table_name", "row_count"),
-            checks.select("catalog_name", F.col("run_ts").alias("at"), has_failed().alias("failed")),
+            results.select("catalog_name", F.col("run_ts").alias("at"), "failed"),
         ),
         F.bool_or("failed").alias("failed"),
         *[

@@ -36,7 +36,8 @@ def validate_addresses(
     That form is in Unicode NFC, with the domain in lower case and out of Punycode.
     """
     submitted = F.when(F.length("email") <= MAX_SUBMITTED, F.col("email"))
-    address = F.regexp_replace(F.regexp_replace(submitted, _DISPLAY_NAME, "$1"), r"(?U)^\s+|\s+\z", "")
+    unnamed = F.regexp_replace(submitted, _DISPLAY_NAME, "$1")
+    address = F.regexp_replace(unnamed, r"(?U)^\s+|\s+\z", "")
     local, host = F.col("_local"), F.col("_host")
     parts = (
         rows.withColumn("_address", address)
@@ -72,9 +73,8 @@ def compare_with_cleansing(validated: DataFrame) -> DataFrame:
     An address that only the grammar accepts would get its customer quarantined overnight.
     """
     by_grammar, by_pattern = F.isnull("problem"), is_stored_email(standard_email("email"))
-    return validated.withColumns(
-        {"strict_valid": by_grammar, "pattern_valid": by_pattern, "disagree": by_grammar != by_pattern}
-    )
+    verdicts = {"strict_valid": by_grammar, "pattern_valid": by_pattern}
+    return validated.withColumns({**verdicts, "disagree": by_grammar != by_pattern})
 
 
 def _idna(method: str, domain: Column) -> Column:

@@ -105,7 +105,7 @@ def alert_episodes(samples: DataFrame, rules: Sequence[AlertRule] = STANDARD_RUL
 def alerts_during_runs(checks: DataFrame, alerts: DataFrame) -> DataFrame:
     """The alerts in force when each run took place, per metric.
 
-    Every window covers a fixed number of whole slides, which turns the range join into an equi-join.
+    A window covers a fixed number of whole slides, which turns the range join into an equi-join.
     """
     first_slot = epoch_period("window_start", SLIDE_SECONDS)
     slots = F.sequence(first_slot, first_slot + WINDOW_SECONDS // SLIDE_SECONDS - 1)

@@ -37,7 +37,9 @@ def current_reports(checks: DataFrame) -> DataFrame:
 def quality_listing(checks: DataFrame) -> DataFrame:
     """Each current report with passed checks first, and the number of checks of each status."""
     report = Window.partitionBy("catalog_name")
-    same_status = report.orderBy(F.desc("status")).rangeBetween(Window.currentRow, Window.currentRow)
+    same_status = report.orderBy(F.desc("status")).rangeBetween(
+        Window.currentRow, Window.currentRow
+    )
     return current_reports(checks).select(
         "catalog_name",
         F.row_number().over(report.orderBy(F.desc("status"), "check_name")).alias("position"),
@@ -46,9 +48,11 @@ def quality_listing(checks: DataFrame) -> DataFrame:
     )
 
 
-def status_counts(report: DataFrame) -> DataFrame:
-    """The number of checks per status."""
-    return report.groupBy("status").agg(F.count("*").alias("checks"))
+def status_counts(reports: DataFrame) -> DataFrame:
+    """Per status: the checks that have it, and the deployments with any such check."""
+    return reports.groupBy("status").agg(
+        F.count("*").alias("checks"), F.count_distinct("catalog_name").alias("catalogs")
+    )
 
 
 def gate_decisions(checks: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ def granted_claims(
 ) -> DataFrame:
     """The ``seq`` of every granted claim.
 
-    ``claims`` has a unique ``seq``, an ``email`` and an ``owner``, which is null for a new customer.
+    ``claims`` has a unique ``seq``, an ``email`` and an ``owner``, null for a new customer.
     ``holdings`` has each ``owner`` once, with the ``email`` they start with; several may share one.
     """
     live = materialize(

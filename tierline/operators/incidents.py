@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierline.operators.check_history import current_reports, fail_count, failure_messages
-from tierline.operators.health import HIGH, LOW, MEDIUM, latest_predictions
+from tierline.operators.health import HIGH, MEDIUM, latest_predictions
 from tierline.scale.ranking import number_rows, top_per_group
 
 OPEN = "OPEN"
@@ -85,7 +85,9 @@ class IncidentSummary:
         return cls(*incidents.agg(F.count("*"), F.min_by("severity", _filing_order())).first())
 
     def __str__(self) -> str:
-        return f"{self.raised} raised, the first {self.first_severity}" if self.raised else "HEALTHY"
+        if not self.raised:
+            return "HEALTHY"
+        return f"{self.raised} raised, the first {self.first_severity}"
 
 
 def _filing_order() -> Column:

@@ -1,6 +1,6 @@
 """What dashboards show of the marts and of the live operational tables."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from tierline.functions.text import UNKNOWN_CITY
 from tierline.functions.totals import sum_counts, sum_money
 from tierline.operators.governance import DEFAULT_POLICY, GROUPS, Policy
 from tierline.operators.quality import pass_ratio
-from tierline.scale.joins import side_by_side, stack
+from tierline.scale.joins import side_by_side, stack_labelled
 from tierline.scale.ranking import number_rows, top, top_per_group
 
 
@@ -68,13 +68,11 @@ def kpi_summary(
     )
 
 
-def quarantine_counts(quarantines: Mapping[str, DataFrame]) -> DataFrame:
-    """The number of failed records in each labelled quarantine table."""
-    return stack(
-        *[
-            rows.agg(F.lit(label).alias("source"), F.count("*").alias("failed_records"))
-            for label, rows in quarantines.items()
-        ]
+def quarantine_counts(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """The number of failed records in the quarantine of the customers and in that of the orders."""
+    size = F.count("*").alias("failed_records")
+    return stack_labelled(
+        "source", customers_quarantine=customers.agg(size), orders_quarantine=orders.agg(size)
     )
 
 

@@ -43,7 +43,7 @@ def is_order_insert() -> Column:
 
 
 def authorize(requests: DataFrame, users: DataFrame) -> DataFrame:
-    """Add the sender's ``role`` and a ``status_code`` of 200, 401 or 403 to each distinct request."""
+    """Each distinct request, with its sender's ``role`` and a ``status_code``: 200, 401 or 403."""
     accounts = users.select("username", "role", F.lit(True).alias("_is_known"))
     role, is_known = F.col("role"), F.isnotnull("_is_known")
     status = (
@@ -121,8 +121,8 @@ def _violations(rules: Mapping[str, Column]) -> Column:
 
 def submitted_emails(requests: DataFrame) -> DataFrame:
     """Each email that customer requests carry, valid or not, with the number of ``requests``."""
-    bodies = requests.where("resource = 'customers' AND body IS NOT NULL")
-    parsed = json.with_json_fields(bodies.select("request_id", "body").distinct(), "body", ["email"])
+    bodies = requests.where("resource = 'customers'").select("request_id", "body").dropna()
+    parsed = json.with_json_fields(bodies.distinct(), "body", ["email"])
     email = json.json_string(F.col("fields.email"))
     # Filtering on the count keeps Spark from parsing each body again inside a pushed-down filter.
     counted = parsed.groupBy(email.alias("email")).agg(F.count(email).alias("requests"))

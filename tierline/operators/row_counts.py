@@ -1,6 +1,6 @@
 """Statistics over the audit history of row counts, per deployment and table."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -134,8 +134,8 @@ def clipped_baseline(history: DataFrame, threshold: float = Z_THRESHOLD) -> Data
     )
 
 
-def _runs_and_latest() -> Sequence[Column]:
-    return F.count("*").alias("runs"), F.max_by("row_count", "audit_ts").alias("latest")
+def _latest() -> Column:
+    return F.max_by("row_count", "audit_ts").alias("latest")
 
 
 def _clip_as_arrays(counts: DataFrame, threshold: float) -> DataFrame:
@@ -162,7 +162,7 @@ def _clip_as_arrays(counts: DataFrame, threshold: float) -> DataFrame:
     return (
         counts.repartition(*TABLE_KEY)
         .groupBy(*TABLE_KEY)
-        .agg(*_runs_and_latest(), F.collect_list("row_count").alias("values"))
+        .agg(F.count("*").alias("runs"), _latest(), F.collect_list("row_count").alias("values"))
         .select(*TABLE_KEY, "runs", "latest", F.inline(F.array(settled)))
         .withColumns({"low": F.array_min("kept"), "high": F.array_max("kept")})
         .select("*", F.inline(F.array(F.aggregate("kept", zero, add))))
@@ -170,20 +170,30 @@ def _clip_as_arrays(counts: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _clip_in_passes(counts: DataFrame, threshold: float) -> list[DataFrame]:
-    """What is kept is always a range of values, so a pass carries only its bounds and sums."""
-    value = F.col("row_count")
-    summary = F.min(value).alias("low"), F.max(value).alias("high"), *moment_sums(value)
-    is_open = Deviation(F.col("low")).exceeds(threshold) | Deviation(F.col("high")).exceeds(threshold)
-    stays = value.between(F.col("low"), F.col("high")) & ~Deviation(value).exceeds(threshold)
+def _clip_in_passes(counts: DataFrame, threshold: float) -> Iterator[DataFrame]:
+    """Yield the tables that each pass over a histogram of their counts finishes.
 
-    state = counts.groupBy(*TABLE_KEY).agg(*_runs_and_latest(), *summary)
-    finished = []
+    What is kept is always a range of values, so a pass carries only its bounds and sums.
+    """
+    histogram = materialize(
+        counts.groupBy(*TABLE_KEY, "row_count").agg(
+            F.count("*").alias("times"), F.max("audit_ts").alias("audit_ts")
+        ),
+        "count-histogram",
+    )
+    value, low, high = F.col("row_count"), F.col("low"), F.col("high")
+    bounds = F.min(value).alias("low"), F.max(value).alias("high")
+    sums = moment_sums(value, F.col("times"))
+    is_open = Deviation(low).exceeds(threshold) | Deviation(high).exceeds(threshold)
+    stays = value.between(low, high) & ~Deviation(value).exceeds(threshold)
+
+    runs = F.sum("times").alias("runs")
+    state = histogram.groupBy(*TABLE_KEY).agg(runs, _latest(), *bounds, *sums)
     for passes in count():
         state = materialize(state.withColumn("is_open", is_open), "clipping")
-        finished.append(state.where("NOT is_open").withColumn("rounds", F.lit(passes)))
+        yield state.where("NOT is_open").withColumn("rounds", F.lit(passes))
         unfinished = state.where("is_open")
         if unfinished.isEmpty():
-            return finished
-        remaining = lookup(counts, unfinished, TABLE_KEY, "inner").where(stays)
-        state = remaining.groupBy(*TABLE_KEY, "runs", "latest").agg(*summary)
+            return
+        remaining = lookup(histogram, unfinished, TABLE_KEY, "inner").where(stays)
+        state = remaining.groupBy(*TABLE_KEY, "runs", "latest").agg(*bounds, *sums)

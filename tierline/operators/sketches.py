@@ -1,13 +1,12 @@
 """Approximate summaries, whose state has a fixed size however large a group grows."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
 from tierline.functions.totals import sum_counts
 from tierline.operators.marts import order_month, subtotals
+from tierline.scale.profile import has_hash_among
 
 # 2^14 registers give a standard error of 0.8%, so an error of 5% lies six deviations out.
 HLL_BITS = 14
@@ -41,24 +40,23 @@ def order_value_quantiles(orders: DataFrame, rank_error: float = 0.0005) -> Data
     )
 
 
-def heavy_hitters(
-    rows: DataFrame, columns: Mapping[str, Column], min_share: float = 0.002
-) -> DataFrame:
-    """The non-null values, as text, that fill at least ``min_share`` of the rows.
+def heavy_hitters(rows: DataFrame, min_share: float = 0.002) -> DataFrame:
+    """Each column's non-null values, as text, that fill at least ``min_share`` of the rows.
 
     A Misra-Gries pass names a bounded set of candidates that is sure to include them all. A second
     pass counts only those, so the long tail of rare values is never shuffled.
     """
-    values = rows.select(*[value.cast("string").alias(name) for name, value in columns.items()])
-    candidates = values.freqItems(list(columns), support=min_share / 2).first()
-    tracked = values.select(
+    columns = rows.columns
+    hashes = rows.select(*[F.xxhash64(name).alias(name) for name in columns])
+    candidates = hashes.freqItems(columns, support=min_share / 2).first()
+    tracked = rows.select(
         *[
-            F.when(F.col(name).isin(frequent), F.col(name)).alias(name)
+            F.when(has_hash_among([name], frequent), F.col(name).cast("string")).alias(name)
             for name, frequent in zip(columns, candidates, strict=True)
         ]
     )
     return (
-        tracked.unpivot([], list(columns), "column_name", "column_value")
+        tracked.unpivot([], columns, "column_name", "column_value")
         .dropna()
         .groupBy("column_name", "column_value")
         .agg(F.count("*").alias("approx_rows"))

@@ -1,4 +1,8 @@
-"""The figures behind the sales dashboards."""
+"""The figures behind the sales dashboards.
+
+Given a ``warehouse``, a job reads the small tables that the refresh published there, as a live
+dashboard should. Without one it works its figures out from the landed tables.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,68 +10,101 @@ from tierline.operators import cleansing, marts, reports
 from tierline.plans.data_quality import check_both_layers
 from tierline.plans.gold import landed_sales
 from tierline.runtime import materialize
+from tierline.sources import tables
 from tierline.sources.inputs import read_inputs, read_landed
+from tierline.sources.warehouse import Warehouse
+
+_OPERATIONAL = "shop_customers", "shop_orders"
 
 
-def top_customers(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
+def top_customers(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, size: int = 10
+) -> DataFrame:
     """The customers with the most revenue once bad records are set aside."""
-    return reports.top_customers(landed_sales(spark, data_dir).by_customer(), size)
+    return reports.top_customers(_customer_sales(spark, data_dir, warehouse), size)
 
 
-def top_customers_per_city(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
+def top_customers_per_city(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, size: int = 10
+) -> DataFrame:
     """Each city's best customers and their share of its revenue."""
-    return reports.top_customers_per_city(landed_sales(spark, data_dir).by_customer(), size)
+    return reports.top_customers_per_city(_customer_sales(spark, data_dir, warehouse), size)
 
 
-def city_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_ranking(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """All cities, ranked by clean revenue."""
+    if warehouse:
+        return reports.city_ranking(warehouse.read(tables.CITY_REVENUE))
     return reports.city_ranking(materialize(landed_sales(spark, data_dir).by_city(), "cities"))
 
 
-def revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_trend(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Clean revenue per day, in date order."""
+    if warehouse:
+        return reports.revenue_trend(warehouse.read(tables.DAILY_REVENUE))
     return reports.revenue_trend(landed_sales(spark, data_dir).by_day())
 
 
-def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_summary(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Total revenue, orders and customers as each user group sees them."""
+    if warehouse:
+        return reports.kpi_summary(*map(warehouse.read, (tables.DAILY_REVENUE, tables.CUSTOMERS)))
     sales = landed_sales(spark, data_dir)
     return reports.kpi_summary(sales.by_city(), sales.customers)
 
 
-def quarantine_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_counts(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The number of failed records in each quarantine."""
-    return _count_quarantines(*_judge(*read_landed(spark, data_dir)))
+    if warehouse:
+        return reports.quarantine_counts(*map(warehouse.read, tables.QUARANTINES))
+    judged = _judge(*read_landed(spark, data_dir))
+    return reports.quarantine_counts(*map(cleansing.rejected, judged))
 
 
-def bi_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+def bi_measures(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Revenue, orders, buying customers, failed records and the share of checks that pass."""
+    if warehouse:
+        sales, report = map(warehouse.read, (tables.CUSTOMER_SALES, tables.QUALITY_REPORT))
+        return reports.bi_measures(sales, quarantine_counts(spark, data_dir, warehouse), report)
     landed = read_landed(spark, data_dir)
     customers, orders = _judge(*landed)
     orders = materialize(orders.drop("product_name", "quantity", "order_date"), "judged-orders")
     clean_customers, clean_orders = cleansing.accepted(customers), cleansing.accepted(orders)
     return reports.bi_measures(
         marts.customer_sales(clean_orders, clean_customers),
-        _count_quarantines(customers, orders),
+        reports.quarantine_counts(cleansing.rejected(customers), cleansing.rejected(orders)),
         check_both_layers(*landed, clean_customers, clean_orders),
     )
 
 
 def dashboard_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals, top spenders and revenue by city over the uncleaned tables, as one nested record."""
-    return reports.dashboard_metrics(*read_inputs(spark, data_dir, "shop_customers", "shop_orders"))
+    return reports.dashboard_metrics(*read_inputs(spark, data_dir, *_OPERATIONAL))
+
+
+def operational_city_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uncleaned revenue per city as typed, as a table, for when one record cannot hold the list."""
+    spend = reports.operational_spend(*read_inputs(spark, data_dir, *_OPERATIONAL))
+    return reports.operational_city_revenue(spend)
+
+
+def _customer_sales(spark: SparkSession, data_dir: str, warehouse: Warehouse | None) -> DataFrame:
+    if warehouse:
+        return warehouse.read(tables.CUSTOMER_SALES)
+    return landed_sales(spark, data_dir).by_customer()
 
 
 def _judge(landed_customers: DataFrame, landed_orders: DataFrame) -> tuple[DataFrame, DataFrame]:
     customers = cleansing.cleanse_customers(cleansing.essentials(landed_customers))
     buyers = cleansing.accepted(customers)
     return customers, cleansing.cleanse_orders(cleansing.essentials(landed_orders), buyers)
-
-
-def _count_quarantines(customers: DataFrame, orders: DataFrame) -> DataFrame:
-    return reports.quarantine_counts(
-        {
-            "customers_quarantine": cleansing.rejected(customers),
-            "orders_quarantine": cleansing.rejected(orders),
-        }
-    )

@@ -35,7 +35,9 @@ def refresh_gate_failure(spark: SparkSession, data_dir: str) -> DataFrame:
         warehouse = Warehouse.scratch(spark)
         extract = file_extract(spark, data_dir, "{}_raw")
         try:
-            report = run_refresh(warehouse, extract, fail_on_critical=gate_on, checked_layer="bronze")
+            report = run_refresh(
+                warehouse, extract, fail_on_critical=gate_on, checked_layer="bronze"
+            )
         except RefreshFailed as failure:
             if not isinstance(failure.__cause__, QualityGateError):
                 raise

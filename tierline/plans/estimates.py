@@ -3,10 +3,9 @@
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tierline.models import forecast, run_failure, segments
-from tierline.operators import sketches
+from tierline.operators import cleansing, sketches
 from tierline.operators.versions import split_at
 from tierline.plans.gold import landed_sales
 from tierline.runtime import materialize
@@ -35,8 +34,8 @@ def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 def approx_heavy_hitters(spark: SparkSession, data_dir: str, min_share: float = 0.002) -> DataFrame:
     """The customers and products that dominate the landed orders."""
-    columns = {"customer_id": F.col("customer_id"), "product_name": F.trim("product_name")}
-    return sketches.heavy_hitters(read_input(spark, data_dir, "orders_raw"), columns, min_share)
+    orders = cleansing.standardize_orders(read_input(spark, data_dir, "orders_raw"))
+    return sketches.heavy_hitters(orders.select("customer_id", "product_name"), min_share)
 
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,9 +65,8 @@ def daily_revenue(
 def enriched_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean order with its customer's name and city."""
     orders = landed_sales(spark, data_dir).orders("name", "city")
-    return orders.select(
-        "order_id", "customer_id", "name", "city", "product_name", "quantity", "amount", "order_date"
-    )
+    details = "product_name", "quantity", "amount", "order_date"
+    return orders.select("order_id", "customer_id", "name", "city", *details)
 
 
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +75,7 @@ def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def city_revenue_as_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue by the city where customers lived when ordering, beside that by their present city."""
+    """Revenue by where customers lived when ordering, beside that by where they live now."""
     return history.city_revenue_as_ordered(*read_landed(spark, data_dir))
 
 

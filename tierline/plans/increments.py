@@ -42,16 +42,16 @@ def merge_increment(
     are stored first, and those of an interrupted merge are applied before anything else.
     """
     _apply_pending_changes(warehouse)
-    now = utc_now()
+    stamped = partial(cleansing.with_quarantine_time, at=utc_now())
     changes = increments.customer_changes(stages.judged_customers(warehouse), customers)
-    changes = warehouse.replace(tables.CUSTOMER_CHANGES, cleansing.with_quarantine_time(changes, now))
+    changed_customers = warehouse.replace(tables.CUSTOMER_CHANGES, stamped(changes))
     pending = [tables.CUSTOMER_CHANGES]
     if orders is None and warehouse.exists(tables.ORDERS):
         orders = warehouse.read(tables.ORDERS).where(F.lit(False))
     if orders is not None:
         stored, buyers = stages.judged_orders(warehouse), warehouse.read(tables.CUSTOMERS)
-        changes = increments.order_changes(stored, orders, buyers, changes)
-        warehouse.replace(tables.ORDER_CHANGES, cleansing.with_quarantine_time(changes, now))
+        changes = increments.order_changes(stored, orders, buyers, changed_customers)
+        warehouse.replace(tables.ORDER_CHANGES, stamped(changes))
         pending.append(tables.ORDER_CHANGES)
     warehouse.set_property(tables.CUSTOMERS, _PENDING, " ".join(pending))
     _apply_pending_changes(warehouse)
@@ -77,7 +77,7 @@ def _apply_pending_changes(warehouse: Warehouse) -> None:
 
 
 def update_customer_sales(warehouse: Warehouse) -> DataFrame:
-    """Update the mart rows that the last ``merge_increment`` affects, and return the differences."""
+    """Update the mart rows that the last ``merge_increment`` affects, and return what changed."""
     buyers = increments.affected_buyers(*map(warehouse.read, _TARGETS))
     stored = map(warehouse.read, (tables.CUSTOMER_SALES, tables.ORDERS, tables.CUSTOMERS))
     changes = increments.customer_sales_changes(*stored, materialize(buyers, "affected-buyers"))
@@ -103,7 +103,7 @@ def merge_customer_increment(
     warehouse: Warehouse | None = None,
     cutoff: datetime = DEFAULT_CUTOFF,
 ) -> DataFrame:
-    """Merge the customers landed since a cutoff, and list all with their outcome before and after."""
+    """Merge the customers landed since a cutoff, and list all with their old and new outcome."""
     warehouse = warehouse or Warehouse.scratch(spark)
     earlier, increment = split_at(read_input(spark, data_dir, "customers_raw"), cutoff)
     stages.publish_customers(warehouse, earlier, utc_now())
@@ -164,7 +164,7 @@ def daily_revenue_restatement(
     warehouse: Warehouse | None = None,
     cutoff: datetime = DEFAULT_CUTOFF,
 ) -> DataFrame:
-    """Restate the days published before a cutoff that late orders, corrections or repairs changed."""
+    """Restate the published days that late orders, corrections or repaired customers changed."""
     warehouse = warehouse or Warehouse.scratch(spark)
     earlier, _ = _split_landed(spark, data_dir, cutoff)
     published = marts.with_build_time(marts.LandedSales(*earlier).by_day(), utc_now())
@@ -188,4 +188,5 @@ def _split_landed(
     spark: SparkSession, data_dir: str, cutoff: datetime
 ) -> list[tuple[DataFrame, DataFrame]]:
     """The customers and orders landed before the cutoff, then those landed since."""
-    return list(zip(*[split_at(rows, cutoff) for rows in read_landed(spark, data_dir)], strict=True))
+    customers, orders = (split_at(rows, cutoff) for rows in read_landed(spark, data_dir))
+    return list(zip(customers, orders, strict=True))

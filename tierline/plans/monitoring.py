@@ -49,7 +49,7 @@ def health_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def incident_logging(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Score each deployment, file incidents for failures and elevated risk, and list the new ones."""
+    """Score each deployment, file incidents for failures and risks, and list the new ones."""
     warehouse, now = warehouse or Warehouse.scratch(spark), utc_now()
     history, checks = _optional_histories(spark, data_dir)
     on_file = read_optional_input(spark, data_dir, "incident_log")
@@ -81,6 +81,12 @@ def quality_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_history.quality_listing(read_input(spark, data_dir, "check_history"))
 
 
+def quality_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many checks pass and fail right now, over the current reports of all deployments."""
+    checks = read_input(spark, data_dir, "check_history")
+    return check_history.status_counts(check_history.current_reports(checks))
+
+
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether its quality report blocks each recorded run, and which checks failed."""
     return check_history.gate_decisions(read_input(spark, data_dir, "check_history"))

@@ -115,6 +115,9 @@ def _steps(
 ) -> dict[str, Callable[[], None]]:
     now = report.run_time
 
+    def cleanse() -> None:
+        stages.publish_silver(warehouse, *map(warehouse.read, tables.BRONZE), now)
+
     def check_quality() -> None:
         results = quality.run_checks({key: warehouse.read(name) for key, name in checked.items()})
         stored = stages.publish_report(warehouse, results, now)
@@ -126,7 +129,7 @@ def _steps(
 
     return {
         "bronze": lambda: stages.land_snapshots(warehouse, extract, now, retry),
-        "silver": lambda: stages.publish_silver(warehouse, *map(warehouse.read, tables.BRONZE), now),
+        "silver": cleanse,
         "gold": lambda: stages.publish_marts(warehouse, now),
         "quality": check_quality,
         "audit": lambda: stages.record_row_counts(warehouse, now),
@@ -160,7 +163,9 @@ def nightly_refresh(
         money = {"amount", "revenue", "total_revenue"}.intersection(rows.columns)
         revenue = sum_money(money.pop()) if money else F.lit(None).cast(MONEY_TOTAL)
         return rows.agg(
-            F.lit(name).alias("table_name"), F.count("*").alias("row_count"), revenue.alias("revenue")
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            revenue.alias("revenue"),
         )
 
     return stack(*[summary(name) for names in STAGE_TABLES.values() for name in names])

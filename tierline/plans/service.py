@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tierline.operators import addresses, lookups, requests, writes
+from tierline.operators.lookups import PAGE_SIZE
 from tierline.runtime import concurrently, materialize
 from tierline.scale.joins import stack
 from tierline.scale.ranking import last_id
@@ -39,8 +40,8 @@ def validate_customer_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_order_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """All field rules that each new order breaks or, if none, its typed values."""
     sent = read_input(spark, data_dir, "api_requests").where(requests.is_order_insert())
-    validated = requests.validate_orders(sent.select("request_id", "customer_id", "body").distinct())
-    return validated.select(
+    bodies = sent.select("request_id", "customer_id", "body").distinct()
+    return requests.validate_orders(bodies).select(
         *("request_id", "violations", requests.is_valid().alias("is_valid")),
         *("quantity", "amount", "order_date"),
     )
@@ -63,7 +64,12 @@ def lookup_customers_by_email(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.customers_by_email(requests.submitted_emails(queue), customers)
 
 
-def order_pages(spark: SparkSession, data_dir: str, page_size: int = lookups.PAGE_SIZE) -> DataFrame:
+def customer_pages(spark: SparkSession, data_dir: str, page_size: int = PAGE_SIZE) -> DataFrame:
+    """The whole customer list cut into stable pages, so that any offset can be served."""
+    return lookups.paginate(read_input(spark, data_dir, "shop_customers"), "customer_id", page_size)
+
+
+def order_pages(spark: SparkSession, data_dir: str, page_size: int = PAGE_SIZE) -> DataFrame:
     """The whole order list cut into stable pages, so that any offset can be served."""
     return lookups.paginate(read_input(spark, data_dir, "shop_orders"), "order_id", page_size)
 
@@ -81,8 +87,9 @@ def insert_customers(
         return _with_ids(decided, last_customer_id=partial(last_id, customers, "customer_id"))
 
     numbered = _beside_copy(warehouse, tables.SERVICE_CUSTOMERS, customers, decide)
-    warehouse.append(tables.SERVICE_CUSTOMERS, writes.added_rows(numbered, writes.customer_record()))
-    return writes.outcomes_with(numbered, writes.customer_record())
+    record = writes.customer_record()
+    warehouse.append(tables.SERVICE_CUSTOMERS, writes.added_rows(numbered, record))
+    return writes.outcomes_with(numbered, record)
 
 
 def insert_orders(
@@ -97,8 +104,9 @@ def insert_orders(
         return _with_ids(decided, last_order_id=partial(last_id, orders, "order_id"))
 
     numbered = _beside_copy(warehouse, tables.SERVICE_ORDERS, orders, decide)
-    warehouse.append(tables.SERVICE_ORDERS, writes.added_rows(numbered, writes.order_record()))
-    return writes.outcomes_with(numbered, writes.order_record())
+    record = writes.order_record()
+    warehouse.append(tables.SERVICE_ORDERS, writes.added_rows(numbered, record))
+    return writes.outcomes_with(numbered, record)
 
 
 def patch_customers(
@@ -144,7 +152,7 @@ def audit_events(
 def apply_write_requests(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Apply all queued writes as if one after another, storing customers, orders and audit events."""
+    """Apply all queued writes as if one by one, storing customers, orders and audit events."""
     warehouse = warehouse or Warehouse.scratch(spark)
     queue, users, customers = read_inputs(spark, data_dir, *_QUEUE)
     orders = read_input(spark, data_dir, "shop_orders")

@@ -49,7 +49,7 @@ def quarantine_customers(
 def clean_orders(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Publish each order's newest version, if amount and quantity are positive and its buyer clean."""
+    """Publish each order's newest version, if its figures are positive and its buyer is clean."""
     warehouse = warehouse or Warehouse.scratch(spark)
     return warehouse.replace(tables.ORDERS, cleansing.accepted(_orders(spark, data_dir)))
 
@@ -72,7 +72,7 @@ def customer_history(
 
 
 def audit_count_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the daily history of raw, clean and quarantined row counts from the landed versions."""
+    """Rebuild the daily history of raw, clean and quarantined row counts from what landed."""
     return history.daily_cleansing_counts(*read_landed(spark, data_dir))
 
 

@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierline.operators import cleansing, health, incidents, marts, quality
+from tierline.operators import cleansing, health, incidents, marts
 from tierline.operators.row_counts import UNREADABLE
 from tierline.operators.versions import STAMP, stamp_lineage
 from tierline.runtime import DEFAULT_RETRY, Retry, cached, concurrently
@@ -107,7 +107,7 @@ def publish_report(warehouse: Warehouse, report: DataFrame, run_time: datetime)
 
 
 def record_row_counts(warehouse: Warehouse, run_time: datetime) -> None:
-    """Append the size of every layer table to the audit history, in one job; -1 if it is missing."""
+    """Append the size of every layer table to the audit history; -1 if it is missing."""
 
     def size(name: str) -> DataFrame:
         label = F.lit(name).alias("table_name")
@@ -138,7 +138,8 @@ def record_health(
     if history is None:
         history = warehouse.read_or_empty(tables.AUDIT_LOG, SCHEMAS["count_history"])
     predictions = health.predict_health(history, _given_or_stored_report(warehouse, checks))
-    stamped, name = predictions.withColumn("predicted_at", F.lit(run_time)), tables.HEALTH_PREDICTIONS
+    stamped = predictions.withColumn("predicted_at", F.lit(run_time))
+    name = tables.HEALTH_PREDICTIONS
     warehouse.append(name, _unrecorded(warehouse, name, stamped, "predicted_at", run_time))
 
 

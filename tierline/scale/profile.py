@@ -29,6 +29,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
+def has_hash_among(columns: Sequence[str], hashes: Sequence[int]) -> Column:
+    """Whether the ``xxhash64`` of the columns is listed. As SQL, a long list is one JVM call."""
+    if not hashes:
+        return F.lit(False)
+    arguments = ", ".join(f"`{column}`" for column in columns)
+    return F.expr(f"xxhash64({arguments}) IN ({', '.join(f'{value}L' for value in hashes)})")
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The busiest values of some key columns, by hash, so that null is a key like any other."""
@@ -46,7 +54,7 @@ class HotKeys:
 
     def matches(self) -> Column:
         """Whether a row has one of these keys."""
-        return F.xxhash64(*self.columns).isin(*self.hashes) if self.hashes else F.lit(False)
+        return has_hash_among(self.columns, self.hashes)
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:

@@ -52,24 +52,25 @@ class Series:
         self, rows: DataFrame, totals: Terms = NONE, peaks: Terms = NONE, latest: Terms = NONE
     ) -> DataFrame:
         """Add sums, maxima and last non-null values over each row and those before it."""
-        return self._scan(rows, totals, peaks, latest, Window.currentRow, ascending=True)
+        return self._scan(rows, totals, peaks, latest, Window.currentRow, forward=True)
 
     def before(
         self, rows: DataFrame, totals: Terms = NONE, peaks: Terms = NONE, latest: Terms = NONE
     ) -> DataFrame:
         """Like ``up_to``, but over strictly earlier rows; null where there are none."""
-        return self._scan(rows, totals, peaks, latest, -1, ascending=True)
+        return self._scan(rows, totals, peaks, latest, -1, forward=True)
 
     def after(self, rows: DataFrame, earliest: Terms) -> DataFrame:
         """Add first non-null values over strictly later rows; null where there are none."""
-        return self._scan(rows, NONE, NONE, earliest, -1, ascending=False)
+        return self._scan(rows, NONE, NONE, earliest, -1, forward=False)
 
     def _scan(
-        self, rows: DataFrame, totals: Terms, peaks: Terms, nearest: Terms, end: int, ascending: bool
+        self, rows: DataFrame, totals: Terms, peaks: Terms, nearest: Terms, end: int, forward: bool
     ) -> DataFrame:
         keys = self.hot.columns
-        direction, last_by = (F.asc, F.max_by) if ascending else (F.desc, F.min_by)
-        unordered = {name: F.try_sum(name) for name in totals} | {name: F.max(name) for name in peaks}
+        direction, last_by = (F.asc, F.max_by) if forward else (F.desc, F.min_by)
+        unordered = {name: F.try_sum(name) for name in totals}
+        unordered |= {name: F.max(name) for name in peaks}
         running = unordered | {name: F.last(name, ignorenulls=True) for name in nearest}
 
         def accumulate(table: DataFrame, groups: Sequence[str], order: list[Column], last_row: int):

@@ -18,6 +18,11 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Lets adaptive execution size the partitions of cached results too, which avoids tiny files.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Streams keep state per key for as long as they run, which is more than a heap can hold.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -43,6 +43,7 @@ REJECTED_ORDER_REQUESTS = "service.rejected_order_requests"
 
 BRONZE = (BRONZE_CUSTOMERS, BRONZE_ORDERS)
 SILVER = (CUSTOMERS, CUSTOMERS_QUARANTINE, ORDERS, ORDERS_QUARANTINE)
+QUARANTINES = (CUSTOMERS_QUARANTINE, ORDERS_QUARANTINE)
 MARTS = (CUSTOMER_SALES, CITY_REVENUE, DAILY_REVENUE)
 AUDITED = BRONZE + SILVER + MARTS
 

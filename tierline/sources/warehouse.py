@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from tierline.functions.sql_text import identifier, quoted
 from tierline.runtime import concurrently, scratch_path
 from tierline.scale.joins import having_keys, lacking_keys
+from tierline.scale.profile import fits_broadcast
 from tierline.sources.inputs import literal_rows
 from tierline.sources.tables import PARTITIONING
 
@@ -49,6 +50,7 @@ class Warehouse:
         self.catalog = identifier(catalog)
         self.location = location
         self.partitioning = {**PARTITIONING, **(partitioning or {})}
+        self._layer_folders: dict[str, str] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -163,9 +165,14 @@ class Warehouse:
         if not touched:
             return
 
-        unchanged = lacking_keys(stored.where(F.col(PARTITION).isin(touched)), changes, keys)
+        rewritten = stored.where(F.col(PARTITION).isin(touched))
+        unchanged = lacking_keys(rewritten, changes, keys)
+        # Small partitions are compacted on the way. For large ones that isn't worth a shuffle.
+        if fits_broadcast(rewritten):
+            merged = unchanged.union(upserts).hint("rebalance", PARTITION)
+        else:
+            merged = unchanged.union(upserts.hint("rebalance", PARTITION))
         written = Observation()
-        merged = unchanged.union(upserts.hint("rebalance", PARTITION))
         merged = merged.observe(written, F.collect_set(PARTITION).alias("partitions"))
         self._insert(name, merged, overwrite=True)
         for emptied in touched.difference(written.get["partitions"]):
@@ -214,9 +221,12 @@ class Warehouse:
     def _ensure_layer(self, name: str) -> str:
         """Create the table's layer if it is missing, and return the layer's folder."""
         database = self.sql_name(name).split(".")[0]
-        place = "LOCATION " + quoted(f"{self.location}/{database}") if self.location else ""
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {database} {place}")
-        return unquote(self.spark.catalog.getDatabase(database).locationUri)
+        if database not in self._layer_folders:
+            place = "LOCATION " + quoted(f"{self.location}/{database}") if self.location else ""
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {database} {place}")
+            uri = self.spark.catalog.getDatabase(database).locationUri
+            self._layer_folders[database] = unquote(uri)
+        return self._layer_folders[database]
 
     def _home(self, name: str) -> str:
         return f"{self._ensure_layer(name)}/{name.split('.')[1]}"

@@ -19,7 +19,7 @@ from tierline.plans.stages import judged_customers
 from tierline.scale.joins import stack
 from tierline.scale.ranking import last_id
 from tierline.sources import tables
-from tierline.sources.inputs import read_inputs
+from tierline.sources.inputs import read_input, read_inputs
 from tierline.sources.warehouse import Warehouse
 from tierline.streaming import customers, monitoring, orders
 from tierline.streaming.runner import replay
@@ -75,8 +75,8 @@ def stream_order_requests(
 ) -> DataFrame:
     """Accept or refuse each requested order once, however often its request is delivered."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    users, known, placed = read_inputs(spark, data_dir, "app_users", "shop_customers", "shop_orders")
-    after_id = last_id(placed, "order_id")
+    users, known = read_inputs(spark, data_dir, "app_users", "shop_customers")
+    after_id = last_id(read_input(spark, data_dir, "shop_orders"), "order_id")
     job = partial(orders.accept_orders, warehouse, users=users, customers=known, after_id=after_id)
     replay(spark, data_dir, "api_requests", job)
     outcomes = stack(*map(warehouse.read, (tables.STREAMED_ORDERS, tables.REJECTED_ORDER_REQUESTS)))

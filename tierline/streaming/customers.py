@@ -23,7 +23,7 @@ def upsert_customers(warehouse: Warehouse, versions: DataFrame, run: StreamRun)
 
     def upsert(batch: DataFrame, _batch_id: int) -> None:
         with cached(cleansing.with_quarantine_time(batch, utc_now())) as changes:
-            merges = split_merges(warehouse, changes, "customer_id", CUSTOMERS, CUSTOMERS_QUARANTINE)
-            concurrently(warehouse.spark, *merges)
+            targets = "customer_id", CUSTOMERS, CUSTOMERS_QUARANTINE
+            concurrently(warehouse.spark, *split_merges(warehouse, changes, *targets))
 
     return run.writer(judged, "update").foreachBatch(upsert).start()

@@ -65,15 +65,11 @@ def accept_orders(
         if warehouse.exists(tables.STREAMED_ORDERS):
             earlier = warehouse.read_batches(tables.STREAMED_ORDERS, 0, batch_id - 1)
             last = max(last, last_id(earlier, "order_id"))
-        with (
-            cached(batch),
-            cached(writes.decide_order_inserts(batch, users, customers)) as decided,
-            cached(writes.assign_ids(decided, last_order_id=last)) as numbered,
-        ):
-            outcomes = writes.outcomes_with(numbered, writes.order_record())
-            refused = numbered.where(~writes.is_accepted())
+        with cached(batch), cached(writes.decide_order_inserts(batch, users, customers)) as decided:
+            numbered = writes.assign_ids(decided.where(writes.is_accepted()), last_order_id=last)
+            refused = decided.where(~writes.is_accepted())
             routes = {
-                tables.STREAMED_ORDERS: outcomes.where(writes.is_accepted()),
+                tables.STREAMED_ORDERS: writes.outcomes_with(numbered, writes.order_record()),
                 tables.REJECTED_ORDER_REQUESTS: refused.select(
                     "request_id", "status_code", "username", "received_at"
                 ),
@@ -114,11 +110,12 @@ def maintain_revenue(
 def _new_leaders(ledger: DataFrame, batch: DataFrame) -> DataFrame:
     """The batch's versions that beat all before them, each with the version it ``displaced``."""
     version = version_order(batch, ["order_id"])
+    booked_version = F.when(F.col("booked"), version)
     rivals = having_keys(ledger, batch.select("order_id").distinct(), ["order_id"])
     return (
         stack(rivals.select(*batch.columns, F.lit(True).alias("booked")), batch)
         .groupBy("order_id")
-        .agg(F.max(version).alias("leader"), F.max(F.when(F.col("booked"), version)).alias("displaced"))
+        .agg(F.max(version).alias("leader"), F.max(booked_version).alias("displaced"))
         .where("NOT leader <=> displaced")
         .select("order_id", "leader.*", "displaced")
     )
@@ -133,7 +130,8 @@ def _moved(mart: DataFrame, entries: DataFrame, customers: DataFrame, batch_id:
         entries.drop("displaced").withColumn("sign", F.lit(1)),
         entries.select("order_id", "displaced.*", F.lit(-1).alias("sign")),
     ).where(cleansing.is_sound_order())
-    moves = lookup(postings, customers.select("customer_id", "city"), "customer_id", "inner").select(
+    cities = customers.select("customer_id", "city")
+    moves = lookup(postings, cities, "customer_id", "inner").select(
         *_MART_KEY,
         (F.col("sign") * F.col("amount")).alias("revenue"),
         F.when(F.isnotnull("order_id"), F.col("sign")).alias("order_count"),
