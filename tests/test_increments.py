@@ -31,34 +31,25 @@ def assert_rebuilt(warehouse, customers, orders):
         stages.judged_orders(warehouse).drop(cleansing.QUARANTINED_AT),
         cleansing.cleanse_orders(orders, cleansing.accepted(judged)),
     )
+    sales = marts.LandedSales(customers, orders)
+    for name, mart in zip(tables.MARTS, [sales.by_customer(), sales.by_city(), sales.by_day()]):
+        assert_same_rows(warehouse.read(name).drop(marts.BUILT_AT), mart)
 
 
 def test_merges_equal_a_rebuild_and_a_repeat_changes_nothing(warehouse, landed, increment):
-    stages.publish_marts(warehouse, at(1))
-    sales = marts.LandedSales(*landed)
-
-    def update() -> int:
+    def merged_contents() -> list:
         increments.merge_increment(warehouse, *increment)
-        buyers = increments.update_customer_sales(warehouse)
-        return buyers.count() + increments.restate_days(warehouse, sales.by_day()).count()
-
-    def contents() -> list:
         return [values(warehouse.read(name)) for name in tables.SILVER + tables.MARTS]
 
-    assert update() > 0
+    stages.publish_marts(warehouse, at(1))
+    assert merged_contents() == merged_contents()
     assert_rebuilt(warehouse, *landed)
-    assert_same_rows(
-        warehouse.read(tables.CUSTOMER_SALES).drop(marts.BUILT_AT), sales.by_customer()
-    )
-    assert_same_rows(warehouse.read(tables.DAILY_REVENUE).drop(marts.BUILT_AT), sales.by_day())
-    merged = contents()
-    assert update() == 0
-    assert contents() == merged
 
 
 def test_an_interrupted_merge_loses_no_row_between_the_tables(
     warehouse, landed, increment, monkeypatch
 ):
+    stages.publish_marts(warehouse, at(1))
     merge = warehouse.merge
 
     def fail_on_the_quarantine(name, *arguments, **options):

@@ -58,7 +58,7 @@ def test_a_repeated_batch_replaces_itself(warehouse, things):
 def test_merge_upserts_deletes_and_spares_other_partitions(warehouse, things, partitioning):
     warehouse.partitioning[TABLE] = partitioning
     stored = warehouse.replace(TABLE, things((1, 1), (2, 2), (None, 3), (9, 9)))
-    untouched = [path for path in stored.inputFiles() if "_partition=9" in path]
+    untouched = [path for path in stored.inputFiles() if "partition_no=9" in path]
     changes = things((1, 5), (2, -1), (None, 4), (7, 5), (8, -1))
     for _ in range(2):
         warehouse.merge(TABLE, changes, ["id"], keep=F.col("shelf") > 0)

@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one, or run the nightly refresh from a scheduler."""
+"""The command line: list the jobs, run one, or keep a warehouse current from a scheduler."""
 
 import argparse
 import inspect
@@ -9,9 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from tierline.jobs import all_jobs
+from tierline.plans.increments import merge_increment
 from tierline.plans.refresh import STAGE_TABLES, RefreshFailed, RefreshReport, run_refresh
 from tierline.session import build_session
-from tierline.sources.inputs import file_extract
+from tierline.sources.inputs import file_extract, read_landed
 from tierline.sources.jdbc import JdbcSource
 from tierline.sources.warehouse import Warehouse, WarehouseBusy
 
@@ -52,10 +53,14 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--resume", action="store_true", help="continue an unfinished run")
     refresh.add_argument("--stop-after", choices=STAGE_TABLES, help="pause behind this stage")
 
-    unlock = commands.add_parser("unlock", help="release the lock that a killed refresh left")
-    unlock.set_defaults(command=_unlock, location=None)
+    merge = commands.add_parser("merge", help="merge newly landed rows into silver and the marts")
+    merge.set_defaults(command=_merge)
+    merge.add_argument("data_dir", help="the folder that holds only the new landed rows")
 
-    for command in (refresh, unlock):
+    unlock = commands.add_parser("unlock", help="release the lock that a killed run left")
+    unlock.set_defaults(command=_unlock)
+
+    for command in (refresh, merge, unlock):
         command.add_argument("--catalog", required=True, help="the name of the warehouse")
     for command in (run, refresh):
         command.add_argument("--location", help="the folder in which new layers are created")
@@ -106,6 +111,11 @@ def _print_report(report: RefreshReport) -> None:
         print(f"Incidents: {report.incidents}")
 
 
+def _merge(options: argparse.Namespace) -> None:
+    spark = _session(options)
+    merge_increment(Warehouse(spark, options.catalog), *read_landed(spark, options.data_dir))
+
+
 def _unlock(options: argparse.Namespace) -> None:
     Warehouse(_session(options), options.catalog).unlock()
 

@@ -95,9 +95,7 @@ class Grant:
 # The rights of each group. Analysts have none on bronze, where contact details are raw.
 STANDARD_GRANTS = (
     Grant(ADMINS),
-    Grant(
-        ENGINEERS, ("bronze", "silver", "gold"), ("USE SCHEMA", "SELECT", "MODIFY", "CREATE TABLE")
-    ),
+    Grant(ENGINEERS, tables.LAYERS, ("USE SCHEMA", "SELECT", "MODIFY", "CREATE TABLE")),
     Grant(ANALYSTS, ("silver", "gold"), ("USE SCHEMA", "SELECT")),
 )
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierline.functions.text import UNKNOWN_CITY
@@ -93,44 +93,53 @@ def bi_measures(sales: DataFrame, quarantined: DataFrame, report: DataFrame) ->
 
 
 def operational_spend(customers: DataFrame, orders: DataFrame) -> DataFrame:
-    """What each existing customer with orders has spent, without any cleansing."""
+    """What each buyer has spent, without any cleansing, and whether the customer ``exists``."""
     spend = orders.groupBy("customer_id").agg(
         F.sum("amount").alias("total_spent"), F.count("*").alias("order_count")
     )
-    return spend.join(customers.select("customer_id", "name", "city"), "customer_id")
-
-
-def operational_totals(customers: DataFrame, orders: DataFrame) -> DataFrame:
-    """Revenue, orders and customers over all rows of the operational tables."""
-    return side_by_side(
-        orders.agg(sum_money("amount").alias("total_revenue"), F.count("*").alias("total_orders")),
-        customers.agg(F.count("*").alias("total_customers")),
-    )
+    known = customers.select("customer_id", "name", "city", F.lit(True).alias("exists"))
+    return spend.join(known, "customer_id", "left")
 
 
 def operational_top_customers(spend: DataFrame, size: int = 5) -> DataFrame:
-    """The biggest spenders of ``operational_spend``; ties go to the lower id."""
-    leaders = spend.orderBy(F.desc("total_spent"), "customer_id").limit(size)
-    return leaders.select("customer_id", "name", "total_spent", "order_count")
+    """The existing customers who have spent most; ties go to the lower id."""
+    # Filtering after the limit keeps the scan of the orders identical to that of the other
+    # figures, so that Spark runs it once for all of them.
+    leaders = spend.orderBy(F.desc("exists"), F.desc("total_spent"), "customer_id").limit(size)
+    return leaders.where("exists").select("customer_id", "name", "total_spent", "order_count")
 
 
 def operational_city_revenue(spend: DataFrame) -> DataFrame:
     """Revenue per city as typed. Null is labelled only afterwards, so it keeps its own row."""
-    cities = spend.groupBy("city").agg(sum_money("total_spent").alias("revenue"))
-    return cities.fillna({"city": UNKNOWN_CITY})
+    return _spend_by_city(spend).where("exists").select("city", "revenue")
 
 
 def dashboard_metrics(customers: DataFrame, orders: DataFrame, top_size: int = 5) -> DataFrame:
     """The live dashboard as one nested record. Only aggregates are gathered into its lists."""
     spend = operational_spend(customers, orders)
-    leaders, cities = operational_top_customers(spend, top_size), operational_city_revenue(spend)
-    return side_by_side(
-        operational_totals(customers, orders),
-        _as_list(leaders, "top_customers", descending="total_spent"),
-        _as_list(cities, "revenue_by_city", descending="revenue"),
+    leaders = operational_top_customers(spend, top_size)
+    record = side_by_side(
+        _spend_by_city(spend).agg(
+            sum_money("revenue").alias("total_revenue"),
+            sum_counts("order_count").alias("total_orders"),
+            _listed(["city", "revenue"], "revenue", F.col("exists")).alias("revenue_by_city"),
+        ),
+        customers.agg(F.count("*").alias("total_customers")),
+        leaders.agg(_listed(leaders.columns, "total_spent", F.lit(True)).alias("top_customers")),
     )
+    return record.select(
+        "total_revenue", "total_orders", "total_customers", "top_customers", "revenue_by_city"
+    )
+
+
+def _spend_by_city(spend: DataFrame) -> DataFrame:
+    cities = spend.groupBy("exists", "city").agg(
+        sum_money("total_spent").alias("revenue"), F.sum("order_count").alias("order_count")
+    )
+    return cities.fillna({"city": UNKNOWN_CITY})
 
 
-def _as_list(rows: DataFrame, name: str, descending: str) -> DataFrame:
-    entry = F.struct((-F.col(descending)).alias("rank"), F.struct(*rows.columns).alias("row"))
-    return rows.agg(F.sort_array(F.collect_list(entry))["row"].alias(name))
+def _listed(columns: Sequence[str], descending: str, included: Column) -> Column:
+    """Aggregates the included rows to a list of records; ties follow the order of ``columns``."""
+    entry = F.struct((-F.col(descending)).alias("rank"), F.struct(*columns).alias("row"))
+    return F.sort_array(F.collect_list(F.when(included, entry)))["row"]

@@ -6,7 +6,7 @@ from pyspark.sql.types import StringType, StructField
 
 from tierline.functions.totals import sum_counts
 from tierline.operators.marts import order_month, subtotals
-from tierline.scale.profile import has_hash_among
+from tierline.scale.profile import has_hash_among, in_one_wave
 
 # 2^14 registers give a standard error of 0.8%, so an error of 5% lies six deviations out.
 HLL_BITS = 14
@@ -48,7 +48,7 @@ def heavy_hitters(rows: DataFrame, min_share: float = 0.002) -> DataFrame:
     """
     columns = rows.columns
     hashes = rows.select(*[F.xxhash64(name).alias(name) for name in columns])
-    candidates = hashes.freqItems(columns, support=min_share / 2).first()
+    candidates = in_one_wave(hashes).freqItems(columns, support=min_share / 2).first()
     tracked = rows.select(
         *[
             F.when(has_hash_among([name], frequent), F.col(name).cast("string")).alias(name)
@@ -83,5 +83,5 @@ def column_profile(rows: DataFrame) -> DataFrame:
             F.hll_sketch_estimate(sketch).alias("approx_distinct"),
         )
 
-    profiles = rows.agg(F.array(*map(profile, rows.schema)).alias("profiles"))
+    profiles = in_one_wave(rows).agg(F.array(*map(profile, rows.schema)).alias("profiles"))
     return profiles.select(F.inline("profiles"))

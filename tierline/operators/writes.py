@@ -112,7 +112,7 @@ def assign_ids(
     last_order_id: int | None = None,
     last_event_id: int | None = None,
 ) -> DataFrame:
-    """Continue the given id sequences in request order. Reads ``decided`` three times.
+    """Continue the given id sequences in request order. Reads ``decided`` several times.
 
     Adds ``new_customer_id``, ``new_order_id`` and ``event_id``. Refused writes use up no id.
     """

@@ -1,7 +1,7 @@
 """Jobs that bring stored tables up to date from newly landed rows, instead of rebuilding them.
 
-``merge_increment`` and ``update_customer_sales`` are the recurring steps. The jobs below first
-store the state before a cutoff and then treat everything landed since as the increment.
+``merge_increment`` is the recurring step. The jobs below it first store the state before a cutoff,
+and then treat everything landed since as the increment.
 """
 
 from collections.abc import Callable
@@ -36,25 +36,17 @@ _PENDING = "tierline.pending_changes"
 def merge_increment(
     warehouse: Warehouse, customers: DataFrame, orders: DataFrame | None = None
 ) -> None:
-    """Merge whole newly landed extracts into the stored silver tables. A repeat changes nothing.
+    """Merge whole newly landed extracts into the silver tables and into whichever marts exist.
 
-    Rows move between several tables, which cannot be written in one transaction. So the change sets
-    are stored first, and those of an interrupted merge are applied before anything else.
+    A repeat changes nothing. Rows move between several tables, which cannot be written in one
+    transaction. So the change sets are stored first, and those of an interrupted merge are applied
+    before anything else.
     """
-    _apply_pending_changes(warehouse)
-    stamped = partial(cleansing.with_quarantine_time, at=utc_now())
-    changes = increments.customer_changes(stages.judged_customers(warehouse), customers)
-    changed_customers = warehouse.replace(tables.CUSTOMER_CHANGES, stamped(changes))
-    pending = [tables.CUSTOMER_CHANGES]
-    if orders is None and warehouse.exists(tables.ORDERS):
-        orders = warehouse.read(tables.ORDERS).where(F.lit(False))
-    if orders is not None:
-        stored, buyers = stages.judged_orders(warehouse), warehouse.read(tables.CUSTOMERS)
-        changes = increments.order_changes(stored, orders, buyers, changed_customers)
-        warehouse.replace(tables.ORDER_CHANGES, stamped(changes))
-        pending.append(tables.ORDER_CHANGES)
-    warehouse.set_property(tables.CUSTOMERS, _PENDING, " ".join(pending))
-    _apply_pending_changes(warehouse)
+    with warehouse.exclusive():
+        _apply_pending_changes(warehouse)
+        pending = _store_changes(warehouse, customers, orders)
+        warehouse.set_property(tables.CUSTOMERS, _PENDING, " ".join(pending))
+        _apply_pending_changes(warehouse)
 
 
 def split_merges(
@@ -67,34 +59,68 @@ def split_merges(
     ]
 
 
+def restate_days(warehouse: Warehouse, current: DataFrame) -> None:
+    """Make the daily mart equal ``current`` by changing only the days that differ."""
+    changes = compare_snapshots(warehouse.read(tables.DAILY_REVENUE), current, "order_date")
+    stored = warehouse.replace(tables.DAILY_REVENUE_CHANGES, changes)
+    _merge_differences(warehouse, tables.DAILY_REVENUE, stored, "order_date")
+
+
+def _store_changes(
+    warehouse: Warehouse, customers: DataFrame, orders: DataFrame | None
+) -> list[str]:
+    stamped = partial(cleansing.with_quarantine_time, at=utc_now())
+    changes = increments.customer_changes(stages.judged_customers(warehouse), customers)
+    changed_customers = warehouse.replace(tables.CUSTOMER_CHANGES, stamped(changes))
+    if orders is None:
+        if not warehouse.exists(tables.ORDERS):
+            return [tables.CUSTOMER_CHANGES]
+        orders = warehouse.read(tables.ORDERS).limit(0)
+    stored, buyers = stages.judged_orders(warehouse), warehouse.read(tables.CUSTOMERS)
+    changes = increments.order_changes(stored, orders, buyers, changed_customers)
+    warehouse.replace(tables.ORDER_CHANGES, stamped(changes))
+    return [tables.CUSTOMER_CHANGES, tables.ORDER_CHANGES]
+
+
 def _apply_pending_changes(warehouse: Warehouse) -> None:
+    pending = (warehouse.get_property(tables.CUSTOMERS, _PENDING) or "").split()
+    if not pending:
+        return
     merges = []
-    for name in (warehouse.get_property(tables.CUSTOMERS, _PENDING) or "").split():
+    for name in pending:
         merges += split_merges(warehouse, warehouse.read(name).where("differs"), *_TARGETS[name])
-    if merges:
-        concurrently(warehouse.spark, *merges)
-        warehouse.set_property(tables.CUSTOMERS, _PENDING, "")
+    concurrently(warehouse.spark, *merges)
+    if tables.ORDER_CHANGES in pending:
+        _update_marts(warehouse)
+    warehouse.set_property(tables.CUSTOMERS, _PENDING, "")
 
 
-def update_customer_sales(warehouse: Warehouse) -> DataFrame:
-    """Update the mart rows that the last ``merge_increment`` affects, and return what changed."""
-    buyers = increments.affected_buyers(*map(warehouse.read, _TARGETS))
-    stored = map(warehouse.read, (tables.CUSTOMER_SALES, tables.ORDERS, tables.CUSTOMERS))
-    changes = increments.customer_sales_changes(*stored, materialize(buyers, "affected-buyers"))
-    return _merge_differences(warehouse, tables.CUSTOMER_SALES, changes, "customer_id")
+def _update_marts(warehouse: Warehouse) -> None:
+    if warehouse.exists(tables.DAILY_REVENUE):
+        restate_days(warehouse, marts.daily_revenue(warehouse.read(tables.ORDERS)))
+    if warehouse.exists(tables.CUSTOMER_SALES):
+        _update_customer_sales(warehouse)
+        if warehouse.exists(tables.CITY_REVENUE):
+            _update_city_revenue(warehouse)
 
 
-def restate_days(warehouse: Warehouse, current: DataFrame) -> DataFrame:
-    """Make the daily mart equal ``current`` by changing only differing days, and return those."""
-    changes = compare_snapshots(warehouse.read(tables.DAILY_REVENUE), current, "order_date")
-    return _merge_differences(warehouse, tables.DAILY_REVENUE, changes, "order_date")
+def _update_customer_sales(warehouse: Warehouse) -> None:
+    buyers = materialize(increments.affected_buyers(*map(warehouse.read, _TARGETS)), "buyers")
+    inputs = map(warehouse.read, (tables.CUSTOMER_SALES, tables.ORDERS, tables.CUSTOMERS))
+    changes = increments.customer_sales_changes(*inputs, buyers)
+    stored = warehouse.replace(tables.CUSTOMER_SALES_CHANGES, changes)
+    _merge_differences(warehouse, tables.CUSTOMER_SALES, stored, "customer_id")
+
+
+def _update_city_revenue(warehouse: Warehouse) -> None:
+    cities = marts.city_revenue(warehouse.read(tables.CUSTOMER_SALES))
+    if not compare_snapshots(warehouse.read(tables.CITY_REVENUE), cities, "city").isEmpty():
+        warehouse.replace(tables.CITY_REVENUE, marts.with_build_time(cities, utc_now()))
 
 
-def _merge_differences(warehouse: Warehouse, name: str, changes: DataFrame, key: str) -> DataFrame:
-    changes = materialize(changes, "mart-changes")
+def _merge_differences(warehouse: Warehouse, name: str, changes: DataFrame, key: str) -> None:
     rows = marts.with_build_time(changes.select(key, "change_type", "new.*"), utc_now())
     warehouse.merge(name, rows, [key], keep=F.col("change_type") != "delete")
-    return changes
 
 
 def merge_customer_increment(
@@ -153,7 +179,7 @@ def incremental_customer_sales(
         partial(warehouse.replace, tables.CUSTOMER_SALES, starting_mart),
     )
     merge_increment(warehouse, *increment)
-    return update_customer_sales(warehouse).select(
+    return warehouse.read(tables.CUSTOMER_SALES_CHANGES).select(
         "customer_id", "change_type", F.col("old.total_revenue").alias("previous_revenue"), "new.*"
     )
 
@@ -173,8 +199,9 @@ def daily_revenue_restatement(
         partial(warehouse.replace, tables.DAILY_REVENUE, published),
         partial(materialize, marts.LandedSales(*read_landed(spark, data_dir)).by_day(), "days"),
     )
+    restate_days(warehouse, current)
     before, after = as_money("old.revenue"), as_money("new.revenue")
-    return restate_days(warehouse, current).select(
+    return warehouse.read(tables.DAILY_REVENUE_CHANGES).select(
         "order_date",
         before.alias("previous_revenue"),
         F.coalesce("old.order_count", F.lit(0)).alias("previous_order_count"),

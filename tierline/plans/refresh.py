@@ -56,8 +56,7 @@ class RefreshFailed(RuntimeError):
     """A stage failed. ``report`` says what ran, and the cause is chained."""
 
     def __init__(self, stage: str, cause: Exception, report: RefreshReport):
-        is_gate = isinstance(cause, quality.QualityGateError)
-        super().__init__(f"The {stage} stage failed: {cause if is_gate else type(cause).__name__}")
+        super().__init__(f"The {stage} stage failed: {cause}")
         self.report = report
 
 
@@ -82,6 +81,8 @@ def run_refresh(
     if stop_after not in (None, *STAGE_TABLES):
         raise ValueError(f"stop_after must be one of {list(STAGE_TABLES)}")
     with warehouse.exclusive():
+        for layer in tables.LAYERS:
+            warehouse.ensure_layer(layer)
         unfinished = _unfinished_run(warehouse) if resume else None
         report = RefreshReport(unfinished or utc_now())
         checked = CHECKED_TABLES[checked_layer]

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 HOT_KEY_ROWS_SETTING = "spark.tierline.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 10_000
 MAX_HOT_KEYS = 1_000
-MAX_BLOCKS = 4_096
+MAX_BLOCKS = 50_000
 
 _SIGHTINGS_OF_A_HOT_KEY = 100
+_SIGHTINGS_PER_BLOCK = 200
 
 
 def shuffle_width(spark: SparkSession) -> int:
@@ -23,6 +24,12 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def in_one_wave(rows: DataFrame) -> DataFrame:
+    """Read ``rows`` in about one task per core, so a global sketch has few parts to merge."""
+    spark = rows.sparkSession
+    return rows.coalesce(max(spark.sparkContext.defaultParallelism, shuffle_width(spark)))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the planned size of ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -77,10 +84,16 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
 
 
 def find_cuts(rows: DataFrame, position: Column) -> tuple[float, ...]:
-    """Values of a number or timestamp that cut ``rows`` into blocks of about equal size."""
+    """Values of a number or timestamp that cut ``rows`` into blocks of about equal size.
+
+    Like Spark's range partitioner, it looks at a bounded number of a large table's positions.
+    """
     blocks = min(4 * shuffle_width(rows.sparkSession), MAX_BLOCKS)
-    shares = [block / blocks for block in range(1, blocks)]
     positions = rows.select(position.cast("double").alias("position"))
+    if not fits_broadcast(positions):
+        wanted = blocks * _SIGHTINGS_PER_BLOCK
+        positions = positions.sample(wanted / max(rows.count(), wanted), seed=0)
+    shares = [block / blocks for block in range(1, blocks)]
     return tuple(sorted(set(positions.approxQuantile("position", shares, 0.25 / blocks))))
 
 

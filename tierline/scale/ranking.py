@@ -33,7 +33,7 @@ def number_rows(
 
     Other rows get null. The order is the number ``position``, then ``ties``, and must be total.
     Rows are cut into even blocks, each numbered by its own task from the count of all earlier
-    blocks. That reads ``rows`` three times, so they should be stored or cached.
+    blocks. That reads ``rows`` several times, so they should be stored or cached.
     """
     cuts = find_cuts(rows, position)
     blocked = with_block(rows, position, cuts)

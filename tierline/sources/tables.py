@@ -1,5 +1,7 @@
 """Names and layouts of the warehouse's tables. A name has the form ``layer.table``."""
 
+LAYERS = ("bronze", "silver", "gold")
+
 BRONZE_CUSTOMERS = "bronze.customers_raw"
 BRONZE_ORDERS = "bronze.orders_raw"
 BRONZE_ORDER_STREAM = "bronze.orders_stream"
@@ -18,6 +20,8 @@ ORDER_LEDGER = "silver.order_ledger"
 CUSTOMER_SALES = "gold.customer_sales"
 CITY_REVENUE = "gold.city_revenue"
 DAILY_REVENUE = "gold.daily_revenue"
+CUSTOMER_SALES_CHANGES = "gold.customer_sales_changes"
+DAILY_REVENUE_CHANGES = "gold.daily_revenue_changes"
 DAILY_CITY_REVENUE = "gold.daily_city_revenue"
 BUYER_SKETCHES = "gold.buyer_sketches"
 REVENUE_FORECAST = "gold.city_revenue_forecast"

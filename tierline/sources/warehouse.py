@@ -20,8 +20,10 @@ from tierline.scale.profile import fits_broadcast
 from tierline.sources.inputs import literal_rows
 from tierline.sources.tables import PARTITIONING
 
-PARTITION = "_partition"
+# The Hive metastore cannot filter on a partition column that starts with an underscore.
+PARTITION = "partition_no"
 
+_DESTINATION = "destination"
 _FOLDER = "tierline.folder"
 _PARTITIONED_BY = "tierline.partitioned_by"
 _RUN_LOCK = "control.run_lock"
@@ -82,6 +84,23 @@ class Warehouse:
         """The rows that ``append_batch`` stored for the batches from ``first`` to ``last``."""
         return self._stored(name).where(F.col(PARTITION).between(first, last)).drop(PARTITION)
 
+    def stored_batches(self, name: str) -> list[int]:
+        """The batches of which the table holds rows, from the catalog alone."""
+        if not self.exists(name):
+            return []
+        partitions = self.spark.sql(f"SHOW PARTITIONS {self.sql_name(name)}").collect()
+        return sorted(int(row.partition.removeprefix(f"{PARTITION}=")) for row in partitions)
+
+    def ensure_layer(self, layer: str) -> str:
+        """Create the layer if it is missing, and return its folder."""
+        database = f"{self.catalog}_{identifier(layer)}"
+        if layer not in self._layer_folders:
+            place = "LOCATION " + quoted(f"{self.location}/{database}") if self.location else ""
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {database} {place}")
+            uri = self.spark.catalog.getDatabase(database).locationUri
+            self._layer_folders[layer] = unquote(uri)
+        return self._layer_folders[layer]
+
     def ensure(self, name: str, schema: StructType | str, batched: bool = False) -> None:
         """Create the table, empty, unless it exists. ``batched`` suits it to ``append_batch``."""
         if not self.exists(name):
@@ -114,12 +133,13 @@ class Warehouse:
         """
         folder = self._spare_folder(f"{min(schemas)}_split", schemas)
         partition = F.coalesce(*[F.when(destination == n, self._partition(n)) for n in schemas])
-        routed = rows.withColumns({"_table": destination, PARTITION: partition})
+        routed = rows.withColumns({_DESTINATION: destination, PARTITION: partition})
         written = Observation()
-        observed = routed.observe(written, F.collect_set("_table").alias("tables"))
-        _overwrite(observed, folder, ["_table", PARTITION])
+        observed = routed.observe(written, F.collect_set(_DESTINATION).alias("tables"))
+        _overwrite(observed, folder, [_DESTINATION, PARTITION])
         for name, schema in schemas.items():
-            self._switch(name, schema, f"{folder}/_table={name}", name in written.get["tables"])
+            is_written = name in written.get["tables"]
+            self._switch(name, schema, f"{folder}/{_DESTINATION}={name}", is_written)
 
     def seed(self, name: str, rows: DataFrame) -> None:
         """Start a missing table off with ``rows``. An existing table is left alone."""
@@ -194,7 +214,7 @@ class Warehouse:
 
         The lock is a view, because the metastore lets only one caller create a name.
         """
-        self._ensure_layer(_RUN_LOCK)
+        self.ensure_layer("control")
         lock = self.sql_name(_RUN_LOCK)
         holder = quoted(self.spark.sparkContext.applicationId)
         try:
@@ -218,18 +238,9 @@ class Warehouse:
     def _stored(self, name: str) -> DataFrame:
         return self.spark.table(self.sql_name(name))
 
-    def _ensure_layer(self, name: str) -> str:
-        """Create the table's layer if it is missing, and return the layer's folder."""
-        database = self.sql_name(name).split(".")[0]
-        if database not in self._layer_folders:
-            place = "LOCATION " + quoted(f"{self.location}/{database}") if self.location else ""
-            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {database} {place}")
-            uri = self.spark.catalog.getDatabase(database).locationUri
-            self._layer_folders[database] = unquote(uri)
-        return self._layer_folders[database]
-
     def _home(self, name: str) -> str:
-        return f"{self._ensure_layer(name)}/{name.split('.')[1]}"
+        layer, table = name.split(".")
+        return f"{self.ensure_layer(layer)}/{identifier(table)}"
 
     def _spare_folder(self, name: str, readers: Collection[str]) -> str:
         """The first numbered folder of ``name`` in which none of the tables ``readers`` lies."""

@@ -60,11 +60,15 @@ def accept_orders(
     The state remembers every request id, so a redelivery is ignored however late it comes.
     """
 
+    def last_order_id(before_batch: int) -> int:
+        earlier = [n for n in warehouse.stored_batches(tables.STREAMED_ORDERS) if n < before_batch]
+        if not earlier:
+            return after_id
+        newest = warehouse.read_batches(tables.STREAMED_ORDERS, earlier[-1], earlier[-1])
+        return max(after_id, last_id(newest, "order_id"))
+
     def accept(batch: DataFrame, batch_id: int) -> None:
-        last = after_id
-        if warehouse.exists(tables.STREAMED_ORDERS):
-            earlier = warehouse.read_batches(tables.STREAMED_ORDERS, 0, batch_id - 1)
-            last = max(last, last_id(earlier, "order_id"))
+        last = last_order_id(batch_id)
         with cached(batch), cached(writes.decide_order_inserts(batch, users, customers)) as decided:
             numbered = writes.assign_ids(decided.where(writes.is_accepted()), last_order_id=last)
             refused = decided.where(~writes.is_accepted())
