@@ -1,5 +1,6 @@
 """Streaming jobs under late rows, restarts and batches that are run twice."""
 
+import math
 from datetime import date
 from functools import partial
 
@@ -10,9 +11,9 @@ from pyspark.errors import StreamingQueryException
 from tests.rows import USERS, audits, customer, logged, new_order, order, sample
 from tests.support import arrow_table, assert_same_rows, at, by_key, run_sql, table, values
 from tierline.sources import tables
-from tierline.sources.inputs import read_input_stream
+from tierline.sources.inputs import literal_rows, read_input_stream
 from tierline.specifications import specifications
-from tierline.streaming import backfills, customers, monitoring, orders
+from tierline.streaming import backfills, customers, live_table, monitoring, orders, revenue
 from tierline.streaming.runner import StreamRun
 
 
@@ -20,38 +21,59 @@ from tierline.streaming.runner import StreamRun
 def feed(spark, warehouse, tmp_path, monkeypatch):
     """Gives a function that delivers one batch to a job and runs the job until it has taken it.
 
-    With ``crash_after``, the job first dies right after that write, so Spark repeats the batch.
+    With ``crashes``, the job dies after its first write, then after its second, and so on, so that
+    Spark repeats the batch. Logs are folded into their snapshots at every opportunity.
     """
+    monkeypatch.setattr(live_table, "MAX_LOGGED_BATCHES", 1)
     inbox, run = tmp_path / "inbox", StreamRun(str(tmp_path / "progress"))
     inbox.mkdir()
+    write, writes_left = warehouse.append_batch, math.inf
 
-    def deliver(name, job, rows, crash_after=None):
-        pq.write_table(arrow_table(name, rows), inbox / f"{len(list(inbox.iterdir()))}.parquet")
-
-        def start():
-            job(warehouse, read_input_stream(spark, str(inbox), name), run).awaitTermination()
+    def write_until_the_crash(*arguments):
+        nonlocal writes_left
+        write(*arguments)
+        writes_left -= 1
+        if writes_left <= 0:
+            raise OSError("power cut")
 
-        if crash_after:
-            write = getattr(warehouse, crash_after)
+    def deliver(name, job, rows, crashes=0):
+        nonlocal writes_left
+        pq.write_table(arrow_table(name, rows), inbox / f"{len(list(inbox.iterdir()))}.parquet")
+        stream = read_input_stream(spark, str(inbox), name)
+        for attempt in range(crashes):
+            writes_left = attempt + 1
+            with pytest.raises(StreamingQueryException, match="power cut"):
+                job(warehouse, stream, run).awaitTermination()
+        writes_left = math.inf
+        job(warehouse, stream, run).awaitTermination()
+
+    monkeypatch.setattr(warehouse, "append_batch", write_until_the_crash)
+    return deliver
 
-            def write_and_die(*arguments, **options):
-                write(*arguments, **options)
-                raise OSError("power cut")
 
-            dies = pytest.raises(StreamingQueryException, match="power cut")
-            with monkeypatch.context() as patched, dies:
-                patched.setattr(warehouse, crash_after, write_and_die)
-                start()
-        start()
+def test_a_small_batch_takes_effect_without_rewriting_the_table(spark, warehouse, monkeypatch):
+    def rows(*pairs):
+        return literal_rows(spark, pairs, "id bigint, size int")
 
-    return deliver
+    things = live_table.LiveTable(warehouse, "gold.things", ["id"], rows().schema)
+    things.upsert(rows((1, 1), (2, 2), (None, 3), (4, None)), 0)
+    with monkeypatch.context() as patched:
+        patched.setattr(live_table, "MAX_LOGGED_BATCHES", 1)
+        things.fold_if_due(1)
+    snapshot = warehouse.read("gold.things_snapshot").inputFiles()
+    for batch_id, changes in enumerate([rows((1, 0), (2, 0), (None, 5)), rows((2, 7))], start=1):
+        things.fold_if_due(batch_id)
+        things.upsert(changes, batch_id, keep=changes.size > 0)
+    assert values(warehouse.read("gold.things")) == [(None, 5), (2, 7), (4, None)]
+    assert values(things.before(2)) == [(None, 5), (4, None)]
+    assert snapshot and warehouse.read("gold.things_snapshot").inputFiles() == snapshot
 
 
 def test_a_customer_moves_between_the_tables_by_version_and_not_by_arrival(warehouse, feed):
     deliver = partial(feed, "customers_raw", customers.upsert_customers)
     deliver([customer(1, 1), customer(2, 1, email=None), customer(3, 1, name="a")])
     late = [customer(1, 2, email="bad"), customer(2, 2), customer(3, 1, name="Z"), customer(3, 0)]
-    deliver(late, crash_after="merge")
+    deliver(late, crashes=2)
     clean = warehouse.read(tables.CUSTOMERS)
     assert by_key(clean, "customer_id", "name") == {2: "Person 2", 3: "A"}
     assert values(warehouse.read(tables.CUSTOMERS_QUARANTINE), "customer_id") == [1]
@@ -59,16 +81,16 @@ def test_a_customer_moves_between_the_tables_by_version_and_not_by_arrival(wareh
 
 def test_corrections_take_back_revenue_exactly_once(spark, warehouse, feed):
     buyers = table(spark, "shop_customers", [customer(1), customer(2, city="Pune")])
-    deliver = partial(feed, "orders_raw", partial(orders.maintain_revenue, clean_customers=buyers))
+    deliver = partial(feed, "orders_raw", partial(revenue.maintain_revenue, clean_customers=buyers))
 
     def mart():
-        return values(warehouse.read(tables.DAILY_CITY_REVENUE).drop("_last_batch"))
+        return values(warehouse.read(tables.DAILY_CITY_REVENUE))
 
     deliver([order(1, 1, "10", 1, order_date=None), order(2, 1, "20", 1), order(None, 1, "1", 1)])
     may_day = date(2025, 5, 1)
     assert mart() == [(None, "Chennai", 10, 1), (may_day, "Chennai", 21, 1)]
     deliver(
-        [order(1, 2, "15", 2), order(2, 1, "-1", 2), order(None, 1, "99", 0)], crash_after="merge"
+        [order(1, 2, "15", 2), order(2, 1, "-1", 2), order(None, 1, "99", 0)], crashes=2
     )
     assert mart() == [(may_day, "Chennai", 1, 0), (may_day, "Pune", 15, 1)]
 
@@ -77,7 +99,7 @@ def test_a_repeated_batch_routes_no_row_twice(spark, warehouse, feed):
     job = partial(
         orders.route_orders, clean_customers=table(spark, "shop_customers", [customer(1)])
     )
-    feed("orders_raw", job, [order(1, 1), order(1, 1), order(2, 9)], crash_after="append_batch")
+    feed("orders_raw", job, [order(1, 1), order(1, 1), order(2, 9)], crashes=2)
     assert values(warehouse.read(tables.ROUTED_ORDERS), "order_id") == [1, 1]
     quarantine = warehouse.read(tables.ROUTED_ORDERS_QUARANTINE)
     assert values(quarantine, "_quarantine_reason") == ["customer_id_not_found"]
@@ -88,7 +110,7 @@ def test_a_request_redelivered_after_a_restart_creates_no_second_order(spark, wa
     job = partial(orders.accept_orders, users=users, customers=known, after_id=100)
     feed("api_requests", job, [new_order(5, 1), new_order(6, 9)])
     again = [new_order(5, 1), new_order(6, 9), new_order(2, 1), new_order(2, 1)]
-    feed("api_requests", job, again, crash_after="append_batch")
+    feed("api_requests", job, again, crashes=2)
     created = warehouse.read(tables.STREAMED_ORDERS)
     assert by_key(created, "request_id", "order_id") == {5: 101, 2: 102}
     refused = warehouse.read(tables.REJECTED_ORDER_REQUESTS)
@@ -109,7 +131,7 @@ def test_late_readings_undo_an_alert(warehouse, feed):
     deliver = partial(feed, "metric_samples", monitoring.watch_metrics)
     deliver([sample("Availability", 0, "98"), sample("Availability", 600, "100")])
     assert values(warehouse.read(tables.METRIC_ALERTS), "observed") == [98] * 3
-    deliver([sample("Availability", 1, "100")], crash_after="merge")
+    deliver([sample("Availability", 1, "100")], crashes=1)
     assert warehouse.read(tables.METRIC_ALERTS).isEmpty()
 
 

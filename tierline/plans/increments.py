@@ -4,7 +4,6 @@
 and then treat everything landed since as the increment.
 """
 
-from collections.abc import Callable
 from datetime import UTC, datetime
 from functools import partial
 
@@ -49,16 +48,6 @@ def merge_increment(
         _apply_pending_changes(warehouse)
 
 
-def split_merges(
-    warehouse: Warehouse, judged: DataFrame, key: str, clean: str, quarantine: str
-) -> list[Callable[[], None]]:
-    """The two merges that put each judged row into its table and take it out of the other."""
-    return [
-        partial(warehouse.merge, clean, judged, [key], keep=F.isnull(REASON)),
-        partial(warehouse.merge, quarantine, judged, [key], keep=F.isnotnull(REASON)),
-    ]
-
-
 def restate_days(warehouse: Warehouse, current: DataFrame) -> None:
     """Make the daily mart equal ``current`` by changing only the days that differ."""
     changes = compare_snapshots(warehouse.read(tables.DAILY_REVENUE), current, "order_date")
@@ -88,7 +77,9 @@ def _apply_pending_changes(warehouse: Warehouse) -> None:
         return
     merges = []
     for name in pending:
-        merges += split_merges(warehouse, warehouse.read(name).where("differs"), *_TARGETS[name])
+        changes, (key, clean, quarantine) = warehouse.read(name).where("differs"), _TARGETS[name]
+        merges.append(partial(warehouse.merge, clean, changes, [key], F.isnull(REASON)))
+        merges.append(partial(warehouse.merge, quarantine, changes, [key], F.isnotnull(REASON)))
     concurrently(warehouse.spark, *merges)
     if tables.ORDER_CHANGES in pending:
         _update_marts(warehouse)

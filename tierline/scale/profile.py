@@ -30,10 +30,15 @@ def in_one_wave(rows: DataFrame) -> DataFrame:
     return rows.coalesce(max(spark.sparkContext.defaultParallelism, shuffle_width(spark)))
 
 
+def planned_size(rows: DataFrame) -> int:
+    """The size in bytes that Spark plans with. For stored rows it follows from their files."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the planned size of ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return planned_size(rows) <= limit
 
 
 def has_hash_among(columns: Sequence[str], hashes: Sequence[int]) -> Column:

@@ -60,8 +60,4 @@ PARTITIONING = {
     ORDERS_QUARANTINE: "year(order_date)",
     CUSTOMER_SALES: "pmod(hash(customer_id), 4)",
     DAILY_REVENUE: "year(order_date)",
-    DAILY_CITY_REVENUE: "year(order_date)",
-    METRIC_ALERTS: "unix_seconds(window_start) div 86400",
-    LOGIN_ALERTS: "year(window_start) * 100 + month(window_start)",
-    COUNT_ANOMALIES: "pmod(hash(catalog_name), 4)",
 }

@@ -116,7 +116,9 @@ class Warehouse:
         folder = self._spare_folder(name, [name])
         levels = [PARTITION] if name in self.partitioning else []
         _overwrite(self._with_partition(name, rows), folder, levels)
-        self._switch(name, rows.schema, folder)
+        self._switch(name, rows.schema, folder, partitioned=bool(levels))
+        if levels:
+            self.spark.catalog.recoverPartitions(self.sql_name(name))
         return self.read(name)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
@@ -138,8 +140,9 @@ class Warehouse:
         observed = routed.observe(written, F.collect_set(_DESTINATION).alias("tables"))
         _overwrite(observed, folder, [_DESTINATION, PARTITION])
         for name, schema in schemas.items():
-            is_written = name in written.get["tables"]
-            self._switch(name, schema, f"{folder}/{_DESTINATION}={name}", is_written)
+            self._switch(name, schema, f"{folder}/{_DESTINATION}={name}", partitioned=True)
+            if name in written.get["tables"]:
+                self.spark.catalog.recoverPartitions(self.sql_name(name))
 
     def seed(self, name: str, rows: DataFrame) -> None:
         """Start a missing table off with ``rows``. An existing table is left alone."""
@@ -163,6 +166,17 @@ class Warehouse:
         self.ensure(name, rows.schema, batched=True)
         self._insert(name, rows.withColumn(PARTITION, F.lit(batch_id)), overwrite=True)
 
+    def reset_batches(self, name: str, schema: StructType) -> None:
+        """Replace the table by an empty one that takes batches."""
+        folder = self._spare_folder(name, [name])
+        nothing = literal_rows(self.spark, [], f"{_columns(schema)}, {PARTITION} bigint")
+        _overwrite(nothing, folder, [PARTITION])
+        self._switch(name, schema, folder, partitioned=True)
+
+    def create_view(self, name: str, query: str) -> None:
+        """Offer a query under a table's name. This fails if a real table has that name."""
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.sql_name(name)} AS {query}")
+
     def merge(
         self, name: str, changes: DataFrame, keys: Sequence[str], keep: Column | None = None
     ) -> None:
@@ -257,12 +271,10 @@ class Warehouse:
             f"{layout if partitioned else ''} LOCATION {quoted(folder)} {_properties(notes)}"
         )
 
-    def _switch(self, name: str, schema: StructType, folder: str, is_written: bool = True) -> None:
+    def _switch(self, name: str, schema: StructType, folder: str, partitioned: bool) -> None:
         """Point the name at a new folder. Dropping an external table leaves its files alone."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.sql_name(name)}")
-        self._declare(name, schema, folder, partitioned=name in self.partitioning)
-        if is_written and name in self.partitioning:
-            self.spark.catalog.recoverPartitions(self.sql_name(name))
+        self._declare(name, schema, folder, partitioned)
 
     def _partition(self, name: str) -> Column:
         return F.expr(f"bigint(coalesce({self.partitioning[name]}, 0))")

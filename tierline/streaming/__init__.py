@@ -1,4 +1,4 @@
-"""Structured Streaming jobs that keep warehouse tables current between nightly refreshes.
+"""Structured Streaming jobs that keep warehouse tables current as rows arrive.
 
 Each takes a streaming DataFrame from any source and returns the started query. Spark may repeat
 the last batch after a failure, so every write here is safe to repeat. No job drops late rows.

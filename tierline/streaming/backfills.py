@@ -21,7 +21,7 @@ from tierline.scale.ranking import last_id
 from tierline.sources import tables
 from tierline.sources.inputs import read_input, read_inputs
 from tierline.sources.warehouse import Warehouse
-from tierline.streaming import customers, monitoring, orders
+from tierline.streaming import customers, monitoring, orders, revenue
 from tierline.streaming.runner import replay
 
 
@@ -64,10 +64,9 @@ def stream_daily_revenue(
     """Build revenue per day and city from order versions, taking back what corrections replace."""
     warehouse = warehouse or Warehouse.scratch(spark)
     buyers = clean_customers(spark, data_dir, warehouse)
-    job = partial(orders.maintain_revenue, warehouse, clean_customers=buyers)
+    job = partial(revenue.maintain_revenue, warehouse, clean_customers=buyers)
     replay(spark, data_dir, "orders_raw", job)
-    mart = warehouse.read(tables.DAILY_CITY_REVENUE)
-    return mart.select("order_date", "city", "revenue", "order_count")
+    return warehouse.read(tables.DAILY_CITY_REVENUE)
 
 
 def stream_order_requests(

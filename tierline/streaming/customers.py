@@ -1,14 +1,16 @@
 """Keeps the silver customer tables current from a stream of versions."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tierline.functions.times import utc_now
 from tierline.operators import cleansing
-from tierline.plans.increments import split_merges
-from tierline.runtime import cached, concurrently
-from tierline.sources.tables import CUSTOMERS, CUSTOMERS_QUARANTINE
+from tierline.operators.cleansing import REASON
+from tierline.runtime import cached
+from tierline.sources import tables
 from tierline.sources.warehouse import Warehouse
+from tierline.streaming.live_table import LiveTable
 from tierline.streaming.runner import StreamRun
 
 
@@ -17,13 +19,16 @@ def upsert_customers(warehouse: Warehouse, versions: DataFrame, run: StreamRun)
 
     The state holds each customer's winning version as it landed, so arrival order never matters.
     """
-    judged = cleansing.cleanse_customers(versions)
-    warehouse.ensure(CUSTOMERS, cleansing.accepted(judged).schema)
-    warehouse.ensure(CUSTOMERS_QUARANTINE, cleansing.with_quarantine_time(judged, utc_now()).schema)
+    judged, key = cleansing.cleanse_customers(versions), ["customer_id"]
+    set_aside = cleansing.with_quarantine_time(judged, utc_now())
+    clean = LiveTable(warehouse, tables.CUSTOMERS, key, cleansing.accepted(judged).schema)
+    quarantine = LiveTable(warehouse, tables.CUSTOMERS_QUARANTINE, key, set_aside.schema)
 
-    def upsert(batch: DataFrame, _batch_id: int) -> None:
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        clean.fold_if_due(batch_id)
+        quarantine.fold_if_due(batch_id)
         with cached(cleansing.with_quarantine_time(batch, utc_now())) as changes:
-            targets = "customer_id", CUSTOMERS, CUSTOMERS_QUARANTINE
-            concurrently(warehouse.spark, *split_merges(warehouse, changes, *targets))
+            clean.upsert(changes, batch_id, keep=F.isnull(REASON))
+            quarantine.upsert(changes, batch_id, keep=F.isnotnull(REASON))
 
     return run.writer(judged, "update").foreachBatch(upsert).start()

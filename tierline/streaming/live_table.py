@@ -1,0 +1,78 @@
+"""A keyed table that a stream keeps current, at a cost that follows the batch and not the table."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tierline.scale.profile import fits_broadcast, planned_size
+from tierline.sources.warehouse import PARTITION, Warehouse
+
+MAX_LOGGED_BATCHES = 500
+MAX_LOG_SHARE = 0.1
+
+
+class LiveTable:
+    """Stores the table ``name`` as a snapshot and a log of upserts, and offers it as a view.
+
+    Merging each batch into Parquet would rewrite most of a large table every time. Here a batch is
+    only appended to the log, which takes effect at once. The log is folded into the snapshot when
+    it has grown to a tenth of it, or to many batches.
+    """
+
+    def __init__(self, warehouse: Warehouse, name: str, keys: Sequence[str], schema: StructType):
+        self._warehouse, self._keys, self._columns = warehouse, keys, schema.names
+        self._values = [column for column in schema.names if column not in keys]
+        self._snapshot, self._log = f"{name}_snapshot", f"{name}_log"
+        warehouse.ensure(self._snapshot, schema)
+        if not warehouse.exists(self._log):
+            self._start_log()
+        warehouse.create_view(name, self._query(f"{PARTITION} >= 0"))
+
+    def before(self, batch_id: int) -> DataFrame:
+        """The rows as the batch found them, even if an earlier attempt of it got through."""
+        return self._warehouse.spark.sql(self._query(f"{PARTITION} < {batch_id}"))
+
+    def upserted_by(self, batch_id: int) -> DataFrame:
+        """The rows that the current batch has written."""
+        entries = self._warehouse.read_batches(self._log, batch_id, batch_id)
+        return entries.where("row IS NOT NULL").select("*", "row.*").select(*self._columns)
+
+    def fold_if_due(self, batch_id: int) -> None:
+        """Fold earlier batches into the snapshot. Call it first in a batch, before any read."""
+        logged = [n for n in self._warehouse.stored_batches(self._log) if n < batch_id]
+        if not logged:
+            return
+        log = self._warehouse.read_batches(self._log, logged[0], logged[-1])
+        limit = MAX_LOG_SHARE * planned_size(self._warehouse.read(self._snapshot))
+        is_bulky = planned_size(log) >= limit and not fits_broadcast(log)
+        if is_bulky or len(logged) >= MAX_LOGGED_BATCHES:
+            self._warehouse.replace(self._snapshot, self.before(batch_id))
+            self._start_log()
+
+    def upsert(self, changes: DataFrame, batch_id: int, keep: Column | None = None) -> None:
+        """Upsert the changes, one per key, that meet ``keep``, and delete the other keys."""
+        entries = self._entries(changes, F.lit(True) if keep is None else keep)
+        self._warehouse.append_batch(self._log, entries.hint("rebalance"), batch_id)
+
+    def _entries(self, rows: DataFrame, keep: Column) -> DataFrame:
+        return rows.select(*self._keys, F.when(keep, F.struct(*self._values)).alias("row"))
+
+    def _start_log(self) -> None:
+        layout = self._entries(self._warehouse.read(self._snapshot), F.lit(True)).schema
+        self._warehouse.reset_batches(self._log, layout)
+
+    def _query(self, batches: str) -> str:
+        keys, columns = ", ".join(self._keys), ", ".join(self._columns)
+        same_key = " AND ".join(f"snapshot.{key} <=> recent.{key}" for key in self._keys)
+        return f"""
+            WITH recent AS (
+                SELECT {keys}, max_by(row, {PARTITION}) AS row
+                FROM {self._warehouse.sql_name(self._log)} WHERE {batches} GROUP BY {keys}
+            )
+            SELECT {columns} FROM {self._warehouse.sql_name(self._snapshot)} snapshot
+            LEFT ANTI JOIN recent ON {same_key}
+            UNION ALL
+            SELECT {columns} FROM (SELECT {keys}, row.* FROM recent WHERE row IS NOT NULL)
+        """

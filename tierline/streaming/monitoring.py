@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tierline.operators import alerts, row_counts, trail
-from tierline.runtime import cached
 from tierline.sources import tables
 from tierline.sources.warehouse import Warehouse
+from tierline.streaming.live_table import LiveTable
 from tierline.streaming.runner import StreamRun
 
 
@@ -49,11 +49,11 @@ def _keep_current(
     run: StreamRun,
     only_if: str | None = None,
 ) -> StreamingQuery:
-    """Merge the groups that each batch changed, deleting those whose flag ``only_if`` is false."""
-    warehouse.ensure(name, (groups.drop(only_if) if only_if else groups).schema)
+    """Upsert the groups that each batch changed, deleting those whose flag ``only_if`` is false."""
+    table = LiveTable(warehouse, name, keys, (groups.drop(only_if) if only_if else groups).schema)
 
-    def merge(batch: DataFrame, _batch_id: int) -> None:
-        with cached(batch):
-            warehouse.merge(name, batch, keys, keep=F.col(only_if) if only_if else None)
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        table.fold_if_due(batch_id)
+        table.upsert(batch, batch_id, keep=F.col(only_if) if only_if else None)
 
-    return run.writer(groups, "update").foreachBatch(merge).start()
+    return run.writer(groups, "update").foreachBatch(upsert).start()

@@ -1,4 +1,4 @@
-"""Lands, routes, accepts and totals orders as they arrive."""
+"""Lands, routes and accepts orders as they arrive."""
 
 from functools import partial
 
@@ -7,21 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tierline.functions.times import utc_now
-from tierline.functions.totals import sum_counts, sum_money
 from tierline.operators import cleansing, requests, writes
-from tierline.operators.versions import stamp_lineage, version_order
+from tierline.operators.versions import stamp_lineage
 from tierline.runtime import cached, concurrently
-from tierline.scale.joins import having_keys, lookup, stack
 from tierline.scale.ranking import last_id
 from tierline.sources import tables
 from tierline.sources.warehouse import Warehouse
 from tierline.streaming.runner import StreamRun
 
-_MART_KEY = "order_date", "city"
-_MART_SCHEMA = (
-    "order_date date, city string, revenue decimal(22,2), order_count bigint, _last_batch bigint"
-)
-
 
 def land_orders(warehouse: Warehouse, orders: DataFrame, run: StreamRun) -> StreamingQuery:
     """Append orders unchanged to a bronze table. The file sink's log makes that exactly once."""
@@ -84,76 +77,6 @@ def accept_orders(
     return run.writer(first_deliveries).foreachBatch(accept).start()
 
 
-def maintain_revenue(
-    warehouse: Warehouse, versions: DataFrame, run: StreamRun, clean_customers: DataFrame
-) -> StreamingQuery:
-    """Keep revenue per day and city current, taking back what newer order versions supersede.
-
-    Each batch appends to a ledger the versions that took the lead, with those that they displaced.
-    The mart then moves by the difference, so it is never recomputed. ``clean_customers`` must stay
-    as it is for the life of the checkpoint.
-    """
-    versions = cleansing.essentials(versions)
-    version = version_order(versions, ["order_id"])
-    ledger_schema = versions.withColumn("displaced", version).schema
-    warehouse.ensure(tables.ORDER_LEDGER, ledger_schema, batched=True)
-    warehouse.ensure(tables.DAILY_CITY_REVENUE, _MART_SCHEMA)
-
-    def book(batch: DataFrame, batch_id: int) -> None:
-        earlier = warehouse.read_batches(tables.ORDER_LEDGER, 0, batch_id - 1)
-        warehouse.append_batch(tables.ORDER_LEDGER, _new_leaders(earlier, batch), batch_id)
-        entries = warehouse.read_batches(tables.ORDER_LEDGER, batch_id, batch_id)
-        mart = warehouse.read(tables.DAILY_CITY_REVENUE)
-        with cached(_moved(mart, entries, clean_customers, batch_id)) as changes:
-            # Valid amounts are positive, so a group has orders exactly if it has revenue.
-            warehouse.merge(tables.DAILY_CITY_REVENUE, changes, _MART_KEY, F.col("revenue") > 0)
-
-    return run.writer(versions).foreachBatch(book).start()
-
-
-def _new_leaders(ledger: DataFrame, batch: DataFrame) -> DataFrame:
-    """The batch's versions that beat all before them, each with the version it ``displaced``."""
-    version = version_order(batch, ["order_id"])
-    booked_version = F.when(F.col("booked"), version)
-    rivals = having_keys(ledger, batch.select("order_id").distinct(), ["order_id"])
-    return (
-        stack(rivals.select(*batch.columns, F.lit(True).alias("booked")), batch)
-        .groupBy("order_id")
-        .agg(F.max(version).alias("leader"), F.max(booked_version).alias("displaced"))
-        .where("NOT leader <=> displaced")
-        .select("order_id", "leader.*", "displaced")
-    )
-
-
-def _moved(mart: DataFrame, entries: DataFrame, customers: DataFrame, batch_id: int) -> DataFrame:
-    """The new totals of the groups that a batch's ledger entries touch.
-
-    A group remembers the last batch that moved it, so a repeated batch leaves it alone.
-    """
-    postings = stack(
-        entries.drop("displaced").withColumn("sign", F.lit(1)),
-        entries.select("order_id", "displaced.*", F.lit(-1).alias("sign")),
-    ).where(cleansing.is_sound_order())
-    cities = customers.select("customer_id", "city")
-    moves = lookup(postings, cities, "customer_id", "inner").select(
-        *_MART_KEY,
-        (F.col("sign") * F.col("amount")).alias("revenue"),
-        F.when(F.isnotnull("order_id"), F.col("sign")).alias("order_count"),
-        "sign",
-    )
-    is_due = (F.count("sign") > 0) & ~F.max("_last_batch").eqNullSafe(batch_id)
-    return (
-        stack(mart, moves)
-        .groupBy(*_MART_KEY)
-        .agg(
-            sum_money("revenue").alias("revenue"),
-            sum_counts("order_count").alias("order_count"),
-            F.when(is_due, batch_id).alias("_last_batch"),
-        )
-        .where(F.isnotnull("_last_batch"))
-    )
-
-
 def _append_all(warehouse: Warehouse, routes: dict[str, DataFrame], batch_id: int) -> None:
     appends = [partial(warehouse.append_batch, *route, batch_id) for route in routes.items()]
     concurrently(warehouse.spark, *appends)
