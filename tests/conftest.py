@@ -13,11 +13,14 @@ from tierline.scale.profile import HOT_KEY_ROWS_SETTING
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     folder = tmp_path_factory.mktemp("spark")
+    # The tests run many tiny plans once each, which the optimizing compiler would only slow down.
+    jvm_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    jvm_options += f" -Dderby.stream.error.file={folder / 'derby.log'}"
     session = build_session(
         "local[*]",
         {
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={folder / 'derby.log'}",
+            "spark.driver.extraJavaOptions": jvm_options,
             "spark.log.level": "ERROR",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(folder / "shared"),

@@ -38,7 +38,8 @@ def with_json_fields(rows: DataFrame, column: str, names: Sequence[str]) -> Data
         "_json.unread IS NULL AND get(_json.items, 0) IS NOT NULL AND get(_json.items, 1).end"
     )
     fields = F.struct(*[F.expr(f"get(_json.items, 0).`:{name}` AS `{name}`") for name in names])
-    parsed = rows.withColumn("_json", F.from_json(sealed, schema, _STRICT))
+    # No filter is pushed through a generator. One that was would parse the body again and again.
+    parsed = rows.withColumn("_json", F.explode(F.array(F.from_json(sealed, schema, _STRICT))))
     return parsed.withColumn("fields", F.when(is_object, fields)).drop("_json")
 
 

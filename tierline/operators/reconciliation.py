@@ -4,44 +4,41 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierline.functions.totals import as_money, sum_money
-from tierline.operators.cleansing import REASON, VALID, is_sound_order, outcome
+from tierline.operators.cleansing import REASON, VALID, is_sound_order, judge_orders, outcome
+from tierline.operators.versions import STAMP, newest_versions
 
 
-def reconcile_revenue(source_orders: DataFrame, judged_orders: DataFrame) -> DataFrame:
+def reconcile_revenue(
+    source_orders: DataFrame, landed_orders: DataFrame, clean_customers: DataFrame
+) -> DataFrame:
     """Per day, split the gap between source and mart revenue into its causes.
 
-    One outer join pairs each order's source row with its judged version. Each side is then booked
-    under its own date and amount, since a correction can change both.
+    Each order's source row is paired with its newest landed version while that is still partitioned
+    by order. Each side is booked under its own date and amount, since a correction can change both.
     """
-    judged = judged_orders.select(
-        "order_id",
-        F.col("order_date").alias("mart_date"),
-        F.col("amount").alias("mart_amount"),
-        F.isnull(REASON).alias("is_clean"),
-    )
-    paired = source_orders.select("order_id", "order_date", "amount").join(
-        judged, "order_id", "full"
-    )
+    source = source_orders.select("order_id", F.struct("order_date", "amount").alias("source"))
+    paired = newest_versions(landed_orders, ["order_id"]).join(source, "order_id", "full")
+    # The verdict on an order that never landed is ignored. It only must not have a null buyer,
+    # or all such orders would meet in one task.
+    buyer = F.when(F.isnull(STAMP), F.col("order_id")).otherwise(F.col("customer_id"))
+    judged = judge_orders(paired.withColumn("customer_id", buyer), clean_customers, landed_orders)
+
     fate = (
-        F.when(F.isnull("is_clean"), "not_landed")
-        .when(~F.col("is_clean"), "quarantined")
+        F.when(F.isnull(STAMP), "not_landed")
+        .when(F.isnotnull(REASON), "quarantined")
         .otherwise("landed")
     )
-    source_entry = F.struct("order_date", "amount", fate.alias("book"))
-    mart_entry = F.struct(
-        F.col("mart_date").alias("order_date"),
-        F.col("mart_amount").alias("amount"),
-        F.lit("mart").alias("book"),
-    )
+    source_entry = F.struct("source.order_date", "source.amount", fate.alias("book"))
+    mart_entry = F.struct("order_date", "amount", F.lit("mart").alias("book"))
     entries = F.array(
-        F.when(F.isnotnull("amount"), source_entry), F.when(F.col("is_clean"), mart_entry)
+        F.when(F.isnotnull("source"), source_entry), F.when(F.isnull(REASON), mart_entry)
     )
 
     def booked(*books: str) -> Column:
         return sum_money(F.when(F.col("book").isin(*books), F.col("amount")))
 
     return (
-        paired.select(F.inline(entries))
+        judged.select(F.inline(entries))
         .where(F.isnotnull("book"))
         .groupBy("order_date")
         .agg(

@@ -123,7 +123,5 @@ def submitted_emails(requests: DataFrame) -> DataFrame:
     """Each email that customer requests carry, valid or not, with the number of ``requests``."""
     bodies = requests.where("resource = 'customers'").select("request_id", "body").dropna()
     parsed = json.with_json_fields(bodies.distinct(), "body", ["email"])
-    email = json.json_string(F.col("fields.email"))
-    # Filtering on the count keeps Spark from parsing each body again inside a pushed-down filter.
-    counted = parsed.groupBy(email.alias("email")).agg(F.count(email).alias("requests"))
-    return counted.where("requests > 0")
+    emails = parsed.select(json.json_string(F.col("fields.email")).alias("email")).dropna()
+    return emails.groupBy("email").agg(F.count("*").alias("requests"))

@@ -50,26 +50,30 @@ def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
     """The keys with several rows, and whether different contents tie on the newest stamp."""
     content = [column for column in rows.columns if column not in (STAMP, SOURCE)]
     contents = rows.groupBy(*content).agg(F.count("*").alias("rows"), F.max(STAMP).alias(STAMP))
-    stamps = contents.groupBy(key, STAMP).agg(
-        F.sum("rows").alias("rows"), F.count("*").alias("contents")
-    )
+    # Several contents have the newest stamp exactly if the first and the last of them differ.
+    last = F.max(F.struct(STAMP, "content_no"))["content_no"]
+    first = -F.max(F.struct(STAMP, (-F.col("content_no")).alias("negated")))["negated"]
     return (
-        stamps.groupBy(F.col(key).alias("record_id"))
+        contents.withColumn("content_no", F.monotonically_increasing_id())
+        .groupBy(F.col(key).alias("record_id"))
         .agg(
             F.sum("rows").alias("row_count"),
-            F.sum("contents").alias("version_count"),
+            F.count("*").alias("version_count"),
             F.max(STAMP).alias("newest_at"),
-            (F.max_by("contents", STAMP) > 1).alias("ambiguous"),
+            (first != last).alias("ambiguous"),
         )
         .where("row_count > 1")
     )
 
 
-def compare_snapshots(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
+def compare_snapshots(
+    old: DataFrame, new: DataFrame, key: str, nullable_key: bool = False
+) -> DataFrame:
     """The keys on which two tables with one row per key differ, null being equal to null.
 
     Gives ``change_type`` (insert, update or delete), the ``changed_columns`` of an update, and the
     other columns of ``new`` as the structs ``old`` and ``new``, which are null for a missing side.
+    ``nullable_key`` matches null keys too, but then the join cannot reuse an earlier partitioning.
     """
     values = [column for column in new.columns if column != key]
     before = old.select(F.col(key).alias("_old_key"), F.struct(*values).alias("old"))
@@ -80,7 +84,7 @@ def compare_snapshots(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     )
     changed = F.when(change_type == "update", all_broken(same)).otherwise(F.array())
     return (
-        before.join(after, F.col("_old_key").eqNullSafe(F.col(key)), "full")
+        before.join(after, F.expr(f"_old_key {'<=>' if nullable_key else '='} {key}"), "full")
         .where(~F.col("old").eqNullSafe(F.col("new")))
         .select(
             F.coalesce(key, "_old_key").alias(key),

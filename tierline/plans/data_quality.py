@@ -83,8 +83,8 @@ def customer_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain, day by day, why operational revenue differs from the daily mart."""
     buyers = cleansing.accepted(_judged_customers(spark, data_dir))
-    orders = cleansing.cleanse_orders(_landed_orders(spark, data_dir), buyers)
-    return reconciliation.reconcile_revenue(read_input(spark, data_dir, "shop_orders"), orders)
+    source = read_input(spark, data_dir, "shop_orders")
+    return reconciliation.reconcile_revenue(source, _landed_orders(spark, data_dir), buyers)
 
 
 def quarantine_revenue_loss(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,7 +50,8 @@ def merge_increment(
 
 def restate_days(warehouse: Warehouse, current: DataFrame) -> None:
     """Make the daily mart equal ``current`` by changing only the days that differ."""
-    changes = compare_snapshots(warehouse.read(tables.DAILY_REVENUE), current, "order_date")
+    published = warehouse.read(tables.DAILY_REVENUE)
+    changes = compare_snapshots(published, current, "order_date", nullable_key=True)
     stored = warehouse.replace(tables.DAILY_REVENUE_CHANGES, changes)
     _merge_differences(warehouse, tables.DAILY_REVENUE, stored, "order_date")
 
