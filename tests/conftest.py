@@ -2,11 +2,15 @@
 
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
 
+from tests import awkward
+from tests.support import write_inputs
 from tierline import Warehouse, build_session
+from tierline.jobs import all_jobs
 from tierline.scale.profile import HOT_KEY_ROWS_SETTING
 
 
@@ -64,3 +68,37 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def sample_dir(data_root: str) -> str:
     return f"{data_root}/sf0.01"
+
+
+def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
+    """Look at the job runs last, when they have had time to finish."""
+    items.sort(key=lambda item: item.originalname == "test_job")
+
+
+@pytest.fixture(scope="session", autouse=True)
+def job_runs(request, spark, strained_spark, tmp_path_factory) -> Iterator[dict[tuple, Future]]:
+    """The selected cases of ``test_job``, run beside the other tests, which leave cores idle."""
+    cases = [
+        (item.callspec.params["tables"], item.callspec.params["job"])
+        for item in request.session.items
+        if item.originalname == "test_job"
+    ]
+    if not cases:
+        yield {}
+        return
+    folders = {
+        "sample": request.getfixturevalue("sample_dir"),
+        "awkward": write_inputs(tmp_path_factory.mktemp("awkward"), **awkward.TABLES),
+        "empty": write_inputs(tmp_path_factory.mktemp("empty")),
+    }
+    ordinary_spark = spark.newSession()
+
+    def run(tables: str, job: str) -> tuple:
+        session = strained_spark if tables == "awkward" else ordinary_spark
+        result = all_jobs()[job](session, folders[tables])
+        rows = result.toArrow()
+        return folders[tables], rows, result._jdf.queryExecution().executedPlan().toString()
+
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)

@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from tierline.jobs import all_jobs
-from tierline.runtime import materialize
 from tierline.scale.joins import lookup
 
 
@@ -65,13 +64,26 @@ def test_a_body_is_parsed_once(plan_of, job):
     assert plan_of(job).count("from_json(") == 1
 
 
-def test_results_survive_the_loss_of_all_shuffle_output(strained_spark):
-    facts = strained_spark.range(3000, numPartitions=8).repartition(8, "id")
-    stored = materialize(facts.withColumn("key", F.expr("if(id % 3 = 0, 0, id)")), "facts")
-    dimension = strained_spark.range(3000).toDF("key")
-    joined = lookup(stored.repartition(8, "id"), dimension, "key", "inner").select("id").rdd
-    before = sorted(joined.collect())
+def shuffles_of(rdd) -> list[int]:
+    """The ids of all shuffles that a JVM RDD is computed through."""
+    found, dependencies = [], rdd.dependencies()
+    for dependency in map(dependencies.apply, range(dependencies.size())):
+        if dependency.getClass().getSimpleName() == "ShuffleDependency":
+            found.append(dependency.shuffleId())
+        found += shuffles_of(dependency.rdd())
+    return found
+
 
-    environment = strained_spark._jvm.org.apache.spark.SparkEnv.get()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    assert sorted(joined.collect()) == before == [(number,) for number in range(3000)]
+def test_a_salted_join_is_recomputed_alike_after_losing_its_shuffles(strained_spark):
+    facts = strained_spark.range(3000).withColumn("key", F.expr("if(id % 3 = 0, 0, id)"))
+    dimension = strained_spark.range(3000).toDF("key")
+    joined = lookup(facts.repartition(8, "id"), dimension, "key", "inner").select("id").rdd
+    tasks = joined.glom().map(sorted)
+    before = tasks.collect()
+    assert sum(map(len, before)) == 3000
+
+    tracker = strained_spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
+    shuffles = shuffles_of(joined._jrdd.rdd())
+    for shuffle in shuffles:
+        tracker.unregisterAllMapAndMergeOutput(shuffle)
+    assert len(shuffles) == 3 and tasks.collect() == before

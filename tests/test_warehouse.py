@@ -14,6 +14,10 @@ def things(spark):
     return lambda *rows: literal_rows(spark, rows, "id bigint, shelf int")
 
 
+def laid_out(warehouse: Warehouse, layout: str) -> Warehouse:
+    return Warehouse(warehouse.spark, warehouse.catalog, warehouse.location, {TABLE: layout})
+
+
 def test_replace_changes_data_and_schema_and_reuses_two_folders(spark, tmp_path):
     warehouse = Warehouse(spark, "shop_replace", str(tmp_path / "it's a place"))
     for size in (1, 2, 3):
@@ -56,8 +60,8 @@ def test_a_repeated_batch_replaces_itself(warehouse, things):
 
 @pytest.mark.parametrize("partitioning", ["shelf", "id"])
 def test_merge_upserts_deletes_and_spares_other_partitions(warehouse, things, partitioning):
-    warehouse.partitioning[TABLE] = partitioning
-    stored = warehouse.replace(TABLE, things((1, 1), (2, 2), (None, 3), (9, 9)))
+    rows = things((1, 1), (2, 2), (None, 3), (9, 9))
+    stored = laid_out(warehouse, partitioning).replace(TABLE, rows)
     untouched = [path for path in stored.inputFiles() if "partition_no=9" in path]
     changes = things((1, 5), (2, -1), (None, 4), (7, 5), (8, -1))
     for _ in range(2):
@@ -67,21 +71,29 @@ def test_merge_upserts_deletes_and_spares_other_partitions(warehouse, things, pa
 
 
 def test_merge_can_empty_a_table(warehouse, things):
-    warehouse.partitioning[TABLE] = "shelf"
-    warehouse.replace(TABLE, things((1, 1)))
+    laid_out(warehouse, "shelf").replace(TABLE, things((1, 1)))
     warehouse.merge(TABLE, things((1, 1)), ["id"], keep=F.lit(False))
     assert warehouse.read(TABLE).isEmpty()
 
 
-def test_merge_refuses_a_table_stored_in_another_layout(warehouse, things):
+def test_merge_follows_the_layout_that_a_table_was_stored_in(warehouse, things):
     warehouse.replace(TABLE, things((1, 1)))
     with pytest.raises(ValueError):
         warehouse.merge(TABLE, things((1, 2)), ["id"])
-    warehouse.partitioning[TABLE] = "id % 2"
-    warehouse.replace(TABLE, things((3, 1)))
-    warehouse.partitioning[TABLE] = "id % 4"
-    with pytest.raises(ValueError):
-        warehouse.merge(TABLE, things((3, 2)), ["id"])
+    laid_out(warehouse, "id % 2").replace(TABLE, things((3, 1)))
+    laid_out(warehouse, "id % 4").merge(TABLE, things((3, 2)), ["id"])
+    assert values(warehouse.read(TABLE)) == [(3, 2)]
+
+
+@pytest.mark.parametrize("size", [0, 800])
+def test_a_split_into_fine_partitions_gives_each_one_file(spark, warehouse, size):
+    layouts = {"gold.even": "id % 10", "gold.odd": "id % 10"}
+    fine = Warehouse(spark, warehouse.catalog, warehouse.location, layouts)
+    rows = spark.range(800, numPartitions=8).where(F.col("id") < size)
+    destination = F.expr("if(id % 2 = 0, 'gold.even', 'gold.odd')")
+    fine.replace_split(rows, destination, dict.fromkeys(layouts, rows.schema))
+    assert values(fine.read("gold.odd"), "id") == list(range(1, size, 2))
+    assert len(fine.read("gold.even").inputFiles()) == min(size, 5)
 
 
 def test_one_run_at_a_time(warehouse):

@@ -51,8 +51,8 @@ QUARANTINES = (CUSTOMERS_QUARANTINE, ORDERS_QUARANTINE)
 MARTS = (CUSTOMER_SALES, CITY_REVENUE, DAILY_REVENUE)
 AUDITED = BRONZE + SILVER + MARTS
 
-# Tables that take merges are partitioned by these whole-number expressions, so that a merge
-# rewrites only the partitions that it touches. ``Warehouse(partitioning=...)`` overrides them.
+# Tables that take merges are partitioned by whole-number expressions, and a merge rewrites only the
+# partitions that it touches. These few partitions cost a refresh no shuffle.
 PARTITIONING = {
     CUSTOMERS: "pmod(hash(customer_id), 4)",
     CUSTOMERS_QUARANTINE: "pmod(hash(customer_id), 4)",
@@ -61,3 +61,11 @@ PARTITIONING = {
     CUSTOMER_SALES: "pmod(hash(customer_id), 4)",
     DAILY_REVENUE: "year(order_date)",
 }
+
+# For large warehouses that live on increments: one more shuffle per rebuild, but smaller merges.
+FINE_PARTITIONING = {
+    CUSTOMERS: "pmod(hash(customer_id), 1024)",
+    ORDERS: "unix_date(order_date)",
+    ORDERS_QUARANTINE: "unix_date(order_date) div 30",
+    CUSTOMER_SALES: "pmod(hash(customer_id), 1024)",
+}

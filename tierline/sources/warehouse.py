@@ -39,6 +39,9 @@ class Warehouse:
     Each layer is a database called ``<catalog>_<layer>``, under ``location`` if that is given, so
     any SQL client of the same metastore can query it. Tables are external Parquet tables, which
     have no transactions: there should be one writer per table, and ``exclusive`` helps with that.
+
+    ``partitioning`` overrides the default layout of tables when they are next replaced. Their rows
+    are then gathered by partition before the write, so that many partitions give no tiny files.
     """
 
     def __init__(
@@ -51,7 +54,8 @@ class Warehouse:
         self.spark = spark
         self.catalog = identifier(catalog)
         self.location = location
-        self.partitioning = {**PARTITIONING, **(partitioning or {})}
+        self._custom_layouts = dict(partitioning or {})
+        self._layouts = PARTITIONING | self._custom_layouts
         self._layer_folders: dict[str, str] = {}
 
     @classmethod
@@ -105,7 +109,7 @@ class Warehouse:
         """Create the table, empty, unless it exists. ``batched`` suits it to ``append_batch``."""
         if not self.exists(name):
             folder = f"{self._home(name)}/{uuid4().hex}"
-            self._declare(name, schema, folder, partitioned=batched or name in self.partitioning)
+            self._declare(name, schema, folder, partitioned=batched or name in self._layouts)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the table's data and schema, and return the stored rows.
@@ -114,8 +118,11 @@ class Warehouse:
         failed write leaves the table as it was, and running queries can finish on the old rows.
         """
         folder = self._spare_folder(name, [name])
-        levels = [PARTITION] if name in self.partitioning else []
-        _overwrite(self._with_partition(name, rows), folder, levels)
+        levels = [PARTITION] if name in self._layouts else []
+        placed = _with_partition(rows, self._layouts.get(name))
+        if name in self._custom_layouts:
+            placed = placed.hint("rebalance", PARTITION)
+        _overwrite(placed, folder, levels)
         self._switch(name, rows.schema, folder, partitioned=bool(levels))
         if levels:
             self.spark.catalog.recoverPartitions(self.sql_name(name))
@@ -134,8 +141,10 @@ class Warehouse:
         The tables become subfolders of one write, so nothing is cached or computed twice.
         """
         folder = self._spare_folder(f"{min(schemas)}_split", schemas)
-        partition = F.coalesce(*[F.when(destination == n, self._partition(n)) for n in schemas])
-        routed = rows.withColumns({_DESTINATION: destination, PARTITION: partition})
+        choices = [F.when(destination == name, _partition(self._layouts[name])) for name in schemas]
+        routed = rows.withColumns({_DESTINATION: destination, PARTITION: F.coalesce(*choices)})
+        if not self._custom_layouts.keys().isdisjoint(schemas):
+            routed = routed.hint("rebalance", _DESTINATION, PARTITION)
         written = Observation()
         observed = routed.observe(written, F.collect_set(_DESTINATION).alias("tables"))
         _overwrite(observed, folder, [_DESTINATION, PARTITION])
@@ -159,7 +168,8 @@ class Warehouse:
         added = StructType([field for field in rows.schema if field.name.lower() not in known])
         if added.fields:
             self.spark.sql(f"ALTER TABLE {self.sql_name(name)} ADD COLUMNS ({_columns(added)})")
-        self._insert(name, self._with_partition(name, rows), overwrite=False)
+        layout = self.get_property(name, _PARTITIONED_BY)
+        self._insert(name, _with_partition(rows, layout), overwrite=False)
 
     def append_batch(self, name: str, rows: DataFrame, batch_id: int) -> None:
         """Add a stream's batch as its own partition, so that a repeated batch replaces itself."""
@@ -186,13 +196,15 @@ class Warehouse:
         that a change belongs to are rewritten. ``changes`` has one row per key and is read more
         than once, so it should be stored or cached.
         """
-        if self.get_property(name, _PARTITIONED_BY) != self.partitioning.get(name):
-            raise ValueError(f"To be merged, {name} must be stored in the warehouse's partitioning")
+        layout = self.get_property(name, _PARTITIONED_BY)
+        if not layout:
+            raise ValueError(f"{name} must be stored with a partitioning to take merges")
         stored = self._stored(name)
         kept = changes if keep is None else changes.where(keep)
-        upserts = self._with_partition(name, kept).select(*stored.columns)
-        if self._partition_follows_from(name, keys, stored.columns):
-            affected = self._with_partition(name, changes)
+        upserts = _with_partition(kept, layout).select(*stored.columns)
+        follows_from_key = set(re.findall(r"\w+", layout)).intersection(stored.columns) <= set(keys)
+        if follows_from_key:
+            affected = _with_partition(changes, layout)
         else:
             affected = having_keys(stored, changes, keys).union(upserts)
         touched = set(affected.agg(F.collect_set(PARTITION)).first()[0])
@@ -265,7 +277,7 @@ class Warehouse:
 
     def _declare(self, name: str, schema: StructType | str, folder: str, partitioned: bool) -> None:
         layout = f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({PARTITION} bigint)"
-        notes = {_FOLDER: folder, _PARTITIONED_BY: self.partitioning.get(name, "")}
+        notes = {_FOLDER: folder, _PARTITIONED_BY: self._layouts.get(name, "")}
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.sql_name(name)} ({_columns(schema)}) USING parquet "
             f"{layout if partitioned else ''} LOCATION {quoted(folder)} {_properties(notes)}"
@@ -276,17 +288,6 @@ class Warehouse:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.sql_name(name)}")
         self._declare(name, schema, folder, partitioned)
 
-    def _partition(self, name: str) -> Column:
-        return F.expr(f"bigint(coalesce({self.partitioning[name]}, 0))")
-
-    def _partition_follows_from(self, name: str, keys: Sequence[str], columns: list[str]) -> bool:
-        return set(re.findall(r"\w+", self.partitioning[name])).intersection(columns) <= set(keys)
-
-    def _with_partition(self, name: str, rows: DataFrame) -> DataFrame:
-        if name not in self.partitioning:
-            return rows
-        return rows.withColumn(PARTITION, self._partition(name))
-
     def _insert(self, name: str, rows: DataFrame, overwrite: bool) -> None:
         # The union puts the columns in the table's order, and runs the write in the warehouse's
         # session even if the rows come from a stream's, so later reads see the new files.
@@ -302,6 +303,14 @@ class Warehouse:
         )
 
 
+def _partition(layout: str) -> Column:
+    return F.expr(f"bigint(coalesce({layout}, 0))")
+
+
+def _with_partition(rows: DataFrame, layout: str | None) -> DataFrame:
+    return rows.withColumn(PARTITION, _partition(layout)) if layout else rows
+
+
 def _overwrite(rows: DataFrame, folder: str, levels: list[str]) -> None:
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(levels).parquet(folder)
