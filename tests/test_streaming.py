@@ -29,9 +29,9 @@ def feed(spark, warehouse, tmp_path, monkeypatch):
     inbox.mkdir()
     write, writes_left = warehouse.append_batch, math.inf
 
-    def write_until_the_crash(*arguments):
+    def write_until_the_crash(*arguments, **options):
         nonlocal writes_left
-        write(*arguments)
+        write(*arguments, **options)
         writes_left -= 1
         if writes_left <= 0:
             raise OSError("power cut")

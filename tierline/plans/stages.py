@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tierline.operators import cleansing, health, incidents, marts
 from tierline.operators.row_counts import UNREADABLE
 from tierline.operators.versions import STAMP, stamp_lineage
-from tierline.runtime import DEFAULT_RETRY, Retry, cached, concurrently
+from tierline.runtime import DEFAULT_RETRY, Retry, concurrently, materialize
 from tierline.scale.joins import lacking_keys, stack
 from tierline.scale.ranking import last_id
 from tierline.sources import tables
@@ -155,11 +155,11 @@ def log_incidents(
     predictions = warehouse.read_or_empty(tables.HEALTH_PREDICTIONS, health.PREDICTION_SCHEMA)
     due = incidents.current_incidents(_given_or_stored_report(warehouse, checks), predictions)
     due = due.withColumn("detected_at", F.lit(run_time))
-    with cached(_unrecorded(warehouse, name, due, "detected_at", run_time, "source")) as new:
-        summary = incidents.IncidentSummary.of(new)
-        if summary.raised:
-            after = last_id(warehouse.read(name), "incident_id")
-            warehouse.append(name, incidents.with_incident_ids(new, after))
+    new = _unrecorded(warehouse, name, due, "detected_at", run_time, "source")
+    summary = incidents.IncidentSummary.of(new)
+    if summary.raised:
+        after = last_id(warehouse.read(name), "incident_id")
+        warehouse.append(name, incidents.with_incident_ids(materialize(new, "incidents"), after))
     log.info("Incidents: %s", summary)
     return summary
 

@@ -108,7 +108,9 @@ class Warehouse:
     def ensure(self, name: str, schema: StructType | str, batched: bool = False) -> None:
         """Create the table, empty, unless it exists. ``batched`` suits it to ``append_batch``."""
         if not self.exists(name):
+            # The folder is new, so that files of a forgotten table are neither read nor replaced.
             folder = f"{self._home(name)}/{uuid4().hex}"
+            self._write_nothing(folder)
             self._declare(name, schema, folder, partitioned=batched or name in self._layouts)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
@@ -169,18 +171,22 @@ class Warehouse:
         if added.fields:
             self.spark.sql(f"ALTER TABLE {self.sql_name(name)} ADD COLUMNS ({_columns(added)})")
         layout = self.get_property(name, _PARTITIONED_BY)
-        self._insert(name, _with_partition(rows, layout), overwrite=False)
+        self._aligned(name, _with_partition(rows, layout)).write.insertInto(self.sql_name(name))
 
-    def append_batch(self, name: str, rows: DataFrame, batch_id: int) -> None:
-        """Add a stream's batch as its own partition, so that a repeated batch replaces itself."""
+    def append_batch(self, name: str, rows: DataFrame, batch_id: int, gather: bool = False) -> None:
+        """Add a stream's batch as its own partition, so that a repeated batch replaces itself.
+
+        ``gather`` shuffles the rows into well-sized files, for batches spread over many tasks.
+        """
         self.ensure(name, rows.schema, batched=True)
-        self._insert(name, rows.withColumn(PARTITION, F.lit(batch_id)), overwrite=True)
+        batch = self._aligned(name, rows.withColumn(PARTITION, F.lit(batch_id)))
+        placed = batch.hint("rebalance") if gather else batch
+        placed.write.insertInto(self.sql_name(name), overwrite=True)
 
     def reset_batches(self, name: str, schema: StructType) -> None:
         """Replace the table by an empty one that takes batches."""
         folder = self._spare_folder(name, [name])
-        nothing = literal_rows(self.spark, [], f"{_columns(schema)}, {PARTITION} bigint")
-        _overwrite(nothing, folder, [PARTITION])
+        self._write_nothing(folder)
         self._switch(name, schema, folder, partitioned=True)
 
     def create_view(self, name: str, query: str) -> None:
@@ -220,9 +226,9 @@ class Warehouse:
             merged = unchanged.union(upserts.hint("rebalance", PARTITION))
         written = Observation()
         merged = merged.observe(written, F.collect_set(PARTITION).alias("partitions"))
-        self._insert(name, merged, overwrite=True)
+        self._aligned(name, merged).write.insertInto(self.sql_name(name), overwrite=True)
         for emptied in touched.difference(written.get["partitions"]):
-            self._overwrite_with_nothing(name, emptied)
+            self._empty_partition(name, emptied)
 
     def get_property(self, name: str, key: str) -> str | None:
         """A note on the table; None if the note or the table is missing."""
@@ -275,6 +281,10 @@ class Warehouse:
         folders = (f"{home}/{turn}" for turn in count())
         return next(f for f in folders if not any(used.startswith(f"{f}/") for used in in_use))
 
+    def _write_nothing(self, folder: str) -> None:
+        """Leave a folder without data files, as a partitioned write of no rows does."""
+        _overwrite(self.spark.range(0).withColumn(PARTITION, F.col("id")), folder, [PARTITION])
+
     def _declare(self, name: str, schema: StructType | str, folder: str, partitioned: bool) -> None:
         layout = f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({PARTITION} bigint)"
         notes = {_FOLDER: folder, _PARTITIONED_BY: self._layouts.get(name, "")}
@@ -288,13 +298,14 @@ class Warehouse:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.sql_name(name)}")
         self._declare(name, schema, folder, partitioned)
 
-    def _insert(self, name: str, rows: DataFrame, overwrite: bool) -> None:
-        # The union puts the columns in the table's order, and runs the write in the warehouse's
-        # session even if the rows come from a stream's, so later reads see the new files.
-        aligned = self._stored(name).limit(0).unionByName(rows, allowMissingColumns=True)
-        aligned.write.insertInto(self.sql_name(name), overwrite)
+    def _aligned(self, name: str, rows: DataFrame) -> DataFrame:
+        """The rows in the table's column order, and in the warehouse's session.
+
+        A stream's batch has a session of its own, whose writes this one would not notice.
+        """
+        return self._stored(name).limit(0).unionByName(rows, allowMissingColumns=True)
 
-    def _overwrite_with_nothing(self, name: str, partition: int) -> None:
+    def _empty_partition(self, name: str, partition: int) -> None:
         """Empty a partition, which an overwrite by partition leaves alone if it gets no rows."""
         nulls = ", ".join("NULL" for _ in self.read(name).columns)
         self.spark.sql(

@@ -54,7 +54,7 @@ class LiveTable:
     def upsert(self, changes: DataFrame, batch_id: int, keep: Column | None = None) -> None:
         """Upsert the changes, one per key, that meet ``keep``, and delete the other keys."""
         entries = self._entries(changes, F.lit(True) if keep is None else keep)
-        self._warehouse.append_batch(self._log, entries.hint("rebalance"), batch_id)
+        self._warehouse.append_batch(self._log, entries, batch_id, gather=True)
 
     def _entries(self, rows: DataFrame, keep: Column) -> DataFrame:
         return rows.select(*self._keys, F.when(keep, F.struct(*self._values)).alias("row"))

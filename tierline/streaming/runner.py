@@ -1,17 +1,23 @@
 """Starting streaming jobs, and feeding them a stored table."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tierline.runtime import scratch_path
+from tierline.scale.profile import planned_size, shuffle_width
 from tierline.sources.inputs import read_input, read_input_stream
 
 REPLAY_BATCHES = 3
 
+_BYTES_PER_STATE_STORE = 16 * 2**20
+_SETTING_LOCK = Lock()
+
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -47,6 +53,21 @@ def replay(
     rows = read_input(spark, data_dir, name)
     delivery = F.pmod(F.xxhash64(*rows.columns), F.lit(batches))
     inbox, run = scratch_path(spark, "inbox"), StreamRun(scratch_path(spark, "progress"))
+    tasks = max(spark.sparkContext.defaultParallelism, planned_size(rows) // _BYTES_PER_STATE_STORE)
     for number in range(batches):
         rows.where(delivery == number).write.mode("append").parquet(inbox)
-        start_job(read_input_stream(spark, inbox, name), run).awaitTermination()
+        with _shuffle_width_at_most(spark, tasks):
+            query = start_job(read_input_stream(spark, inbox, name), run)
+        query.awaitTermination()
+
+
+@contextmanager
+def _shuffle_width_at_most(spark: SparkSession, tasks: int) -> Iterator[None]:
+    """A query keeps the width that it starts with, and commits one state store per task."""
+    with _SETTING_LOCK:
+        width = shuffle_width(spark)
+        spark.conf.set("spark.sql.shuffle.partitions", min(width, tasks))
+        try:
+            yield
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", width)
