@@ -45,7 +45,7 @@ def test_a_long_chain_a_counter_phone_and_values_that_link_nobody(strained_spark
     counter = [customer(100 + n, phone="(900) 0000") for n in range(30)]
     loners = [customer(200 + n, email=[None, "", "a@b"][n % 3], phone="123456") for n in range(6)]
     rows = [*chain, *counter, *loners]
-    groups = identity_groups(table(strained_spark, "shop_customers", rows), edges_per_task=10)
+    groups = identity_groups(table(strained_spark, "shop_customers", rows))
     expected = search_groups(rows)
     assert by_key(groups, "customer_id", "group_id", "group_size") == expected
     assert {size for _, size in expected.values()} == {41, 30, 1}

@@ -129,12 +129,14 @@ def test_null_is_a_key_like_any_other(spark):
     assert values(lacking_keys(rows, others, ["id"]), "id") == [2]
 
 
-@pytest.mark.parametrize("edges_per_task", [20, 1000])
-def test_components_of_a_chain_a_star_and_a_ring(spark, edges_per_task):
+@pytest.mark.parametrize("edges_per_batch", [1, 20, 1000])
+def test_components_of_a_chain_a_star_and_a_ring(spark, edges_per_batch):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", edges_per_batch)
     nodes = random.Random(2).sample(range(-(10**12), 10**12), 200)
     chain, star, ring = nodes[:120], nodes[120:190], nodes[190:]
     edges = [*pairwise(chain), *[(leaf, star[0]) for leaf in star], *pairwise(ring + ring[:1])]
-    labels = connected_components(literal_rows(spark, edges * 2, "a long, b long"), edges_per_task)
+    labels = connected_components(literal_rows(spark, edges * 2, "a long, b long"))
     groups = defaultdict(set)
     for node, component in by_key(labels, "node", "component").items():
         groups[component].add(node)

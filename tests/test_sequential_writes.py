@@ -8,7 +8,7 @@ import pytest
 
 from tests import awkward
 from tests.support import by_key, run_sql, values, write_inputs
-from tierline.operators.email_claims import CLAIMS_PER_TASK, granted_claims
+from tierline.operators.email_claims import granted_claims
 from tierline.plans.service import apply_write_requests
 from tierline.sources import tables
 from tierline.sources.inputs import literal_rows
@@ -26,11 +26,10 @@ def grant_one_by_one(claims, holdings) -> list[int]:
     return granted
 
 
-def assert_as_one_by_one(spark, claims, holdings, claims_per_task=CLAIMS_PER_TASK):
+def assert_as_one_by_one(spark, claims, holdings):
     granted = granted_claims(
         literal_rows(spark, claims, "seq bigint, owner bigint, email string"),
         literal_rows(spark, holdings.items(), "owner bigint, email string"),
-        claims_per_task,
     )
     assert values(granted, "seq") == grant_one_by_one(claims, holdings)
 
@@ -51,8 +50,10 @@ def test_random_contests(any_spark):
     assert_as_one_by_one(any_spark, *scrambles(seed=1, count=300, length=16))
 
 
-def test_tangles_too_large_for_one_task_take_several_turns(spark):
-    assert_as_one_by_one(spark, *scrambles(seed=2, count=4, length=40), claims_per_task=16)
+def test_long_tangles_that_span_many_batches(spark):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 16)
+    assert_as_one_by_one(spark, *scrambles(seed=2, count=4, length=40))
 
 
 @pytest.mark.parametrize("first_wanted", ["free", "held for good"])

@@ -1,36 +1,32 @@
 """Who gets which email when claims are applied strictly one after another.
 
 A claim is granted if nobody holds the email at that moment, or if its owner already does. Granting
-it frees the owner's previous email, so outcomes depend on each other in chains. Two steps take
-turns until every claim is decided:
+it frees the owner's previous email, so outcomes depend on each other in chains. Two steps decide them:
 
 1. Bulk reasoning. Scans along each owner's and each email's timeline work out until when an email
-   is surely held and until when it may be. That decides nearly everything, hot keys included, and
-   always at least the earliest open claim.
-2. Replay. What is still open falls into independent tangles, which tasks play through in order. An
-   oversized tangle gives up only its earliest claims, and the rest wait for the next turn.
+   is surely held and until when it may be. That settles nearly everything, hot keys included.
+2. Replay. What is still open falls into independent tangles, and each is streamed in order through
+   one task, which remembers only who holds which of the tangle's emails at the moment.
 """
 
+from collections import Counter
 from collections.abc import Iterator
+from heapq import heappop, heappush
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierline.runtime import materialize
+from tierline.runtime import map_batches, materialize
 from tierline.scale.components import connected_components
 from tierline.scale.joins import lookup, stack
 from tierline.scale.series import Series
 
-CLAIMS_PER_TASK = 100_000
-
 _DAWN, _FOREVER = -(2**63), 2**63 - 1
 _CLAIM = ("seq", "owner", "email")
 
 
-def granted_claims(
-    claims: DataFrame, holdings: DataFrame, claims_per_task: int = CLAIMS_PER_TASK
-) -> DataFrame:
+def granted_claims(claims: DataFrame, holdings: DataFrame) -> DataFrame:
     """The ``seq`` of every granted claim.
 
     ``claims`` has a unique ``seq``, an ``email`` and an ``owner``, null for a new customer.
@@ -48,16 +44,12 @@ def granted_claims(
     def assess(rows: DataFrame) -> DataFrame:
         return materialize(_with_rivals(_with_tenure(rows, by_owner), by_email), "email-claims")
 
-    while True:
-        assessed = assess(_record(assess(live), _evident_verdict()))
-        unrefused = assessed.where(~_evident_verdict().eqNullSafe(False))
-        # A granted claim matters to the replay only if an open claim could end it.
-        tangled = unrefused.where("granted IS NULL OR sure_until < until")
-        share, is_everything = _replayable(tangled, claims_per_task)
-        live = _record(unrefused.join(_replay(share), "seq", "left"), F.col("verdict"))
-        if is_everything:
-            return live.where("granted AND NOT is_start <=> true").select("seq")
-        live = materialize(live, "email-claims")
+    assessed = assess(_record(assess(live), _evident_verdict()))
+    unrefused = assessed.where(~_evident_verdict().eqNullSafe(False))
+    # A granted claim matters to the replay only if an open claim could end it.
+    tangled = unrefused.where("granted IS NULL OR sure_until < until")
+    settled = unrefused.where("granted AND NOT is_start <=> true").select("seq")
+    return settled.union(_replay(_with_tangles(tangled)))
 
 
 def _starting_claims(claims: DataFrame, holdings: DataFrame) -> DataFrame:
@@ -122,44 +114,61 @@ def _record(claims: DataFrame, verdict: Column) -> DataFrame:
     return claims.select(*_CLAIM, "newcomer", "is_start", granted).where("NOT granted <=> false")
 
 
-def _replayable(tangled: DataFrame, limit: int) -> tuple[DataFrame, bool]:
-    """The earliest ``limit`` claims of each ``tangle``, and whether that is all of them.
+def _with_tangles(tangled: DataFrame) -> DataFrame:
+    """Add the ``tangle`` of claims that are tied together by their emails and owners.
 
     A granted claim cuts its owner's timeline, so a busy owner doesn't tie all tangles together.
     """
-    if tangled.count() <= limit:
-        return tangled.withColumn("tangle", F.lit(0)), True
     email_node, tenure_node = F.xxhash64("email"), F.xxhash64("owner", "newcomer", "until")
     edges = tangled.withColumns({"a": email_node, "b": tenure_node})
-    labels = connected_components(edges, limit).toDF("a", "tangle")
-    labelled = materialize(lookup(edges, labels, "a"), "email-tangles")
-    numbered = Series.of(labelled, ["tangle"], "seq").up_to(labelled, totals={"turn": F.lit(1)})
-    oversized = labelled.groupBy("tangle").count().where(F.col("count") > limit)
-    return numbered.where(F.col("turn") <= limit), oversized.isEmpty()
+    return lookup(edges, connected_components(edges).toDF("a", "tangle"), "a")
 
 
 def _replay(claims: DataFrame) -> DataFrame:
-    """The ``verdict`` on each open claim, from playing every tangle through in order."""
-
-    def play(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tangle, email_of, holders_of = None, {}, {}
-        for batch in batches:
-            verdicts = []
-            for claim in batch.to_pylist():
-                if claim["tangle"] != tangle:
-                    tangle, email_of, holders_of = claim["tangle"], {}, {}
-                email = claim["email"]
-                tenure = (claim["until"], claim["owner"], claim["newcomer"])
-                holders = holders_of.setdefault(email, [])
-                while holders and (holders[-1][0] < claim["seq"] or email_of[holders[-1]] != email):
-                    holders.pop()
-                is_free = not (claim["taken"] or holders)
-                verdicts.append(bool(claim["granted"]) or is_free or email_of.get(tenure) == email)
-                if verdicts[-1]:
-                    email_of[tenure] = email
-                    holders.append(tenure)
-            yield pa.record_batch({"seq": batch["seq"], "verdict": pa.array(verdicts, pa.bool_())})
-
+    """The ``seq`` of the open claims that are granted when every tangle is played in order."""
     needed = claims.select("tangle", *_CLAIM, "newcomer", "until", "granted", "taken")
     in_order = needed.repartition("tangle").sortWithinPartitions("tangle", "seq")
-    return in_order.mapInArrow(play, "seq bigint, verdict boolean")
+    return map_batches(in_order, _play, "seq bigint")
+
+
+def _play(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    tangle, holders = None, _Holders()
+    for batch in batches:
+        granted = []
+        for claim in batch.to_pylist():
+            if claim["tangle"] != tangle:
+                tangle, holders = claim["tangle"], _Holders()
+            if holders.apply(claim) and not claim["granted"]:
+                granted.append(claim["seq"])
+        yield pa.record_batch({"seq": pa.array(granted, pa.int64())})
+
+
+class _Holders:
+    """The emails held at one moment. A tenure is an owner's time until their next granted claim."""
+
+    def __init__(self) -> None:
+        self._email_of: dict[tuple, str] = {}
+        self._holders_of: Counter[str] = Counter()
+        self._endings: list[tuple] = []
+
+    def apply(self, claim: dict) -> bool:
+        """Move on to the time of a claim, and grant it if the rules allow."""
+        while self._endings and self._endings[0][0] < claim["seq"]:
+            self._release(heappop(self._endings))
+        email, tenure = claim["email"], (claim["until"], claim["owner"], claim["newcomer"])
+        is_free = not (claim["taken"] or email in self._holders_of)
+        if not (claim["granted"] or is_free or self._email_of.get(tenure) == email):
+            return False
+        if tenure in self._email_of:
+            self._release(tenure)
+        elif claim["until"] != _FOREVER:
+            heappush(self._endings, tenure)
+        self._email_of[tenure] = email
+        self._holders_of[email] += 1
+        return True
+
+    def _release(self, tenure: tuple) -> None:
+        email = self._email_of.pop(tenure)
+        self._holders_of[email] -= 1
+        if not self._holders_of[email]:
+            del self._holders_of[email]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tierline.functions import text
 from tierline.runtime import materialize
-from tierline.scale.components import EDGES_PER_TASK, connected_components
+from tierline.scale.components import connected_components
 from tierline.scale.joins import lookup
 
 MIN_PHONE_DIGITS = 7
@@ -24,7 +24,7 @@ def shared_emails(customers: DataFrame) -> DataFrame:
     )
 
 
-def identity_groups(customers: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def identity_groups(customers: DataFrame) -> DataFrame:
     """Group the accounts that any chain of shared emails or phones links.
 
     No pairs are formed: a shared value is represented by its first holder. Only accounts that
@@ -48,7 +48,7 @@ def identity_groups(customers: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         "linked-accounts",
     )
 
-    components = connected_components(linked, edges_per_task).withColumnRenamed("node", "a")
+    components = connected_components(linked).withColumnRenamed("node", "a")
     members = lookup(linked, components, "a").select(
         "customer_id", F.coalesce("component", "a").alias("component")
     )

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierline.operators import requests as checks
-from tierline.operators.email_claims import CLAIMS_PER_TASK, granted_claims
+from tierline.operators.email_claims import granted_claims
 from tierline.operators.requests import (
     BAD_REQUEST,
     CONFLICT,
@@ -80,9 +80,7 @@ def decide_patches(screened: DataFrame, customers: DataFrame) -> DataFrame:
     return _settle(judged, outcome).drop("_wanted", "_won")
 
 
-def decide_in_sequence(
-    screened: DataFrame, customers: DataFrame, claims_per_task: int = CLAIMS_PER_TASK
-) -> DataFrame:
+def decide_in_sequence(screened: DataFrame, customers: DataFrame) -> DataFrame:
     """Judge inserts and patches as if applied one at a time. Reads ``screened`` several times.
 
     An email that one request gives up can be taken by a later one.
@@ -93,7 +91,7 @@ def decide_in_sequence(
         "email",
     )
     holdings = customers.select(F.col("customer_id").alias("owner"), "email")
-    granted = granted_claims(claims, holdings, claims_per_task).select(
+    granted = granted_claims(claims, holdings).select(
         F.col("seq").alias("request_id"), F.lit(True).alias("_won")
     )
     success = F.when(is_customer_patch(), OK).otherwise(CREATED)

@@ -2,20 +2,24 @@
 
 import logging
 import tempfile
+import threading
 import time
+import zipfile
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
-from typing import TypeVar
+from pathlib import Path
+from typing import Any, TypeVar
 from uuid import uuid4
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import SparkFiles, inheritable_thread_target
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 T = TypeVar("T")
 
 log = logging.getLogger(__name__)
+_shipping = threading.Lock()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -26,7 +30,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tierline-"))
         folder = context.getCheckpointDir()
@@ -45,6 +49,13 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_measuring(rows: DataFrame, label: str, measure: Column) -> tuple[DataFrame, Any]:
+    """Like ``materialize``, and also give the aggregate ``measure``, taken during the write."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, measure.alias("value")), label)
+    return stored, observation.get["value"]
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute ``rows`` once for several actions. Lost blocks are rebuilt from the lineage."""
@@ -65,6 +76,26 @@ def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     return [future.result() for future in futures]
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Send the library to the executors, once per application, in case they lack it."""
+    package = Path(__file__).resolve().parent
+    archive = Path(SparkFiles.getRootDirectory(), "outgoing", f"{package.name}.zip")
+    with _shipping:
+        if archive.exists() or not package.is_dir():
+            return
+        archive.parent.mkdir(exist_ok=True)
+        with zipfile.ZipFile(archive, "w") as bundle:
+            for source in package.rglob("*.py"):
+                bundle.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+        spark.sparkContext.addPyFile(archive.as_uri())
+
+
+def map_batches(rows: DataFrame, function: Callable[[Iterator], Iterator], schema: str) -> DataFrame:
+    """``mapInArrow`` for a function that needs the library on the executors."""
+    ship_package(rows.sparkSession)
+    return rows.mapInArrow(function, schema)
+
+
 @dataclass(frozen=True)
 class Retry:
     """How often, and how far apart, a failed load is tried again."""

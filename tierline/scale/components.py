@@ -1,81 +1,90 @@
 """Connected components of a graph of whole-number nodes.
 
 The graph shrinks by randomised contraction (Bögeholz, Brand and Todor, "In-database connected
-component analysis", ICDE 2020): every node merges into its neighbour with the least hash. Each pass
-removes a constant share of the nodes, so even one long chain takes only logarithmically many.
+component analysis", ICDE 2020) until no edge is left. In each pass, every task finds what its own
+edges connect, and a node merges into the node with the least hash that any task connects it with.
+That removes a constant share of the nodes or more, so even one long chain that is scattered over all
+tasks takes only logarithmically many passes.
 """
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierline.runtime import materialize
+from tierline.runtime import map_batches, materialize, materialize_measuring
 from tierline.scale.joins import lookup
 
-EDGES_PER_TASK = 100_000
 
+class Groups:
+    """Disjoint sets of the numbers below ``size``. ``roots`` holds the least number of each."""
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+    def __init__(self, size: int) -> None:
+        self.roots = np.arange(size)
+
+    def link(self, left: np.ndarray, right: np.ndarray) -> None:
+        """Unite the sets of each pair of numbers."""
+        while len(left):
+            left, right = self.roots[left], self.roots[right]
+            apart = left != right
+            if not apart.any():
+                return
+            left, right = left[apart], right[apart]
+            np.minimum.at(self.roots, np.maximum(left, right), np.minimum(left, right))
+            while not np.array_equal(above := self.roots[self.roots], self.roots):
+                self.roots = above
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of the edges (``a``, ``b``) with one node of its ``component``.
 
-    Nodes linked only to themselves are left out. Once no more than ``edges_per_task`` edges remain,
-    one task finishes them, which saves many passes over next to no data.
+    Nodes linked only to themselves are left out.
     """
     merges = []
-    edges = _simplify(edges)
-    while edges.count() > edges_per_task:
-        merges.append(_choose_representatives(edges, seed=len(merges)))
-        edges = _simplify(_relabel(_relabel(edges, "a", merges[-1], edges), "b", merges[-1], edges))
+    edges, remaining = _simplify(edges)
+    while remaining:
+        merge = _choose_representatives(edges, seed=len(merges))
+        merges.append(merge)
+        edges, remaining = _simplify(_relabel(_relabel(edges, "a", merge), "b", merge, edges))
 
-    labels = _finish(edges)
+    labels = merges.pop() if merges else edges.toDF("node", "component")
     for merge in reversed(merges):
-        labels = materialize(_relabel(merge, "component", labels, merge), "components")
+        labels = materialize(_relabel(merge, "component", labels), "components")
     return labels.select("node", "component")
 
 
-def _simplify(edges: DataFrame) -> DataFrame:
-    """Store the edges without loops, repeats or direction."""
+def _simplify(edges: DataFrame) -> tuple[DataFrame, int]:
+    """Store and count the edges without loops, repeats or direction."""
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(ordered.where("a != b").distinct(), "edges")
+    return materialize_measuring(ordered.where("a != b").distinct(), "edges", F.count("*"))
 
 
 def _choose_representatives(edges: DataFrame, seed: int) -> DataFrame:
-    lower_end = F.least(
-        *[
-            F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id"))
-            for end in ("a", "b")
-        ]
-    )
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("offer"))
-    chosen = offers.groupBy("node").agg(F.min("offer")["id"].alias("component"))
+    ranked = edges.withColumns({f"rank_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
+    offers = map_batches(ranked, _offer_leaders, "node bigint, leader bigint, rank bigint")
+    chosen = offers.groupBy("node").agg(F.min_by("leader", "rank").alias("component"))
     return materialize(chosen, "representatives")
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame, profile: DataFrame) -> DataFrame:
+def _offer_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each node of a batch of edges, the node of least rank that those edges lead to."""
+    for batch in batches:
+        ends = np.concatenate([batch["a"], batch["b"]], dtype=np.int64)
+        nodes, first, numbers = np.unique(ends, return_index=True, return_inverse=True)
+        ranks = np.concatenate([batch["rank_a"], batch["rank_b"]])[first]
+        order = np.argsort(ranks)
+        groups = Groups(len(nodes))
+        groups.link(*np.argsort(order)[numbers].reshape(2, -1))
+        leaders = order[groups.roots]
+        yield pa.record_batch({"node": nodes[order], "leader": nodes[leaders], "rank": ranks[leaders]})
+
+
+def _relabel(
+    rows: DataFrame, column: str, labels: DataFrame, profile: DataFrame | None = None
+) -> DataFrame:
     """Replace the nodes in ``column`` by their labels, where they have one."""
     renamed = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
     labelled = lookup(rows, renamed, column, profile=profile)
     return labelled.withColumn(column, F.coalesce("_label", column)).drop("_label")
-
-
-def _finish(edges: DataFrame) -> DataFrame:
-    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents: dict[int, int] = {}
-
-        def root(node: int) -> int:
-            while (parent := parents.setdefault(node, node)) != node:
-                parents[node] = parents[parent]
-                node = parent
-            return node
-
-        for batch in batches:
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist(), strict=True):
-                parents[root(a)] = root(b)
-        nodes = list(parents)
-        if nodes:
-            yield pa.record_batch({"node": nodes, "component": [root(node) for node in nodes]})
-
-    labels = edges.coalesce(1).mapInArrow(union_find, "node bigint, component bigint")
-    return materialize(labels, "components")
