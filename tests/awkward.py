@@ -35,6 +35,14 @@ def _access(access_id, groups, table_name, privilege="SELECT", username="u"):
     }
 
 
+def _on_day(day, *requests):
+    return [sent | {"received_at": at(31 + day)} for sent in requests]
+
+
+def _for_ref(insert, sent):
+    return sent | {"customer_ref": insert}
+
+
 TABLES = {
     "customers_raw": [
         *[customer(1, -50, name="  o'NEIL  mary-JANE ", phone="(9) 12")] * 3,
@@ -119,6 +127,35 @@ TABLES = {
         request(33, "POST", "orders", customer_id=1),
         new_order(BIG, BIG),
     ],
+    "api_backlog": [
+        *_on_day(
+            1,
+            *[new_customer(100, "first@example.com")] * 2,
+            _for_ref(100, patch(101, 1, email="second@example.com")),
+            new_customer(102, "second@example.com"),
+            _for_ref(102, patch(103, None, email="third@example.com")),
+            _for_ref(102, new_order(104, 1)),
+            _for_ref(100, new_order(105, None)),
+            new_order(106, BIG + 1),
+            _for_ref(200, patch(107, None, city="Too early")),
+            _for_ref(101, new_order(108, None)),
+            patch(109, 2, email="third@example.com"),
+            request(110, "POST", "auth", password_ok=True),
+        ),
+        *_on_day(
+            2,
+            _for_ref(100, new_customer(200, "first@example.com")),
+            new_order(201, BIG + 1),
+            patch(202, 4, email="repaired@example.com"),
+            _for_ref(200, patch(203, None, email="second@example.com")),
+        ),
+        *_on_day(
+            3,
+            _for_ref(200, patch(50, None, city="Chennai")),
+            _for_ref(100, new_order(300, None)),
+            _for_ref(999, new_order(301, 1)),
+        ),
+    ],
     "action_log": [
         logged(9, "root", "LOGIN", 0),
         logged(1, "root", "CREATE", 0, detail="order_id=1"),

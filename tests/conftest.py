@@ -1,11 +1,13 @@
 """One Spark session for all tests, and the data that they share."""
 
 import os
+from collections import defaultdict
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from tests import awkward
 from tests.support import write_inputs
@@ -27,6 +29,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.driver.extraJavaOptions": jvm_options,
             "spark.log.level": "ERROR",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.maxMetadataStringLength": "1000",
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
         },
@@ -70,18 +73,26 @@ def sample_dir(data_root: str) -> str:
     return f"{data_root}/sf0.01"
 
 
+def _is_job_case(item: pytest.Item) -> bool:
+    return hasattr(item, "callspec") and {"tables", "job"} <= item.callspec.params.keys()
+
+
 def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
     """Look at the job runs last, when they have had time to finish."""
-    items.sort(key=lambda item: item.originalname == "test_job")
+    items.sort(key=_is_job_case)
 
 
 @pytest.fixture(scope="session", autouse=True)
 def job_runs(request, spark, strained_spark, tmp_path_factory) -> Iterator[dict[tuple, Future]]:
-    """The selected cases of ``test_job``, run beside the other tests, which leave cores idle."""
+    """The runs of each ``job`` on the ``tables`` that selected tests ask for.
+
+    They run beside the other tests, which leave cores idle. Each gives its folder, its rows, and the
+    plans of its result and of everything that it wrote.
+    """
     cases = [
         (item.callspec.params["tables"], item.callspec.params["job"])
         for item in request.session.items
-        if item.originalname == "test_job"
+        if _is_job_case(item)
     ]
     if not cases:
         yield {}
@@ -92,13 +103,24 @@ def job_runs(request, spark, strained_spark, tmp_path_factory) -> Iterator[dict[
         "empty": write_inputs(tmp_path_factory.mktemp("empty")),
     }
     ordinary_spark = spark.newSession()
+    plans, plain_write = defaultdict(list), ClassicDataFrame.write
+
+    def recording_write(rows: DataFrame):
+        if case := spark.sparkContext.getLocalProperty("tests.case"):
+            plans[case].append(rows._jdf.queryExecution().sparkPlan().toString())
+        return plain_write.fget(rows)
 
     def run(tables: str, job: str) -> tuple:
         session = strained_spark if tables == "awkward" else ordinary_spark
+        spark.sparkContext.setLocalProperty("tests.case", job if tables == "awkward" else None)
         result = all_jobs()[job](session, folders[tables])
         rows = result.toArrow()
-        return folders[tables], rows, result._jdf.queryExecution().executedPlan().toString()
+        written = plans[job] if tables == "awkward" else []
+        final = result._jdf.queryExecution().executedPlan().toString()
+        return folders[tables], rows, "\n".join([*written, final])
 
     pool = ThreadPoolExecutor(max_workers=4)
-    yield {case: pool.submit(run, *case) for case in cases}
-    pool.shutdown(cancel_futures=True)
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(ClassicDataFrame, "write", property(recording_write))
+        yield {case: pool.submit(run, *case) for case in dict.fromkeys(cases)}
+        pool.shutdown(cancel_futures=True)

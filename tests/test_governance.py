@@ -2,7 +2,7 @@ import pytest
 
 from tests.rows import customer
 from tests.support import table, values, write_inputs
-from tierline.operators.governance import DEFAULT_POLICY, Policy
+from tierline.operators.governance import DEFAULT_POLICY, Grant, Policy, review_accesses
 from tierline.plans.compliance import governed_customers
 from tierline.sources import tables
 
@@ -43,3 +43,13 @@ def test_views_are_governed_and_the_stored_table_is_not(spark, warehouse, tmp_pa
     in_clear = ["p1@example.com", "p2@example.com"]
     assert values(spark.sql("SELECT * FROM customers_for_admins"), "email") == in_clear
     assert values(warehouse.read(tables.CUSTOMERS), "email") == in_clear
+
+
+def test_a_revoke_cancels_only_its_own_groups_grant(spark):
+    callers = [["a"], ["a", "b"], ["b"], ["c"], None]
+    attempt = {"table_name": "Silver.orders", "privilege": "select"}
+    rows = [attempt | {"access_id": n, "member_of": groups} for n, groups in enumerate(callers)]
+    grants = Grant("a"), Grant("b", ("silver",), ("SELECT",))
+    revokes = [Grant("a", ("SILVER",), ("select",))] * 2 + [Grant("b", ("gold",)), Grant("c")]
+    reviewed = review_accesses(table(spark, "table_accesses", rows), grants, revokes)
+    assert values(reviewed.where("allowed"), "access_id") == [1, 2]

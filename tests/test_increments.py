@@ -1,14 +1,16 @@
 """Merging increments leaves the stored tables as a rebuild from everything would."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import awkward
-from tests.rows import customer
+from tests.rows import customer, order
 from tests.support import assert_same_rows, at, by_key, table, values
 from tierline.operators import cleansing, marts
 from tierline.operators.versions import split_at
 from tierline.plans import increments, stages
-from tierline.sources import tables
+from tierline.sources import live_table, tables
+from tierline.sources.inputs import read_landed
 
 
 @pytest.fixture
@@ -46,24 +48,65 @@ def test_merges_equal_a_rebuild_and_a_repeat_changes_nothing(warehouse, landed,
     assert_rebuilt(warehouse, *landed)
 
 
-def test_an_interrupted_merge_loses_no_row_between_the_tables(
-    warehouse, landed, increment, monkeypatch
+@pytest.mark.parametrize("doomed", [tables.JUDGED_ORDERS, tables.CITY_REVENUE])
+def test_an_interrupted_merge_loses_and_doubles_nothing(
+    warehouse, landed, increment, monkeypatch, doomed
 ):
     stages.publish_marts(warehouse, at(1))
-    merge = warehouse.merge
+    append = warehouse.append_batch
 
-    def fail_on_the_quarantine(name, *arguments, **options):
-        if name == tables.ORDERS_QUARANTINE:
+    def fail_on_one_table(name, *arguments, **options):
+        if name.startswith(doomed):
             raise OSError("disk full")
-        merge(name, *arguments, **options)
+        append(name, *arguments, **options)
 
+    monkeypatch.setattr(live_table, "MAX_LOGGED_BATCHES", 1)
     with monkeypatch.context() as patched, pytest.raises(OSError):
-        patched.setattr(warehouse, "merge", fail_on_the_quarantine)
+        patched.setattr(warehouse, "append_batch", fail_on_one_table)
         increments.merge_increment(warehouse, *increment)
     increments.merge_increment(warehouse, *increment)
     assert_rebuilt(warehouse, *landed)
 
 
+def test_any_split_of_the_rows_equals_a_rebuild(warehouse, landed):
+    def share(number):
+        return [rows.where(F.pmod(F.hash(*rows.columns), F.lit(3)) == number) for rows in landed]
+
+    stages.publish_silver(warehouse, *share(0), at(1))
+    stages.publish_marts(warehouse, at(1))
+    for number in (2, 1, 0):
+        increments.merge_increment(warehouse, *share(number))
+    assert_rebuilt(warehouse, *landed)
+
+
+def test_a_redelivered_loser_changes_nothing(spark, warehouse):
+    # Each pair shares a stamp. The first wins as it landed, but would lose once standardized.
+    customers = [customer(1, name="abe"), customer(1, name="Zed", email=None)]
+    orders = [order(1, 1, "5", product_name="a "), order(1, 1, "9", product_name="a")]
+    landed = table(spark, "customers_raw", customers), table(spark, "orders_raw", orders)
+    stages.publish_silver(warehouse, *landed, at(1))
+    losers = table(spark, "customers_raw", customers[1:]), table(spark, "orders_raw", orders[1:])
+    increments.merge_increment(warehouse, *losers)
+    assert values(warehouse.read(tables.CUSTOMERS), "name") == ["Abe"]
+    assert values(warehouse.read(tables.ORDERS), "amount") == [5]
+
+
+def test_a_small_increment_writes_only_what_it_changes(spark, warehouse, sample_dir):
+    def files():
+        return {path for name in merged for path in warehouse.read(name).inputFiles()}
+
+    merged = tables.JUDGED_CUSTOMERS, tables.JUDGED_ORDERS, *tables.MARTS
+    landed = read_landed(spark, sample_dir)
+    is_late = [F.pmod(F.hash(*rows.columns), F.lit(200)) == 0 for rows in landed]
+    stages.publish_silver(warehouse, *[a.where(~b) for a, b in zip(landed, is_late)], at(1))
+    stages.publish_marts(warehouse, at(1))
+    before = files()
+    increments.merge_increment(warehouse, *[a.where(b) for a, b in zip(landed, is_late)])
+    written, stored = (spark.read.schema("x int").parquet(*f) for f in (files() - before, before))
+    assert before < files() and written.count() < stored.count() / 20
+    assert_rebuilt(warehouse, *landed)
+
+
 def test_customers_alone_move_their_orders_and_a_late_old_version_does_nothing(
     spark, warehouse, increment
 ):

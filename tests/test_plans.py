@@ -1,6 +1,7 @@
 """The physical plans that large tables get: what is read, and how often it is shuffled."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -36,6 +37,8 @@ def plan_of(spark, data_root):
         ("incident_replay", 2),
         ("customer_snapshot_diff", 2),
         ("top_customers", 3),
+        ("kpi_summary", 3),
+        ("quarantine_counts", 3),
         ("enriched_orders", 3),
         ("city_revenue_as_ordered", 4),
         ("revenue_reconciliation", 5),
@@ -45,6 +48,32 @@ def test_shuffles_by_key(plan_of, job, shuffles):
     assert plan_of(job).count("- Exchange hashpartitioning") == shuffles
 
 
+@pytest.mark.parametrize("tables", ["awkward"])
+@pytest.mark.parametrize(
+    ("job", "customer_scans", "order_scans"),
+    [
+        ("quality_report", 2, 2),
+        ("bi_measures", 2, 2),
+        ("gold_marts", 1, 1),
+        ("kpi_summary", 1, 1),
+        ("quarantine_counts", 1, 1),
+    ],
+)
+def test_scans_of_the_landed_tables_over_all_writes(
+    job_runs, tables, job, customer_scans, order_scans
+):
+    plans = job_runs[tables, job].result()[2].partition("== Initial Plan ==")[0]
+    scans = Counter(re.findall(r"FileScan.*/(\w+)_raw\.parquet", plans))
+    assert scans == {"customers": customer_scans, "orders": order_scans}
+
+
+@pytest.mark.parametrize("tables", ["awkward"])
+@pytest.mark.parametrize("job", ["incident_replay", "health_backfill"])
+def test_chained_scans_of_hot_keys_read_each_input_once(job_runs, tables, job):
+    plans = job_runs[tables, job].result()[2].partition("== Initial Plan ==")[0]
+    assert Counter(re.findall(r"FileScan.*/(\w+)_history", plans)) == {"count": 1, "check": 1}
+
+
 def test_filters_and_columns_reach_the_scan(plan_of):
     alerts = plan_of("metric_alerts")
     assert "In(metric, [Availability" in alerts and "received_at" not in alerts

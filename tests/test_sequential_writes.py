@@ -2,7 +2,9 @@
 
 import json
 import random
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import count
+from operator import itemgetter
 
 import pytest
 
@@ -19,16 +21,20 @@ FIELDS = ("name", "email", "phone", "city")
 
 def grant_one_by_one(claims, holdings) -> list[int]:
     emails, granted = dict(holdings), []
-    for seq, owner, email in sorted(claims):
-        if emails.get(owner) == email or email not in emails.values():
-            emails[("new", seq) if owner is None else owner] = email
+    for seq, owner, email, newcomer in sorted(claims):
+        claimant = ("new", seq if newcomer is None else newcomer) if owner is None else owner
+        if newcomer is not None and claimant not in emails:
+            continue
+        if emails.get(claimant) == email or email not in emails.values():
+            emails[claimant] = email
             granted.append(seq)
     return granted
 
 
 def assert_as_one_by_one(spark, claims, holdings):
+    claims = [(*claim, None)[:4] for claim in claims]
     granted = granted_claims(
-        literal_rows(spark, claims, "seq bigint, owner bigint, email string"),
+        literal_rows(spark, claims, "seq bigint, owner bigint, email string, newcomer bigint"),
         literal_rows(spark, holdings.items(), "owner bigint, email string"),
     )
     assert values(granted, "seq") == grant_one_by_one(claims, holdings)
@@ -50,6 +56,21 @@ def test_random_contests(any_spark):
     assert_as_one_by_one(any_spark, *scrambles(seed=1, count=300, length=16))
 
 
+def test_new_customers_claim_again_only_if_they_came_to_be(any_spark):
+    claims, holdings = scrambles(seed=3, count=300, length=16)
+    dice, newcomers, mixed = random.Random(4), defaultdict(list), []
+    for seq, owner, email in claims:
+        earlier, draw = newcomers[email.partition("-")[0]], dice.random()
+        if earlier and draw < 0.4:
+            mixed.append((seq, None, email, dice.choice(earlier)))
+        elif owner is None or draw > 0.8:
+            mixed.append((seq, None, email))
+            earlier.append(seq)
+        else:
+            mixed.append((seq, owner, email))
+    assert_as_one_by_one(any_spark, mixed, holdings)
+
+
 def test_long_tangles_that_span_many_batches(spark):
     spark = spark.newSession()
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 16)
@@ -63,47 +84,79 @@ def test_a_long_chain_of_handed_on_emails(spark, first_wanted):
     assert_as_one_by_one(spark, claims, holdings)
 
 
-def serve_one_by_one(data_dir: str) -> tuple[dict, dict]:
-    """Each write's status and the final customers. Validity is taken from the SQL statements."""
-    sql = specifications()
-    valid = {
-        row["request_id"]: row["is_valid"]
-        for name in ("validate_customer_requests", "validate_order_requests")
-        for row in run_sql(sql[name], data_dir).to_pylist()
-    }
-    stored = {
-        row["customer_id"]: row for row in run_sql("FROM shop_customers", data_dir).to_pylist()
-    }
-    original_ids, next_id = set(stored), max(stored) + 1
-    holders, statuses = Counter(row["email"] for row in stored.values()), {}
-    queue = run_sql(sql["parsed_requests"] + " ORDER BY request_id", data_dir).to_pylist()
-    for sent in (row for row in queue if row["request_id"] in valid):
-        is_patch, exists = sent["method"] == "PUT", sent["customer_id"] in original_ids
-        if sent["refusal"] or not valid[sent["request_id"]]:
-            status = sent["refusal"] or 422
-        elif sent["resource"] == "orders":
-            status = 201 if exists else 400
-        elif is_patch and not exists:
-            status = 404
-        else:
-            old = stored[sent["customer_id"]] if is_patch else dict.fromkeys(FIELDS)
-            new = old | json.loads(sent["body"])
-            if new["email"] != old["email"] and holders[new["email"]]:
-                status = 409
-            else:
-                holders[old["email"]] -= 1
-                holders[new["email"]] += 1
-                stored[sent["customer_id"] if is_patch else next_id] = new
-                next_id += not is_patch
-                status = 200 if is_patch else 201
-        statuses[sent["request_id"]] = status
-    return statuses, {key: tuple(row[name] for name in FIELDS) for key, row in stored.items()}
+def judged_writes(data_dir: str, source: str) -> list[dict]:
+    """The distinct writes of a table, with their ``refusal`` and validity by the SQL statements."""
+    refs = "customer_ref" if source == "api_backlog" else "NULL::BIGINT"
+    queue = f"""WITH api_requests AS (
+        SELECT COLUMNS(lambda name: name NOT LIKE 'customer%'), {refs} AS ref,
+               coalesce(ref, sent.customer_id) AS customer_id FROM main.{source} sent), """
+
+    def rows(name: str) -> list[dict]:
+        return run_sql(queue + specifications()[name].removeprefix("WITH"), data_dir).to_pylist()
+
+    validated = rows("validate_customer_requests") + rows("validate_order_requests")
+    valid = {row["request_id"]: row["is_valid"] for row in validated}
+    sent = [row for row in rows("parsed_requests") if row["request_id"] in valid]
+    return [row | {"is_valid": valid[row["request_id"]]} for row in sent]
+
+
+def serve_one_by_one(data_dir: str, source="api_requests", cutoffs=()) -> tuple[list, dict]:
+    """Each write's outcome, by request id, and the final customers."""
+
+    def ids_after(table_name: str, key: str):
+        return count(run_sql(f"SELECT max({key}) + 1 FROM {table_name}", data_dir)[0][0].as_py())
+
+    shop = run_sql("FROM shop_customers", data_dir).to_pylist()
+    stored, holders = {row["customer_id"]: row for row in shop}, Counter(r["email"] for r in shop)
+    customer_ids, event_ids = ids_after("shop_customers", "customer_id"), ids_after("action_log", "id")
+    order_ids, created, outcomes, queues = ids_after("shop_orders", "order_id"), {}, [], {}
+    for sent in sorted(judged_writes(data_dir, source), key=itemgetter("request_id")):
+        queues.setdefault(1 + sum(sent["received_at"] >= cut for cut in cutoffs), []).append(sent)
+
+    def serve(sent: dict, found: int | None) -> tuple[int, int | None]:
+        is_patch = sent["method"] == "PUT"
+        if sent["refusal"] or not sent["is_valid"]:
+            return sent["refusal"] or 422, None
+        if sent["resource"] == "orders":
+            return 400 if found is None else 201, found
+        if is_patch and found is None:
+            return 404, None
+        old = stored[found] if is_patch else dict.fromkeys(FIELDS)
+        new = old | json.loads(sent["body"])
+        if new["email"] != old["email"] and holders[new["email"]]:
+            return 409, None
+        holders.update([new["email"]])
+        holders.subtract([old["email"]])
+        if not is_patch:
+            found = created[sent["request_id"]] = next(customer_ids)
+        stored[found] = new
+        return 200 if is_patch else 201, found
+
+    for number, queue in sorted(queues.items()):
+        known = {key: key for key in stored}
+        for sent in queue:
+            by_id, by_ref = known.get(sent["customer_id"]), created.get(sent["ref"])
+            status, concerned = serve(sent, by_id if sent["ref"] is None else by_ref)
+            is_order = status == 201 and sent["resource"] == "orders"
+            outcomes.append(
+                {
+                    "request_id": sent["request_id"],
+                    "queue_no": number,
+                    "status_code": status,
+                    "customer_id": concerned,
+                    "order_id": next(order_ids) if is_order else None,
+                    "audit_id": next(event_ids) if status < 300 else None,
+                }
+            )
+    customers = {key: tuple(row[name] for name in FIELDS) for key, row in stored.items()}
+    return sorted(outcomes, key=itemgetter("request_id")), customers
 
 
 @pytest.mark.parametrize("inputs", ["sample", "awkward"])
 def test_the_whole_queue(spark, warehouse, sample_dir, tmp_path, inputs):
     data_dir = sample_dir if inputs == "sample" else write_inputs(tmp_path, **awkward.TABLES)
-    statuses, customers = serve_one_by_one(data_dir)
+    served, customers = serve_one_by_one(data_dir)
+    statuses = {outcome["request_id"]: outcome["status_code"] for outcome in served}
     outcomes = apply_write_requests(spark, data_dir, warehouse)
     assert by_key(outcomes, "request_id", "status_code") == statuses
     assert by_key(warehouse.read(tables.SERVICE_CUSTOMERS), "customer_id", *FIELDS) == customers

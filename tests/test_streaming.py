@@ -1,28 +1,42 @@
 """Streaming jobs under late rows, restarts and batches that are run twice."""
 
 import math
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
+from itertools import product
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.rows import USERS, audits, customer, logged, new_order, order, sample
-from tests.support import arrow_table, assert_same_rows, at, by_key, run_sql, table, values
-from tierline.sources import tables
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    at,
+    by_key,
+    money,
+    run_sql,
+    table,
+    values,
+    write_inputs,
+)
+from tierline.functions.ordering import sortable_text
+from tierline.scale.profile import shuffle_width
+from tierline.sources import live_table, tables
 from tierline.sources.inputs import literal_rows, read_input_stream
 from tierline.specifications import specifications
-from tierline.streaming import backfills, customers, live_table, monitoring, orders, revenue
-from tierline.streaming.runner import StreamRun
+from tierline.streaming import backfills, customers, monitoring, orders, revenue
+from tierline.streaming.runner import StreamRun, replay
 
 
 @pytest.fixture
 def feed(spark, warehouse, tmp_path, monkeypatch):
     """Gives a function that delivers one batch to a job and runs the job until it has taken it.
 
-    With ``crashes``, the job dies after its first write, then after its second, and so on, so that
-    Spark repeats the batch. Logs are folded into their snapshots at every opportunity.
+    With ``crashes``, the job dies after its first write, then after its second, and so on up to
+    its last of ``writes``, so that Spark repeats the batch. Logs are folded at every opportunity.
     """
     monkeypatch.setattr(live_table, "MAX_LOGGED_BATCHES", 1)
     inbox, run = tmp_path / "inbox", StreamRun(str(tmp_path / "progress"))
@@ -36,16 +50,18 @@ def feed(spark, warehouse, tmp_path, monkeypatch):
         if writes_left <= 0:
             raise OSError("power cut")
 
-    def deliver(name, job, rows, crashes=0):
+    def deliver(name, job, rows, crashes=0, writes=2):
         nonlocal writes_left
         pq.write_table(arrow_table(name, rows), inbox / f"{len(list(inbox.iterdir()))}.parquet")
         stream = read_input_stream(spark, str(inbox), name)
         for attempt in range(crashes):
-            writes_left = attempt + 1
+            writes_left = min(attempt + 1, writes)
             with pytest.raises(StreamingQueryException, match="power cut"):
                 job(warehouse, stream, run).awaitTermination()
         writes_left = math.inf
-        job(warehouse, stream, run).awaitTermination()
+        query = job(warehouse, stream, run)
+        query.awaitTermination()
+        return query.lastProgress
 
     monkeypatch.setattr(warehouse, "append_batch", write_until_the_crash)
     return deliver
@@ -60,20 +76,20 @@ def test_a_small_batch_takes_effect_without_rewriting_the_table(spark, warehouse
     with monkeypatch.context() as patched:
         patched.setattr(live_table, "MAX_LOGGED_BATCHES", 1)
         things.fold_if_due(1)
-    snapshot = warehouse.read("gold.things_snapshot").inputFiles()
+    snapshot = warehouse.read(warehouse.storage("gold.things")).inputFiles()
     for batch_id, changes in enumerate([rows((1, 0), (2, 0), (None, 5)), rows((2, 7))], start=1):
         things.fold_if_due(batch_id)
         things.upsert(changes, batch_id, keep=changes.size > 0)
     assert values(warehouse.read("gold.things")) == [(None, 5), (2, 7), (4, None)]
     assert values(things.before(2)) == [(None, 5), (4, None)]
-    assert snapshot and warehouse.read("gold.things_snapshot").inputFiles() == snapshot
+    assert snapshot and warehouse.read(warehouse.storage("gold.things")).inputFiles() == snapshot
 
 
 def test_a_customer_moves_between_the_tables_by_version_and_not_by_arrival(warehouse, feed):
     deliver = partial(feed, "customers_raw", customers.upsert_customers)
     deliver([customer(1, 1), customer(2, 1, email=None), customer(3, 1, name="a")])
     late = [customer(1, 2, email="bad"), customer(2, 2), customer(3, 1, name="Z"), customer(3, 0)]
-    deliver(late, crashes=2)
+    deliver(late, crashes=2, writes=1)
     clean = warehouse.read(tables.CUSTOMERS)
     assert by_key(clean, "customer_id", "name") == {2: "Person 2", 3: "A"}
     assert values(warehouse.read(tables.CUSTOMERS_QUARANTINE), "customer_id") == [1]
@@ -90,11 +106,47 @@ def test_corrections_take_back_revenue_exactly_once(spark, warehouse, feed):
     may_day = date(2025, 5, 1)
     assert mart() == [(None, "Chennai", 10, 1), (may_day, "Chennai", 21, 1)]
     deliver(
-        [order(1, 2, "15", 2), order(2, 1, "-1", 2), order(None, 1, "99", 0)], crashes=2
+        [order(1, 2, "15", 2), order(2, 1, "-1", 2), order(None, 1, "99", 0)], crashes=2, writes=1
     )
     assert mart() == [(may_day, "Chennai", 1, 0), (may_day, "Pune", 15, 1)]
 
 
+def test_a_small_batch_touches_little_of_a_long_history(spark, warehouse, feed):
+    buyers = table(spark, "shop_customers", [customer(1)])
+    deliver = partial(feed, "orders_raw", partial(revenue.maintain_revenue, clean_customers=buyers))
+    days = [date(2024, 1, 1) + timedelta(number) for number in range(300)]
+    deliver([order(5000 * number, 1, order_date=day) for number, day in enumerate(days)])
+    (state,) = deliver([order(5000, 1, "25", 1, order_date=days[2])]).stateOperators
+    assert (state.numRowsTotal, state.numRowsUpdated) == (300, 1)
+    log = warehouse.read(warehouse.storage(tables.DAILY_CITY_REVENUE) + "_log")
+    assert by_key(log, "order_date", "row.revenue") == {days[1]: None, days[2]: 35}
+
+
+def test_a_backfill_leaves_the_callers_settings_alone(spark, warehouse, tmp_path):
+    caller, widths = spark.newSession(), []
+    caller.conf.set("spark.sql.shuffle.partitions", 500)
+
+    def job(rows, run):
+        widths.append((shuffle_width(caller), shuffle_width(rows.sparkSession)))
+        return orders.land_orders(warehouse, rows, run)
+
+    replay(caller, write_inputs(tmp_path), "shop_orders", job, batches=1)
+    assert widths == [(500, spark.sparkContext.defaultParallelism)]
+
+
+def test_sortable_text_orders_rows_as_spark_does(spark):
+    choices = (
+        [None, -(2**63), -1, 0, 2**63 - 1],
+        [None, "", "a", "a\0", "a ", "é", "😀"],
+        [None, money("-0.01"), money("9999999999.99")],
+        [None, date(1960, 1, 1), date(2025, 1, 1)],
+        [None, at(1), at(2)],
+    )
+    schema = "a bigint, b string, c decimal(12,2), d date, e timestamp"
+    rows = literal_rows(spark, product(*choices), schema)
+    assert rows.sort(sortable_text(rows.schema)).collect() == rows.sort(F.struct("*")).collect()
+
+
 def test_a_repeated_batch_routes_no_row_twice(spark, warehouse, feed):
     job = partial(
         orders.route_orders, clean_customers=table(spark, "shop_customers", [customer(1)])

@@ -1,9 +1,14 @@
+from contextlib import suppress
+from itertools import count
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import values
 from tierline import Warehouse
+from tierline.sources import live_table
 from tierline.sources.inputs import literal_rows
+from tierline.sources.live_table import LiveTable
 from tierline.sources.warehouse import WarehouseBusy
 
 TABLE = "gold.things"
@@ -14,8 +19,20 @@ def things(spark):
     return lambda *rows: literal_rows(spark, rows, "id bigint, shelf int")
 
 
-def laid_out(warehouse: Warehouse, layout: str) -> Warehouse:
-    return Warehouse(warehouse.spark, warehouse.catalog, warehouse.location, {TABLE: layout})
+class FlakyCatalog:
+    """A session that fails its n-th SQL statement."""
+
+    def __init__(self, spark, failing: int):
+        self._spark, self._left = spark, failing
+
+    def sql(self, statement: str):
+        self._left -= 1
+        if self._left == 0:
+            raise TimeoutError(statement)
+        return self._spark.sql(statement)
+
+    def __getattr__(self, name: str):
+        return getattr(self._spark, name)
 
 
 def test_replace_changes_data_and_schema_and_reuses_two_folders(spark, tmp_path):
@@ -58,42 +75,67 @@ def test_a_repeated_batch_replaces_itself(warehouse, things):
     assert values(warehouse.read_batches(TABLE, 0, 0), "id") == [1]
 
 
-@pytest.mark.parametrize("partitioning", ["shelf", "id"])
-def test_merge_upserts_deletes_and_spares_other_partitions(warehouse, things, partitioning):
-    rows = things((1, 1), (2, 2), (None, 3), (9, 9))
-    stored = laid_out(warehouse, partitioning).replace(TABLE, rows)
-    untouched = [path for path in stored.inputFiles() if "partition_no=9" in path]
+def test_merge_upserts_and_deletes_without_touching_stored_files(warehouse, things):
+    untouched = warehouse.replace(TABLE, things((1, 1), (2, 2), (None, 3), (9, 9))).inputFiles()
     changes = things((1, 5), (2, -1), (None, 4), (7, 5), (8, -1))
     for _ in range(2):
-        warehouse.merge(TABLE, changes, ["id"], keep=F.col("shelf") > 0)
+        LiveTable(warehouse, TABLE, ["id"]).merge(changes, keep=F.col("shelf") > 0)
         assert values(warehouse.read(TABLE)) == [(None, 4), (1, 5), (7, 5), (9, 9)]
     assert untouched and set(untouched) <= set(warehouse.read(TABLE).inputFiles())
 
 
 def test_merge_can_empty_a_table(warehouse, things):
-    laid_out(warehouse, "shelf").replace(TABLE, things((1, 1)))
-    warehouse.merge(TABLE, things((1, 1)), ["id"], keep=F.lit(False))
+    warehouse.replace(TABLE, things((1, 1)))
+    LiveTable(warehouse, TABLE, ["id"]).merge(things((1, 1)), keep=F.lit(False))
     assert warehouse.read(TABLE).isEmpty()
 
 
-def test_merge_follows_the_layout_that_a_table_was_stored_in(warehouse, things):
-    warehouse.replace(TABLE, things((1, 1)))
-    with pytest.raises(ValueError):
-        warehouse.merge(TABLE, things((1, 2)), ["id"])
-    laid_out(warehouse, "id % 2").replace(TABLE, things((3, 1)))
-    laid_out(warehouse, "id % 4").merge(TABLE, things((3, 2)), ["id"])
-    assert values(warehouse.read(TABLE)) == [(3, 2)]
-
-
-@pytest.mark.parametrize("size", [0, 800])
-def test_a_split_into_fine_partitions_gives_each_one_file(spark, warehouse, size):
-    layouts = {"gold.even": "id % 10", "gold.odd": "id % 10"}
-    fine = Warehouse(spark, warehouse.catalog, warehouse.location, layouts)
-    rows = spark.range(800, numPartitions=8).where(F.col("id") < size)
-    destination = F.expr("if(id % 2 = 0, 'gold.even', 'gold.odd')")
-    fine.replace_split(rows, destination, dict.fromkeys(layouts, rows.schema))
-    assert values(fine.read("gold.odd"), "id") == list(range(1, size, 2))
-    assert len(fine.read("gold.even").inputFiles()) == min(size, 5)
+def test_a_replacement_leaves_earlier_changes_and_notes_behind(spark, warehouse, things):
+    for shelf in range(3):
+        warehouse.replace(TABLE, things((1, shelf)))
+        assert values(warehouse.read(TABLE)) == [(1, shelf)]
+        assert warehouse.get_property(TABLE, "tierline.note") is None
+        LiveTable(warehouse, TABLE, ["id"]).merge(things((10 + shelf, 0)))
+        assert values(warehouse.read(TABLE), "id") == [1, 10 + shelf]
+        warehouse.set_property(TABLE, "tierline.note", "seen")
+    assert spark.sql(f"SHOW TABLES IN {warehouse.catalog}_gold").count() == 5
+
+
+def test_a_fold_that_fails_at_any_statement_loses_no_row(spark, warehouse, things, monkeypatch):
+    def look():
+        rows = spark.newSession().table(warehouse.sql_name(TABLE))
+        assert values(rows) == [(1, 1), (2, 5), (3, 3)]
+
+    warehouse.replace(TABLE, things((1, 1), (2, 2)))
+    warehouse.set_property(TABLE, "tierline.note", "kept")
+    table = LiveTable(warehouse, TABLE, ["id"])
+    table.upsert(things((2, 5), (3, 3)), 0)
+    snapshot = warehouse.storage(TABLE)
+    monkeypatch.setattr(live_table, "MAX_LOGGED_BATCHES", 1)
+    for failing in count(1):
+        with monkeypatch.context() as patched, suppress(TimeoutError):
+            patched.setattr(warehouse, "spark", FlakyCatalog(spark, failing))
+            table.fold_if_due(1)
+        look()
+        table = LiveTable(warehouse, TABLE, ["id"], things().schema)
+        if warehouse.storage(TABLE) != snapshot:
+            break
+    look()
+    assert failing > 5 and warehouse.get_property(TABLE, "tierline.note") == "kept"
+
+
+def test_a_log_without_its_table_is_not_started_afresh(spark, warehouse, things):
+    LiveTable(warehouse, TABLE, ["id"], things().schema).upsert(things((1, 1)), 0)
+    spark.sql(f"DROP VIEW {warehouse.sql_name(TABLE)}")
+    with pytest.raises(RuntimeError, match="is missing"):
+        LiveTable(warehouse, TABLE, ["id"], things().schema)
+
+
+def test_a_seeded_table_can_be_extended_and_widened(spark, warehouse, things):
+    for rows in (things((1, 1)), things((2, 2))):
+        warehouse.seed(TABLE, rows)
+    warehouse.append(TABLE, spark.sql("SELECT 3L AS id, 'red' AS colour"))
+    assert values(warehouse.read(TABLE)) == [(1, 1, None), (3, None, "red")]
 
 
 def test_one_run_at_a_time(warehouse):

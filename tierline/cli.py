@@ -14,7 +14,6 @@ from tierline.plans.refresh import STAGE_TABLES, RefreshFailed, RefreshReport, r
 from tierline.session import build_session
 from tierline.sources.inputs import file_extract, read_landed
 from tierline.sources.jdbc import JdbcSource
-from tierline.sources.tables import FINE_PARTITIONING
 from tierline.sources.warehouse import Warehouse, WarehouseBusy
 
 
@@ -51,7 +50,6 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--data-dir", help="read the exported operational tables in this folder")
     source.add_argument("--jdbc-schema", help="read them from this schema of $TIERLINE_JDBC_URL")
     refresh.add_argument("--no-gate", action="store_true", help="go on after failed checks")
-    refresh.add_argument("--fine-partitions", action="store_true", help="lay out tables for merges")
     refresh.add_argument("--resume", action="store_true", help="continue an unfinished run")
     refresh.add_argument("--stop-after", choices=STAGE_TABLES, help="pause behind this stage")
 
@@ -92,10 +90,9 @@ def _refresh(options: argparse.Namespace) -> None:
         extract = file_extract(spark, options.data_dir)
     else:
         extract = JdbcSource.from_environment().extract(spark, options.jdbc_schema + ".{}")
-    partitioning = FINE_PARTITIONING if options.fine_partitions else None
     try:
         report = run_refresh(
-            Warehouse(spark, options.catalog, options.location, partitioning),
+            Warehouse(spark, options.catalog, options.location),
             extract,
             fail_on_critical=not options.no_gate,
             resume=options.resume,
@@ -110,6 +107,8 @@ def _refresh(options: argparse.Namespace) -> None:
 def _print_report(report: RefreshReport) -> None:
     for stage, outcome in report.outcomes.items():
         print(f"{stage:10} {outcome}")
+    if report.risk:
+        print(f"Risk: {report.risk}")
     if report.incidents:
         print(f"Incidents: {report.incidents}")
 

@@ -13,6 +13,7 @@ from tierline.plans import (
     estimates,
     gold,
     increments,
+    lifecycle,
     monitoring,
     refresh,
     service,
@@ -30,6 +31,7 @@ _MODULES = (
     monitoring,
     compliance,
     service,
+    lifecycle,
     estimates,
     backfills,
     drills,

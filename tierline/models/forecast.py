@@ -1,11 +1,11 @@
-"""Forecasts each city's daily revenue as company trend x weekday factor x the city's share.
+"""Forecasts each city's daily revenue as its share of the company's trend for that weekday.
 
 Most cities have too few orders for a curve of their own, so growth and the weekly rhythm are
 learned from all of them together. All functions take ``city_days``: ``revenue`` and ``orders`` per
 ``city`` and non-null ``order_date``.
 """
 
-from datetime import date, timedelta
+from datetime import date
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 
 from tierline.functions.totals import as_money
 
-LOOKBACK_WEEKS = 78
 # A city's average order is pulled towards the company's as if by this many typical orders.
 PRIOR_ORDERS = 200
+# The curve is pulled towards the plain daily mean as if by this many days of trading.
+PRIOR_DAYS = 3
 
-_MIN_DAYS_FOR_A_CURVE = 28
+_RIDGE = 1.0
+_HUBER_LIMIT = 2.0
+_FITTING_ROUNDS = 30
 
 
 def city_days(orders: DataFrame) -> DataFrame:
@@ -31,19 +34,17 @@ def city_days(orders: DataFrame) -> DataFrame:
 def forecast(days: DataFrame, start: date, horizon: int) -> DataFrame:
     """Forecast ``horizon`` days from ``start`` for every city with an earlier order.
 
-    Only earlier days are read. ``baseline_revenue`` is the city's plain daily mean, for comparison.
+    All earlier days count, and no later one. ``baseline_revenue`` is the city's plain daily mean.
     """
     past = days.where(F.col("order_date") < start)
-    is_recent = F.col("order_date") >= start - timedelta(weeks=LOOKBACK_WEEKS)
     offset = F.datediff("order_date", F.lit(start)).alias("offset")
     revenue = F.col("revenue").cast("double")
-    company = past.where(is_recent).groupBy(offset).agg(F.sum(revenue), F.sum("orders")).collect()
+    company = past.groupBy(offset).agg(F.sum(revenue), F.sum("orders")).collect()
     curve = _company_curve({day: total for day, total, _ in company}, horizon)
     typical_order = sum(row[1] for row in company) / max(sum(row[2] for row in company), 1)
 
-    orders = F.sum(F.when(is_recent, F.col("orders")).otherwise(0))
-    spent = F.sum(F.when(is_recent, revenue).otherwise(0))
-    average_order = (spent + PRIOR_ORDERS * typical_order) / (orders + PRIOR_ORDERS)
+    orders = F.sum("orders")
+    average_order = (F.sum(revenue) + PRIOR_ORDERS * typical_order) / (orders + PRIOR_ORDERS)
     cities = past.groupBy("city").agg(
         (orders * average_order).alias("weight"), F.sum(revenue).alias("revenue")
     )
@@ -63,20 +64,30 @@ def forecast(days: DataFrame, start: date, horizon: int) -> DataFrame:
 
 
 def _company_curve(totals: dict[int, float], horizon: int) -> list[float]:
-    """Extend the company's revenue, given by negative day offset, over the days from offset 0."""
+    """Extend the company's revenue, given by negative day offset, over the days from offset 0.
+
+    One regression over all days fits a level and a growth, and each weekday's departure from them.
+    A ridge penalty keeps what few days cannot show near zero. Huber weights let a freak day, such
+    as a bulk import, count for no more than an unusual one.
+    """
     past, future = np.arange(min(totals, default=-1), 0), np.arange(horizon)
     revenue = np.array([totals.get(day, 0.0) for day in past])
-    if len(totals) < _MIN_DAYS_FOR_A_CURVE:
-        return [float(revenue.mean())] * horizon
-    # One freak day, such as a bulk import, must not bend the trend or its weekday.
-    revenue = np.minimum(revenue, 2 * np.quantile(list(totals.values()), 0.9))
-    weekday = np.bincount(past % 7, revenue) / np.bincount(past % 7) / revenue.mean()
 
     def design(days: np.ndarray) -> np.ndarray:
-        return np.column_stack([weekday[days % 7], weekday[days % 7] * days])
-
-    level_and_growth = np.linalg.lstsq(design(past), revenue, rcond=None)[0]
-    return np.maximum(design(future) @ level_and_growth, 0.0).tolist()
+        levels = np.column_stack([np.ones(len(days)), np.eye(7)[days % 7]])
+        return np.column_stack([levels, levels * (days[:, None] - past.mean()) / 100])
+
+    known, weights = design(past), np.ones(len(past))
+    penalty = np.diag([0.0] + [_RIDGE] * (known.shape[1] - 1))
+    for _ in range(_FITTING_ROUNDS):
+        weighted = known.T * weights
+        fit = np.linalg.solve(weighted @ known + penalty, weighted @ revenue)
+        misses = np.abs(revenue - known @ fit)
+        usual = _HUBER_LIMIT * np.average(misses, weights=weights) or 1.0
+        weights = usual / np.maximum(misses, usual)
+
+    trust = len(totals) / (len(totals) + PRIOR_DAYS)
+    return (trust * np.maximum(design(future) @ fit, 0.0) + (1 - trust) * revenue.mean()).tolist()
 
 
 def with_actuals(forecasts: DataFrame, days: DataFrame) -> DataFrame:

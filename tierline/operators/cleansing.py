@@ -5,6 +5,7 @@ A judged table has every record once, with the reason for its quarantine or null
 judged: a newer bad version hides an older good one.
 """
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -18,9 +19,12 @@ from tierline.scale.joins import lookup, stack
 
 REASON = "_quarantine_reason"
 QUARANTINED_AT = "_quarantined_at"
+AS_LANDED = "_as_landed"
 VALID = "valid"
 SUPERSEDED = "superseded"
 
+_STANDARDIZED = ("name", "email", "phone", "city", "product_name")
+
 
 def customer_rules() -> dict[str, Column]:
     """What a standardized customer must meet, by quarantine reason, in order of precedence."""
@@ -103,6 +107,22 @@ def cleanse_orders(landed: DataFrame, clean_customers: DataFrame) -> DataFrame:
     return judge_orders(newest_versions(landed, ["order_id"]), clean_customers, profile=landed)
 
 
+def judge_remembering(versions: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``judge``, noting the landed values that it changes, so that ``as_landed`` can undo it."""
+    names = [name for name in _STANDARDIZED if name in versions.columns]
+    # In an array, a value that landed as null differs from one that needs no note.
+    originals = F.struct(*[F.array(name).alias(name) for name in names])
+    notes = [F.nullif(F.col(AS_LANDED)[name], F.array(name)).alias(name) for name in names]
+    return judge(versions.withColumn(AS_LANDED, originals)).withColumn(AS_LANDED, F.struct(*notes))
+
+
+def as_landed(judged: DataFrame) -> DataFrame:
+    """The rows of ``judge_remembering`` with the values that they landed with."""
+    names = judged.schema[AS_LANDED].dataType.names
+    originals = {name: F.coalesce(F.col(AS_LANDED)[name], F.array(name))[0] for name in names}
+    return judged.withColumns(originals).drop(AS_LANDED)
+
+
 def accepted(judged: DataFrame) -> DataFrame:
     """The valid rows."""
     return judged.where(F.isnull(REASON)).drop(REASON, QUARANTINED_AT)

@@ -29,15 +29,14 @@ _CLAIM = ("seq", "owner", "email")
 def granted_claims(claims: DataFrame, holdings: DataFrame) -> DataFrame:
     """The ``seq`` of every granted claim.
 
-    ``claims`` has a unique ``seq``, an ``email`` and an ``owner``, null for a new customer.
+    ``claims`` has a unique ``seq``, an ``email`` and an ``owner``, null for a new customer. An
+    optional column ``newcomer`` marks the later claims of a new customer with the ``seq`` of their
+    first, and they are refused unless that one is granted.
     ``holdings`` has each ``owner`` once, with the ``email`` they start with; several may share one.
     """
-    live = materialize(
-        stack(claims, _starting_claims(claims, holdings)).withColumn(
-            "newcomer", F.when(F.isnull("owner"), F.xxhash64("seq", "email"))
-        ),
-        "email-claims",
-    )
+    first_claim = F.coalesce("newcomer", "seq") if "newcomer" in claims.columns else F.col("seq")
+    claims = claims.withColumn("newcomer", F.when(F.isnull("owner"), first_claim))
+    live = materialize(stack(claims, _starting_claims(claims, holdings)), "email-claims")
     by_owner = Series.of(live, ["owner", "newcomer"], "seq")
     by_email = Series.of(live, ["email"], "seq")
 
@@ -64,6 +63,7 @@ def _starting_claims(claims: DataFrame, holdings: DataFrame) -> DataFrame:
     return wanted.select(
         (F.lit(_DAWN) + F.pmod(F.xxhash64("mover"), F.lit(2**40))).alias("seq"),
         F.col("mover").alias("owner"),
+        F.when(F.isnull("mover"), F.xxhash64("email")).alias("newcomer"),
         "email",
         F.lit(True).alias("granted"),
         F.lit(True).alias("is_start"),
@@ -86,8 +86,6 @@ def _with_tenure(live: DataFrame, by_owner: Series) -> DataFrame:
 
 def _with_rivals(claims: DataFrame, by_email: Series) -> DataFrame:
     """Add whether earlier claims leave the email surely ``taken`` or surely ``free`` of others."""
-    if by_email.hot:
-        claims = materialize(claims, "email-claims")
     earlier = {
         "held_until": F.when(F.col("granted"), F.col("sure_until")),
         "wanted_until": F.col("until"),
@@ -105,7 +103,13 @@ def _with_rivals(claims: DataFrame, by_email: Series) -> DataFrame:
 def _evident_verdict() -> Column:
     """Starting holders can share an email, so a taken one may still be the claimant's own."""
     may_be_own = F.col("email").eqNullSafe(F.col("last_held"))
-    return F.when(F.expr("granted OR free"), True).when(F.col("taken") & ~may_be_own, False)
+    succeeds = F.col("granted") | (F.col("free") & _claimant_exists())
+    return F.when(succeeds, True).when(F.col("taken") & ~may_be_own, False)
+
+
+def _claimant_exists() -> Column:
+    """Whether it is sure that a claim is not from a new customer who was turned away."""
+    return F.expr("owner IS NOT NULL OR newcomer = seq OR last_held IS NOT NULL")
 
 
 def _record(claims: DataFrame, verdict: Column) -> DataFrame:
@@ -126,7 +130,8 @@ def _with_tangles(tangled: DataFrame) -> DataFrame:
 
 def _replay(claims: DataFrame) -> DataFrame:
     """The ``seq`` of the open claims that are granted when every tangle is played in order."""
-    needed = claims.select("tangle", *_CLAIM, "newcomer", "until", "granted", "taken")
+    known = "until", "granted", "taken", _claimant_exists().alias("exists")
+    needed = claims.select("tangle", *_CLAIM, "newcomer", *known)
     in_order = needed.repartition("tangle").sortWithinPartitions("tangle", "seq")
     return map_batches(in_order, _play, "seq bigint")
 
@@ -156,8 +161,9 @@ class _Holders:
         while self._endings and self._endings[0][0] < claim["seq"]:
             self._release(heappop(self._endings))
         email, tenure = claim["email"], (claim["until"], claim["owner"], claim["newcomer"])
-        is_free = not (claim["taken"] or email in self._holders_of)
-        if not (claim["granted"] or is_free or self._email_of.get(tenure) == email):
+        exists = claim["exists"] or tenure in self._email_of
+        can_take = exists and not claim["taken"] and email not in self._holders_of
+        if not (claim["granted"] or can_take or self._email_of.get(tenure) == email):
             return False
         if tenure in self._email_of:
             self._release(tenure)

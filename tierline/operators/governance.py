@@ -56,6 +56,17 @@ class Policy:
         self.govern(rows, groups).createOrReplaceTempView(name)
         return rows.sparkSession.table(name)
 
+    def query(self, table: str, columns: Sequence[str], groups: Collection[str]) -> str:
+        """The SQL for a lasting view that shows ``table`` as ``govern`` would."""
+        exempt = self.is_privileged(groups)
+        masks = {} if exempt else {name.lower(): mask for name, mask in self.masks.items()}
+        shown = ", ".join(f"{masks.get(column.lower(), column)} AS {column}" for column in columns)
+        return f"SELECT {shown} FROM {table} WHERE {self._city_test(exempt)}"
+
+    def _city_test(self, exempt: bool) -> str:
+        listed = ", ".join(map(quoted, self.visible_cities)) or "NULL"
+        return "true" if exempt else f"city IN ({listed})"
+
     def register_functions(self, spark: SparkSession, groups: Collection[str] = ()) -> None:
         """Give SQL ``mask_email``, ``mask_phone`` and ``city_row_filter`` for the given caller."""
         exempt = self.is_privileged(groups)
@@ -64,10 +75,9 @@ class Policy:
                 f"CREATE OR REPLACE TEMPORARY FUNCTION mask_{column}({column} STRING) "
                 f"RETURNS STRING RETURN {column if exempt else mask}"
             )
-        listed = f"array_contains(array({', '.join(map(quoted, self.visible_cities))}), city)"
         spark.sql(
             "CREATE OR REPLACE TEMPORARY FUNCTION city_row_filter(city STRING) "
-            f"RETURNS BOOLEAN RETURN {exempt} OR coalesce({listed}, false)"
+            f"RETURNS BOOLEAN RETURN coalesce({self._city_test(exempt)}, false)"
         )
 
 
@@ -76,19 +86,22 @@ DEFAULT_POLICY = Policy()
 
 @dataclass(frozen=True)
 class Grant:
-    """Gives a group some privileges on some layers. None stands for all, even unknown ones."""
+    """Some privileges of a group on some layers, to be granted or revoked.
+
+    None stands for all layers or privileges, even unknown ones.
+    """
 
     group: str
     layers: tuple[str, ...] | None = None
     privileges: tuple[str, ...] | None = None
 
     def covers(self, groups: Column, layer: Column, privilege: Column) -> Column:
-        """Whether this grant allows the access; never null."""
+        """Whether the access, by lower-case layer and upper-case privilege, is among these."""
         allowed = F.array_contains(groups, self.group)
         if self.layers is not None:
-            allowed &= layer.isin(list(self.layers))
+            allowed &= layer.isin([name.lower() for name in self.layers])
         if self.privileges is not None:
-            allowed &= privilege.isin(list(self.privileges))
+            allowed &= privilege.isin([name.upper() for name in self.privileges])
         return allowed.eqNullSafe(True)
 
 
@@ -98,20 +111,54 @@ STANDARD_GRANTS = (
     Grant(ENGINEERS, tables.LAYERS, ("USE SCHEMA", "SELECT", "MODIFY", "CREATE TABLE")),
     Grant(ANALYSTS, ("silver", "gold"), ("USE SCHEMA", "SELECT")),
 )
+STANDARD_REVOKES = (Grant(ANALYSTS, ("bronze",), ("SELECT",)),)
+ANALYSTS_ON_GOLD_ONLY = (*STANDARD_REVOKES, Grant(ANALYSTS, ("silver",), ("USE SCHEMA", "SELECT")))
 
 CONTACT_TABLES = (tables.BRONZE_CUSTOMERS, tables.CUSTOMERS, tables.CUSTOMERS_QUARANTINE)
 MASKED_TABLES = (tables.CUSTOMERS,)
 
 
-def review_accesses(accesses: DataFrame, grants: Sequence[Grant] = STANDARD_GRANTS) -> DataFrame:
-    """Add each attempt's ``layer``, and whether any of the caller's groups ``allowed`` it."""
+def review_accesses(
+    accesses: DataFrame,
+    grants: Sequence[Grant] = STANDARD_GRANTS,
+    revokes: Sequence[Grant] = STANDARD_REVOKES,
+) -> DataFrame:
+    """Add each attempt's ``layer``, and whether any of the caller's groups ``allowed`` it.
+
+    A revoke cancels only its own group's grants, and takes nothing from a caller's other groups.
+    """
     layer = F.lower(F.substring_index("table_name", ".", 1))
+    access = F.col("member_of"), layer, F.upper("privilege")
     allowed = F.lit(False)
     for grant in grants:
-        allowed |= grant.covers(F.col("member_of"), layer, F.upper("privilege"))
+        in_force = grant.covers(*access)
+        for revoke in revokes:
+            if revoke.group == grant.group:
+                in_force &= ~revoke.covers(*access)
+        allowed |= in_force
     return accesses.withColumns({"layer": layer, "allowed": allowed})
 
 
+def revoke_impact(
+    accesses: DataFrame, grants: Sequence[Grant], revokes: Sequence[Grant]
+) -> DataFrame:
+    """Per user and layer: the distinct attempts, those allowed before and after, and the last lost."""
+    before = review_accesses(accesses, grants, ()).withColumnRenamed("allowed", "was_allowed")
+    lost_at = F.when(F.col("was_allowed") & ~F.col("allowed"), F.col("accessed_at"))
+    return (
+        review_accesses(before, grants, revokes)
+        .select("access_id", "accessed_at", "username", "layer", "was_allowed", "allowed")
+        .distinct()
+        .groupBy("username", "layer")
+        .agg(
+            F.count("*").alias("attempts"),
+            F.count_if("was_allowed").alias("allowed_before"),
+            F.count_if("allowed").alias("allowed_after"),
+            F.max(lost_at).alias("last_lost_at"),
+        )
+    )
+
+
 def contact_reads(
     accesses: DataFrame, grants: Sequence[Grant] = STANDARD_GRANTS, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:

@@ -24,6 +24,28 @@ PREDICTION_SCHEMA = (
     "catalog_name string, risk_score double, risk_level string, dq_pass_rate double, "
     "anomaly_count int, dq_fail_count int, recommendation string, predicted_at timestamp"
 )
+RISK_SCHEMA = (
+    "risk_level string, risk_score double, dq_pass_rate double, anomaly_count int, "
+    "dq_fail_count int, recommendation string"
+)
+
+
+@dataclass(frozen=True)
+class RiskSummary:
+    """One deployment's prediction, with the fields of ``RISK_SCHEMA``."""
+
+    risk_level: str
+    risk_score: float
+    dq_pass_rate: float
+    anomaly_count: int
+    dq_fail_count: int
+    recommendation: str
+
+    def __str__(self) -> str:
+        return (
+            f"{self.risk_level}, score {self.risk_score:.0f}, "
+            f"{self.dq_pass_rate:.1f}% of the checks passed"
+        )
 
 
 @dataclass(frozen=True)

@@ -9,7 +9,7 @@ from tierline.operators.check_history import current_reports, fail_count, failur
 from tierline.operators.health import HIGH, MEDIUM, latest_predictions
 from tierline.scale.ranking import number_rows, top_per_group
 
-OPEN = "OPEN"
+OPEN, HEALTHY = "OPEN", "HEALTHY"
 QUALITY_SOURCE, RISK_SOURCE = "DataQuality", "PredictiveMaintenance"
 
 # The wording of incidents. Titles take the number of failed checks, or the risk score.
@@ -79,14 +79,14 @@ class IncidentSummary:
     raised: int
     first_severity: str | None
 
-    @classmethod
-    def of(cls, incidents: DataFrame) -> "IncidentSummary":
-        """Summarize incidents in the order in which ``with_incident_ids`` numbers them."""
-        return cls(*incidents.agg(F.count("*"), F.min_by("severity", _filing_order())).first())
+    @staticmethod
+    def aggregate() -> Column:
+        """Both fields, over incidents in the order in which ``with_incident_ids`` numbers them."""
+        return F.struct(F.count("*"), F.min_by("severity", _filing_order()))
 
     def __str__(self) -> str:
         if not self.raised:
-            return "HEALTHY"
+            return HEALTHY
         return f"{self.raised} raised, the first {self.first_severity}"
 
 

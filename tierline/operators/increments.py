@@ -1,106 +1,147 @@
-"""What newly landed versions change in the stored silver tables and the customer mart.
+"""What newly landed versions change in the stored silver tables and in the marts.
 
-A change set has one judged row per affected key, with the ``previous_outcome`` of that key. It is
-worked out from the stored rows and the increment alone. Stored rows are standardized, so they can
-no longer take part in the tie-break under one stamp. An increment must therefore hold whole
-extracts: where it repeats a stored stamp, its own version wins.
+A change set has one judged row per affected key, beside that key's ``previous`` row. It is worked
+out from the stored rows and the increment alone. Stored rows remember how they landed, so they meet
+new versions in the same tie-break as in a rebuild, in whatever order and how often those arrive.
+Marts then move by what the new rows add and the previous ones take back.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierline.functions.totals import sum_counts, sum_money
 from tierline.operators import cleansing, marts
 from tierline.operators.cleansing import QUARANTINED_AT, REASON, VALID
-from tierline.operators.versions import STAMP, compare_snapshots, newest_versions
+from tierline.operators.versions import compare_snapshots, version_order
 from tierline.scale.joins import having_keys, lacking_keys, lookup, stack
 
 ABSENT = "absent"
 
 
 def customer_changes(stored: DataFrame, increment: DataFrame) -> DataFrame:
-    """The change set of the customers. ``stored`` is the clean and the quarantine table stacked."""
-    incoming = cleansing.cleanse_customers(increment)
-    rivals = having_keys(stored, incoming, ["customer_id"])
-    return _mark_unchanged(_contest(rivals, incoming, "customer_id"), "customer_id")
+    """The change set of the ``stored`` judged customers."""
+    rivals = having_keys(stored, increment.select("customer_id").distinct(), ["customer_id"])
+    return _contest(rivals, increment, "customer_id", cleansing.judge_customers)
 
 
 def order_changes(
     stored: DataFrame,
     increment: DataFrame,
-    stored_customers: DataFrame,
+    clean_customers: DataFrame,
     changed_customers: DataFrame,
 ) -> DataFrame:
     """The change set of the orders: those in the increment, and those whose buyer changed sides.
 
-    ``stored_customers`` are the clean ones, before or after ``changed_customers`` is applied.
+    The order without an id is always part of it, because averages count that order and the marts'
+    order counts don't. ``clean_customers`` are those before ``changed_customers`` is applied.
     """
-    incoming = cleansing.standardize_orders(newest_versions(increment, ["order_id"]))
     was_clean, is_clean = F.col("previous_outcome") == VALID, F.isnull(REASON)
     turned = changed_customers.where(was_clean != is_clean).select("customer_id")
     rivals = stack(
-        having_keys(stored, incoming, ["order_id"]),
+        stored.join(increment.select("order_id").distinct(), "order_id", "left_semi"),
         lookup(stored.where(cleansing.is_sound_order()), turned, "customer_id", "left_semi"),
+        stored.where(F.isnull("order_id")),
+    )
+    buyers = _after(clean_customers, changed_customers)
+    profile = stack(stored.select("customer_id"), increment.select("customer_id"))
+    return _contest(
+        rivals, increment, "order_id", lambda rows: cleansing.judge_orders(rows, buyers, profile)
     )
-    clean_customers = stack(
-        lacking_keys(stored_customers, changed_customers, ["customer_id"]).select("customer_id"),
-        changed_customers.where(is_clean).select("customer_id"),
+
+
+def customer_sales_changes(
+    mart: DataFrame,
+    clean_customers: DataFrame,
+    changed_customers: DataFrame,
+    changed_orders: DataFrame,
+) -> DataFrame:
+    """How two change sets alter the customer mart, in the form of ``compare_snapshots``."""
+    postings = _postings(changed_orders)
+    buyers = stack(postings, changed_customers).select("customer_id").dropna().distinct()
+    before = mart.join(buyers, "customer_id", "left_semi")
+    orders = F.sum("order_count") + F.count_if("adds_order_without_id")
+    totals = (
+        stack(before.withColumnRenamed("total_revenue", "revenue"), postings)
+        .groupBy("customer_id")
+        .agg(
+            sum_money("revenue").alias("total_revenue"),
+            sum_counts("order_count").alias("order_count"),
+            F.try_divide(sum_money("revenue"), orders)
+            .cast(mart.schema["avg_order_value"].dataType)
+            .alias("avg_order_value"),
+        )
+        .where("total_revenue > 0")
     )
-    winners = _contest(rivals, incoming, "order_id")
-    buyers = stack(stored.select("customer_id"), increment.select("customer_id"))
-    judged = cleansing.judge_orders(winners, clean_customers, profile=buyers)
-    return _mark_unchanged(judged, "order_id")
-
-
-def _contest(rivals: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
-    """Per key, the later of the stored and the incoming version, beside the ``previous`` row."""
-    values = [column for column in incoming.columns if column not in (key, STAMP)]
-    stored_values = [column for column in rivals.columns if column != key]
-    fresh = F.col("in_increment")
-    both = stack(
-        rivals.withColumn("in_increment", F.lit(False)),
-        incoming.withColumn("in_increment", F.lit(True)),
+    affected = clean_customers.join(buyers, "customer_id", "left_semi")
+    details = _after(affected, changed_customers).select("customer_id", "name", "city")
+    return compare_snapshots(before, totals.join(details, "customer_id", "left"), "customer_id")
+
+
+def city_revenue_changes(mart: DataFrame, changed_sales: DataFrame) -> DataFrame:
+    """How the changes of the customer mart alter the city mart."""
+    taken_back = changed_sales.where(F.isnotnull("old")).selectExpr(
+        "old.city", "-old.total_revenue AS total_revenue", "-old.order_count AS order_count"
     )
-    contests = both.groupBy(key).agg(
-        F.max(F.struct(STAMP, fresh, *values)).alias("winner"),
-        F.max(F.when(~fresh, F.struct(*stored_values))).alias("previous"),
-        F.bool_or(fresh).alias("in_increment"),
+    added = changed_sales.where(F.isnotnull("new")).select("new.*")
+    return _moved(mart, marts.city_revenue(stack(taken_back, added)), "city")
+
+
+def daily_revenue_changes(mart: DataFrame, changed_orders: DataFrame) -> DataFrame:
+    """How the change set of the orders alters the daily mart."""
+    return _moved(mart, _postings(changed_orders), "order_date")
+
+
+def _contest(
+    rivals: DataFrame, increment: DataFrame, key: str, judge: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Per key, the judged winner among the stored and the new versions, and if that ``differs``."""
+    stored = [column for column in rivals.columns if column not in (key, QUARANTINED_AT)]
+    landed = cleansing.as_landed(rivals).drop(REASON, QUARANTINED_AT)
+    holders = cleansing.as_landed(rivals.withColumn("previous", F.struct(*stored)))
+    winners = (
+        stack(holders, increment.select(*landed.columns))
+        .groupBy(key)
+        .agg(
+            F.max(version_order(landed, [key])).alias("winner"),
+            F.max("previous").alias("previous"),
+            F.bool_or(F.isnull("previous")).alias("in_increment"),
+        )
+        .select(key, "winner.*", "previous", "in_increment")
     )
-    return contests.select(
-        key,
-        *[f"winner.{column}" for column in incoming.columns if column != key],
-        "in_increment",
-        "previous",
-        _previous_outcome().alias("previous_outcome"),
+    outcome = F.coalesce(f"previous.{REASON}", F.lit(VALID))
+    return cleansing.judge_remembering(winners, judge).withColumns(
+        {
+            "previous_outcome": F.when(F.isnull("previous"), ABSENT).otherwise(outcome),
+            "differs": ~F.col("previous").eqNullSafe(F.struct(*stored)),
+        }
     )
 
 
-def _previous_outcome() -> Column:
-    stored_outcome = F.coalesce(f"previous.{REASON}", F.lit(VALID))
-    return F.when(F.isnull("previous"), ABSENT).otherwise(stored_outcome)
+def _after(clean_customers: DataFrame, changed_customers: DataFrame) -> DataFrame:
+    """The clean customers once their change set is applied."""
+    untouched = lacking_keys(clean_customers, changed_customers, ["customer_id"])
+    return untouched.unionByName(cleansing.accepted(changed_customers).select(*untouched.columns))
 
 
-def _mark_unchanged(changes: DataFrame, key: str) -> DataFrame:
-    """Add ``differs``, which is false where the stored row is already what it should be."""
-    compared = [
-        name
-        for name in changes.schema["previous"].dataType.names
-        if name in changes.columns and name not in (key, QUARANTINED_AT)
-    ]
-    before = F.struct(*[f"previous.{name}" for name in compared])
-    return changes.withColumn("differs", F.isnull("previous") | (before != F.struct(*compared)))
+def _postings(changed_orders: DataFrame) -> DataFrame:
+    """What each clean new row adds to the marts, and each clean previous row takes back."""
 
+    def posted(is_clean: Column, row: str, sign: int) -> DataFrame:
+        return changed_orders.where(is_clean).select(
+            f"{row}customer_id",
+            f"{row}order_date",
+            (sign * F.col(f"{row}amount")).alias("revenue"),
+            (sign * F.isnotnull("order_id").cast("bigint")).alias("order_count"),
+            (F.isnull("order_id") & F.lit(sign > 0)).alias("adds_order_without_id"),
+        )
 
-def affected_buyers(changed_customers: DataFrame, changed_orders: DataFrame) -> DataFrame:
-    """The customers whose sales a pair of change sets can alter, former buyers included."""
-    both_buyers = F.explode(F.array("customer_id", "previous.customer_id")).alias("customer_id")
-    buyers = stack(changed_customers.select("customer_id"), changed_orders.select(both_buyers))
-    return buyers.dropna().distinct()
+    was_clean = F.col("previous_outcome") == VALID
+    return stack(posted(F.isnull(REASON), "", 1), posted(was_clean, "previous.", -1))
 
 
-def customer_sales_changes(
-    mart: DataFrame, orders: DataFrame, customers: DataFrame, buyers: DataFrame
-) -> DataFrame:
-    """Recompute the mart for ``buyers`` alone and compare it with what is stored for them."""
-    their_orders = lookup(orders, buyers, "customer_id", "left_semi")
-    current = marts.customer_sales(their_orders, customers.join(buyers, "customer_id", "left_semi"))
-    return compare_snapshots(mart.join(buyers, "customer_id", "left_semi"), current, "customer_id")
+def _moved(mart: DataFrame, postings: DataFrame, key: str) -> DataFrame:
+    before = having_keys(mart, postings.select(key).distinct(), [key])
+    after = marts.add_postings(before, postings, [key]).where(marts.has_orders())
+    return compare_snapshots(before, after, key, nullable_key=True)

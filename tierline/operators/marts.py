@@ -1,5 +1,6 @@
 """Revenue marts. An order's amount is its total, so revenue is never multiplied by quantity."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -47,6 +48,17 @@ def daily_revenue(orders: DataFrame) -> DataFrame:
     )
 
 
+def add_postings(groups: DataFrame, postings: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``revenue`` and ``order_count`` of a mart's groups after signed postings to them."""
+    totals = sum_money("revenue").alias("revenue"), sum_counts("order_count").alias("order_count")
+    return stack(groups, postings).groupBy(*keys).agg(*totals)
+
+
+def has_orders() -> Column:
+    """Whether a group is not empty. Clean amounts are positive, so its revenue tells."""
+    return F.col("revenue") > 0
+
+
 def with_build_time(mart: DataFrame, at: datetime) -> DataFrame:
     """Record when the rows were built."""
     return mart.withColumn(BUILT_AT, F.lit(at))
@@ -74,6 +86,11 @@ class LandedSales:
         """The ``customer_sales`` mart."""
         return customer_sales(self._sound_orders, self.customers, how="inner")
 
+    def per_clean_customer(self) -> DataFrame:
+        """Each clean customer's ``city``, with their ``revenue`` and ``order_count`` if they buy."""
+        sales = customer_sales(self._sound_orders, self.customers, how="right")
+        return sales.select("city", F.col("total_revenue").alias("revenue"), "order_count")
+
     def by_city(self) -> DataFrame:
         """The ``city_revenue`` mart."""
         return city_revenue(self.by_customer())

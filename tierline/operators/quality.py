@@ -1,6 +1,6 @@
 """Declarative data-quality checks, their report and the gate that acts on it."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -48,10 +48,9 @@ class UniqueCheck:
     key: str
     severity: str = CRITICAL
 
-    def failures(self, tables: Mapping[str, DataFrame]) -> DataFrame:
-        """One row with the count."""
-        per_key = tables[self.entity].groupBy(self.key).count()
-        return per_key.agg(F.count_if(F.col("count") > 1).alias("failed_records"))
+    def failures(self, rows_of: Callable[[str], Column]) -> Column:
+        """The failures of one value of the key, given how many rows each entity has of it."""
+        return (rows_of(self.entity) > 1).cast("bigint")
 
 
 @dataclass(frozen=True)
@@ -64,12 +63,10 @@ class ParentCheck:
     parent: str
     severity: str = CRITICAL
 
-    def failures(self, tables: Mapping[str, DataFrame]) -> DataFrame:
-        """One row with the count. Rows are counted per key first, so a hot key joins as one."""
-        per_key = tables[self.entity].groupBy(self.key).count()
-        parents = tables[self.parent].select(self.key).distinct()
-        unmatched = per_key.join(parents, self.key, "left_anti")
-        return unmatched.agg(sum_counts("count").alias("failed_records"))
+    def failures(self, rows_of: Callable[[str], Column]) -> Column:
+        """The failures of one value of the key, given how many rows each entity has of it."""
+        is_orphan = F.isnull(self.key) | (rows_of(self.parent) == 0)
+        return F.when(is_orphan, rows_of(self.entity))
 
 
 Check = RowCheck | UniqueCheck | ParentCheck
@@ -93,23 +90,51 @@ class QualityGateError(RuntimeError):
 def run_checks(
     tables: Mapping[str, DataFrame], checks: Sequence[Check] = STANDARD_CHECKS
 ) -> DataFrame:
-    """One report row per check. All row checks of an entity share one scan of it."""
+    """One report row per check.
+
+    All checks on one key share one scan of each entity and one shuffle of counts per value, so a hot
+    value travels as one row. Row checks ride along with the first scan of their entity.
+    """
+    for check in checks:
+        if missing := _entities(check) - tables.keys():
+            raise ValueError(f"The check {check.name} needs the table {min(missing)}")
+    waiting = [check for check in checks if isinstance(check, RowCheck)]
+    keyed = [check for check in checks if not isinstance(check, RowCheck)]
     results = []
-    for entity, rows in tables.items():
-        fused = [
-            _result(check, F.count_if(F.expr(check.failing)))
-            for check in checks
+    for key in dict.fromkeys(check.key for check in keyed):
+        fused = [check for check in keyed if check.key == key]
+        scanned = set().union(*map(_entities, fused))
+        fused += [check for check in waiting if check.entity in scanned]
+        waiting = [check for check in waiting if check.entity not in scanned]
+        results.append(_run_fused(tables, fused, [key]))
+    if waiting:
+        results.append(_run_fused(tables, waiting, []))
+    return stack(*results).select(F.inline("results"))
+
+
+def _entities(check: Check) -> set[str]:
+    return {check.entity, check.parent} if isinstance(check, ParentCheck) else {check.entity}
+
+
+def _run_fused(tables: Mapping[str, DataFrame], checks: list[Check], keys: list[str]) -> DataFrame:
+    def marked(entity: str) -> DataFrame:
+        flags = [
+            F.expr(check.failing).alias(f"_check_{number}")
+            for number, check in enumerate(checks)
             if isinstance(check, RowCheck) and check.entity == entity
         ]
-        if fused:
-            results.append(rows.agg(F.array(*fused).alias("results")))
-    for check in checks:
-        if check.entity not in tables:
-            raise ValueError(f"The check {check.name} needs the table {check.entity}")
-        if not isinstance(check, RowCheck):
-            result = F.array(_result(check, F.col("failed_records")))
-            results.append(check.failures(tables).select(result.alias("results")))
-    return stack(*results).select(F.inline("results"))
+        return tables[entity].select(*keys, F.lit(entity).alias("_entity"), *flags)
+
+    def failures(column: str, check: Check) -> Column:
+        if isinstance(check, RowCheck):
+            return F.count_if(column)
+        return check.failures(lambda entity: F.count_if(F.col("_entity") == entity))
+
+    columns = {f"_check_{number}": check for number, check in enumerate(checks)}
+    rows = stack(*map(marked, sorted(set().union(*map(_entities, checks)))))
+    per_value = rows.groupBy(*keys).agg(*[failures(*each).alias(each[0]) for each in columns.items()])
+    results = [_result(check, sum_counts(column)) for column, check in columns.items()]
+    return per_value.agg(F.array(*results).alias("results"))
 
 
 def _result(check: Check, failed_records: Column) -> Column:

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tierline.functions.text import UNKNOWN_CITY
 from tierline.functions.totals import sum_counts, sum_money
+from tierline.operators.cleansing import REASON, is_sound_order
 from tierline.operators.governance import DEFAULT_POLICY, GROUPS, Policy
 from tierline.operators.quality import pass_ratio
-from tierline.scale.joins import side_by_side, stack_labelled
+from tierline.scale.joins import side_by_side, stack, stack_labelled
 from tierline.scale.ranking import number_rows, top, top_per_group
 
 
@@ -49,23 +50,26 @@ def revenue_measures(mart: DataFrame) -> DataFrame:
 
 
 def kpi_summary(
-    mart: DataFrame,
-    customers: DataFrame,
-    groups: Sequence[str] = GROUPS,
-    policy: Policy = DEFAULT_POLICY,
+    figures: DataFrame, groups: Sequence[str] = GROUPS, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Headline totals per viewer group. The row filter covers customers, but not the marts."""
+    """Headline totals per viewer group. The row filter covers customers, but not the marts.
+
+    ``figures`` has a mart's ``revenue`` and ``order_count``, and the ``city`` of each clean
+    customer, which is never null, on the same rows or on others.
+    """
+    is_customer = F.isnotnull("city")
     seen_by = [
         F.struct(
             F.lit(group).alias("viewer_group"),
-            F.count_if(policy.row_filter(F.col("city"), [group])).alias("total_customers"),
+            sum_money("revenue").alias("total_revenue"),
+            sum_counts("order_count").alias("total_orders"),
+            F.count_if(is_customer & policy.row_filter(F.col("city"), [group])).alias(
+                "total_customers"
+            ),
         )
         for group in groups
     ]
-    totals = side_by_side(revenue_measures(mart), customers.agg(F.array(*seen_by).alias("seen")))
-    return totals.select("*", F.inline("seen")).select(
-        "viewer_group", "total_revenue", "total_orders", "total_customers"
-    )
+    return figures.agg(F.array(*seen_by).alias("seen")).select(F.inline("seen"))
 
 
 def quarantine_counts(customers: DataFrame, orders: DataFrame) -> DataFrame:
@@ -76,6 +80,23 @@ def quarantine_counts(customers: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+def expected_quarantine_counts(judged_customers: DataFrame, newest_orders: DataFrame) -> DataFrame:
+    """What ``quarantine_counts`` would be, in one pass that judges orders per buyer."""
+    customers = judged_customers.select("customer_id", F.isnull(REASON).alias("is_clean"))
+    orders = newest_orders.select("customer_id", is_sound_order().alias("is_sound"))
+    passed = F.when(F.bool_or("is_clean"), F.count_if("is_sound")).otherwise(0)
+    per_buyer = (
+        stack(customers, orders)
+        .groupBy("customer_id")
+        .agg(
+            F.count_if(~F.col("is_clean")).alias("customers_quarantine"),
+            (F.count("is_sound") - passed).alias("orders_quarantine"),
+        )
+    )
+    totals = per_buyer.agg(*[sum_counts(name).alias(name) for name in per_buyer.columns[1:]])
+    return totals.unpivot([], totals.columns, "source", "failed_records")
+
+
 def bi_measures(sales: DataFrame, quarantined: DataFrame, report: DataFrame) -> DataFrame:
     """The five report measures, from ``customer_sales``, ``quarantine_counts`` and the checks.
 

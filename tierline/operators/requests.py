@@ -42,6 +42,11 @@ def is_order_insert() -> Column:
     return F.expr("method = 'POST' AND resource = 'orders'")
 
 
+def is_write() -> Column:
+    """Whether a request is to change a customer or add a row."""
+    return is_customer_insert() | is_customer_patch() | is_order_insert()
+
+
 def authorize(requests: DataFrame, users: DataFrame) -> DataFrame:
     """Each distinct request, with its sender's ``role`` and a ``status_code``: 200, 401 or 403."""
     accounts = users.select("username", "role", F.lit(True).alias("_is_known"))

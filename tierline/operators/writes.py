@@ -4,6 +4,9 @@ Requests go through three steps. Screening settles what depends on the request a
 ``status_code`` null where it finds nothing. Deciding settles contests for emails. Last, accepted
 requests get their ids and become rows. Steps that read their input more than once say so: give
 them stored or cached rows, so that no body is parsed twice.
+
+A patch or an order may have a ``customer_ref`` in place of a customer id: the request id of the
+insert that creates that customer. ``resolve_refs`` turns it into an id once the insert is decided.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -85,9 +88,11 @@ def decide_in_sequence(screened: DataFrame, customers: DataFrame) -> DataFrame:
 
     An email that one request gives up can be taken by a later one.
     """
+    ref = _customer_ref(screened)
     claims = screened.where(_is_pending() & F.isnotnull("email")).select(
         F.col("request_id").alias("seq"),
-        F.when(is_customer_patch(), F.col("customer_id")).alias("owner"),
+        F.when(is_customer_patch() & ref.isNull(), F.col("customer_id")).alias("owner"),
+        F.when(is_customer_patch(), ref).alias("newcomer"),
         "email",
     )
     holdings = customers.select(F.col("customer_id").alias("owner"), "email")
@@ -99,6 +104,30 @@ def decide_in_sequence(screened: DataFrame, customers: DataFrame) -> DataFrame:
     return _settle(screened.join(granted, "request_id", "left"), outcome).drop("_won")
 
 
+def resolve_refs(requests: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Replace each ``customer_ref`` to an insert that ``outcomes`` shows as accepted by the new id.
+
+    Any other reference stays, and stands in as ``customer_id`` for the field rules.
+    """
+    created = outcomes.where(F.isnotnull("new_customer_id")).select(
+        F.col("request_id").alias("customer_ref"), F.col("new_customer_id").alias("_created")
+    )
+    ref = F.when(~is_customer_insert(), F.col("customer_ref"))
+    resolved = {
+        "customer_id": F.coalesce("_created", "customer_ref", "customer_id"),
+        "customer_ref": F.when(F.isnull("_created"), F.col("customer_ref")),
+    }
+    found = lookup(requests.withColumn("customer_ref", ref), created, "customer_ref")
+    return found.withColumns(resolved).select(*requests.columns)
+
+
+def refuse_unresolved(decided: DataFrame) -> DataFrame:
+    """Refuse the otherwise sound requests whose ``customer_ref`` has led to no customer."""
+    refusal = F.when(is_customer_patch(), NOT_FOUND).otherwise(BAD_REQUEST)
+    in_vain = F.isnotnull("customer_ref") & F.col("status_code").isin(OK, CREATED, CONFLICT)
+    return decided.withColumn("status_code", F.when(in_vain, refusal).otherwise(F.col("status_code")))
+
+
 def is_accepted() -> Column:
     """Whether a decided request succeeded."""
     return F.col("status_code").isin(OK, CREATED)
@@ -212,7 +241,13 @@ def _require_customer(
 ) -> DataFrame:
     known = customers.withColumn("_exists", F.lit(True))
     marked = lookup(requests, known, "customer_id", profile=profile)
-    return _settle(marked, F.when(F.isnull("_exists"), refusal)).drop("_exists")
+    may_exist = F.coalesce(_customer_ref(requests) < F.col("request_id"), F.isnotnull("_exists"))
+    return _settle(marked, F.when(~may_exist, refusal)).drop("_exists")
+
+
+def _customer_ref(requests: DataFrame) -> Column:
+    has_refs = "customer_ref" in requests.columns
+    return F.col("customer_ref") if has_refs else F.lit(None).cast("bigint")
 
 
 def _first_takers(claims: DataFrame, customers: DataFrame) -> DataFrame:

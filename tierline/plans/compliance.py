@@ -1,9 +1,11 @@
 """Jobs that protect personal data and review who did what."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tierline.operators import cleansing, governance, trail
-from tierline.operators.governance import DEFAULT_POLICY, GROUPS, Policy
+from tierline.operators.governance import DEFAULT_POLICY, GROUPS, Grant, Policy
 from tierline.plans.silver import clean_customers
 from tierline.scale.joins import stack_labelled
 from tierline.sources.inputs import read_input, read_inputs
@@ -44,6 +46,16 @@ def access_review(spark: SparkSession, data_dir: str) -> DataFrame:
     return reviewed.select("access_id", "username", "layer", "allowed").distinct()
 
 
+def revoke_impact(
+    spark: SparkSession,
+    data_dir: str,
+    grants: Sequence[Grant] = governance.STANDARD_GRANTS,
+    revokes: Sequence[Grant] = governance.ANALYSTS_ON_GOLD_ONLY,
+) -> DataFrame:
+    """Replay the access log under planned revokes, to see who would lose access that they use."""
+    return governance.revoke_impact(read_input(spark, data_dir, "table_accesses"), grants, revokes)
+
+
 def pii_access_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who read contact details in clear text or masked, and who was refused."""
     return governance.contact_reads(read_input(spark, data_dir, "table_accesses"))

@@ -7,9 +7,11 @@ dashboard should. Without one it works its figures out from the landed tables.
 from pyspark.sql import DataFrame, SparkSession
 
 from tierline.operators import cleansing, marts, reports
+from tierline.operators.versions import newest_versions
 from tierline.plans.data_quality import check_both_layers
 from tierline.plans.gold import landed_sales
 from tierline.runtime import materialize
+from tierline.scale.joins import stack
 from tierline.sources import tables
 from tierline.sources.inputs import read_inputs, read_landed
 from tierline.sources.warehouse import Warehouse
@@ -54,9 +56,9 @@ def kpi_summary(
 ) -> DataFrame:
     """Total revenue, orders and customers as each user group sees them."""
     if warehouse:
-        return reports.kpi_summary(*map(warehouse.read, (tables.DAILY_REVENUE, tables.CUSTOMERS)))
-    sales = landed_sales(spark, data_dir)
-    return reports.kpi_summary(sales.by_city(), sales.customers)
+        published = map(warehouse.read, (tables.DAILY_REVENUE, tables.CUSTOMERS))
+        return reports.kpi_summary(stack(*published))
+    return reports.kpi_summary(landed_sales(spark, data_dir).per_clean_customer())
 
 
 def quarantine_counts(
@@ -65,8 +67,9 @@ def quarantine_counts(
     """The number of failed records in each quarantine."""
     if warehouse:
         return reports.quarantine_counts(*map(warehouse.read, tables.QUARANTINES))
-    judged = _judge(*read_landed(spark, data_dir))
-    return reports.quarantine_counts(*map(cleansing.rejected, judged))
+    customers, orders = map(cleansing.essentials, read_landed(spark, data_dir))
+    newest_orders = newest_versions(orders, ["order_id"])
+    return reports.expected_quarantine_counts(cleansing.cleanse_customers(customers), newest_orders)
 
 
 def bi_measures(
@@ -78,7 +81,6 @@ def bi_measures(
         return reports.bi_measures(sales, quarantine_counts(spark, data_dir, warehouse), report)
     landed = read_landed(spark, data_dir)
     customers, orders = _judge(*landed)
-    orders = materialize(orders.drop("product_name", "quantity", "order_date"), "judged-orders")
     clean_customers, clean_orders = cleansing.accepted(customers), cleansing.accepted(orders)
     return reports.bi_measures(
         marts.customer_sales(clean_orders, clean_customers),
@@ -105,6 +107,9 @@ def _customer_sales(spark: SparkSession, data_dir: str, warehouse: Warehouse | N
 
 
 def _judge(landed_customers: DataFrame, landed_orders: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What the measures need of the judged customers and orders, each computed once."""
     customers = cleansing.cleanse_customers(cleansing.essentials(landed_customers))
+    customers = materialize(customers.drop("phone"), "judged-customers")
     buyers = cleansing.accepted(customers)
-    return customers, cleansing.cleanse_orders(cleansing.essentials(landed_orders), buyers)
+    orders = cleansing.cleanse_orders(cleansing.essentials(landed_orders), buyers)
+    return customers, materialize(orders.drop("product_name", "quantity"), "judged-orders")

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tierline.functions.times import utc_now
 from tierline.operators import cleansing, identity, quality, reconciliation, versions
-from tierline.operators.marts import LandedSales
 from tierline.plans import stages
+from tierline.runtime import materialize
 from tierline.scale.joins import stack_labelled
 from tierline.sources.inputs import read_input, read_landed
 from tierline.sources.warehouse import Warehouse
@@ -32,8 +32,10 @@ def quality_report(
     """Check both layers and save the report; then fail if a critical silver check did."""
     warehouse = warehouse or Warehouse.scratch(spark)
     landed = read_landed(spark, data_dir)
-    clean = LandedSales(*landed)
-    report = check_both_layers(*landed, clean.customers, clean.orders())
+    customers = cleansing.accepted(_judged_customers(spark, data_dir))
+    customers = materialize(customers.select("customer_id", "email"), "clean-customers")
+    orders = cleansing.accepted(cleansing.cleanse_orders(_landed_orders(spark, data_dir), customers))
+    report = check_both_layers(*landed, customers, orders)
     stored = stages.publish_report(warehouse, report, utc_now())
     if fail_on_critical:
         quality.enforce_gate(stored.where("layer = 'silver'"))

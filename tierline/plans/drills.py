@@ -19,7 +19,7 @@ from tierline.plans.refresh import STAGE_TABLES, RefreshFailed, run_refresh
 from tierline.runtime import concurrently
 from tierline.scale.joins import stack
 from tierline.sources import tables
-from tierline.sources.inputs import file_extract, literal_rows, read_landed
+from tierline.sources.inputs import created_before, file_extract, literal_rows, read_landed
 from tierline.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -66,7 +66,7 @@ def refresh_restart(
     """
     warehouse = Warehouse.scratch(spark)
     extract = file_extract(spark, data_dir)
-    run_refresh(warehouse, lambda entity: extract(entity).where(F.col("created_at") < cutoff))
+    run_refresh(warehouse, created_before(extract, cutoff))
     run_refresh(warehouse, extract, stop_after="silver")
     run_refresh(warehouse, extract, resume=True, stop_after="audit")
     run_refresh(warehouse, extract, resume=True)

@@ -1,15 +1,12 @@
 """Jobs that build the revenue marts and the detail behind them."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.functions.times import utc_now
 from tierline.functions.totals import sum_counts, sum_money
 from tierline.operators import history, marts
-from tierline.plans import silver, stages
-from tierline.runtime import concurrently
+from tierline.plans import stages
 from tierline.scale.joins import stack
 from tierline.sources import tables
 from tierline.sources.inputs import read_landed
@@ -24,8 +21,7 @@ def landed_sales(spark: SparkSession, data_dir: str) -> marts.LandedSales:
 def gold_marts(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the clean tables, publish the three marts from them, and total each mart."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    jobs = silver.clean_customers, silver.clean_orders
-    concurrently(spark, *[partial(job, spark, data_dir, warehouse) for job in jobs])
+    stages.publish_silver(warehouse, *read_landed(spark, data_dir), utc_now())
     stages.publish_marts(warehouse, utc_now())
 
     def totals(name: str) -> DataFrame:

@@ -4,6 +4,7 @@
 and then treat everything landed since as the increment.
 """
 
+from collections.abc import Callable
 from datetime import UTC, datetime
 from functools import partial
 
@@ -13,106 +14,108 @@ from pyspark.sql import functions as F
 from tierline.functions.times import utc_now
 from tierline.functions.totals import as_money
 from tierline.operators import cleansing, increments, marts
-from tierline.operators.cleansing import REASON
 from tierline.operators.history import TRACKED
 from tierline.operators.versions import STAMP, compare_snapshots, split_at
 from tierline.plans import stages
 from tierline.runtime import concurrently, materialize
+from tierline.scale.joins import stack_labelled
 from tierline.sources import tables
 from tierline.sources.inputs import read_input, read_landed
+from tierline.sources.live_table import LiveTable
 from tierline.sources.warehouse import Warehouse
 
 DEFAULT_CUTOFF = datetime(2025, 6, 1, tzinfo=UTC)
 
-# Each change table, with its key and the clean and quarantine tables that it is applied to.
+# Each table that takes merges, in order, with its key and the table that holds its change set.
 _TARGETS = {
-    tables.CUSTOMER_CHANGES: ("customer_id", tables.CUSTOMERS, tables.CUSTOMERS_QUARANTINE),
-    tables.ORDER_CHANGES: ("order_id", tables.ORDERS, tables.ORDERS_QUARANTINE),
+    tables.JUDGED_CUSTOMERS: ("customer_id", tables.CUSTOMER_CHANGES),
+    tables.JUDGED_ORDERS: ("order_id", tables.ORDER_CHANGES),
+    tables.CUSTOMER_SALES: ("customer_id", tables.CUSTOMER_SALES_CHANGES),
+    tables.CITY_REVENUE: ("city", tables.CITY_REVENUE_CHANGES),
+    tables.DAILY_REVENUE: ("order_date", tables.DAILY_REVENUE_CHANGES),
 }
 _PENDING = "tierline.pending_changes"
 
 
 def merge_increment(
-    warehouse: Warehouse, customers: DataFrame, orders: DataFrame | None = None
+    warehouse: Warehouse,
+    customers: DataFrame,
+    orders: DataFrame | None = None,
+    stop_after: str | None = None,
 ) -> None:
-    """Merge whole newly landed extracts into the silver tables and into whichever marts exist.
+    """Merge newly landed rows into the silver tables and into whichever marts exist.
 
-    A repeat changes nothing. Rows move between several tables, which cannot be written in one
-    transaction. So the change sets are stored first, and those of an interrupted merge are applied
+    Only the changed rows are written. The tables end as a rebuild would leave them, however the
+    rows are split into increments or repeated.
+
+    Several tables cannot be written in one transaction. So all their new rows are stored first, and
+    those of a merge that was interrupted, or paused behind the table ``stop_after``, are applied
     before anything else.
     """
     with warehouse.exclusive():
         _apply_pending_changes(warehouse)
-        pending = _store_changes(warehouse, customers, orders)
-        warehouse.set_property(tables.CUSTOMERS, _PENDING, " ".join(pending))
-        _apply_pending_changes(warehouse)
+        stages.require_judged_sides(warehouse)
+        targets = list(filter(warehouse.exists, _TARGETS))
+        _store_changes(warehouse, targets, customers, orders)
+        warehouse.set_property(tables.JUDGED_CUSTOMERS, _PENDING, " ".join(targets))
+        _apply_pending_changes(warehouse, stop_after)
 
 
 def restate_days(warehouse: Warehouse, current: DataFrame) -> None:
     """Make the daily mart equal ``current`` by changing only the days that differ."""
     published = warehouse.read(tables.DAILY_REVENUE)
     changes = compare_snapshots(published, current, "order_date", nullable_key=True)
-    stored = warehouse.replace(tables.DAILY_REVENUE_CHANGES, changes)
-    _merge_differences(warehouse, tables.DAILY_REVENUE, stored, "order_date")
+    warehouse.replace(tables.DAILY_REVENUE_CHANGES, changes)
+    _apply_changes(warehouse, tables.DAILY_REVENUE)
 
 
 def _store_changes(
-    warehouse: Warehouse, customers: DataFrame, orders: DataFrame | None
-) -> list[str]:
-    stamped = partial(cleansing.with_quarantine_time, at=utc_now())
-    changes = increments.customer_changes(stages.judged_customers(warehouse), customers)
-    changed_customers = warehouse.replace(tables.CUSTOMER_CHANGES, stamped(changes))
-    if orders is None:
-        if not warehouse.exists(tables.ORDERS):
-            return [tables.CUSTOMER_CHANGES]
-        orders = warehouse.read(tables.ORDERS).limit(0)
-    stored, buyers = stages.judged_orders(warehouse), warehouse.read(tables.CUSTOMERS)
-    changes = increments.order_changes(stored, orders, buyers, changed_customers)
-    warehouse.replace(tables.ORDER_CHANGES, stamped(changes))
-    return [tables.CUSTOMER_CHANGES, tables.ORDER_CHANGES]
-
+    warehouse: Warehouse, targets: list[str], customers: DataFrame, orders: DataFrame | None
+) -> None:
+    def store(target: str, find_changes: Callable[..., DataFrame], *causes: DataFrame) -> DataFrame:
+        changes = find_changes(warehouse.read(target), *causes)
+        return warehouse.replace(_TARGETS[target][1], changes)
 
-def _apply_pending_changes(warehouse: Warehouse) -> None:
-    pending = (warehouse.get_property(tables.CUSTOMERS, _PENDING) or "").split()
-    if not pending:
+    changed_customers = store(tables.JUDGED_CUSTOMERS, increments.customer_changes, customers)
+    if targets == [tables.JUDGED_CUSTOMERS]:
         return
-    merges = []
-    for name in pending:
-        changes, (key, clean, quarantine) = warehouse.read(name).where("differs"), _TARGETS[name]
-        merges.append(partial(warehouse.merge, clean, changes, [key], F.isnull(REASON)))
-        merges.append(partial(warehouse.merge, quarantine, changes, [key], F.isnotnull(REASON)))
-    concurrently(warehouse.spark, *merges)
-    if tables.ORDER_CHANGES in pending:
-        _update_marts(warehouse)
-    warehouse.set_property(tables.CUSTOMERS, _PENDING, "")
-
+    if orders is None:
+        orders = warehouse.read(tables.ORDERS).limit(0)
+    buyers = cleansing.accepted(stages.judged_customers(warehouse)), changed_customers
+    changed_orders = store(tables.JUDGED_ORDERS, increments.order_changes, orders, *buyers)
 
-def _update_marts(warehouse: Warehouse) -> None:
-    if warehouse.exists(tables.DAILY_REVENUE):
-        restate_days(warehouse, marts.daily_revenue(warehouse.read(tables.ORDERS)))
-    if warehouse.exists(tables.CUSTOMER_SALES):
-        _update_customer_sales(warehouse)
-        if warehouse.exists(tables.CITY_REVENUE):
-            _update_city_revenue(warehouse)
+    def by_customer_and_city() -> None:
+        if tables.CUSTOMER_SALES in targets or tables.CITY_REVENUE in targets:
+            causes = *buyers, changed_orders
+            sales = store(tables.CUSTOMER_SALES, increments.customer_sales_changes, *causes)
+            if tables.CITY_REVENUE in targets:
+                store(tables.CITY_REVENUE, increments.city_revenue_changes, sales)
 
+    def by_day() -> None:
+        if tables.DAILY_REVENUE in targets:
+            store(tables.DAILY_REVENUE, increments.daily_revenue_changes, changed_orders)
 
-def _update_customer_sales(warehouse: Warehouse) -> None:
-    buyers = materialize(increments.affected_buyers(*map(warehouse.read, _TARGETS)), "buyers")
-    inputs = map(warehouse.read, (tables.CUSTOMER_SALES, tables.ORDERS, tables.CUSTOMERS))
-    changes = increments.customer_sales_changes(*inputs, buyers)
-    stored = warehouse.replace(tables.CUSTOMER_SALES_CHANGES, changes)
-    _merge_differences(warehouse, tables.CUSTOMER_SALES, stored, "customer_id")
+    concurrently(warehouse.spark, by_customer_and_city, by_day)
 
 
-def _update_city_revenue(warehouse: Warehouse) -> None:
-    cities = marts.city_revenue(warehouse.read(tables.CUSTOMER_SALES))
-    if not compare_snapshots(warehouse.read(tables.CITY_REVENUE), cities, "city").isEmpty():
-        warehouse.replace(tables.CITY_REVENUE, marts.with_build_time(cities, utc_now()))
+def _apply_pending_changes(warehouse: Warehouse, stop_after: str | None = None) -> None:
+    pending = (warehouse.get_property(tables.JUDGED_CUSTOMERS, _PENDING) or "").split()
+    if not pending:
+        return
+    due = pending[: pending.index(stop_after) + 1] if stop_after else pending
+    concurrently(warehouse.spark, *[partial(_apply_changes, warehouse, name) for name in due])
+    warehouse.set_property(tables.JUDGED_CUSTOMERS, _PENDING, " ".join(pending[len(due) :]))
 
 
-def _merge_differences(warehouse: Warehouse, name: str, changes: DataFrame, key: str) -> None:
-    rows = marts.with_build_time(changes.select(key, "change_type", "new.*"), utc_now())
-    warehouse.merge(name, rows, [key], keep=F.col("change_type") != "delete")
+def _apply_changes(warehouse: Warehouse, target: str) -> None:
+    """Change sets hold whole new rows and not differences, so applying one twice does no harm."""
+    key, source = _TARGETS[target]
+    table, changes = LiveTable(warehouse, target, [key]), warehouse.read(source)
+    if target in tables.MARTS:
+        rows = marts.with_build_time(changes.select(key, "change_type", "new.*"), utc_now())
+        table.merge(rows, keep=F.col("change_type") != "delete")
+    else:
+        table.merge(cleansing.with_quarantine_time(changes.where("differs"), utc_now()))
 
 
 def merge_customer_increment(
@@ -176,6 +179,33 @@ def incremental_customer_sales(
     )
 
 
+def incremental_marts(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    cutoff: datetime = DEFAULT_CUTOFF,
+) -> DataFrame:
+    """Merge into all three marts, pausing halfway and restarting, and list their rows afterwards."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    earlier, increment = _split_landed(spark, data_dir, cutoff)
+    stages.publish_silver(warehouse, *earlier, utc_now())
+    stages.publish_marts(warehouse, utc_now())
+    keys = "mart", "customer_id", "city", "order_date"
+
+    def mart_rows() -> DataFrame:
+        renamed = {
+            name.partition(".")[2]: warehouse.read(name).withColumnRenamed("total_revenue", "revenue")
+            for name in tables.MARTS
+        }
+        return stack_labelled("mart", **renamed).withColumn("key", F.struct(*keys))
+
+    before = materialize(mart_rows().selectExpr("key", "revenue AS previous_revenue"), "marts")
+    merge_increment(warehouse, *increment, stop_after=tables.CUSTOMER_SALES)
+    merge_increment(warehouse, *increment)
+    figures = "name", "revenue", "order_count", "avg_order_value", "previous_revenue"
+    return mart_rows().join(before, "key", "left").select(*keys, *figures)
+
+
 def daily_revenue_restatement(
     spark: SparkSession,
     data_dir: str,

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from tierline.functions.times import utc_now
 from tierline.functions.totals import MONEY_TOTAL, sum_counts, sum_money
 from tierline.operators import quality
+from tierline.operators.governance import DEFAULT_POLICY, Policy
+from tierline.operators.health import RiskSummary
 from tierline.operators.incidents import IncidentSummary
 from tierline.operators.versions import SOURCE, STAMP
 from tierline.plans import stages
@@ -37,18 +39,21 @@ CHECKED_TABLES = {
     "silver": {"customers": tables.CUSTOMERS, "orders": tables.ORDERS},
 }
 
-# A finished stage notes the run's time under this property of its first table.
+# A finished stage notes the run's time under this property of a table that it stored.
 _COMPLETED_RUN = "tierline.completed_run"
+_MARKERS = {stage: names[0] for stage, names in STAGE_TABLES.items()}
+_MARKERS["silver"] = tables.JUDGED_CUSTOMERS
 
 log = logging.getLogger(__name__)
 
 
 @dataclass
 class RefreshReport:
-    """How each stage of a run ended."""
+    """How each stage of a run ended, with the risk that it found and the incidents it raised."""
 
     run_time: datetime
     outcomes: dict[str, str] = field(default_factory=lambda: dict.fromkeys(STAGE_TABLES, SKIPPED))
+    risk: RiskSummary | None = None
     incidents: IncidentSummary | None = None
 
 
@@ -69,11 +74,13 @@ def run_refresh(
     resume: bool = False,
     stop_after: str | None = None,
     retry: Retry = DEFAULT_RETRY,
+    policy: Policy = DEFAULT_POLICY,
 ) -> RefreshReport:
     """Run the stages in order, one run per warehouse at a time.
 
     A failed stage skips the later ones and raises ``RefreshFailed``, but incidents are logged
-    first. Marts are published before the quality gate, which ``fail_on_critical`` turns off.
+    first. Marts are published before the quality gate, which ``fail_on_critical`` turns off. The
+    silver stage also publishes ``policy``, as one view of the clean customers per group.
 
     ``stop_after`` pauses the run behind a stage. ``resume`` continues a paused, failed or killed
     run with its first unfinished stage, or starts a new run if the last one is complete.
@@ -86,13 +93,13 @@ def run_refresh(
         unfinished = _unfinished_run(warehouse) if resume else None
         report = RefreshReport(unfinished or utc_now())
         checked = CHECKED_TABLES[checked_layer]
-        steps = _steps(warehouse, extract, report, checked, fail_on_critical, retry)
+        steps = _steps(warehouse, extract, report, checked, fail_on_critical, retry, policy)
         for stage, step in steps.items():
             try:
                 if not unfinished or _completed_run(warehouse, stage) != unfinished:
                     log.info("Running the %s stage", stage)
                     step()
-                    marker = STAGE_TABLES[stage][0]
+                    marker = _MARKERS[stage]
                     warehouse.set_property(marker, _COMPLETED_RUN, report.run_time.isoformat())
             except Exception as error:
                 report.outcomes[stage] = FAILED
@@ -101,6 +108,8 @@ def run_refresh(
                     report.outcomes["incidents"] = SUCCEEDED
                 raise RefreshFailed(stage, error, report) from error
             report.outcomes[stage] = SUCCEEDED
+            if stage == "health":
+                report.risk = stages.recorded_risk(warehouse, report.run_time)
             if stage == stop_after:
                 break
         return report
@@ -113,11 +122,13 @@ def _steps(
     checked: Mapping[str, str],
     fail_on_critical: bool,
     retry: Retry,
+    policy: Policy,
 ) -> dict[str, Callable[[], None]]:
     now = report.run_time
 
     def cleanse() -> None:
         stages.publish_silver(warehouse, *map(warehouse.read, tables.BRONZE), now)
+        stages.publish_policy(warehouse, policy)
 
     def check_quality() -> None:
         results = quality.run_checks({key: warehouse.read(name) for key, name in checked.items()})
@@ -140,7 +151,7 @@ def _steps(
 
 
 def _completed_run(warehouse: Warehouse, stage: str) -> datetime | None:
-    noted = warehouse.get_property(STAGE_TABLES[stage][0], _COMPLETED_RUN)
+    noted = warehouse.get_property(_MARKERS[stage], _COMPLETED_RUN)
     return datetime.fromisoformat(noted) if noted else None
 
 

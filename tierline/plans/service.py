@@ -1,25 +1,31 @@
 """Jobs that do the service's work for a whole queue of requests at once.
 
-Those that write start from the operational tables in the input folder, and replace the copies in
-the warehouse's ``service`` layer. Running one again therefore applies no request twice.
+Those that write build on the lasting tables of the warehouse's ``service`` layer, which start as the
+operational tables in the input folder. They skip requests that already have an outcome there, and
+report only on the others, so a repeated queue changes nothing.
 """
 
-from collections.abc import Callable
-from functools import partial
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tierline.operators import addresses, lookups, requests, writes
 from tierline.operators.lookups import PAGE_SIZE
+from tierline.plans.service_store import ServiceStore
 from tierline.runtime import concurrently, materialize
 from tierline.scale.joins import stack
-from tierline.scale.ranking import last_id
-from tierline.sources import tables
 from tierline.sources.inputs import read_input, read_inputs, read_optional_input
+from tierline.sources.tables import (
+    ACTION_LOG,
+    LOGGED_REQUESTS,
+    REQUEST_OUTCOMES,
+    SERVICE_CUSTOMERS,
+    SERVICE_ORDERS,
+)
 from tierline.sources.warehouse import Warehouse
 
-_QUEUE = "api_requests", "app_users", "shop_customers"
-_OUTCOME = "request_id", "method", "resource", "status_code"
+_QUEUE = "api_requests", "app_users"
+_OPERATIONAL = SERVICE_CUSTOMERS, SERVICE_ORDERS, ACTION_LOG
 
 
 def authorize_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,100 +84,123 @@ def insert_customers(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Add the queued new customers under consecutive ids, and give each request's outcome."""
-    warehouse = warehouse or Warehouse.scratch(spark)
-    queue, users, customers = read_inputs(spark, data_dir, *_QUEUE)
-
-    def decide() -> DataFrame:
-        screened = materialize(writes.screen_customer_inserts(queue, users), "screened")
-        decided = writes.decide_customer_inserts(screened, customers)
-        return _with_ids(decided, last_customer_id=partial(last_id, customers, "customer_id"))
-
-    numbered = _beside_copy(warehouse, tables.SERVICE_CUSTOMERS, customers, decide)
-    record = writes.customer_record()
-    warehouse.append(tables.SERVICE_CUSTOMERS, writes.added_rows(numbered, record))
-    return writes.outcomes_with(numbered, record)
+    queue, users = read_inputs(spark, data_dir, *_QUEUE)
+    seeds = starting_tables(spark, data_dir, [SERVICE_CUSTOMERS])
+    with ServiceStore.open(warehouse or Warehouse.scratch(spark), seeds) as store:
+        screened = writes.screen_customer_inserts(store.absent_from(REQUEST_OUTCOMES, queue), users)
+        screened = materialize(screened.drop("sent"), "screened")
+        decided = writes.decide_customer_inserts(screened, store.read(SERVICE_CUSTOMERS))
+        with store.numbering(decided, [SERVICE_CUSTOMERS]) as numbered:
+            applied = store.commit(numbered, [SERVICE_CUSTOMERS, REQUEST_OUTCOMES])
+    return writes.outcomes_with(applied, writes.customer_record())
 
 
 def insert_orders(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Add the queued new orders under consecutive ids, and give each request's outcome."""
-    warehouse = warehouse or Warehouse.scratch(spark)
-    orders = read_input(spark, data_dir, "shop_orders")
-
-    def decide() -> DataFrame:
-        decided = writes.decide_order_inserts(*read_inputs(spark, data_dir, *_QUEUE))
-        return _with_ids(decided, last_order_id=partial(last_id, orders, "order_id"))
-
-    numbered = _beside_copy(warehouse, tables.SERVICE_ORDERS, orders, decide)
-    record = writes.order_record()
-    warehouse.append(tables.SERVICE_ORDERS, writes.added_rows(numbered, record))
-    return writes.outcomes_with(numbered, record)
+    queue, users = read_inputs(spark, data_dir, *_QUEUE)
+    seeds = starting_tables(spark, data_dir, [SERVICE_CUSTOMERS, SERVICE_ORDERS])
+    with ServiceStore.open(warehouse or Warehouse.scratch(spark), seeds) as store:
+        queue = store.absent_from(REQUEST_OUTCOMES, queue)
+        decided = writes.decide_order_inserts(queue, users, store.read(SERVICE_CUSTOMERS))
+        with store.numbering(decided, [SERVICE_ORDERS]) as numbered:
+            applied = store.commit(numbered, [SERVICE_ORDERS, REQUEST_OUTCOMES])
+    return writes.outcomes_with(applied, writes.order_record())
 
 
 def patch_customers(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Merge the queued patches into the customers as one batch, storing each patch's outcome."""
-    warehouse = warehouse or Warehouse.scratch(spark)
-    queue, users, customers = read_inputs(spark, data_dir, *_QUEUE)
-    screened = materialize(writes.screen_patches(queue, users, customers), "screened")
-    decided = writes.decide_patches(screened, customers)
-    warehouse.replace_all(
-        {
-            tables.SERVICE_CUSTOMERS: writes.apply_patches(customers, decided),
-            tables.REQUEST_OUTCOMES: decided.select(*_OUTCOME),
-        }
-    )
-    return warehouse.read(tables.SERVICE_CUSTOMERS)
+    queue, users = read_inputs(spark, data_dir, *_QUEUE)
+    seeds = starting_tables(spark, data_dir, [SERVICE_CUSTOMERS])
+    with ServiceStore.open(warehouse or Warehouse.scratch(spark), seeds) as store:
+        queue, before = store.absent_from(REQUEST_OUTCOMES, queue), store.read(SERVICE_CUSTOMERS)
+        screened = materialize(writes.screen_patches(queue, users, before), "screened")
+        decided = writes.decide_patches(screened, before)
+        applied = store.commit(decided, [SERVICE_CUSTOMERS, REQUEST_OUTCOMES])
+        counts = applied.where(writes.is_accepted()).groupBy("customer_id").count()
+        patched = store.read(SERVICE_CUSTOMERS).join(counts, "customer_id", "left")
+    return patched.fillna({"count": 0}).withColumnRenamed("count", "patches_applied")
 
 
 def audit_events(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Extend the audit trail by every login attempt and every write that the bulk jobs accept."""
-    warehouse = warehouse or Warehouse.scratch(spark)
-    queue, users, customers = read_inputs(spark, data_dir, *_QUEUE)
-    orders, trail = read_inputs(spark, data_dir, "shop_orders", "action_log")
-
-    def decide() -> DataFrame:
-        inserts, patches, new_orders = _screen_writes(queue, users, customers)
+    """Extend the audit trail by every login attempt and every write that the bulk jobs accept.
+
+    A write that they have not yet decided is logged with the outcome that its job would give it now.
+    """
+    queue, users = read_inputs(spark, data_dir, *_QUEUE)
+    seeds = starting_tables(spark, data_dir)
+    with ServiceStore.open(warehouse or Warehouse.scratch(spark), seeds) as store:
+        unlogged, customers = store.absent_from(LOGGED_REQUESTS, queue), store.read(SERVICE_CUSTOMERS)
+        undecided = store.absent_from(REQUEST_OUTCOMES, unlogged)
+        inserts, patches, new_orders = _screen_writes(undecided, users, customers)
+        earlier = store.outcomes().join(unlogged.select("request_id"), "request_id", "left_semi")
         decided = stack(
-            writes.decide_logins(queue, users),
+            writes.decide_logins(unlogged, users),
             writes.decide_customer_inserts(inserts, customers),
             writes.decide_patches(patches, customers),
             new_orders,
-        ).select(*_OUTCOME, "received_at", "username", "role", "customer_id")
-        return _with_ids(decided, **_id_sequences(customers, orders, trail))
-
-    events = writes.audit_events(_beside_copy(warehouse, tables.ACTION_LOG, trail, decide))
-    warehouse.append(tables.ACTION_LOG, events.drop("request_id"))
-    return events
+        ).select(*earlier.drop("new_customer_id", "new_order_id").columns)
+        with store.numbering(decided, [SERVICE_CUSTOMERS, SERVICE_ORDERS]) as foreseen:
+            with store.numbering(stack(earlier, foreseen), [ACTION_LOG]) as numbered:
+                return writes.audit_events(store.commit(numbered, [ACTION_LOG, LOGGED_REQUESTS]))
 
 
 def apply_write_requests(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Apply all queued writes as if one by one, storing customers, orders and audit events."""
+    queue, users = read_inputs(spark, data_dir, *_QUEUE)
     warehouse = warehouse or Warehouse.scratch(spark)
-    queue, users, customers = read_inputs(spark, data_dir, *_QUEUE)
-    orders = read_input(spark, data_dir, "shop_orders")
-    trail = read_optional_input(spark, data_dir, "action_log")
-
-    inserts, patches, new_orders = _screen_writes(queue, users, customers)
-    decided = stack(writes.decide_in_sequence(stack(inserts, patches), customers), new_orders)
-    numbered = _with_ids(decided, **_id_sequences(customers, orders, trail))
-    patched = writes.apply_patches(customers, numbered).drop("patches_applied")
-    added = partial(writes.added_rows, numbered)
-    warehouse.replace_all(
-        {
-            tables.SERVICE_CUSTOMERS: stack(patched, added(writes.customer_record())),
-            tables.SERVICE_ORDERS: stack(orders, added(writes.order_record())),
-            tables.ACTION_LOG: stack(trail, writes.audit_events(numbered).drop("request_id")),
-            tables.REQUEST_OUTCOMES: numbered.select(*_OUTCOME),
-        }
-    )
-    return warehouse.read(tables.REQUEST_OUTCOMES)
+    return apply_queue(warehouse, queue, users, starting_tables(spark, data_dir))
+
+
+def apply_queue(
+    warehouse: Warehouse,
+    queue: DataFrame,
+    users: DataFrame,
+    seeds: Mapping[str, DataFrame] | None = None,
+) -> DataFrame:
+    """Apply a queue's new writes in the order of their ids, and give the status of each.
+
+    A ``customer_id`` finds the customers stored before this run. A ``customer_ref`` also finds one
+    that an earlier request of this run has created.
+    """
+    shown = "request_id", "method", "resource", "status_code"
+    with ServiceStore.open(warehouse, seeds) as store:
+        queue = store.absent_from(REQUEST_OUTCOMES, queue.where(requests.is_write()))
+        has_refs = "customer_ref" in queue.columns
+        if has_refs:
+            queue = writes.resolve_refs(queue, store.outcomes())
+        if warehouse.exists(LOGGED_REQUESTS) and queue.isEmpty():
+            return store.outcomes().limit(0).select(*shown)
+
+        customers = store.read(SERVICE_CUSTOMERS)
+        inserts, patches, new_orders = _screen_writes(queue, users, customers)
+        decided = stack(writes.decide_in_sequence(stack(inserts, patches), customers), new_orders)
+        if has_refs:
+            with store.numbering(decided, [SERVICE_CUSTOMERS]) as numbered:
+                numbered = materialize(numbered, "decided")
+            decided = writes.refuse_unresolved(writes.resolve_refs(numbered, numbered))
+        with store.numbering(decided, _OPERATIONAL) as numbered:
+            applied = store.commit(numbered, [*_OPERATIONAL, LOGGED_REQUESTS, REQUEST_OUTCOMES])
+    return applied.select(*shown)
+
+
+def starting_tables(
+    spark: SparkSession, data_dir: str, names: Collection[str] = _OPERATIONAL
+) -> dict[str, DataFrame]:
+    """The input tables from which the service's tables ``names`` start. The trail may be missing."""
+    readers = {
+        SERVICE_CUSTOMERS: lambda: read_input(spark, data_dir, "shop_customers"),
+        SERVICE_ORDERS: lambda: read_input(spark, data_dir, "shop_orders"),
+        ACTION_LOG: lambda: read_optional_input(spark, data_dir, "action_log"),
+    }
+    return {name: readers[name]() for name in names}
 
 
 def _screen_writes(queue: DataFrame, users: DataFrame, customers: DataFrame) -> list[DataFrame]:
@@ -182,29 +211,3 @@ def _screen_writes(queue: DataFrame, users: DataFrame, customers: DataFrame) ->
         lambda: materialize(writes.screen_patches(queue, users, customers), "screened"),
         lambda: materialize(writes.decide_order_inserts(queue, users, customers), "decided"),
     )
-
-
-def _id_sequences(
-    customers: DataFrame, orders: DataFrame, trail: DataFrame
-) -> dict[str, Callable[[], int]]:
-    return {
-        "last_customer_id": partial(last_id, customers, "customer_id"),
-        "last_order_id": partial(last_id, orders, "order_id"),
-        "last_event_id": partial(last_id, trail, "id"),
-    }
-
-
-def _with_ids(decided: DataFrame, **find_last_ids: Callable[[], int]) -> DataFrame:
-    """Store the decisions with their new ids, so that every later reader sees the same ones."""
-    stored, *last_ids = concurrently(
-        decided.sparkSession, partial(materialize, decided, "decided"), *find_last_ids.values()
-    )
-    numbered = writes.assign_ids(stored, **dict(zip(find_last_ids, last_ids, strict=True)))
-    return materialize(numbered, "numbered")
-
-
-def _beside_copy(
-    warehouse: Warehouse, name: str, rows: DataFrame, work: Callable[[], DataFrame]
-) -> DataFrame:
-    """Do ``work`` while an operational table is copied into the warehouse."""
-    return concurrently(warehouse.spark, work, partial(warehouse.replace, name, rows))[0]

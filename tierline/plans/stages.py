@@ -11,15 +11,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierline.operators import cleansing, health, incidents, marts
+from tierline.operators.governance import DEFAULT_POLICY, GROUPS, Policy
 from tierline.operators.row_counts import UNREADABLE
-from tierline.operators.versions import STAMP, stamp_lineage
-from tierline.runtime import DEFAULT_RETRY, Retry, concurrently, materialize
+from tierline.operators.versions import STAMP, newest_versions, stamp_lineage
+from tierline.runtime import DEFAULT_RETRY, Retry, concurrently, materialize_measuring
 from tierline.scale.joins import lacking_keys, stack
 from tierline.scale.ranking import last_id
 from tierline.sources import tables
 from tierline.sources.inputs import SCHEMAS, Extract
+from tierline.sources.jdbc import discreetly
 from tierline.sources.warehouse import Warehouse
 
+_SIDES = {
+    tables.JUDGED_CUSTOMERS: (tables.CUSTOMERS, tables.CUSTOMERS_QUARANTINE),
+    tables.JUDGED_ORDERS: (tables.ORDERS, tables.ORDERS_QUARANTINE),
+}
+
 log = logging.getLogger(__name__)
 
 
@@ -37,8 +44,10 @@ def land_snapshot(
     name = f"bronze.{entity}_raw"
 
     def land() -> None:
-        rows = extract(entity)
-        warehouse.replace(name, rows if STAMP in rows.columns else stamp_lineage(rows, run_time))
+        with discreetly(extract, entity):
+            rows = extract(entity)
+            stamped = rows if STAMP in rows.columns else stamp_lineage(rows, run_time)
+            warehouse.replace(name, stamped)
 
     retry.run(land, name)
 
@@ -53,8 +62,9 @@ def land_snapshots(
 
 def publish_customers(warehouse: Warehouse, landed: DataFrame, run_time: datetime) -> None:
     """Replace the clean and the quarantine table of the customers."""
-    judged = cleansing.cleanse_customers(landed)
-    _publish_split(warehouse, judged, tables.CUSTOMERS, tables.CUSTOMERS_QUARANTINE, run_time)
+    newest = newest_versions(landed, ["customer_id"])
+    judged = cleansing.judge_remembering(newest, cleansing.judge_customers)
+    _publish_judged(warehouse, tables.JUDGED_CUSTOMERS, judged, run_time)
 
 
 def publish_silver(
@@ -62,27 +72,48 @@ def publish_silver(
 ) -> None:
     """Replace all four silver tables. Orders are checked against the stored clean customers."""
     publish_customers(warehouse, landed_customers, run_time)
-    judged = cleansing.cleanse_orders(landed_orders, warehouse.read(tables.CUSTOMERS))
-    _publish_split(warehouse, judged, tables.ORDERS, tables.ORDERS_QUARANTINE, run_time)
+    buyers = warehouse.read(tables.CUSTOMERS)
+    judge = partial(cleansing.judge_orders, clean_customers=buyers, profile=landed_orders)
+    judged = cleansing.judge_remembering(newest_versions(landed_orders, ["order_id"]), judge)
+    _publish_judged(warehouse, tables.JUDGED_ORDERS, judged, run_time)
 
 
-def _publish_split(
-    warehouse: Warehouse, judged: DataFrame, clean: str, quarantine: str, run_time: datetime
-) -> None:
-    rows = cleansing.with_quarantine_time(judged, run_time)
-    destination = F.when(F.isnull(cleansing.REASON), clean).otherwise(quarantine)
-    schemas = {clean: cleansing.accepted(rows).schema, quarantine: rows.schema}
-    warehouse.replace_split(rows, destination, schemas)
+def _publish_judged(warehouse: Warehouse, name: str, judged: DataFrame, run_time: datetime) -> None:
+    warehouse.replace(name, cleansing.with_quarantine_time(judged, run_time))
+    define_sides(warehouse, name)
+
+
+def define_sides(warehouse: Warehouse, judged: str) -> None:
+    """Offer a judged table as a clean and a quarantine table, between which rows move at once."""
+    (clean, quarantine), rows = _SIDES[judged], warehouse.read(judged).drop(cleansing.AS_LANDED)
+    sides = (clean, cleansing.accepted(rows), "IS NULL"), (quarantine, rows, "IS NOT NULL")
+    for name, shown, test in sides:
+        source = f"{warehouse.sql_name(judged)} WHERE {cleansing.REASON} {test}"
+        warehouse.define(name, f"SELECT {', '.join(shown.columns)} FROM {source}")
+
+
+def require_judged_sides(warehouse: Warehouse) -> None:
+    """Fail if a silver table was published by itself, so that it would not follow a merge."""
+    for name in tables.SILVER:
+        if warehouse.storage(name) != name:
+            raise ValueError(f"{name} was published alone; publish all silver tables before a merge")
+
+
+def publish_policy(warehouse: Warehouse, policy: Policy = DEFAULT_POLICY) -> None:
+    """Give each group a lasting view of the clean customers, which follows every replacement."""
+    table, columns = warehouse.sql_name(tables.CUSTOMERS), warehouse.read(tables.CUSTOMERS).columns
+    for group in GROUPS:
+        warehouse.define(tables.governed_customers(group), policy.query(table, columns, [group]))
 
 
 def judged_customers(warehouse: Warehouse) -> DataFrame:
     """The stored customers, clean and quarantined, as one judged table."""
-    return stack(warehouse.read(tables.CUSTOMERS), warehouse.read(tables.CUSTOMERS_QUARANTINE))
+    return warehouse.read(tables.JUDGED_CUSTOMERS).drop(cleansing.AS_LANDED)
 
 
 def judged_orders(warehouse: Warehouse) -> DataFrame:
     """The stored orders, clean and quarantined, as one judged table."""
-    return stack(warehouse.read(tables.ORDERS), warehouse.read(tables.ORDERS_QUARANTINE))
+    return warehouse.read(tables.JUDGED_ORDERS).drop(cleansing.AS_LANDED)
 
 
 def publish_marts(warehouse: Warehouse, run_time: datetime) -> None:
@@ -143,6 +174,14 @@ def record_health(
     warehouse.append(name, _unrecorded(warehouse, name, stamped, "predicted_at", run_time))
 
 
+def recorded_risk(warehouse: Warehouse, run_time: datetime) -> health.RiskSummary | None:
+    """What a run predicted for the warehouse itself, if it came that far."""
+    predictions = warehouse.read_or_empty(tables.HEALTH_PREDICTIONS, health.PREDICTION_SCHEMA)
+    own = (F.col("predicted_at") == run_time) & (F.col("catalog_name") == warehouse.catalog)
+    found = predictions.where(own).drop("catalog_name", "predicted_at").collect()
+    return health.RiskSummary(**found[0].asDict()) if found else None
+
+
 def log_incidents(
     warehouse: Warehouse, run_time: datetime, checks: DataFrame | None = None
 ) -> incidents.IncidentSummary:
@@ -156,10 +195,11 @@ def log_incidents(
     due = incidents.current_incidents(_given_or_stored_report(warehouse, checks), predictions)
     due = due.withColumn("detected_at", F.lit(run_time))
     new = _unrecorded(warehouse, name, due, "detected_at", run_time, "source")
-    summary = incidents.IncidentSummary.of(new)
+    new, totals = materialize_measuring(new, "incidents", incidents.IncidentSummary.aggregate())
+    summary = incidents.IncidentSummary(*totals)
     if summary.raised:
         after = last_id(warehouse.read(name), "incident_id")
-        warehouse.append(name, incidents.with_incident_ids(materialize(new, "incidents"), after))
+        warehouse.append(name, incidents.with_incident_ids(new, after))
     log.info("Incidents: %s", summary)
     return summary
 

@@ -13,6 +13,7 @@ from types import MappingProxyType
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tierline.runtime import materialize
 from tierline.scale.joins import stack
 from tierline.scale.profile import HotKeys, find_cuts, find_hot_keys, with_block
 
@@ -83,7 +84,8 @@ class Series:
             return accumulate(terms, keys, [direction(self.along)], end)
 
         is_hot = self.hot.matches()
-        blocked = with_block(terms, F.col(self.along), self.cuts)
+        # The rows are read twice, which would double the work with every scan of a chain.
+        blocked = with_block(materialize(terms, "series"), F.col(self.along), self.cuts)
         blocked = blocked.withColumn("_block", F.when(is_hot, F.col("_block")).otherwise(0))
         place = F.struct(self.along)
         summaries = (

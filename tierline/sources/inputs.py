@@ -1,10 +1,12 @@
 """The platform's input tables and their declared schemas."""
 
 from collections.abc import Callable, Iterable, Sequence
+from datetime import datetime
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -18,6 +20,10 @@ _ORDER = (
     "order_id bigint, customer_id bigint, product_name string, quantity int, "
     "amount decimal(12,2), order_date date, created_at timestamp"
 )
+_REQUEST = (
+    "request_id bigint, received_at timestamp, username string, method string, "
+    "resource string, customer_id bigint, body string, password_ok boolean"
+)
 _LINEAGE = "_ingested_at timestamp, _source_system string"
 
 SCHEMAS = {
@@ -26,10 +32,8 @@ SCHEMAS = {
     "customers_raw": f"{_CUSTOMER}, {_LINEAGE}",
     "orders_raw": f"{_ORDER}, {_LINEAGE}",
     "app_users": "id bigint, username string, role string, created_at timestamp",
-    "api_requests": (
-        "request_id bigint, received_at timestamp, username string, method string, "
-        "resource string, customer_id bigint, body string, password_ok boolean"
-    ),
+    "api_requests": _REQUEST,
+    "api_backlog": f"{_REQUEST}, customer_ref bigint",
     "action_log": (
         "id bigint, username string, role string, action string, resource string, "
         "detail string, status_code int, created_at timestamp"
@@ -88,6 +92,13 @@ def file_extract(spark: SparkSession, data_dir: str, naming: str = "shop_{}") ->
     return lambda entity: read_input(spark, data_dir, naming.format(entity))
 
 
+def created_before(extract: Extract, cutoff: datetime | None) -> Extract:
+    """The operational tables without the rows created from ``cutoff`` on, if there is one."""
+    if cutoff is None:
+        return extract
+    return lambda entity: extract(entity).where(F.col("created_at") < cutoff)
+
+
 def read_input_stream(
     spark: SparkSession, folder: str, name: str, max_bytes_per_batch: int | None = None
 ) -> DataFrame:

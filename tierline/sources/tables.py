@@ -6,6 +6,9 @@ BRONZE_CUSTOMERS = "bronze.customers_raw"
 BRONZE_ORDERS = "bronze.orders_raw"
 BRONZE_ORDER_STREAM = "bronze.orders_stream"
 
+# Every record is stored once with its verdict, and the clean and quarantine tables are views of that.
+JUDGED_CUSTOMERS = "silver.judged_customers"
+JUDGED_ORDERS = "silver.judged_orders"
 CUSTOMERS = "silver.customers"
 CUSTOMERS_QUARANTINE = "silver.customers_quarantine"
 ORDERS = "silver.orders"
@@ -15,12 +18,12 @@ ORDER_CHANGES = "silver.order_changes"
 CUSTOMER_HISTORY = "silver.customer_history"
 ROUTED_ORDERS = "silver.routed_orders"
 ROUTED_ORDERS_QUARANTINE = "silver.routed_orders_quarantine"
-ORDER_LEDGER = "silver.order_ledger"
 
 CUSTOMER_SALES = "gold.customer_sales"
 CITY_REVENUE = "gold.city_revenue"
 DAILY_REVENUE = "gold.daily_revenue"
 CUSTOMER_SALES_CHANGES = "gold.customer_sales_changes"
+CITY_REVENUE_CHANGES = "gold.city_revenue_changes"
 DAILY_REVENUE_CHANGES = "gold.daily_revenue_changes"
 DAILY_CITY_REVENUE = "gold.daily_city_revenue"
 BUYER_SKETCHES = "gold.buyer_sketches"
@@ -42,6 +45,8 @@ SERVICE_CUSTOMERS = "service.customers"
 SERVICE_ORDERS = "service.orders"
 ACTION_LOG = "service.action_log"
 REQUEST_OUTCOMES = "service.request_outcomes"
+LOGGED_REQUESTS = "service.logged_requests"
+WRITE_JOURNAL = "service.write_journal"
 STREAMED_ORDERS = "service.streamed_orders"
 REJECTED_ORDER_REQUESTS = "service.rejected_order_requests"
 
@@ -51,21 +56,7 @@ QUARANTINES = (CUSTOMERS_QUARANTINE, ORDERS_QUARANTINE)
 MARTS = (CUSTOMER_SALES, CITY_REVENUE, DAILY_REVENUE)
 AUDITED = BRONZE + SILVER + MARTS
 
-# Tables that take merges are partitioned by whole-number expressions, and a merge rewrites only the
-# partitions that it touches. These few partitions cost a refresh no shuffle.
-PARTITIONING = {
-    CUSTOMERS: "pmod(hash(customer_id), 4)",
-    CUSTOMERS_QUARANTINE: "pmod(hash(customer_id), 4)",
-    ORDERS: "year(order_date)",
-    ORDERS_QUARANTINE: "year(order_date)",
-    CUSTOMER_SALES: "pmod(hash(customer_id), 4)",
-    DAILY_REVENUE: "year(order_date)",
-}
 
-# For large warehouses that live on increments: one more shuffle per rebuild, but smaller merges.
-FINE_PARTITIONING = {
-    CUSTOMERS: "pmod(hash(customer_id), 1024)",
-    ORDERS: "unix_date(order_date)",
-    ORDERS_QUARANTINE: "unix_date(order_date) div 30",
-    CUSTOMER_SALES: "pmod(hash(customer_id), 1024)",
-}
+def governed_customers(group: str) -> str:
+    """The view of the clean customers as the access policy shows them to a group."""
+    return f"governed.customers_for_{group}"

@@ -1,32 +1,28 @@
 """The layered tables of one deployment, kept in the Spark catalog."""
 
 import re
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from functools import partial
-from itertools import count
 from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tierline.functions.sql_text import identifier, quoted
-from tierline.runtime import concurrently, scratch_path
-from tierline.scale.joins import having_keys, lacking_keys
-from tierline.scale.profile import fits_broadcast
+from tierline.runtime import scratch_path
 from tierline.sources.inputs import literal_rows
-from tierline.sources.tables import PARTITIONING
 
 # The Hive metastore cannot filter on a partition column that starts with an underscore.
-PARTITION = "partition_no"
+BATCH = "batch_no"
 
-_DESTINATION = "destination"
-_FOLDER = "tierline.folder"
-_PARTITIONED_BY = "tierline.partitioned_by"
+_NOTE_PREFIX = "tierline."
 _RUN_LOCK = "control.run_lock"
+# A snapshot's name is its table's name, the number of its folder, and a random mark.
+_SNAPSHOT_SUFFIX = r"__([01])_[0-9a-f]{8}"
+_LOG_SUFFIX = "_log"
 
 
 class WarehouseBusy(RuntimeError):
@@ -37,25 +33,17 @@ class Warehouse:
     """Reads and writes tables by their ``layer.table`` names.
 
     Each layer is a database called ``<catalog>_<layer>``, under ``location`` if that is given, so
-    any SQL client of the same metastore can query it. Tables are external Parquet tables, which
+    any SQL client of the same metastore can query it. Rows lie in external Parquet tables, which
     have no transactions: there should be one writer per table, and ``exclusive`` helps with that.
 
-    ``partitioning`` overrides the default layout of tables when they are next replaced. Their rows
-    are then gathered by partition before the write, so that many partitions give no tiny files.
+    A table that is replaced is a view of its current snapshot. One that starts with an append is a
+    plain table, and cannot be replaced.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        catalog: str,
-        location: str | None = None,
-        partitioning: Mapping[str, str] | None = None,
-    ):
+    def __init__(self, spark: SparkSession, catalog: str, location: str | None = None):
         self.spark = spark
         self.catalog = identifier(catalog)
         self.location = location
-        self._custom_layouts = dict(partitioning or {})
-        self._layouts = PARTITIONING | self._custom_layouts
         self._layer_folders: dict[str, str] = {}
 
     @classmethod
@@ -75,10 +63,10 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         """The table's rows."""
         rows = self._stored(name)
-        if PARTITION not in rows.columns:
+        if BATCH not in rows.columns:
             return rows
         # The filter removes nothing, but makes Spark plan with the true size of the partitions.
-        return rows.where(f"{PARTITION} IS NOT NULL").drop(PARTITION)
+        return rows.where(f"{BATCH} IS NOT NULL").drop(BATCH)
 
     def read_or_empty(self, name: str, schema: str) -> DataFrame:
         """The table's rows, or none if it is missing. Any other failure is raised."""
@@ -86,14 +74,14 @@ class Warehouse:
 
     def read_batches(self, name: str, first: int, last: int) -> DataFrame:
         """The rows that ``append_batch`` stored for the batches from ``first`` to ``last``."""
-        return self._stored(name).where(F.col(PARTITION).between(first, last)).drop(PARTITION)
+        return self._stored(name).where(F.col(BATCH).between(first, last)).drop(BATCH)
 
     def stored_batches(self, name: str) -> list[int]:
         """The batches of which the table holds rows, from the catalog alone."""
         if not self.exists(name):
             return []
         partitions = self.spark.sql(f"SHOW PARTITIONS {self.sql_name(name)}").collect()
-        return sorted(int(row.partition.removeprefix(f"{PARTITION}=")) for row in partitions)
+        return sorted(int(row.partition.removeprefix(f"{BATCH}=")) for row in partitions)
 
     def ensure_layer(self, layer: str) -> str:
         """Create the layer if it is missing, and return its folder."""
@@ -109,51 +97,49 @@ class Warehouse:
         """Create the table, empty, unless it exists. ``batched`` suits it to ``append_batch``."""
         if not self.exists(name):
             # The folder is new, so that files of a forgotten table are neither read nor replaced.
-            folder = f"{self._home(name)}/{uuid4().hex}"
-            self._write_nothing(folder)
-            self._declare(name, schema, folder, partitioned=batched or name in self._layouts)
-
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+            self._create_empty(name, schema, f"{self._home(name)}/{uuid4().hex}", batched)
+
+    def ensure_log(self, name: str, schema: StructType) -> str:
+        """The name of a table of batches that lasts as long as the current snapshot of ``name``."""
+        snapshot = self.storage(name)
+        if snapshot == name:
+            raise ValueError(f"{name} has no snapshot of its own to lay changes over")
+        log = snapshot + _LOG_SUFFIX
+        if not self.exists(log):
+            folder = f"{self._home(name)}/{_folder_number(snapshot)}/{_LOG_SUFFIX}"
+            self._create_empty(log, schema, folder, batched=True)
+        return log
+
+    def replace(self, name: str, rows: DataFrame, keep_notes: bool = False) -> DataFrame:
         """Replace the table's data and schema, and return the stored rows.
 
-        Two folders take turns, and the table moves to the new one only when that is complete. So a
-        failed write leaves the table as it was, and running queries can finish on the old rows.
+        The new snapshot is written and registered completely, and then one statement points the
+        table at it. So a failure at any step leaves the old rows, and readers see either those or
+        the new ones. Two folders take turns, which lets running queries finish on the old rows.
         """
-        folder = self._spare_folder(name, [name])
-        levels = [PARTITION] if name in self._layouts else []
-        placed = _with_partition(rows, self._layouts.get(name))
-        if name in self._custom_layouts:
-            placed = placed.hint("rebalance", PARTITION)
-        _overwrite(placed, folder, levels)
-        self._switch(name, rows.schema, folder, partitioned=bool(levels))
-        if levels:
-            self.spark.catalog.recoverPartitions(self.sql_name(name))
+        home, current = self._home(name), self.storage(name)
+        notes = self._notes(current) if keep_notes else {}
+        self._forget_other_snapshots(name, current)
+        number = 0 if current == name else 1 - _folder_number(current)
+        snapshot, folder = f"{name}__{number}_{uuid4().hex[:8]}", f"{home}/{number}"
+        rows.write.mode("overwrite").parquet(folder)
+        self._declare(snapshot, rows.schema, folder, _properties(notes) if notes else "")
+        self.define(name, f"SELECT * FROM {self.sql_name(snapshot)}")
         return self.read(name)
 
-    def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
-        """Replace several independent tables at the same time."""
-        concurrently(self.spark, *[partial(self.replace, *table) for table in tables.items()])
-
-    def replace_split(
-        self, rows: DataFrame, destination: Column, schemas: Mapping[str, StructType]
-    ) -> None:
-        """Replace several partitioned tables of one layer in a single pass over ``rows``.
+    def define(self, name: str, query: str) -> None:
+        """Make ``name`` a view of ``query``. Unlike replacing a view, altering it leaves no gap."""
+        self.ensure_layer(name.partition(".")[0])
+        verb = "ALTER" if self.exists(name) else "CREATE"
+        self.spark.sql(f"{verb} VIEW {self.sql_name(name)} AS {query}")
 
-        ``destination`` is the name of each row's table, and ``schemas`` says what each table shows.
-        The tables become subfolders of one write, so nothing is cached or computed twice.
-        """
-        folder = self._spare_folder(f"{min(schemas)}_split", schemas)
-        choices = [F.when(destination == name, _partition(self._layouts[name])) for name in schemas]
-        routed = rows.withColumns({_DESTINATION: destination, PARTITION: F.coalesce(*choices)})
-        if not self._custom_layouts.keys().isdisjoint(schemas):
-            routed = routed.hint("rebalance", _DESTINATION, PARTITION)
-        written = Observation()
-        observed = routed.observe(written, F.collect_set(_DESTINATION).alias("tables"))
-        _overwrite(observed, folder, [_DESTINATION, PARTITION])
-        for name, schema in schemas.items():
-            self._switch(name, schema, f"{folder}/{_DESTINATION}={name}", partitioned=True)
-            if name in written.get["tables"]:
-                self.spark.catalog.recoverPartitions(self.sql_name(name))
+    def storage(self, name: str) -> str:
+        """The name of the table's current snapshot or, if it has none, its own."""
+        if not self.exists(name):
+            return name
+        (definition,) = self.spark.sql(f"SHOW CREATE TABLE {self.sql_name(name)}").collect()[0]
+        found = re.search(f"{re.escape(self.sql_name(name))}({_SNAPSHOT_SUFFIX})", definition, re.I)
+        return name + found[1] if found else name
 
     def seed(self, name: str, rows: DataFrame) -> None:
         """Start a missing table off with ``rows``. An existing table is left alone."""
@@ -166,12 +152,12 @@ class Warehouse:
         New columns widen the table. Earlier rows stay as they are stored and read them as null.
         """
         self.ensure(name, rows.schema)
-        known = {column.lower() for column in self._stored(name).columns}
+        target = self.storage(name)
+        known = {column.lower() for column in self._stored(target).columns}
         added = StructType([field for field in rows.schema if field.name.lower() not in known])
         if added.fields:
-            self.spark.sql(f"ALTER TABLE {self.sql_name(name)} ADD COLUMNS ({_columns(added)})")
-        layout = self.get_property(name, _PARTITIONED_BY)
-        self._aligned(name, _with_partition(rows, layout)).write.insertInto(self.sql_name(name))
+            self._widen(name, target, added)
+        self._aligned(target, rows).write.insertInto(self.sql_name(target))
 
     def append_batch(self, name: str, rows: DataFrame, batch_id: int, gather: bool = False) -> None:
         """Add a stream's batch as its own partition, so that a repeated batch replaces itself.
@@ -179,66 +165,18 @@ class Warehouse:
         ``gather`` shuffles the rows into well-sized files, for batches spread over many tasks.
         """
         self.ensure(name, rows.schema, batched=True)
-        batch = self._aligned(name, rows.withColumn(PARTITION, F.lit(batch_id)))
+        batch = self._aligned(name, rows.withColumn(BATCH, F.lit(batch_id)))
         placed = batch.hint("rebalance") if gather else batch
         placed.write.insertInto(self.sql_name(name), overwrite=True)
 
-    def reset_batches(self, name: str, schema: StructType) -> None:
-        """Replace the table by an empty one that takes batches."""
-        folder = self._spare_folder(name, [name])
-        self._write_nothing(folder)
-        self._switch(name, schema, folder, partitioned=True)
-
-    def create_view(self, name: str, query: str) -> None:
-        """Offer a query under a table's name. This fails if a real table has that name."""
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.sql_name(name)} AS {query}")
-
-    def merge(
-        self, name: str, changes: DataFrame, keys: Sequence[str], keep: Column | None = None
-    ) -> None:
-        """Upsert the changes that meet ``keep`` into the table, and delete the keys of the others.
-
-        Null is a key like any other, and repeating a merge changes nothing. Only the partitions
-        that a change belongs to are rewritten. ``changes`` has one row per key and is read more
-        than once, so it should be stored or cached.
-        """
-        layout = self.get_property(name, _PARTITIONED_BY)
-        if not layout:
-            raise ValueError(f"{name} must be stored with a partitioning to take merges")
-        stored = self._stored(name)
-        kept = changes if keep is None else changes.where(keep)
-        upserts = _with_partition(kept, layout).select(*stored.columns)
-        follows_from_key = set(re.findall(r"\w+", layout)).intersection(stored.columns) <= set(keys)
-        if follows_from_key:
-            affected = _with_partition(changes, layout)
-        else:
-            affected = having_keys(stored, changes, keys).union(upserts)
-        touched = set(affected.agg(F.collect_set(PARTITION)).first()[0])
-        if not touched:
-            return
-
-        rewritten = stored.where(F.col(PARTITION).isin(touched))
-        unchanged = lacking_keys(rewritten, changes, keys)
-        # Small partitions are compacted on the way. For large ones that isn't worth a shuffle.
-        if fits_broadcast(rewritten):
-            merged = unchanged.union(upserts).hint("rebalance", PARTITION)
-        else:
-            merged = unchanged.union(upserts.hint("rebalance", PARTITION))
-        written = Observation()
-        merged = merged.observe(written, F.collect_set(PARTITION).alias("partitions"))
-        self._aligned(name, merged).write.insertInto(self.sql_name(name), overwrite=True)
-        for emptied in touched.difference(written.get["partitions"]):
-            self._empty_partition(name, emptied)
-
     def get_property(self, name: str, key: str) -> str | None:
         """A note on the table; None if the note or the table is missing."""
-        if not self.exists(name):
-            return None
-        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.sql_name(name)}").collect()).get(key)
+        return self._notes(self.storage(name)).get(key) if self.exists(name) else None
 
     def set_property(self, name: str, key: str, value: str) -> None:
-        """Keep a note on the table, until the table is next replaced."""
-        self.spark.sql(f"ALTER TABLE {self.sql_name(name)} SET {_properties({key: value})}")
+        """Keep a note, whose key starts with ``tierline.``, until the table is next replaced."""
+        target = self.sql_name(self.storage(name))
+        self.spark.sql(f"ALTER TABLE {target} SET {_properties({key: value})}")
 
     @contextmanager
     def exclusive(self) -> Iterator[None]:
@@ -274,29 +212,41 @@ class Warehouse:
         layer, table = name.split(".")
         return f"{self.ensure_layer(layer)}/{identifier(table)}"
 
-    def _spare_folder(self, name: str, readers: Collection[str]) -> str:
-        """The first numbered folder of ``name`` in which none of the tables ``readers`` lies."""
-        home = self._home(name)
-        in_use = [f"{self.get_property(reader, _FOLDER)}/" for reader in readers]
-        folders = (f"{home}/{turn}" for turn in count())
-        return next(f for f in folders if not any(used.startswith(f"{f}/") for used in in_use))
-
-    def _write_nothing(self, folder: str) -> None:
-        """Leave a folder without data files, as a partitioned write of no rows does."""
-        _overwrite(self.spark.range(0).withColumn(PARTITION, F.col("id")), folder, [PARTITION])
-
-    def _declare(self, name: str, schema: StructType | str, folder: str, partitioned: bool) -> None:
-        layout = f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({PARTITION} bigint)"
-        notes = {_FOLDER: folder, _PARTITIONED_BY: self._layouts.get(name, "")}
+    def _notes(self, name: str) -> dict[str, str]:
+        properties = self.spark.sql(f"SHOW TBLPROPERTIES {self.sql_name(name)}").collect()
+        return {key: value for key, value in properties if key.startswith(_NOTE_PREFIX)}
+
+    def _forget_other_snapshots(self, name: str, current: str) -> None:
+        """Take superseded and unfinished snapshots, and their logs, out of the catalog."""
+        database, table = self.sql_name(name).lower().split(".")
+        listed = self.spark.sql(f"SHOW TABLES IN {database} LIKE '{table}__*'").collect()
+        pattern = f"{table}{_SNAPSHOT_SUFFIX}({_LOG_SUFFIX})?"
+        found = [row.tableName for row in listed if re.fullmatch(pattern, row.tableName)]
+        if any(other.endswith(_LOG_SUFFIX) for other in found) and not self.exists(name):
+            raise RuntimeError(f"{name} is missing, but its changes are still in one of {found}")
+        for other in found:
+            if other.removesuffix(_LOG_SUFFIX) != current.lower().partition(".")[2]:
+                self.spark.sql(f"DROP TABLE IF EXISTS {database}.{other}")
+
+    def _create_empty(self, name: str, schema: StructType | str, folder: str, batched: bool) -> None:
+        # A partitioned write of no rows leaves a folder without data files.
+        nothing = self.spark.range(0).withColumn(BATCH, F.col("id"))
+        nothing.write.mode("append").partitionBy(BATCH).parquet(folder)
+        in_batches = f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({BATCH} bigint)"
+        self._declare(name, schema, folder, in_batches if batched else "")
+
+    def _declare(self, name: str, schema: StructType | str, folder: str, clauses: str) -> None:
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.sql_name(name)} ({_columns(schema)}) USING parquet "
-            f"{layout if partitioned else ''} LOCATION {quoted(folder)} {_properties(notes)}"
+            f"LOCATION {quoted(folder)} {clauses}"
         )
 
-    def _switch(self, name: str, schema: StructType, folder: str, partitioned: bool) -> None:
-        """Point the name at a new folder. Dropping an external table leaves its files alone."""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.sql_name(name)}")
-        self._declare(name, schema, folder, partitioned)
+    def _widen(self, name: str, target: str, added: StructType) -> None:
+        if target != name and self.exists(target + _LOG_SUFFIX):
+            raise ValueError(f"{name} takes keyed changes, and gets new columns only when replaced")
+        self.spark.sql(f"ALTER TABLE {self.sql_name(target)} ADD COLUMNS ({_columns(added)})")
+        if target != name:
+            self.define(name, f"SELECT * FROM {self.sql_name(target)}")
 
     def _aligned(self, name: str, rows: DataFrame) -> DataFrame:
         """The rows in the table's column order, and in the warehouse's session.
@@ -305,26 +255,9 @@ class Warehouse:
         """
         return self._stored(name).limit(0).unionByName(rows, allowMissingColumns=True)
 
-    def _empty_partition(self, name: str, partition: int) -> None:
-        """Empty a partition, which an overwrite by partition leaves alone if it gets no rows."""
-        nulls = ", ".join("NULL" for _ in self.read(name).columns)
-        self.spark.sql(
-            f"INSERT OVERWRITE {self.sql_name(name)} PARTITION ({PARTITION} = {partition}) "
-            f"SELECT {nulls} WHERE false"
-        )
-
-
-def _partition(layout: str) -> Column:
-    return F.expr(f"bigint(coalesce({layout}, 0))")
-
-
-def _with_partition(rows: DataFrame, layout: str | None) -> DataFrame:
-    return rows.withColumn(PARTITION, _partition(layout)) if layout else rows
-
 
-def _overwrite(rows: DataFrame, folder: str, levels: list[str]) -> None:
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(levels).parquet(folder)
+def _folder_number(snapshot: str) -> int:
+    return int(re.search(f"{_SNAPSHOT_SUFFIX}$", snapshot)[1])
 
 
 def _columns(schema: StructType | str) -> str:

@@ -6,11 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tierline.functions.times import utc_now
 from tierline.operators import cleansing
-from tierline.operators.cleansing import REASON
-from tierline.runtime import cached
+from tierline.operators.versions import newest_versions
+from tierline.plans.stages import define_sides
 from tierline.sources import tables
+from tierline.sources.live_table import LiveTable
 from tierline.sources.warehouse import Warehouse
-from tierline.streaming.live_table import LiveTable
 from tierline.streaming.runner import StreamRun
 
 
@@ -19,16 +19,14 @@ def upsert_customers(warehouse: Warehouse, versions: DataFrame, run: StreamRun)
 
     The state holds each customer's winning version as it landed, so arrival order never matters.
     """
-    judged, key = cleansing.cleanse_customers(versions), ["customer_id"]
-    set_aside = cleansing.with_quarantine_time(judged, utc_now())
-    clean = LiveTable(warehouse, tables.CUSTOMERS, key, cleansing.accepted(judged).schema)
-    quarantine = LiveTable(warehouse, tables.CUSTOMERS_QUARANTINE, key, set_aside.schema)
+    newest = newest_versions(versions, ["customer_id"])
+    judged = cleansing.judge_remembering(newest, cleansing.judge_customers)
+    layout = cleansing.with_quarantine_time(judged, utc_now()).schema
+    table = LiveTable(warehouse, tables.JUDGED_CUSTOMERS, ["customer_id"], layout)
+    define_sides(warehouse, tables.JUDGED_CUSTOMERS)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        clean.fold_if_due(batch_id)
-        quarantine.fold_if_due(batch_id)
-        with cached(cleansing.with_quarantine_time(batch, utc_now())) as changes:
-            clean.upsert(changes, batch_id, keep=F.isnull(REASON))
-            quarantine.upsert(changes, batch_id, keep=F.isnotnull(REASON))
+        table.fold_if_due(batch_id)
+        table.upsert(cleansing.with_quarantine_time(batch, utc_now()), batch_id)
 
     return run.writer(judged, "update").foreachBatch(upsert).start()

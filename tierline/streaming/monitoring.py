@@ -13,8 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tierline.operators import alerts, row_counts, trail
 from tierline.sources import tables
+from tierline.sources.live_table import LiveTable
 from tierline.sources.warehouse import Warehouse
-from tierline.streaming.live_table import LiveTable
 from tierline.streaming.runner import StreamRun
 
 

@@ -1,22 +1,30 @@
 """Keeps revenue per day and city current from a stream of order versions."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
-from tierline.functions.totals import sum_counts, sum_money
-from tierline.operators import cleansing
-from tierline.operators.versions import version_order
-from tierline.scale.joins import having_keys, lookup, stack
+from tierline.functions.ordering import sortable_text
+from tierline.operators import cleansing, marts
+from tierline.operators.versions import STAMP
+from tierline.runtime import cached, map_batches
+from tierline.scale.joins import having_keys, lookup
 from tierline.sources import tables
+from tierline.sources.live_table import LiveTable
 from tierline.sources.warehouse import Warehouse
-from tierline.streaming.live_table import LiveTable
 from tierline.streaming.runner import StreamRun
 
-_ORDER_KEY = ("order_id",)
 _MART_KEY = ("order_date", "city")
 _MART_SCHEMA = "order_date date, city string, revenue decimal(22,2), order_count bigint"
+_POSTED = ("order_id", "customer_id", "quantity", "amount", "order_date")
+# One entry of the state holds the orders whose ids differ only in this many low bits.
+_BLOCK_BITS = 10
 
 
 def maintain_revenue(
@@ -24,63 +32,83 @@ def maintain_revenue(
 ) -> StreamingQuery:
     """Count each order's winning version, taking back what it supersedes.
 
-    A ledger holds every order's leading version, with the one that it displaced. The mart moves by
-    the difference, so it is never recomputed. ``clean_customers`` must stay as it is for the life
-    of the checkpoint.
+    A batch reads only the state around its own orders and the days of the mart that they move.
+    ``clean_customers`` must stay as it is for the life of the checkpoint.
     """
-    versions = cleansing.essentials(versions)
-    entries = versions.withColumn("displaced", version_order(versions, _ORDER_KEY))
-    ledger = LiveTable(warehouse, tables.ORDER_LEDGER, _ORDER_KEY, entries.schema)
     mart_schema = StructType.fromDDL(_MART_SCHEMA)
     mart = LiveTable(warehouse, tables.DAILY_CITY_REVENUE, _MART_KEY, mart_schema)
 
     def book(batch: DataFrame, batch_id: int) -> None:
-        ledger.fold_if_due(batch_id)
         mart.fold_if_due(batch_id)
-        ledger.upsert(_new_leaders(ledger.before(batch_id), batch), batch_id)
-        moves = _moves(ledger.upserted_by(batch_id), clean_customers)
-        # Valid amounts are positive, so a group has orders exactly if it has revenue.
-        mart.upsert(_new_totals(mart.before(batch_id), moves), batch_id, F.col("revenue") > 0)
-
-    return run.writer(versions).foreachBatch(book).start()
-
-
-def _new_leaders(ledger: DataFrame, batch: DataFrame) -> DataFrame:
-    """The batch's versions that beat all before them, each with the version it ``displaced``."""
-    version = version_order(batch, _ORDER_KEY)
-    booked_version = F.when(F.col("booked"), version)
-    rivals = having_keys(ledger, batch.select(*_ORDER_KEY).distinct(), _ORDER_KEY)
-    return (
-        stack(rivals.select(*batch.columns, F.lit(True).alias("booked")), batch)
-        .groupBy(*_ORDER_KEY)
-        .agg(F.max(version).alias("leader"), F.max(booked_version).alias("displaced"))
-        .where("NOT leader <=> displaced")
-        .select(*_ORDER_KEY, "leader.*", "displaced")
+        with cached(batch), cached(_postings(batch, clean_customers)) as postings:
+            (days,) = postings.agg(F.collect_set("order_date")).first()
+            on_those_days = F.col("order_date").isin(days) | F.isnull("order_date")
+            groups = postings.select(*_MART_KEY).distinct()
+            before = having_keys(mart.before(batch_id).where(on_those_days), groups, _MART_KEY)
+            totals = marts.add_postings(before, postings, _MART_KEY)
+            mart.upsert(totals, batch_id, keep=marts.has_orders())
+
+    return run.writer(_changes_of_lead(versions), "update").foreachBatch(book).start()
+
+
+def _changes_of_lead(versions: DataFrame) -> DataFrame:
+    """Each version that takes its order's lead, with ``sign`` 1, and the displaced one, with -1.
+
+    A version travels as one text that sorts as the version does, so the state only compares texts.
+    """
+    versions = cleansing.essentials(versions)
+    ranked = versions.select(STAMP, *versions.drop(STAMP, "order_id").columns).schema
+    texts = versions.select(
+        F.shiftright("order_id", _BLOCK_BITS).cast("string").alias("block"),
+        F.concat_ws("", "order_id").alias("order"),
+        F.concat_ws(" ", sortable_text(ranked), F.to_json(F.struct(*_POSTED))).alias("version"),
+    )
+    changes = (
+        map_batches(texts, _drop_beaten, "block string, order string, version string")
+        .groupBy("block")
+        .applyInPandasWithState(
+            _follow_leaders,
+            "version string, sign bigint",
+            "orders array<string>, versions array<string>",
+            "update",
+            GroupStateTimeout.NoTimeout,
+        )
     )
+    posted = _parsed(F.col("version"), versions.select(*_POSTED).schema)
+    return changes.select(posted.alias("posted"), "sign").select("posted.*", "sign")
 
 
-def _moves(entries: DataFrame, customers: DataFrame) -> DataFrame:
+def _parsed(version: Column, schema: StructType) -> Column:
+    return F.from_json(F.substring_index(version, " ", -1), schema)
+
+
+def _drop_beaten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep one version per order and batch of rows, so that a hot id is not shuffled in bulk."""
+    for batch in batches:
+        orders = pa.Table.from_batches([batch]).group_by(["block", "order"], use_threads=False)
+        leaders = orders.aggregate([("version", "max")]).rename_columns(batch.schema.names)
+        yield from leaders.to_batches()
+
+
+def _follow_leaders(
+    _block: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    leaders = dict(zip(*state.get, strict=True)) if state.exists else {}
+    before = set(leaders.values())
+    for rows in arrivals:
+        # Of the sorted versions of one order, the last stays in the dictionary.
+        leaders = dict(sorted([*leaders.items(), *zip(rows["order"], rows["version"])]))
+    state.update((list(leaders), list(leaders.values())))
+    moves = [(version, -1 if version in before else 1) for version in before ^ {*leaders.values()}]
+    if moves:
+        yield pd.DataFrame(moves, columns=["version", "sign"])
+
+
+def _postings(changes: DataFrame, customers: DataFrame) -> DataFrame:
     """What each valid new leader adds to its group, and each valid displaced version takes back."""
-    postings = stack(
-        entries.drop("displaced").withColumn("sign", F.lit(1)),
-        entries.select(*_ORDER_KEY, "displaced.*", F.lit(-1).alias("sign")),
-    ).where(cleansing.is_sound_order())
-    return lookup(postings, customers.select("customer_id", "city"), "customer_id", "inner").select(
+    sound = changes.where(cleansing.is_sound_order())
+    return lookup(sound, customers.select("customer_id", "city"), "customer_id", "inner").select(
         *_MART_KEY,
         (F.col("sign") * F.col("amount")).alias("revenue"),
         F.when(F.isnotnull("order_id"), F.col("sign")).alias("order_count"),
     )
-
-
-def _new_totals(mart: DataFrame, moves: DataFrame) -> DataFrame:
-    """The mart's rows after the moves, for the groups that have any."""
-    return (
-        stack(mart, moves.withColumn("moved", F.lit(True)))
-        .groupBy(*_MART_KEY)
-        .agg(
-            sum_money("revenue").alias("revenue"),
-            sum_counts("order_count").alias("order_count"),
-            F.bool_or("moved").alias("moved"),
-        )
-        .where("moved")
-    )

@@ -1,9 +1,7 @@
 """Starting streaming jobs, and feeding them a stored table."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
-from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +14,6 @@ from tierline.sources.inputs import read_input, read_input_stream
 REPLAY_BATCHES = 3
 
 _BYTES_PER_STATE_STORE = 16 * 2**20
-_SETTING_LOCK = Lock()
 
 
 @dataclass(frozen=True)
@@ -54,20 +51,18 @@ def replay(
     delivery = F.pmod(F.xxhash64(*rows.columns), F.lit(batches))
     inbox, run = scratch_path(spark, "inbox"), StreamRun(scratch_path(spark, "progress"))
     tasks = max(spark.sparkContext.defaultParallelism, planned_size(rows) // _BYTES_PER_STATE_STORE)
+    session = _session_at_most(spark, tasks)
     for number in range(batches):
         rows.where(delivery == number).write.mode("append").parquet(inbox)
-        with _shuffle_width_at_most(spark, tasks):
-            query = start_job(read_input_stream(spark, inbox, name), run)
-        query.awaitTermination()
+        start_job(read_input_stream(session, inbox, name), run).awaitTermination()
 
 
-@contextmanager
-def _shuffle_width_at_most(spark: SparkSession, tasks: int) -> Iterator[None]:
-    """A query keeps the width that it starts with, and commits one state store per task."""
-    with _SETTING_LOCK:
-        width = shuffle_width(spark)
-        spark.conf.set("spark.sql.shuffle.partitions", min(width, tasks))
-        try:
-            yield
-        finally:
-            spark.conf.set("spark.sql.shuffle.partitions", width)
+def _session_at_most(spark: SparkSession, tasks: int) -> SparkSession:
+    """A session like ``spark`` with narrower shuffles, as a query commits a state store per task."""
+    session = spark.newSession()
+    defaults = session.conf.getAll
+    for key, value in spark.conf.getAll.items():
+        if defaults.get(key) != value and (spark.conf.isModifiable(key) or ".tierline." in key):
+            session.conf.set(key, value)
+    session.conf.set("spark.sql.shuffle.partitions", min(shuffle_width(spark), tasks))
+    return session
