@@ -1,3 +1,5 @@
+"""Packed pieces against the tokens that went in, and sequences against their limits."""
+
 from collections import Counter, defaultdict
 from itertools import accumulate
 
@@ -55,7 +57,8 @@ def test_instructions_meet_all_three_limits(spark, cut_to_fill):
     rows.append((150, prose(0, 100), prose(1, 100)))
     limits = SequenceLimits(tokens=128, segments=3, loss_tokens=64)
     table = literal_rows(spark, rows, "doc_id bigint, question string, text string")
-    pieces = pack_examples(table, default_tokenizer_file(), limits, "question", cut_to_fill).collect()
+    packed = pack_examples(table, default_tokenizer_file(), limits, "question", cut_to_fill)
+    pieces = packed.collect()
     assert_packed(pieces, [(n, [*encoded(a), *encoded(b), 0]) for n, a, b in rows], limits)
     loss = Counter()
     for piece in pieces:

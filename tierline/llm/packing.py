@@ -79,16 +79,17 @@ def pack_examples(
     as little-endian unsigned 32-bit integers. Sequence ids are unique, but not consecutive.
 
     A null or empty text is ``end_id`` alone, a null prompt is empty, repeated rows are packed as
-    often as they occur, and of equally good examples the first one read is taken.
+    often as they occur, and of equally good examples the first one read is taken. A null id stays
+    null, other columns are ignored, and no rows give no pieces.
     """
     rows = examples.select(
         F.col("doc_id").cast("bigint"),
         text_or_empty(),
         (text_or_empty(prompt) if prompt else F.lit("")).alias("prompt"),
-        F.spark_partition_id().alias("part"),
     )
     pack = partial(_pack_partition, tokenizer_file, limits, cut_to_fill, end_id)
-    return map_batches(rows, pack, _PIECE_SCHEMA)
+    unique_id = F.spark_partition_id() * _SEQUENCES_PER_PARTITION + F.col("sequence_id")
+    return map_batches(rows, pack, _PIECE_SCHEMA).withColumn("sequence_id", unique_id)
 
 
 def assemble_sequences(pieces: DataFrame, length: int, pad_id: int = END_OF_DOCUMENT) -> DataFrame:
@@ -165,8 +166,7 @@ def _pack_partition(
         sizes = [len(sequence) for sequence in sequences]
         numbers, ends = np.repeat(np.arange(len(sizes)), sizes), offsets_of(length)
         ids = np.concatenate([tokens[each.example][each.start :][: each.length] for each in pieces])
-        first_id = batch["part"][0].as_py() * _SEQUENCES_PER_PARTITION + packed
-        packed += len(sequences)
+        first_id, packed = packed, packed + len(sequences)
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"].take(example),
