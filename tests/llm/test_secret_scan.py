@@ -82,5 +82,15 @@ def test_the_corpus_labels_its_own_formats(spark):
     assert by_key(safe, "doc_id", "text") == expected
 
 
+def test_a_placeholder_is_reported_but_scores_far_below_a_key(spark):
+    rows = [(1, f"token = {credentials(5, 1)[0][1]}"), (2, "token = put-your-token-here")]
+    table = documents(spark, rows)
+    labelled = literal_rows(spark, credentials(1, 200), "kind string, secret string")
+    spans = dict(scan_secrets(table, fit_secret_scanner(table, labelled)).collect())
+    (key,), (placeholder,) = spans[1], spans[2]
+    assert key.kind == placeholder.kind == "assign" and key.format == "key"
+    assert key.bits > 20 > placeholder.bits
+
+
 def test_an_empty_corpus(spark):
     assert not found_spans(documents(spark, []), fit_secret_scanner(documents(spark, [])))

@@ -2,8 +2,8 @@
 
 This is ALERGIA (Carrasco and Oncina, ICGI 1994). The examples form a prefix tree with counts. Going
 outwards from the root, each state is merged into a kept state whose continuations a Hoeffding test
-cannot tell from its own, or else is kept. A fixed prefix survives as a chain of states, and a run of
-random characters collapses into a loop.
+cannot tell from its own, or else is kept. A fixed prefix survives as a chain of states, and a run
+of random characters collapses into a loop.
 """
 
 import math
@@ -30,6 +30,9 @@ class _State:
         self.counts[symbol] = self.counts.get(symbol, 0) + times
         self.visits += times
 
+    def share(self, symbol: str) -> float:
+        return self.counts.get(symbol, 0) / self.visits
+
 
 @dataclass(frozen=True)
 class Automaton:
@@ -105,8 +108,7 @@ def _compatible(kept: _State, state: _State, margin: float) -> bool:
         if tolerance >= 1:
             continue
         for symbol in one.counts.keys() | other.counts.keys():
-            gap = one.counts.get(symbol, 0) / one.visits - other.counts.get(symbol, 0) / other.visits
-            if abs(gap) > tolerance:
+            if abs(one.share(symbol) - other.share(symbol)) > tolerance:
                 return False
         shared = one.successors.keys() & other.successors.keys()
         pending += [(one.successors[symbol], other.successors[symbol]) for symbol in shared]

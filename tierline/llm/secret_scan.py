@@ -4,6 +4,7 @@ The rules find assignments to telltale names, cloud access key ids and long hexa
 everything else, each kind of labelled credential gives a probabilistic automaton. Every long run of
 credential characters in the corpus is a candidate, and is reported if some automaton finds it far
 likelier than does a model of the corpus' ordinary candidates, such as long words and host names.
+The rules' own finds are always reported, and their scores tell keys from placeholders.
 """
 
 import re
@@ -70,8 +71,8 @@ RULES = (
 class Span(NamedTuple):
     """A secret from the code point ``start`` up to ``end``.
 
-    One of the kind ``format`` also names the likeliest format, and by how many ``bits`` that
-    explains it better than ordinary text does.
+    Its ``kind`` is the rule that found it, or ``format`` if none did. ``format`` is the likeliest
+    format, which explains it better than ordinary text does by so many ``bits``.
     """
 
     kind: str
@@ -95,7 +96,11 @@ class SecretScanner:
         Spans of different kinds may overlap. A candidate that lies within a rule's span is not
         reported again. A null or empty text has none.
         """
-        return map_texts(lambda texts: pa.array(self._scan(texts), pa.list_(_SPAN_TYPE)), _SPANS, text)
+
+        def scan(texts: pa.Array) -> pa.Array:
+            return pa.array(self._scan(texts), pa.list_(_SPAN_TYPE))
+
+        return map_texts(scan, _SPANS, text)
 
     def redacted(self, text: Column, placeholder: str = PLACEHOLDER) -> Column:
         """The text with one ``placeholder`` for each stretch of secrets. Null stays null."""
@@ -107,17 +112,20 @@ class SecretScanner:
         return F.when(text.isNotNull(), map_texts(redact, "string", text))
 
     def _scan(self, texts: pa.Array) -> list[list[Span]]:
+        if not self.formats:
+            return [spans for _, spans in _apply_rules(texts)]
         found = []
         for text, spans in _apply_rules(texts):
-            added = filter(None, map(self._judge, _candidates(text, spans)))
-            found.append(sorted([*spans, *added], key=lambda span: span.start))
+            guesses = [Span(LEARNED, *run.span()) for run in _candidates(text, spans)]
+            scored = [self._scored(span, text) for span in (*spans, *guesses)]
+            kept = [span for span in scored if span.kind != LEARNED or span.bits >= self.min_bits]
+            found.append(sorted(kept, key=lambda span: span.start))
         return found
 
-    def _judge(self, candidate: re.Match) -> Span | None:
-        fits = [(each.log_likelihood(candidate[0]), name) for name, each in self.formats.items()]
-        likelihood, name = max(fits, default=(-np.inf, None))
-        bits = likelihood - self.ordinary[_character_pairs(candidate[0])].sum()
-        return Span(LEARNED, *candidate.span(), name, bits) if bits >= self.min_bits else None
+    def _scored(self, span: Span, text: str) -> Span:
+        run = text[span.start : span.end]
+        fit, name = max((each.log_likelihood(run), name) for name, each in self.formats.items())
+        return span._replace(format=name, bits=fit - self.ordinary[_character_pairs(run)].sum())
 
 
 def rule_matches(documents: DataFrame) -> DataFrame:
@@ -160,7 +168,11 @@ def fit_secret_scanner(
 
 
 def scan_secrets(documents: DataFrame, scanner: SecretScanner) -> DataFrame:
-    """Each row's ``doc_id`` and ``spans``; see ``SecretScanner.spans``."""
+    """Each row's ``doc_id`` and the ``spans`` in its whole text; see ``SecretScanner.spans``.
+
+    Repeated rows and null ids are scanned like any others, other columns are ignored, and no rows
+    give no result.
+    """
     return id_and_text(documents).select("doc_id", scanner.spans(F.col("text")).alias("spans"))
 
 
@@ -206,10 +218,12 @@ def _ordinary_text(documents: DataFrame) -> np.ndarray:
                 counts += np.bincount(_character_pairs(" ".join(runs)), minlength=len(counts))
         yield pa.record_batch({"pair": np.flatnonzero(counts), "times": counts[counts > 0]})
 
-    per_task = map_batches(id_and_text(documents).select("text"), count, "pair bigint, times bigint")
+    texts = id_and_text(documents).select("text")
+    per_task = map_batches(texts, count, "pair bigint, times bigint")
     table = np.full((_ASCII, _ASCII), 0.5)
     for pair, times in per_task.groupBy("pair").sum("times").collect():
-        table.flat[pair] += times
+        # Without its own sighting, so that a rare candidate cannot vouch for itself.
+        table.flat[pair] += times - 1
     return np.log2(table / table.sum(axis=1, keepdims=True)).ravel()
 
 
