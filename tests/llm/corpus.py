@@ -14,9 +14,9 @@ SYLLABLES = ("ka", "lo", "mi", "ten", "ru", "sha", "pé", "vo", "nu", "zü")
 
 # Names that the operators use for their own columns, on the way or in their results.
 CLASHING_NAMES = """
-    a b cell cells component component_id content copies digest features fingerprint label node number
-    offset old part path prompt rate row score side size spans start tags tile tokens turns value
-    vector verdict _block _salt
+    a b cell cells component component_id content copies digest features fingerprint first label
+    node offset old part path prompt rank rate row score side size spans start tags tile tokens
+    turns value vector verdict _block _salt
 """.split()
 
 
@@ -47,7 +47,8 @@ def documents(spark: SparkSession, rows) -> DataFrame:
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
     """Add a column under each of the names that ``rows`` doesn't use yet."""
-    return rows.withColumns({name: F.lit("?") for name in CLASHING_NAMES if name not in rows.columns})
+    unused = [name for name in CLASHING_NAMES if name not in rows.columns]
+    return rows.withColumns(dict.fromkeys(unused, F.lit("?")))
 
 
 def labels(spark: SparkSession, rows) -> DataFrame:

@@ -2,14 +2,13 @@
 
 import math
 import random
-import re
 from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
 import pytest
-from xxhash import xxh64_intdigest
 
+from tests.llm.brute_force import least_reachable, plain_simhash
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns
 from tests.support import by_key, values
 from tierline.llm.lattice_dedup import LatticeHash, e8_roots, embedding_groups, nearest_e8_point
@@ -20,23 +19,6 @@ from tierline.sources.inputs import literal_rows
 VECTORS = "vec_id bigint, embedding array<double>, label int"
 
 
-def least_reachable(nodes, links) -> dict:
-    least = {node: node for node in nodes}
-    while unequal := [(a, b) for a, b in links if least[a] != least[b]]:
-        for a, b in unequal:
-            least[a] = least[b] = min(least[a], least[b])
-    return least
-
-
-def plain_simhash(text: str | None) -> int:
-    lowered = re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
-    words = re.findall(r"[^\x20\x09-\x0D]+", lowered)
-    shingles = [" ".join(words[at : at + 4]) for at in range(max(len(words) - 3, bool(words)))]
-    hashes = [xxh64_intdigest(shingle.encode(), 42) for shingle in shingles]
-    bits = [2 * sum(each >> bit & 1 for each in hashes) > len(hashes) for bit in range(64)]
-    return sum(is_set << bit for bit, is_set in enumerate(bits))
-
-
 def test_any_two_members_of_a_crowded_cell_meet_in_one_small_tile(strained_spark):
     members = strained_spark.range(120).selectExpr("if(id < 90, 7, id % 10) AS cell", "id AS node")
     tiles = defaultdict(list)
@@ -44,7 +26,8 @@ def test_any_two_members_of_a_crowded_cell_meet_in_one_small_tile(strained_spark
         tiles[row.cell, row.tile].append(row)
     pairs = [pair for tile in tiles.values() for pair in combinations(tile, 2)]
     met = Counter((a.node, b.node) for a, b in pairs if a.side + b.side == 0)
-    assert met == {(a.node, b.node): 1 for a, b in combinations(members.collect(), 2) if a[0] == b[0]}
+    everyone = combinations(members.collect(), 2)
+    assert met == {(a.node, b.node): 1 for a, b in everyone if a.cell == b.cell}
     assert max(map(len, tiles.values())) < 40
 
 
@@ -57,7 +40,7 @@ def test_fingerprints_of_odd_texts(spark):
     assert followers == {3: 2, 9: 2, 21: 20}
 
 
-@pytest.mark.parametrize(("max_distance", "block_rows"), [(2, 512), (4, 6), (6, 512)])
+@pytest.mark.parametrize(("max_distance", "block_rows"), [(2, 512), (4, 6), (5, 512)])
 def test_the_range_join_misses_no_pair(spark, max_distance, block_rows):
     dice, prints = random.Random(max_distance), [0, 2**64 - 1]
     for _ in range(500):
@@ -75,9 +58,10 @@ def test_the_range_join_misses_no_pair(spark, max_distance, block_rows):
 def test_one_whole_row_of_each_group_stays(strained_spark):
     text = prose(1, 3000)
     rows = [*[(5, text)] * 3, *[(n, f"{text} {n}") for n in range(6, 30)], (40, prose(2, 50))]
-    table = documents(strained_spark, [*rows, (41, None), (42, ""), (None, "No id.")])
+    odd = [(40, "Another text."), (41, None), (42, ""), (None, text), *[(None, "No id.")] * 2]
+    table = documents(strained_spark, [*rows, *odd])
     kept = drop_near_duplicates(table)
-    assert kept.columns == table.columns and values(kept, "doc_id") == [5, 40, 41]
+    assert kept.columns == table.columns and values(kept, "doc_id") == [None, 5, 40, 40, 41]
 
 
 def test_decoding_finds_the_nearest_lattice_point():

@@ -4,18 +4,21 @@ A fingerprint is cut into 32 segments of two bits, and becomes the point of thei
 differing bit changes one count by at most one, so the Manhattan distance of two points is a lower
 bound of the Hamming distance of their fingerprints.
 
-The coordinates are dealt to just so many unit grids that two points in range are within two steps
-of each other on at least one of them. On each grid a point visits its own cell and the cells one
-step away, so such points meet in some cell. There the Manhattan bound over all coordinates discards
-most pairs, and the Hamming distance decides the rest. No pair in range is missed.
+The axes are dealt into parts, and every two parts span a unit grid. There are just so many parts
+that two points in range are within two steps of each other on at least one grid. On each grid a
+point visits its own cell and the cells one step away, so such points meet in some cell. There the
+Manhattan bound over all axes discards most pairs, and the Hamming distance decides the rest.
+
+No pair in range is missed. For a distance of 4 there are three grids, a point visits about 100
+cells, and of a million unrelated pairs about two are compared.
 """
 
 from functools import partial
-from itertools import islice, repeat
+from itertools import combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -24,6 +27,7 @@ from tierline.llm.tiles import BLOCK_ROWS, TILE_KEYS, with_tiles
 from tierline.runtime import map_batches, materialize
 from tierline.scale.components import Groups, connected_components
 from tierline.scale.joins import lookup
+from tierline.scale.profile import shuffle_width
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -53,7 +57,8 @@ def simhash_groups(
 ) -> DataFrame:
     """Every ``doc_id`` with its ``fingerprint`` and its ``component_id``.
 
-    See ``group_fingerprints``. Texts without words share the fingerprint 0, and so one group.
+    See ``group_fingerprints``. Texts are read whole, and those without words share the fingerprint
+    0, and so one group. Every row gives a result, also a repeated one. Other columns are ignored.
     """
     fingerprint = simhash(F.col("text"), shingle_words).alias("fingerprint")
     fingerprints = id_and_text(documents).select("doc_id", fingerprint)
@@ -69,21 +74,8 @@ def group_fingerprints(
     any other, and ``component_id`` is null only in a group that has no other id. The rows are read
     twice, so they should be stored.
     """
-    if not 0 <= max_distance < 64:
-        raise ValueError("max_distance must be from 0 to 63.")
-    distinct = fingerprints.groupBy(F.col("fingerprint").alias("node"))
-    nodes = materialize(distinct.agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
-    tiles = (
-        with_tiles(_visited_cells(nodes, max_distance), block_rows)
-        .drop("side")
-        .repartition(*TILE_KEYS)
-        .sortWithinPartitions(*TILE_KEYS)
-        .withColumn("point", _bit_counts(F.col("node")))
-    )
-    edges = map_batches(tiles, partial(_link_within_tiles, max_distance), "a bigint, b bigint")
-    linked = nodes.join(connected_components(edges), "node", "left")
-    linked = materialize(linked.withColumn("component", F.coalesce("component", "node")), "linked")
-    leaders = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    linked = _link(fingerprints, "doc_id", max_distance, block_rows)
+    leaders = linked.groupBy("component").agg(F.min("first").alias("component_id"))
     named = lookup(linked, leaders, "component").selectExpr("node AS fingerprint", "component_id")
     rows = fingerprints.select("doc_id", "fingerprint")
     return lookup(rows, named, "fingerprint").select("doc_id", "fingerprint", "component_id")
@@ -92,18 +84,38 @@ def group_fingerprints(
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Keep the document with the least id of each group, with all its columns.
+    """Keep exactly one row of each group, that with the least id, with all its columns.
 
-    Of rows that share an id, the one with the least text stays. Rows with a null id cannot stand
-    for a group, and go.
+    A null id counts as the greatest, and between rows that share an id a hash of the row decides.
+    Null, empty and blank texts are one group. Texts are shuffled once, and never by their group.
     """
-    groups = simhash_groups(documents, shingle_words, max_distance)
-    leaders = groups.where("doc_id = component_id").select("doc_id")
-    rows = documents.select("doc_id", F.struct("*").alias("row"))
-    # The leaders grow with the corpus, and the window needs the rows sorted by id anyway.
-    kept = rows.join(leaders.hint("merge"), "doc_id", "left_semi")
-    number = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text"))
-    return kept.withColumn("number", number).where("number = 1").select("row.*")
+    doc_id, content = F.col("row.doc_id"), F.xxhash64(F.col("row").cast("string"))
+    rank = F.struct(doc_id.isNull().alias("lacks_id"), doc_id.alias("id"), content.alias("content"))
+    rows = documents.select(F.struct("*").alias("row")).withColumn("rank", rank)
+    fingerprints = rows.withColumn("fingerprint", simhash(F.col("row.text"), shingle_words))
+    linked = _link(fingerprints, "rank", max_distance, BLOCK_ROWS)
+    leaders = linked.groupBy("component").agg(F.min("first").alias("rank"))
+    return rows.dropDuplicates(["rank"]).join(leaders, "rank").select("row.*")
+
+
+def _link(fingerprints: DataFrame, order: str, max_distance: int, block_rows: int) -> DataFrame:
+    """Each distinct fingerprint as a ``node``, with its ``component`` and its ``first`` row."""
+    if not 0 <= max_distance < _SEGMENTS:
+        raise ValueError(f"max_distance must be from 0 to {_SEGMENTS - 1}.")
+    distinct = fingerprints.groupBy(F.col("fingerprint").alias("node"))
+    nodes = materialize(distinct.agg(F.min(order).alias("first")), "distinct-fingerprints")
+    # Nodes are so small that a task would read far more of them than it should expand.
+    spread = nodes.select("node").repartition(shuffle_width(nodes.sparkSession), "node")
+    tiles = (
+        with_tiles(_visited_cells(spread, max_distance), block_rows)
+        .drop("side")
+        .repartition(*TILE_KEYS)
+        .sortWithinPartitions(*TILE_KEYS)
+        .withColumn("point", _bit_counts(F.col("node")))
+    )
+    edges = map_batches(tiles, partial(_link_within_tiles, max_distance), "a bigint, b bigint")
+    linked = nodes.join(connected_components(edges), "node", "left")
+    return materialize(linked.withColumn("component", F.coalesce("component", "node")), "linked")
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
@@ -127,10 +139,11 @@ def _bit_counts(fingerprint: Column) -> Column:
 
 def _visited_cells(nodes: DataFrame, max_distance: int) -> DataFrame:
     """Each node's own cell and its neighbours, on each grid."""
-    grids = max_distance // 3 + 1
+    # Were every two parts three steps apart, all parts together would be 2 * parts - 1 or more.
+    parts = max((max_distance + 3) // 2, 2)
     steps = []
-    for grid in range(grids):
-        bits = [1 << bit for bit in range(2 * _SEGMENTS) if bit // 2 * grids // _SEGMENTS == grid]
+    for grid in combinations(range(parts), 2):
+        bits = [1 << bit for bit in range(2 * _SEGMENTS) if bit // 2 * parts // _SEGMENTS in grid]
         steps += [(_signed(sum(bits)), _signed(step)) for step in (0, *bits)]
     moves = ", ".join(f"struct({axes}L AS axes, {step}L AS step)" for axes, step in steps)
     visits = nodes.select("node", F.expr(f"inline(array({moves}))"))
