@@ -3,25 +3,34 @@
 Each stage takes a session, the documents that the stage before it kept, and the corpus folder. Its
 result is stored as Parquet in the cluster's shared folder and read again, so a lost executor costs
 only part of one stage. Every stage but the last gives the columns of ``documents`` and no others.
-Null texts count as empty, and no documents in give no rows out.
+Null texts count as empty, long ones are processed whole, and no documents in give no rows out.
+
+Run it as ``python corpus_pipeline.py <corpus folder> <new output folder>``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierline.llm.jobs import fit_balanced_mixture, pack_documents
+from tierline.llm.jobs import balanced_targets, pack_documents
 from tierline.llm.labelled import training_labels
+from tierline.llm.mixing import fit_mixture, keyword_topic, word_count
 from tierline.llm.secret_scan import fit_secret_scanner
 from tierline.llm.simhash import drop_near_duplicates
 from tierline.llm.tables import COLUMNS, read_corpus
 from tierline.llm.toxicity import drop_toxic, fit_toxicity_model
 from tierline.runtime import materialize
+from tierline.session import build_session
 
 DOCUMENT = COLUMNS["documents"]
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that their nearest labelled examples vote toxic."""
+    """Drop the documents that their nearest labelled examples vote toxic.
+
+    Every row is judged by its text alone. Empty texts stay, and so do all if none is labelled.
+    """
     labels = training_labels(read_corpus(spark, sf_dir, "labels"), "toxic")
     return drop_toxic(docs.select(*DOCUMENT), fit_toxicity_model(docs, labels))
 
@@ -40,9 +49,13 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep a sample whose tokens meet the target shares of sources, languages and topics."""
-    docs = docs.select(*DOCUMENT)
-    return fit_balanced_mixture(docs).draw(docs).where("copies > 0").select(*DOCUMENT)
+    """Keep the largest sample whose tokens meet the shares of sources, languages and topics.
+
+    A null source or language is one like any other, and rows that share an id stay or go together.
+    """
+    docs, text = docs.select(*DOCUMENT), F.col("text")
+    mixture = fit_mixture(docs, balanced_targets(keyword_topic(text)), word_count(text))
+    return mixture.draw(docs).where("copies > 0").select(*DOCUMENT)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,3 +78,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder that holds the documents and their labels")
+    parser.add_argument("output", help="a new Parquet folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

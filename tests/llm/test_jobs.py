@@ -1,18 +1,23 @@
 """The jobs and the pipeline, on the sample corpus and on planted and odd rows."""
 
 import hashlib
+import re
 import zlib
+from itertools import combinations
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from tests.llm.brute_force import least_reachable, plain_simhash
 from tests.llm.corpus import ODD_ROWS, documents, encoded, prose
 from tests.support import by_key, values
 from tierline.llm import jobs
+from tierline.llm.__main__ import main
 from tierline.llm.labelled import is_held_out
 from tierline.llm.tables import COLUMNS, read_corpus
+from tierline.llm.token_shards import TokenShards
 from tierline.runtime import materialize
 
 
@@ -46,7 +51,9 @@ def test_secret_spans_are_listed_counted_and_digested(spark, tmp_path):
     table = documents(spark, [(1, "token: 0123456789abcdef"), (2, None)])
     with_all_columns(table).write.parquet(str(tmp_path / "documents.parquet"))
     spans = "assign:7:23,hex:7:23"
-    assert values(jobs.secret_spans(spark, str(tmp_path))) == [
+    scanned = jobs.secret_spans(spark, str(tmp_path))
+    assert values(scanned.where("top_bits IS NOT NULL"), "doc_id") == [1]
+    assert values(scanned.drop("top_bits")) == [
         (1, 1, 0, 1, hashlib.sha256(spans.encode()).hexdigest(), spans, 0),
         (2, 0, 0, 0, hashlib.sha256().hexdigest(), "", 0),
     ]
@@ -55,7 +62,7 @@ def test_secret_spans_are_listed_counted_and_digested(spark, tmp_path):
 @pytest.mark.parametrize(
     ("scores", "label"), [(jobs.quality_scores, "quality"), (jobs.toxicity_scores, "toxic")]
 )
-def test_held_out_labels_are_predicted_without_being_seen(spark, sample_dir, tmp_path, scores, label):
+def test_held_out_labels_are_predicted_unseen(spark, sample_dir, tmp_path, scores, label):
     truth = read_corpus(spark, sample_dir, "labels")
     flipped = F.when(is_held_out(F.col("doc_id")), 1 - F.col(label)).otherwise(F.col(label))
     truth.withColumn(label, flipped).write.parquet(str(tmp_path / "labels.parquet"))
@@ -68,6 +75,62 @@ def test_held_out_labels_are_predicted_without_being_seen(spark, sample_dir, tmp
     assert np.mean([row.predicted == row[label] for row in tested]) >= 0.95
 
 
+def test_the_rules_find_all_secrets_of_the_sample_and_formats_add_no_prose(spark, sample_dir):
+    patterns = [
+        (r"""(?i)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 12),
+        (r"AKIA[A-Z0-9]+", 18),
+        (r"[0-9a-f]+", 16),
+    ]
+
+    def counts(text: str) -> list[int]:
+        found = [(re.findall(pattern, text, re.ASCII), least) for pattern, least in patterns]
+        return [sum(len(secret) >= least for secret in secrets) for secrets, least in found]
+
+    texts = by_key(read_corpus(spark, sample_dir, "documents"), "doc_id", "text")
+    scanned = jobs.secret_spans(spark, sample_dir)
+    reported = by_key(scanned, "doc_id", "n_assign", "n_access", "n_hex", "n_format")
+    assert reported == {key: (*counts(text), 0) for key, text in texts.items()}
+
+
+def test_the_sample_has_the_simhash_groups_of_all_pairs(spark, sample_dir):
+    texts = by_key(read_corpus(spark, sample_dir, "documents"), "doc_id", "text")
+    prints = {key: plain_simhash(text) for key, text in texts.items()}
+    links = [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 4]
+    least = least_reachable(prints, links)
+    groups = jobs.simhash_duplicates(spark, sample_dir)
+    assert links and values(groups) == [(n, f"{prints[n]:016x}", least[n]) for n in sorted(prints)]
+
+
+def test_the_sample_has_the_embedding_groups_of_all_pairs(spark, sample_dir):
+    rows = read_corpus(spark, sample_dir, "embeddings").collect()
+    ids, vectors, marks = map(np.array, zip(*rows))
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = (units @ units.T >= 0.98) & (marks[:, None] == marks)
+    least = least_reachable(ids.tolist(), ids[np.argwhere(linked)].tolist())
+    groups = by_key(jobs.lattice_duplicates(spark, sample_dir), "vec_id", "n_links", "component_id")
+    assert groups == {key: (row.sum() - 1, least[key]) for key, row in zip(ids.tolist(), linked)}
+
+
+def test_the_mixture_of_the_sample_evens_out_its_sources(spark, sample_dir):
+    rows = jobs.raked_mixture(spark, sample_dir).toPandas()
+    for dimension, exponent in {"source": 0.5, "lang": 0.8, "topic": 0.9}.items():
+        wanted = rows.groupby(dimension).n_tokens.sum() ** exponent
+        expected = (rows.probability * rows.n_tokens).groupby(rows[dimension]).sum()
+        assert np.allclose(expected / expected.sum(), wanted / wanted.sum(), rtol=0.005)
+    assert rows.probability.max() == 1
+    assert rows.sampled.mean() == pytest.approx(rows.probability.mean(), abs=0.05)
+
+
+@pytest.mark.parametrize("job", ["chat_trees", "paragraph_fingerprints", "wavelet_shards"])
+def test_the_command_line_stores_results_and_shards(spark, small_dir, tmp_path, job):
+    output, shards = str(tmp_path / "output"), str(tmp_path / "shards")
+    main([job, small_dir, "--output", output, "--shards", shards])
+    stored = spark.read.parquet(output)
+    assert not stored.isEmpty()
+    if job == "wavelet_shards":
+        assert TokenShards(spark, shards).n_tokens == sum(values(stored, "n_tokens"))
+
+
 def test_each_stage_acts_on_what_is_planted_for_it(spark, sample_dir):
     # The insults and the token are made up for the test.
     planted = [
@@ -96,5 +159,5 @@ def test_the_pipeline_packs_all_that_survives(spark, small_dir, tmp_path, rows):
     with_all_columns(documents(spark, rows)).write.parquet(str(tmp_path / "documents.parquet"))
     read_corpus(spark, small_dir, "labels").limit(0).write.parquet(str(tmp_path / "labels.parquet"))
     packed = corpus_pipeline.run(spark, str(tmp_path)).groupBy("doc_id").sum("length").collect()
-    survivors = {key: text for key, text in rows if key not in (3, 9, None)}
+    survivors = {key: text for key, text in rows if key not in (3, 9)}
     assert dict(packed) == {key: len(encoded(text)) + 1 for key, text in survivors.items()}

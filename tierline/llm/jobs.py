@@ -7,16 +7,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.llm import quality, toxicity
+from tierline.llm.chat_trees import build_chat_trees
+from tierline.llm.fingerprints import fingerprint, sketch_text
 from tierline.llm.labelled import is_held_out, training_labels
 from tierline.llm.lattice_dedup import embedding_groups
-from tierline.llm.mixing import Mixture, Target, fit_mixture, keyword_topic, word_count
+from tierline.llm.mixing import Target, fit_mixture, keyword_topic, word_count
 from tierline.llm.packing import pack_examples
 from tierline.llm.secret_scan import LEARNED, RULES, fit_secret_scanner, scan_secrets
 from tierline.llm.simhash import simhash_groups
 from tierline.llm.tables import read_corpus
 from tierline.llm.token_shards import write_token_shards
 from tierline.llm.tokenizing import default_tokenizer_file
-from tierline.runtime import scratch_path
+from tierline.runtime import materialize, scratch_path
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +40,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(by_rules), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
         count(LEARNED),
+        F.array_max("spans.bits").alias("top_bits"),
     )
 
 
@@ -63,19 +66,29 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_decision(quality.score_quality(documents, model), quality.THRESHOLD)
 
 
+def chat_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All conversations as prefix trees, with tokens, positions, loss weights and attention."""
+    return build_chat_trees(read_corpus(spark, data_dir, "conversations"), default_tokenizer_file())
+
+
 def raked_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's cell and tokens, its chance to be in the mixture, and whether it is."""
-    documents = read_corpus(spark, data_dir, "documents")
-    drawn = fit_balanced_mixture(documents).draw(documents)
-    return drawn.select(
-        "doc_id",
-        "source",
-        "lang",
+    described = read_corpus(spark, data_dir, "documents").select(
+        *("doc_id", "source", "lang"),
         keyword_topic(F.col("text")).alias("topic"),
         word_count(F.col("text")).alias("n_tokens"),
-        F.col("rate").alias("probability"),
-        (F.col("copies") > 0).alias("sampled"),
     )
+    described = materialize(described, "described")
+    mixture = fit_mixture(described, balanced_targets(F.col("topic")), F.col("n_tokens"))
+    outcome = F.col("rate").alias("probability"), (F.col("copies") > 0).alias("sampled")
+    return mixture.draw(described).select(*described.columns, *outcome)
+
+
+def paragraph_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's sketch, which is equal for texts with the same set of paragraphs."""
+    documents = read_corpus(spark, data_dir, "documents")
+    sketches = documents.select("doc_id", fingerprint(F.col("text")).alias("sketch"))
+    return sketches.select("doc_id", sketch_text(F.col("sketch")).alias("fingerprint"), "sketch")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,14 +110,13 @@ def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
-def fit_balanced_mixture(documents: DataFrame) -> Mixture:
-    """The largest mixture without repeats that evens out sources most, and topics least."""
-    targets = [
-        Target(keyword_topic(F.col("text")), exponent=0.9),
+def balanced_targets(topic: Column) -> list[Target]:
+    """Token shares that even out sources most, languages less, and topics least."""
+    return [
+        Target(topic, exponent=0.9),
         Target(F.col("lang"), exponent=0.8),
         Target(F.col("source"), exponent=0.5),
     ]
-    return fit_mixture(documents, targets, word_count(F.col("text")))
 
 
 def pack_documents(documents: DataFrame) -> DataFrame:
