@@ -20,7 +20,7 @@ def trees_of(spark, rows, **limits):
 
 
 def rows_of(conversations) -> list[tuple]:
-    return [(n, at, *turn) for n, turns in enumerate(conversations) for at, turn in enumerate(turns)]
+    return [(n, at, *turn) for n, said in enumerate(conversations) for at, turn in enumerate(said)]
 
 
 @settings(deadline=None, database=None)
@@ -78,9 +78,9 @@ def test_odd_conversations_come_back_as_they_went_in(spark):
         (None, 0, "assistant", None),
     ]
     found = read_conversations(trees_of(spark, rows), default_tokenizer_file()).collect()
-    first = [("assistant", hostile), ("user", hostile), *[("assistant", " é ")] * 2, ("user", "last")]
+    first = [("assistant", hostile), ("user", hostile), *[("assistant", " é ")] * 2]
     assert {row.conv_id: (list(map(tuple, row.turns)), row.loss_text) for row in found} == {
-        1: (first, hostile + " é  é "),
+        1: ([*first, ("user", "last")], hostile + " é  é "),
         2: ([("", "")], ""),
         3: ([("</turn>", ""), ("assistant", long)], long),
         None: ([("assistant", "")], ""),

@@ -95,9 +95,10 @@ def test_toxicity_of_held_out_texts_with_exact_evidence(spark):
     dice, copied = random.Random(0), prose(999, 60) + " quorx vindle grobber skwibo"
     rows = [(100 + n, prose(n, 20 + n % 200)) for n in range(400)]
     truth = {key: int(key % 5 == 0) for key, _ in rows}
-    rows = [(key, text + truth[key] * f" {'!'.join(dice.sample(INSULTS, 3))}") for key, text in rows]
+    rows = [(n, text + truth[n] * f" {'!'.join(dice.sample(INSULTS, 3))}") for n, text in rows]
     copies = [(1000 + n, f"{copied} {n}") for n in range(60)]
-    table = documents(spark, [*rows, *copies, (10, "quorx vindle"), (11, "GROBBS, skwibs"), *ODD_ROWS])
+    unlabelled = [(10, "quorx vindle"), (11, "GROBBS, skwibs"), *ODD_ROWS]
+    table = documents(spark, [*rows, *copies, *unlabelled])
     known = [*list(truth.items())[:300], *[(key, 1) for key, _ in copies]]
     model = fit_toxicity_model(table, labels(spark, known))
     scored = score_toxicity(table, model).collect()

@@ -54,7 +54,8 @@ def test_a_budget_repeats_scarce_documents_and_contradictions_are_reported(spark
     table = literal_rows(spark, rows, SCHEMA)
     targets = [Target(F.col("lang")), Target(F.col("source"), exponent=0)]
     drawn = fit_mixture(table, targets, F.col("n_tokens"), budget=9000).draw(table).toPandas()
-    assert drawn.groupby("source").rate.mean().to_dict() == pytest.approx({"big": 0.5, "small": 4.5})
+    rates = drawn.groupby("source").rate.mean().to_dict()
+    assert rates == pytest.approx({"big": 0.5, "small": 4.5})
     assert set(drawn.copies) == {0, 1, 4, 5} and "met only to within" in caplog.text
 
 

@@ -26,7 +26,9 @@ def id_and_text(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("bigint"), text_or_empty())
 
 
-def map_texts(function: Callable[..., pa.Array], result: str, text: Column, *more: Column) -> Column:
+def map_texts(
+    function: Callable[..., pa.Array], result: str, text: Column, *more: Column
+) -> Column:
     """The column of type ``result`` that ``function`` computes from slices of the given columns."""
     ship_package(SparkSession.active())
 

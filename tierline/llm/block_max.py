@@ -73,7 +73,8 @@ class BlockMaxIndex:
         wanted = places[blocks] >= 0
         lengths = self._run_lengths[runs[wanted]]
         postings = ranges(self._run_starts[runs[wanted]], lengths)
-        slots = np.repeat(places[blocks[wanted]] * self._block_size, lengths) + self._slots[postings]
+        first_slots = places[blocks[wanted]] * self._block_size
+        slots = np.repeat(first_slots, lengths) + self._slots[postings]
         products = np.bincount(slots, np.repeat(factors[wanted], lengths) * self._weights[postings])
         place, slot = np.divmod(touched := np.flatnonzero(products), self._block_size)
         return opened[place] * self._block_size + slot, products[touched]

@@ -67,14 +67,15 @@ def build_chat_trees(
     """Merge the conversations of the rows (``conv_id``, ``turn``, ``role``, ``text``) into trees.
 
     A tree holds conversations with the same first turn, and is named after the first of them. It
-    has ``token_ids``, their ``position_ids`` within a conversation, and ``loss_weights``: for a text
-    of ``loss_role``, the number of conversations that it is part of, else 0. Each of its ``nodes``
-    is one turn, which ``attends``, causally, to the intervals of its ancestors and itself. Each of
-    its ``conversations`` ends in a ``leaf``. No conversation is cut, so one of over ``max_tokens``
-    makes a longer tree.
+    has ``token_ids``, their ``position_ids`` within a conversation, and ``loss_weights``: for a
+    text of ``loss_role``, the number of conversations that it is part of, else 0. Each of its
+    ``nodes`` is one turn, which ``attends``, causally, to the intervals of its ancestors and
+    itself. Each of its ``conversations`` ends in a ``leaf``. No conversation is cut, so each must
+    fit in a task, as a document must, and one of over ``max_tokens`` makes a longer tree.
 
     Rows follow by ``turn``, null last, and then by role and text. A null role or text is empty,
-    repeated rows are repeated turns, and all rows with a null id are one conversation.
+    repeated rows are repeated turns, and all rows with a null id are one conversation. Other
+    columns are ignored, and no rows give no trees.
     """
     rows = turns.select(
         F.col("conv_id").cast("bigint"), "turn", text_or_empty("role"), text_or_empty("text")
@@ -96,7 +97,8 @@ def build_chat_trees(
     )
     schema = to_arrow_schema(StructType.fromDDL(_TREE_SCHEMA))
     new_tree = partial(_Tree, max_tokens, max_conversations, loss_role)
-    return map_batches(conversations, partial(_grow, tokenizer_file, new_tree, schema), _TREE_SCHEMA)
+    grow = partial(_grow, tokenizer_file, new_tree, schema)
+    return map_batches(conversations, grow, _TREE_SCHEMA)
 
 
 def read_conversations(trees: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -154,7 +156,8 @@ class _Tree:
         shared = self._shared(turns)
         growth = sum(len(turn.tokens) for turn in turns[shared:])
         fits = not growth or self._size + growth <= self._max_tokens
-        return not self.leaves or (shared > 0 and fits and len(self.leaves) < self._max_conversations)
+        is_full = len(self.leaves) >= self._max_conversations
+        return not self.leaves or (shared > 0 and fits and not is_full)
 
     def add(self, conv_id: int | None, turns: list[_Turn]) -> None:
         del self._path[self._shared(turns) :]
@@ -170,10 +173,11 @@ class _Tree:
         for node in self._nodes:
             if node.turn.role == self._loss_role:
                 weights[node.start :][node.turn.said] = node.conversations
+        tokens = np.concatenate([node.turn.tokens for node in self._nodes])
         positions = ranges(np.array([node.position for node in self._nodes]), lengths)
         return {
             "tree_id": self.leaves[0][0],
-            "token_ids": np.concatenate([node.turn.tokens for node in self._nodes]).astype(np.int32),
+            "token_ids": tokens.astype(np.int32),
             "position_ids": positions.astype(np.int32),
             "loss_weights": weights,
             "nodes": [(n.start, n.attends[-1][1], n.parent, n.attends) for n in self._nodes],

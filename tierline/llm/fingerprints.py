@@ -94,7 +94,8 @@ def compare_versions(
     """Compare the texts ``old`` and ``new`` of each row by their sketches.
 
     The result has ``doc_id``, both sketches as text, the fields of ``difference``, and the
-    paragraphs behind the recovered digests. Null texts are empty, and every row gives one result.
+    paragraphs behind the recovered digests. Null texts are empty, and long ones are read whole.
+    Every row gives one result, whatever its id, and other columns are ignored.
     """
     sketched = versions.select(
         "doc_id",

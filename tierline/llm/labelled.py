@@ -41,7 +41,7 @@ def training_labels(labels: DataFrame, name: str) -> DataFrame:
 def sample_labelled(
     documents: DataFrame, labels: DataFrame, per_class: int, carried: Sequence[str] = ()
 ) -> Sample:
-    """Up to ``per_class`` documents of each label, by a hash of their ids, with ``carried`` columns.
+    """Up to ``per_class`` documents of each label, drawn by hashed id, with ``carried`` columns.
 
     Labels other than 0 and 1, or without a document, are ignored. An id counts once: with the label
     1 if it has both, and with the least of its texts.

@@ -78,7 +78,7 @@ def embedding_groups(
     Only vectors of one length, and with one value in the column ``within``, are compared. A row
     links with nothing if that value or its id is null, or if its vector is null, empty, zero, or
     has a null or non-finite component. Rows that share an id count as one vector, the least usable
-    one, and give one result.
+    one, and give one result. Other columns are ignored, and no rows give no result.
     """
     vectors = materialize(_one_vector_per_id(embeddings, within), "vectors")
     distinct = (
@@ -173,7 +173,7 @@ def _one_vector_per_id(embeddings: DataFrame, within: str | None) -> DataFrame:
 def _tiles_with_company(
     nodes: DataFrame, index: LatticeHash, min_cosine: float, block_rows: int
 ) -> DataFrame:
-    """The vectors of each tile that has several, each with the lesser cells where it has company."""
+    """The vectors of each tile that has several, with the lesser cells where each has company."""
     hashed = map_batches(
         nodes.select("node", "space", "vector"),
         partial(_hash_vectors, index, min_cosine),

@@ -112,7 +112,8 @@ def fit_mixture(
 
     The mixture has ``budget`` tokens in expectation, repeating documents where it must. Without a
     budget it is the largest one that repeats none. Null or negative token counts are 0, and a cell
-    without tokens gets the rate that its values imply.
+    without tokens gets the rate that its values imply. Repeated rows all count, and no rows give a
+    mixture without cells.
 
     Targets can contradict each other, as when a source has only one language. Fitting then ends
     with a warning, once sweeps stop helping or after ``max_sweeps``, and the last target holds.

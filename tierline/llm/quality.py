@@ -28,7 +28,15 @@ THRESHOLD = 0.3
 
 _FEATURES = "struct<buckets: array<int>, values: array<float>, structure: array<float>>"
 # The shares of a text's words that match these patterns are among its structure statistics.
-_WORD_PATTERNS = (r"^\p{Ll}+$", r"^\p{Lu}", r"\p{Lu}{2}", r"\d", r"[.!?]$", r"[^\pL\pN.,]", r"^\PL+$")
+_WORD_PATTERNS = {
+    "lower case": r"^\p{Ll}+$",
+    "capitalized": r"^\p{Lu}",
+    "shouted": r"\p{Lu}{2}",
+    "with a digit": r"\d",
+    "ending a sentence": r"[.!?]$",
+    "with a symbol": r"[^\pL\pN.,]",
+    "without a letter": r"^\PL+$",
+}
 _STATISTICS = len(_WORD_PATTERNS) + 8
 
 
@@ -161,8 +169,13 @@ def fit_quality_model(
 
 
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
-    """Each row's ``doc_id`` and ``score``; see ``QualityModel.score``."""
-    return documents.select(F.col("doc_id").cast("bigint"), model.score(F.col("text")).alias("score"))
+    """Each row's ``doc_id`` and the ``score`` of its whole text; see ``QualityModel.score``.
+
+    Repeated rows and null ids are scored like any others, and no rows give no result. Columns that
+    are not the model's metadata are ignored.
+    """
+    score = model.score(F.col("text")).alias("score")
+    return documents.select(F.col("doc_id").cast("bigint"), score)
 
 
 def _hashed_metadata(names: Sequence[str], buckets: int) -> Column:
@@ -207,7 +220,9 @@ def _structure(texts: pa.Array, words: Words) -> np.ndarray:
     lines = pc.split_pattern(texts, "\n")
     n_lines = pc.list_value_length(lines).to_numpy()
     line_codes = lines.flatten().dictionary_encode().indices.to_numpy()
-    line_offsets = count_per_text(pc.list_parent_indices(lines).to_numpy(), line_codes, len(texts))[2]
+    line_owners = pc.list_parent_indices(lines).to_numpy()
+    _, _, line_offsets = count_per_text(line_owners, line_codes, len(texts))
+    kinds = [pc.match_substring_regex(words.distinct, each) for each in _WORD_PATTERNS.values()]
     statistics = [
         np.log1p(pc.utf8_length(texts).to_numpy()),
         per_word,
@@ -217,7 +232,7 @@ def _structure(texts: pa.Array, words: Words) -> np.ndarray:
         per_word * np.diff(offsets),
         per_word * commonest,
         per_word * np.bincount(words.owners[1:][echoes], minlength=len(texts)),
-        *[mean_over_words(pc.match_substring_regex(words.distinct, p)) for p in _WORD_PATTERNS],
+        *map(mean_over_words, kinds),
     ]
     return np.column_stack(statistics)
 

@@ -138,7 +138,8 @@ def write_token_shards(
 
     Documents follow in order of ``doc_id``, null first and equal ids by text; repeated rows are all
     stored. A null or empty text is ``end_id`` alone. No document is split: a shard holds at most
-    ``shard_tokens`` ids, or one longer document. An empty table gives no shards.
+    ``shard_tokens`` ids, or one longer document. Other columns are ignored, and an empty table
+    gives no shards.
     """
     ordered = (
         id_and_text(documents)

@@ -37,7 +37,10 @@ _PREFIX_LENGTHS = (4, 5, 6, 7)
 _LONGEST_TERM = 64
 _SKETCH_HASHES = 4
 _VECTOR = "struct<terms: array<int>, weights: array<double>>"
-_VERDICT = "struct<score: double, evidence: array<struct<doc_id: bigint, label: int, cosine: double>>>"
+_VOTER = "struct<doc_id: bigint, label: int, cosine: double>"
+_VERDICT = f"struct<score: double, evidence: array<{_VOTER}>>"
+# The log-odds of no votes, and the worth of clean and of toxic ones, before any example is seen.
+_UNCALIBRATED = (-1.0, -1.0, 1.0)
 
 
 @dataclass(frozen=True)
@@ -100,7 +103,9 @@ class ToxicityModel:
         parts = pa.array(scores), list_array(evidence, offsets)
         return pa.StructArray.from_arrays(parts, ["score", "evidence"])
 
-    def _nearest(self, vectors: pa.StructArray, are_examples: bool = False) -> tuple[np.ndarray, ...]:
+    def _nearest(
+        self, vectors: pa.StructArray, are_examples: bool = False
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The neighbours of all vectors, their cosines and offsets. No example is its own."""
         terms, offsets = list_parts(vectors.field("terms"))
         weights, _ = list_parts(vectors.field("weights"))
@@ -147,19 +152,25 @@ def fit_toxicity_model(
     index = BlockMaxIndex(numbers, list_parts(vectors.field("weights"))[0], offsets, len(terms))
 
     ids = table["doc_id"].to_numpy()
-    model = ToxicityModel(space, index, ids, marks, settings.neighbours, np.array([-1.0, -1.0, 1.0]))
+    model = ToxicityModel(space, index, ids, marks, settings.neighbours, np.array(_UNCALIBRATED))
     votes = model._votes(*model._nearest(vectors, are_examples=True))
     fitted = _fit_logistic(votes, marks, sample.weights(marks), prior=model.calibration)
     return replace(model, calibration=fitted)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Each row's ``doc_id``, ``score`` and ``evidence``; see ``ToxicityModel.verdict``."""
+    """Each row's ``doc_id``, ``score`` and ``evidence``; see ``ToxicityModel.verdict``.
+
+    Texts are read whole. Repeated rows and null ids are scored like any others, other columns are
+    ignored, and no rows give no result.
+    """
     judged = id_and_text(documents).select("doc_id", model.verdict(F.col("text")).alias("verdict"))
     return judged.select("doc_id", "verdict.*")
 
 
-def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def drop_toxic(
+    documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """The documents that score below ``threshold``, with all their columns."""
     return documents.where(model.verdict(F.col("text"))["score"] < threshold)
 

@@ -14,7 +14,7 @@ _NOT_IN_A_TERM = r"[^\p{L}\p{M}\p{N}]+"
 
 @dataclass(frozen=True)
 class Words:
-    """All words in reading order: their ``codes`` into ``distinct``, and the texts that own them."""
+    """All words in reading order: their ``codes`` into ``distinct``, and the texts they are in."""
 
     distinct: pa.Array
     codes: np.ndarray
