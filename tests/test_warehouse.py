@@ -35,13 +35,24 @@ class FlakyCatalog:
         return getattr(self._spark, name)
 
 
-def test_replace_changes_data_and_schema_and_reuses_two_folders(spark, tmp_path):
+def test_replace_changes_data_and_schema_and_overwrites_no_file(spark, tmp_path):
     warehouse = Warehouse(spark, "shop_replace", str(tmp_path / "it's a place"))
-    for size in (1, 2, 3):
-        warehouse.replace(TABLE, spark.range(size))
+    earlier = [warehouse.replace(TABLE, spark.range(size)) for size in (1, 2, 3)]
     warehouse.replace(TABLE, warehouse.read(TABLE).selectExpr("string(id) AS label"))
     assert values(spark.sql("SELECT * FROM shop_replace_gold.things"), "label") == ["0", "1", "2"]
-    assert sorted(path.name for path in tmp_path.glob("it's a place/*/things/*")) == ["0", "1"]
+    assert [rows.count() for rows in earlier] == [1, 2, 3]
+
+
+def test_retiring_names_the_old_folders_of_one_warehouse_and_removes_none(spark, tmp_path):
+    warehouse, neighbour = (Warehouse(spark, name, str(tmp_path)) for name in ("old", "old_too"))
+    for size in (1, 2, 3):
+        warehouse.replace(TABLE, spark.range(size))
+        neighbour.replace(TABLE, spark.range(size))
+    first, second, _ = sorted(tmp_path.glob("old_gold/things/*"))
+    assert warehouse.retire_snapshots() == [f"file:{first}"]
+    assert warehouse.retire_snapshots(keep=1) == [f"file:{second}"]
+    assert first.exists() and warehouse.read(TABLE).count() == 3
+    assert len(neighbour.retire_snapshots(keep=1)) == 2
 
 
 def test_a_failed_replace_leaves_the_table_as_it_was(spark, warehouse):
@@ -98,6 +109,7 @@ def test_a_replacement_leaves_earlier_changes_and_notes_behind(spark, warehouse,
         LiveTable(warehouse, TABLE, ["id"]).merge(things((10 + shelf, 0)))
         assert values(warehouse.read(TABLE), "id") == [1, 10 + shelf]
         warehouse.set_property(TABLE, "tierline.note", "seen")
+    assert len(warehouse.retire_snapshots()) == 2
     assert spark.sql(f"SHOW TABLES IN {warehouse.catalog}_gold").count() == 5
 
 

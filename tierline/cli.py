@@ -60,7 +60,11 @@ def _parser() -> argparse.ArgumentParser:
     unlock = commands.add_parser("unlock", help="release the lock that a killed run left")
     unlock.set_defaults(command=_unlock)
 
-    for command in (refresh, merge, unlock):
+    retire = commands.add_parser("retire", help="forget old snapshots, and print their folders")
+    retire.set_defaults(command=_retire)
+    retire.add_argument("--keep", type=int, default=2, help="how many snapshots each table keeps")
+
+    for command in (refresh, merge, unlock, retire):
         command.add_argument("--catalog", required=True, help="the name of the warehouse")
     for command in (run, refresh):
         command.add_argument("--location", help="the folder in which new layers are created")
@@ -122,6 +126,11 @@ def _unlock(options: argparse.Namespace) -> None:
     Warehouse(_session(options), options.catalog).unlock()
 
 
+def _retire(options: argparse.Namespace) -> None:
+    for folder in Warehouse(_session(options), options.catalog).retire_snapshots(options.keep):
+        print(folder)
+
+
 def _session(options: argparse.Namespace) -> SparkSession:
     """A named warehouse outlives the process, so its tables are recorded in the metastore."""
     metastore = {"spark.sql.catalogImplementation": "hive"} if options.catalog else {}

@@ -20,8 +20,8 @@ BATCH = "batch_no"
 
 _NOTE_PREFIX = "tierline."
 _RUN_LOCK = "control.run_lock"
-# A snapshot's name is its table's name, the number of its folder, and a random mark.
-_SNAPSHOT_SUFFIX = r"__([01])_[0-9a-f]{8}"
+# A snapshot's name is its table's name and that of its folder: a serial number and a random mark.
+_SNAPSHOT_SUFFIX = r"__(?P<folder>(?P<serial>\d+)_[0-9a-f]{8})"
 _LOG_SUFFIX = "_log"
 
 
@@ -37,7 +37,7 @@ class Warehouse:
     have no transactions: there should be one writer per table, and ``exclusive`` helps with that.
 
     A table that is replaced is a view of its current snapshot. One that starts with an append is a
-    plain table, and cannot be replaced.
+    plain table, and cannot be replaced. Old snapshots stay on disk; see ``retire_snapshots``.
     """
 
     def __init__(self, spark: SparkSession, catalog: str, location: str | None = None):
@@ -106,8 +106,7 @@ class Warehouse:
             raise ValueError(f"{name} has no snapshot of its own to lay changes over")
         log = snapshot + _LOG_SUFFIX
         if not self.exists(log):
-            folder = f"{self._home(name)}/{_folder_number(snapshot)}/{_LOG_SUFFIX}"
-            self._create_empty(log, schema, folder, batched=True)
+            self._create_empty(log, schema, self._folder_of(log), batched=True)
         return log
 
     def replace(self, name: str, rows: DataFrame, keep_notes: bool = False) -> DataFrame:
@@ -115,18 +114,34 @@ class Warehouse:
 
         The new snapshot is written and registered completely, and then one statement points the
         table at it. So a failure at any step leaves the old rows, and readers see either those or
-        the new ones. Two folders take turns, which lets running queries finish on the old rows.
+        the new ones. No file is overwritten, so running queries finish on the old rows.
         """
-        home, current = self._home(name), self.storage(name)
+        current = self.storage(name)
+        snapshot = f"{name}__{_serial(current) + 1}_{uuid4().hex[:8]}"
+        folder = self._folder_of(snapshot)
+        if current == name:
+            self._require_no_log(name)
         notes = self._notes(current) if keep_notes else {}
-        self._forget_other_snapshots(name, current)
-        number = 0 if current == name else 1 - _folder_number(current)
-        snapshot, folder = f"{name}__{number}_{uuid4().hex[:8]}", f"{home}/{number}"
-        rows.write.mode("overwrite").parquet(folder)
+        rows.write.parquet(folder)
         self._declare(snapshot, rows.schema, folder, _properties(notes) if notes else "")
         self.define(name, f"SELECT * FROM {self.sql_name(snapshot)}")
         return self.read(name)
 
+    def retire_snapshots(self, keep: int = 2) -> list[str]:
+        """Take all but the last ``keep`` snapshots of each table out of the catalog.
+
+        Their folders are returned. No table reads those any more, so they can be removed.
+        """
+        if keep < 1:
+            raise ValueError("The current snapshot must be kept.")
+        folders = []
+        for name in self._catalogued():
+            found = re.fullmatch(f"(?P<table>.+){_SNAPSHOT_SUFFIX}({_LOG_SUFFIX})?", name)
+            if found and int(found["serial"]) <= _serial(self.storage(found["table"])) - keep:
+                self.spark.sql(f"DROP TABLE IF EXISTS {self.sql_name(name)}")
+                folders.append(self._folder_of(name))
+        return folders
+
     def define(self, name: str, query: str) -> None:
         """Make ``name`` a view of ``query``. Unlike replacing a view, altering it leaves no gap."""
         self.ensure_layer(name.partition(".")[0])
@@ -212,23 +227,33 @@ class Warehouse:
         layer, table = name.split(".")
         return f"{self.ensure_layer(layer)}/{identifier(table)}"
 
+    def _folder_of(self, snapshot_or_log: str) -> str:
+        table, _, folder = snapshot_or_log.rpartition("__")
+        return f"{self._home(table)}/{folder}"
+
     def _notes(self, name: str) -> dict[str, str]:
         properties = self.spark.sql(f"SHOW TBLPROPERTIES {self.sql_name(name)}").collect()
         return {key: value for key, value in properties if key.startswith(_NOTE_PREFIX)}
 
-    def _forget_other_snapshots(self, name: str, current: str) -> None:
-        """Take superseded and unfinished snapshots, and their logs, out of the catalog."""
-        database, table = self.sql_name(name).lower().split(".")
-        listed = self.spark.sql(f"SHOW TABLES IN {database} LIKE '{table}__*'").collect()
-        pattern = f"{table}{_SNAPSHOT_SUFFIX}({_LOG_SUFFIX})?"
-        found = [row.tableName for row in listed if re.fullmatch(pattern, row.tableName)]
-        if any(other.endswith(_LOG_SUFFIX) for other in found) and not self.exists(name):
-            raise RuntimeError(f"{name} is missing, but its changes are still in one of {found}")
-        for other in found:
-            if other.removesuffix(_LOG_SUFFIX) != current.lower().partition(".")[2]:
-                self.spark.sql(f"DROP TABLE IF EXISTS {database}.{other}")
-
-    def _create_empty(self, name: str, schema: StructType | str, folder: str, batched: bool) -> None:
+    def _catalogued(self) -> Iterator[str]:
+        """The names of all tables of all layers, snapshots and logs included."""
+        for (database,) in self.spark.sql(f"SHOW SCHEMAS LIKE '{self.catalog}_*'").collect():
+            layer = database[len(self.catalog) + 1 :]
+            # A further underscore belongs to the name of another warehouse.
+            if "_" not in layer:
+                listed = self.spark.sql(f"SHOW TABLES IN {database}").collect()
+                yield from (f"{layer}.{row.tableName}" for row in listed)
+
+    def _require_no_log(self, name: str) -> None:
+        """Refuse to start a table afresh whose view was lost while it had logged changes."""
+        database, table = self.sql_name(name).split(".")
+        logs = self.spark.sql(f"SHOW TABLES IN {database} LIKE '{table}__*{_LOG_SUFFIX}'").collect()
+        if logs:
+            raise RuntimeError(f"{name} is missing, but {logs[-1].tableName} still has its changes")
+
+    def _create_empty(
+        self, name: str, schema: StructType | str, folder: str, batched: bool
+    ) -> None:
         # A partitioned write of no rows leaves a folder without data files.
         nothing = self.spark.range(0).withColumn(BATCH, F.col("id"))
         nothing.write.mode("append").partitionBy(BATCH).parquet(folder)
@@ -256,8 +281,10 @@ class Warehouse:
         return self._stored(name).limit(0).unionByName(rows, allowMissingColumns=True)
 
 
-def _folder_number(snapshot: str) -> int:
-    return int(re.search(f"{_SNAPSHOT_SUFFIX}$", snapshot)[1])
+def _serial(name: str) -> int:
+    """The serial number of a snapshot, or 0 for a table that has none."""
+    found = re.search(f"{_SNAPSHOT_SUFFIX}$", name)
+    return int(found["serial"]) if found else 0
 
 
 def _columns(schema: StructType | str) -> str:
