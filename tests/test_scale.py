@@ -12,7 +12,7 @@ from tests.support import assert_same_rows, by_key, values
 from tierline.scale.components import connected_components
 from tierline.scale.joins import having_keys, lacking_keys, lookup
 from tierline.scale.profile import find_cuts, find_hot_keys, fits_broadcast, with_block
-from tierline.scale.ranking import number_rows, top_per_group
+from tierline.scale.ranking import number_rows, rank_rows, top_per_group
 from tierline.scale.series import Series
 from tierline.sources.inputs import literal_rows
 
@@ -71,6 +71,13 @@ def test_hot_keys_include_null_and_nothing_rare(wide_spark):
     assert values(rows.where(hot.matches()).select("key").distinct(), "key") == [None, 0]
 
 
+def test_a_busy_key_is_not_hot_if_it_is_a_small_share(strained_spark):
+    rows = strained_spark.range(3000).selectExpr("if(id < 1000, -1, id % 100) AS key")
+    assert len(find_hot_keys(rows, ["key"]).hashes) == 101
+    hot = find_hot_keys(rows, ["key"], least_share=0.05)
+    assert values(rows.where(hot.matches()).distinct(), "key") == [-1]
+
+
 def test_series_equals_plain_windows(any_spark):
     rows, value = skewed(any_spark), F.col("value")
     series = Series.of(rows, ["key"], "at")
@@ -117,6 +124,13 @@ def test_numbers_are_consecutive_per_counter(spark):
     }
 
 
+def test_ranking_spreads_rows_that_tie(wide_spark):
+    rows = wide_spark.range(9000).withColumn("score", F.expr("if(id < 6000, 0, -id)"))
+    ranked = rank_rows(rows, [F.desc("score"), "id"])
+    assert ranked.where("position = id + 1").count() == 9000
+    assert largest_task_share(ranked.where("position > 0")) < 0.2
+
+
 def test_top_per_group_cuts_before_the_shuffle(spark):
     plan = top_per_group(skewed(spark), ["key"], ["at"], 3)._jdf.queryExecution().executedPlan()
     assert "3, Partial" in plan.toString()

@@ -11,7 +11,7 @@ from tierline.operators.cleansing import REASON, is_sound_order
 from tierline.operators.governance import DEFAULT_POLICY, GROUPS, Policy
 from tierline.operators.quality import pass_ratio
 from tierline.scale.joins import side_by_side, stack, stack_labelled
-from tierline.scale.ranking import number_rows, top, top_per_group
+from tierline.scale.ranking import rank_rows, top, top_per_group
 
 
 def revenue_trend(daily: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ def top_customers_per_city(sales: DataFrame, size: int = 10) -> DataFrame:
 
 def city_ranking(cities: DataFrame) -> DataFrame:
     """The stored city mart numbered by revenue. Cities are free text, so there may be many."""
-    ranked = number_rows(cities, -F.col("revenue"), {"position": F.lit(True)}, ties=["city"])
+    ranked = rank_rows(cities, [F.desc("revenue"), "city"])
     return ranked.select(F.col("position").cast("int"), "city", "revenue", "order_count")
 
 

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from tierline.scale.profile import find_hot_keys, fits_broadcast, shuffle_width
 
 _FACT_PRESERVING_JOINS = ("inner", "left", "left_semi", "left_anti")
+# A key is worth salting only if it makes up this much of an average task.
+_HOT_SHARE_OF_A_TASK = 0.25
 
 
 def lookup(
@@ -31,13 +33,13 @@ def lookup(
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), keys, how)
-    hot = find_hot_keys(facts if profile is None else profile, keys)
+    slices = shuffle_width(facts.sparkSession)
+    hot = find_hot_keys(facts if profile is None else profile, keys, _HOT_SHARE_OF_A_TASK / slices)
     if not hot:
         return facts.join(dimension, keys, how)
 
     # The salt is the partition that a row comes from. It spreads even exact copies, and unlike a
     # random number it stays the same when a lost task is run again.
-    slices = shuffle_width(facts.sparkSession)
     is_hot = hot.matches()
     salt = F.when(is_hot, F.spark_partition_id() % slices).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, slices - 1).otherwise(0)))

@@ -69,23 +69,24 @@ class HotKeys:
         return has_hash_among(self.columns, self.hashes)
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """The keys with about ``spark.tierline.hotKeyRows`` rows or more.
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], least_share: float = 0.0) -> HotKeys:
+    """The keys with about ``spark.tierline.hotKeyRows`` rows or more, and ``least_share`` of all.
 
     Only the key columns are read, and only a fraction of them is shuffled: a busy key cannot hide.
     """
     busy = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     sightings = min(busy, _SIGHTINGS_OF_A_HOT_KEY)
-    busiest = (
-        rows.select(*keys)
+    busiest = dict(
+        rows.select(F.xxhash64(*keys).alias("hash"))
         .sample(sightings / busy, seed=0)
-        .groupBy(F.xxhash64(*keys).alias("hash"))
+        .rollup("hash")
         .count()
         .where(F.col("count") >= sightings)
         .orderBy(F.desc("count"), "hash")
-        .take(MAX_HOT_KEYS)
+        .take(MAX_HOT_KEYS + 1)
     )
-    return HotKeys(tuple(keys), tuple(row["hash"] for row in busiest))
+    least = least_share * busiest.pop(None, 0)
+    return HotKeys(tuple(keys), tuple(key for key, seen in busiest.items() if seen >= least))
 
 
 def find_cuts(rows: DataFrame, position: Column) -> tuple[float, ...]:

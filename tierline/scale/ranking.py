@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tierline.runtime import materialize
 from tierline.scale.profile import find_cuts, with_block
 
 
@@ -35,23 +36,39 @@ def number_rows(
     Rows are cut into even blocks, each numbered by its own task from the count of all earlier
     blocks. That reads ``rows`` several times, so they should be stored or cached.
     """
-    cuts = find_cuts(rows, position)
-    blocked = with_block(rows, position, cuts)
+    blocked = with_block(rows, position, find_cuts(rows, position))
+    return _number_blocks(blocked, [position, *ties], counters)
+
+
+def rank_rows(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Add each row's ``position`` from 1 in a total ``order``.
+
+    Unlike ``number_rows`` this stores the rows once, and so can cut blocks on all columns of the
+    order. They stay even however many rows tie on the first.
+    """
+    ranged = rows.repartitionByRange(*order).withColumn("_block", F.spark_partition_id())
+    return _number_blocks(materialize(ranged, "ranked"), order, {"position": F.lit(True)})
+
+
+def last_id(rows: DataFrame, column: str) -> int:
+    """The greatest id in use, after which new ones start; 0 for an empty table."""
+    return rows.agg(F.max(column)).first()[0] or 0
+
+
+def _number_blocks(
+    blocked: DataFrame, order: Sequence[Column | str], counters: Mapping[str, Column]
+) -> DataFrame:
     counts = [F.count_if(counted).alias(name) for name, counted in counters.items()]
     sizes = {row["_block"]: row for row in blocked.groupBy("_block").agg(*counts).collect()}
-    window = Window.partitionBy("_block").orderBy(position, *ties)
+    window = Window.partitionBy("_block").orderBy(*order)
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
     def number(name: str, counted: Column) -> Column:
-        per_block = [sizes[block][name] if block in sizes else 0 for block in range(len(cuts) + 1)]
+        blocks = range(max(sizes, default=0))
+        per_block = [sizes[block][name] if block in sizes else 0 for block in blocks]
         starts = ", ".join(f"{start}L" for start in accumulate(per_block, initial=0))
         start = F.expr(f"array({starts})[_block]")
         return F.when(counted, start + F.count_if(counted).over(so_far))
 
     numbers = {name: number(name, counted) for name, counted in counters.items()}
     return blocked.withColumns(numbers).drop("_block")
-
-
-def last_id(rows: DataFrame, column: str) -> int:
-    """The greatest id in use, after which new ones start; 0 for an empty table."""
-    return rows.agg(F.max(column)).first()[0] or 0
