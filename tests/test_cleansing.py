@@ -101,7 +101,7 @@ def test_marts_by_hand(spark):
     ]
     leaders = reports.top_customers(sales.by_customer(), size=2)
     assert by_key(leaders, "position", "customer_id") == {1: 1, 2: 2}
-    seen = reports.kpi_summary(sales.by_day(), sales.customers)
+    seen = reports.kpi_summary(sales.per_clean_customer())
     assert by_key(seen, "viewer_group", "total_orders", "total_customers")["analysts"] == (4, 2)
 
 
