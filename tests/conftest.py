@@ -86,8 +86,8 @@ def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
 def job_runs(request, spark, strained_spark, tmp_path_factory) -> Iterator[dict[tuple, Future]]:
     """The runs of each ``job`` on the ``tables`` that selected tests ask for.
 
-    They run beside the other tests, which leave cores idle. Each gives its folder, its rows, and the
-    plans of its result and of everything that it wrote.
+    They run beside the other tests, which leave cores idle. Each gives its folder, its rows, and
+    the plans of its result and of everything that it wrote.
     """
     cases = [
         (item.callspec.params["tables"], item.callspec.params["job"])

@@ -1,4 +1,4 @@
-"""A lasting warehouse over several days: queues that build on each other, and repeated refreshes."""
+"""A lasting warehouse over several days: queues that build on each other, and many refreshes."""
 
 import pytest
 

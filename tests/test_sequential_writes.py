@@ -108,7 +108,8 @@ def serve_one_by_one(data_dir: str, source="api_requests", cutoffs=()) -> tuple[
 
     shop = run_sql("FROM shop_customers", data_dir).to_pylist()
     stored, holders = {row["customer_id"]: row for row in shop}, Counter(r["email"] for r in shop)
-    customer_ids, event_ids = ids_after("shop_customers", "customer_id"), ids_after("action_log", "id")
+    customer_ids = ids_after("shop_customers", "customer_id")
+    event_ids = ids_after("action_log", "id")
     order_ids, created, outcomes, queues = ids_after("shop_orders", "order_id"), {}, [], {}
     for sent in sorted(judged_writes(data_dir, source), key=itemgetter("request_id")):
         queues.setdefault(1 + sum(sent["received_at"] >= cut for cut in cutoffs), []).append(sent)

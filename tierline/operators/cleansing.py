@@ -108,7 +108,7 @@ def cleanse_orders(landed: DataFrame, clean_customers: DataFrame) -> DataFrame:
 
 
 def judge_remembering(versions: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Apply ``judge``, noting the landed values that it changes, so that ``as_landed`` can undo it."""
+    """Apply ``judge``, noting the landed values that it changes, which ``as_landed`` restores."""
     names = [name for name in _STANDARDIZED if name in versions.columns]
     # In an array, a value that landed as null differs from one that needs no note.
     originals = F.struct(*[F.array(name).alias(name) for name in names])

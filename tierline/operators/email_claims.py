@@ -1,7 +1,7 @@
 """Who gets which email when claims are applied strictly one after another.
 
 A claim is granted if nobody holds the email at that moment, or if its owner already does. Granting
-it frees the owner's previous email, so outcomes depend on each other in chains. Two steps decide them:
+it frees the owner's previous email, so outcomes form chains. Two steps decide them:
 
 1. Bulk reasoning. Scans along each owner's and each email's timeline work out until when an email
    is surely held and until when it may be. That settles nearly everything, hot keys included.

@@ -142,7 +142,7 @@ def review_accesses(
 def revoke_impact(
     accesses: DataFrame, grants: Sequence[Grant], revokes: Sequence[Grant]
 ) -> DataFrame:
-    """Per user and layer: the distinct attempts, those allowed before and after, and the last lost."""
+    """Per user and layer: distinct attempts, those allowed before and after, and the last lost."""
     before = review_accesses(accesses, grants, ()).withColumnRenamed("allowed", "was_allowed")
     lost_at = F.when(F.col("was_allowed") & ~F.col("allowed"), F.col("accessed_at"))
     return (

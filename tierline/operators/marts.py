@@ -87,7 +87,7 @@ class LandedSales:
         return customer_sales(self._sound_orders, self.customers, how="inner")
 
     def per_clean_customer(self) -> DataFrame:
-        """Each clean customer's ``city``, with their ``revenue`` and ``order_count`` if they buy."""
+        """Each clean customer's ``city``, with ``revenue`` and ``order_count`` if they buy."""
         sales = customer_sales(self._sound_orders, self.customers, how="right")
         return sales.select("city", F.col("total_revenue").alias("revenue"), "order_count")
 

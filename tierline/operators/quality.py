@@ -92,8 +92,8 @@ def run_checks(
 ) -> DataFrame:
     """One report row per check.
 
-    All checks on one key share one scan of each entity and one shuffle of counts per value, so a hot
-    value travels as one row. Row checks ride along with the first scan of their entity.
+    All checks on one key share one scan of each entity and one shuffle of counts per value, so a
+    hot value travels as one row. Row checks ride along with the first scan of their entity.
     """
     for check in checks:
         if missing := _entities(check) - tables.keys():
@@ -132,7 +132,8 @@ def _run_fused(tables: Mapping[str, DataFrame], checks: list[Check], keys: list[
 
     columns = {f"_check_{number}": check for number, check in enumerate(checks)}
     rows = stack(*map(marked, sorted(set().union(*map(_entities, checks)))))
-    per_value = rows.groupBy(*keys).agg(*[failures(*each).alias(each[0]) for each in columns.items()])
+    counts = [failures(column, check).alias(column) for column, check in columns.items()]
+    per_value = rows.groupBy(*keys).agg(*counts)
     results = [_result(check, sum_counts(column)) for column, check in columns.items()]
     return per_value.agg(F.array(*results).alias("results"))
 

@@ -125,7 +125,7 @@ def refuse_unresolved(decided: DataFrame) -> DataFrame:
     """Refuse the otherwise sound requests whose ``customer_ref`` has led to no customer."""
     refusal = F.when(is_customer_patch(), NOT_FOUND).otherwise(BAD_REQUEST)
     in_vain = F.isnotnull("customer_ref") & F.col("status_code").isin(OK, CREATED, CONFLICT)
-    return decided.withColumn("status_code", F.when(in_vain, refusal).otherwise(F.col("status_code")))
+    return decided.withColumn("status_code", F.coalesce(F.when(in_vain, refusal), "status_code"))
 
 
 def is_accepted() -> Column:

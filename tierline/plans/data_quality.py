@@ -34,8 +34,8 @@ def quality_report(
     landed = read_landed(spark, data_dir)
     customers = cleansing.accepted(_judged_customers(spark, data_dir))
     customers = materialize(customers.select("customer_id", "email"), "clean-customers")
-    orders = cleansing.accepted(cleansing.cleanse_orders(_landed_orders(spark, data_dir), customers))
-    report = check_both_layers(*landed, customers, orders)
+    orders = cleansing.cleanse_orders(_landed_orders(spark, data_dir), customers)
+    report = check_both_layers(*landed, customers, cleansing.accepted(orders))
     stored = stages.publish_report(warehouse, report, utc_now())
     if fail_on_critical:
         quality.enforce_gate(stored.where("layer = 'silver'"))

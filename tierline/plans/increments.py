@@ -185,7 +185,7 @@ def incremental_marts(
     warehouse: Warehouse | None = None,
     cutoff: datetime = DEFAULT_CUTOFF,
 ) -> DataFrame:
-    """Merge into all three marts, pausing halfway and restarting, and list their rows afterwards."""
+    """Merge into all three marts, pausing halfway and restarting, and then list their rows."""
     warehouse = warehouse or Warehouse.scratch(spark)
     earlier, increment = _split_landed(spark, data_dir, cutoff)
     stages.publish_silver(warehouse, *earlier, utc_now())
@@ -193,11 +193,10 @@ def incremental_marts(
     keys = "mart", "customer_id", "city", "order_date"
 
     def mart_rows() -> DataFrame:
-        renamed = {
-            name.partition(".")[2]: warehouse.read(name).withColumnRenamed("total_revenue", "revenue")
-            for name in tables.MARTS
-        }
-        return stack_labelled("mart", **renamed).withColumn("key", F.struct(*keys))
+        stored = {name.partition(".")[2]: warehouse.read(name) for name in tables.MARTS}
+        return stack_labelled("mart", **stored).withColumns(
+            {"revenue": F.coalesce("revenue", "total_revenue"), "key": F.struct(*keys)}
+        )
 
     before = materialize(mart_rows().selectExpr("key", "revenue AS previous_revenue"), "marts")
     merge_increment(warehouse, *increment, stop_after=tables.CUSTOMER_SALES)

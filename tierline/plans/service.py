@@ -1,7 +1,7 @@
 """Jobs that do the service's work for a whole queue of requests at once.
 
-Those that write build on the lasting tables of the warehouse's ``service`` layer, which start as the
-operational tables in the input folder. They skip requests that already have an outcome there, and
+Those that write build on the lasting tables of the warehouse's ``service`` layer, which start as
+the operational tables in the input folder. They skip requests that already have an outcome, and
 report only on the others, so a repeated queue changes nothing.
 """
 
@@ -130,12 +130,13 @@ def audit_events(
 ) -> DataFrame:
     """Extend the audit trail by every login attempt and every write that the bulk jobs accept.
 
-    A write that they have not yet decided is logged with the outcome that its job would give it now.
+    A write that they have not yet decided is logged with the outcome that its job would give now.
     """
     queue, users = read_inputs(spark, data_dir, *_QUEUE)
     seeds = starting_tables(spark, data_dir)
     with ServiceStore.open(warehouse or Warehouse.scratch(spark), seeds) as store:
-        unlogged, customers = store.absent_from(LOGGED_REQUESTS, queue), store.read(SERVICE_CUSTOMERS)
+        unlogged = store.absent_from(LOGGED_REQUESTS, queue)
+        customers = store.read(SERVICE_CUSTOMERS)
         undecided = store.absent_from(REQUEST_OUTCOMES, unlogged)
         inserts, patches, new_orders = _screen_writes(undecided, users, customers)
         earlier = store.outcomes().join(unlogged.select("request_id"), "request_id", "left_semi")
@@ -194,7 +195,7 @@ def apply_queue(
 def starting_tables(
     spark: SparkSession, data_dir: str, names: Collection[str] = _OPERATIONAL
 ) -> dict[str, DataFrame]:
-    """The input tables from which the service's tables ``names`` start. The trail may be missing."""
+    """The inputs from which the service's tables ``names`` start. The trail may be missing."""
     readers = {
         SERVICE_CUSTOMERS: lambda: read_input(spark, data_dir, "shop_customers"),
         SERVICE_ORDERS: lambda: read_input(spark, data_dir, "shop_orders"),

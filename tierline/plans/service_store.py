@@ -108,8 +108,8 @@ class ServiceStore:
 
     def _patch_customers(self, journal: DataFrame) -> None:
         patches = journal.where(requests.is_customer_patch() & writes.is_accepted())
-        stored = self.read(tables.SERVICE_CUSTOMERS)
-        addressed = stored.join(patches.select("customer_id").distinct(), "customer_id", "left_semi")
+        ids = patches.select("customer_id").distinct()
+        addressed = self.read(tables.SERVICE_CUSTOMERS).join(ids, "customer_id", "left_semi")
         table = LiveTable(self._warehouse, tables.SERVICE_CUSTOMERS, ["customer_id"])
         table.merge(writes.apply_patches(addressed, patches))
 

@@ -96,7 +96,7 @@ def require_judged_sides(warehouse: Warehouse) -> None:
     """Fail if a silver table was published by itself, so that it would not follow a merge."""
     for name in tables.SILVER:
         if warehouse.storage(name) != name:
-            raise ValueError(f"{name} was published alone; publish all silver tables before a merge")
+            raise ValueError(f"{name} was published alone; a merge needs all silver tables")
 
 
 def publish_policy(warehouse: Warehouse, policy: Policy = DEFAULT_POLICY) -> None:

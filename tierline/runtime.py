@@ -90,7 +90,9 @@ def ship_package(spark: SparkSession) -> None:
         spark.sparkContext.addPyFile(archive.as_uri())
 
 
-def map_batches(rows: DataFrame, function: Callable[[Iterator], Iterator], schema: str) -> DataFrame:
+def map_batches(
+    rows: DataFrame, function: Callable[[Iterator], Iterator], schema: str
+) -> DataFrame:
     """``mapInArrow`` for a function that needs the library on the executors."""
     ship_package(rows.sparkSession)
     return rows.mapInArrow(function, schema)

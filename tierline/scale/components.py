@@ -3,8 +3,8 @@
 The graph shrinks by randomised contraction (Bögeholz, Brand and Todor, "In-database connected
 component analysis", ICDE 2020) until no edge is left. In each pass, every task finds what its own
 edges connect, and a node merges into the node with the least hash that any task connects it with.
-That removes a constant share of the nodes or more, so even one long chain that is scattered over all
-tasks takes only logarithmically many passes.
+That removes a constant share of the nodes or more, so even one long chain that is scattered over
+all tasks takes only logarithmically many passes.
 """
 
 from collections.abc import Iterator
@@ -78,7 +78,8 @@ def _offer_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         groups = Groups(len(nodes))
         groups.link(*np.argsort(order)[numbers].reshape(2, -1))
         leaders = order[groups.roots]
-        yield pa.record_batch({"node": nodes[order], "leader": nodes[leaders], "rank": ranks[leaders]})
+        offers = {"node": nodes[order], "leader": nodes[leaders], "rank": ranks[leaders]}
+        yield pa.record_batch(offers)
 
 
 def _relabel(

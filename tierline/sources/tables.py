@@ -6,7 +6,7 @@ BRONZE_CUSTOMERS = "bronze.customers_raw"
 BRONZE_ORDERS = "bronze.orders_raw"
 BRONZE_ORDER_STREAM = "bronze.orders_stream"
 
-# Every record is stored once with its verdict, and the clean and quarantine tables are views of that.
+# Every record is stored once with its verdict. The clean and quarantine tables are views of that.
 JUDGED_CUSTOMERS = "silver.judged_customers"
 JUDGED_ORDERS = "silver.judged_orders"
 CUSTOMERS = "silver.customers"

@@ -58,7 +58,7 @@ def replay(
 
 
 def _session_at_most(spark: SparkSession, tasks: int) -> SparkSession:
-    """A session like ``spark`` with narrower shuffles, as a query commits a state store per task."""
+    """A session like ``spark`` with narrower shuffles, since each task commits a state store."""
     session = spark.newSession()
     defaults = session.conf.getAll
     for key, value in spark.conf.getAll.items():
