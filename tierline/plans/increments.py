@@ -191,11 +191,13 @@ def incremental_marts(
     stages.publish_silver(warehouse, *earlier, utc_now())
     stages.publish_marts(warehouse, utc_now())
     keys = "mart", "customer_id", "city", "order_date"
+    # A customer's city is no part of their key.
+    row_key = F.struct("mart", F.coalesce(*[F.col(key).cast("string") for key in keys[1:]]))
 
     def mart_rows() -> DataFrame:
         stored = {name.partition(".")[2]: warehouse.read(name) for name in tables.MARTS}
         return stack_labelled("mart", **stored).withColumns(
-            {"revenue": F.coalesce("revenue", "total_revenue"), "key": F.struct(*keys)}
+            {"revenue": F.coalesce("revenue", "total_revenue"), "key": row_key}
         )
 
     before = materialize(mart_rows().selectExpr("key", "revenue AS previous_revenue"), "marts")
