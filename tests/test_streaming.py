@@ -8,7 +8,6 @@ from itertools import product
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from tests.rows import USERS, audits, customer, logged, new_order, order, sample
 from tests.support import (
@@ -144,7 +143,7 @@ def test_sortable_text_orders_rows_as_spark_does(spark):
     )
     schema = "a bigint, b string, c decimal(12,2), d date, e timestamp"
     rows = literal_rows(spark, product(*choices), schema)
-    assert rows.sort(sortable_text(rows.schema)).collect() == rows.sort(F.struct("*")).collect()
+    assert rows.sort(sortable_text(rows.schema)).collect() == rows.sort(*rows.columns).collect()
 
 
 def test_a_repeated_batch_routes_no_row_twice(spark, warehouse, feed):

@@ -147,16 +147,19 @@ def record_row_counts(warehouse: Warehouse, run_time: datetime) -> None:
         missing = F.lit(UNREADABLE).cast("long").alias("row_count")
         return warehouse.spark.range(1, numPartitions=1).select(label, missing)
 
-    audit = stack(*map(size, tables.AUDITED)).select(
+    recorded = set()
+    if warehouse.exists(tables.AUDIT_LOG):
+        own = (F.col("audit_ts") == run_time) & (F.col("catalog_name") == warehouse.catalog)
+        recorded = {row.table_name for row in warehouse.read(tables.AUDIT_LOG).where(own).collect()}
+    if not (due := [name for name in tables.AUDITED if name not in recorded]):
+        return
+    audit = stack(*map(size, due)).select(
         F.lit(warehouse.catalog).alias("catalog_name"),
         F.lit(run_time).alias("audit_ts"),
         F.expr("coalesce(nullif(current_user(), ''), 'unknown')").alias("run_user"),
         "*",
     )
-    warehouse.append(
-        tables.AUDIT_LOG,
-        _unrecorded(warehouse, tables.AUDIT_LOG, audit, "audit_ts", run_time, "table_name"),
-    )
+    warehouse.append(tables.AUDIT_LOG, audit)
 
 
 def record_health(
