@@ -158,8 +158,11 @@ def fit_secret_scanner(
     """
     labelled = rule_matches(documents) if credentials is None else credentials
     usable = F.col("kind").isNotNull() & F.length("secret").between(1, LONGEST_EXAMPLE)
-    distinct = labelled.where(usable).select("kind", "secret").distinct()
-    ranked = top_per_group(distinct, ["kind"], [F.xxhash64("secret"), "secret"], max_examples)
+    # One secret per hash slot bounds each kind before its secrets meet in one task.
+    draw = F.xxhash64("secret")
+    slots = labelled.where(usable).groupBy("kind", F.pmod(draw, max_examples).alias("slot"))
+    drawn = slots.agg(F.min_by("secret", draw).alias("secret"))
+    ranked = top_per_group(drawn, ["kind"], ["slot"], max_examples)
     examples: dict[str, list[str]] = {}
     for row in ranked.orderBy("position", "kind").take(max_examples):
         examples.setdefault(row["kind"], []).append(row["secret"])
