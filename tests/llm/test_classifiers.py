@@ -97,13 +97,14 @@ def test_toxicity_of_held_out_texts_with_exact_evidence(spark):
     truth = {key: int(key % 5 == 0) for key, _ in rows}
     rows = [(n, text + truth[n] * f" {'!'.join(dice.sample(INSULTS, 3))}") for n, text in rows]
     copies = [(1000 + n, f"{copied} {n}") for n in range(60)]
-    unlabelled = [(10, "quorx vindle"), (11, "GROBBS, skwibs"), *ODD_ROWS]
+    buried = f"{prose(12, 20_000)} {' '.join(INSULTS[::3])}"
+    unlabelled = [(10, "quorx vindle"), (11, "GROBBS, skwibs"), (12, buried), *ODD_ROWS]
     table = documents(spark, [*rows, *copies, *unlabelled])
     known = [*list(truth.items())[:300], *[(key, 1) for key, _ in copies]]
     model = fit_toxicity_model(table, labels(spark, known))
     scored = score_toxicity(table, model).collect()
 
-    toxic = {key for key, label in [*truth.items(), *known, (11, 1)] if label}
+    toxic = {key for key, label in [*truth.items(), *known, (11, 1), (12, 1)] if label}
     assert len(scored) == table.count()
     assert {row.doc_id for row in scored if row.score >= 0.5} == toxic
     held_out = [row for row in scored if row.doc_id in range(400, 500)]
@@ -112,9 +113,12 @@ def test_toxicity_of_held_out_texts_with_exact_evidence(spark):
 
     texts, vectors = dict([*rows, *copies]), {}
     for key, vector in zip(texts, model.space.vectors(pa.array(texts.values())).to_pylist()):
-        vectors[key] = np.zeros(len(model.space.terms))
+        vectors[key] = np.zeros(len(model.space.terms) + 1)
         vectors[key][vector["terms"]] = vector["weights"]
     for row in held_out:
+        if not vectors[row.doc_id][:-1].any():
+            assert not row.evidence
+            continue
         cosines = {key: vectors[key] @ vectors[row.doc_id] for key in model.doc_ids}
         best = sorted(filter(None, cosines.values()), reverse=True)[: model.neighbours]
         assert [each.cosine for each in row.evidence] == pytest.approx(best)

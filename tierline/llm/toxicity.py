@@ -2,9 +2,12 @@
 
 A few abusive words in a long text hardly move its TF-IDF vector over all words, whose neighbours
 merely share its language and subject. The vectors therefore span only the terms, words and word
-beginnings, that the examples tie to toxicity. Their document frequencies are counted over the whole
-corpus. A block-max index finds each text's exact nearest examples by cosine, which vote with their
-squared cosines, and a logistic fit to leave-one-out votes turns the votes into a probability.
+beginnings, that the examples tie to toxicity, and one pooled term that every word counts towards.
+That one keeps a text with a stray match near the clean examples. Document frequencies are counted
+over the whole corpus.
+
+A block-max index finds each text's exact nearest examples by cosine, which vote with their squared
+cosines, and a logistic fit to leave-one-out votes turns the votes into a probability.
 """
 
 from dataclasses import dataclass, replace
@@ -36,6 +39,8 @@ THRESHOLD = 0.5
 _PREFIX_LENGTHS = (4, 5, 6, 7)
 _LONGEST_TERM = 64
 _SKETCH_HASHES = 4
+# The pooled term levels off at this count, so that no amount of harmless text can drown abuse.
+_POOLED_WORDS = 100
 _VECTOR = "struct<terms: array<int>, weights: array<double>>"
 _VOTER = "struct<doc_id: bigint, label: int, cosine: double>"
 _VERDICT = f"struct<score: double, evidence: array<{_VOTER}>>"
@@ -66,9 +71,14 @@ class TfIdf:
     idf: np.ndarray
 
     def vectors(self, texts: pa.Array) -> pa.StructArray:
-        """Each text's term numbers, ascending, and their weights."""
-        terms, counts, offsets = _terms(texts, self.terms).counts()
-        weights = (1 + np.log(counts)) * self.idf[terms]
+        """Each text's term numbers, ascending and ending in the pooled term, and their weights."""
+        words = Words.of(texts)
+        terms, counts, offsets = _terms(words, self.terms).counts()
+        length = 1 + np.bincount(words.owners, minlength=len(texts))
+        pooled = length / (1 + length / _POOLED_WORDS)
+        weights = np.insert(np.sqrt(counts) * self.idf[terms], offsets[1:], np.sqrt(pooled))
+        terms = np.insert(terms, offsets[1:], len(self.terms))
+        offsets += np.arange(len(offsets))
         owners = np.repeat(np.arange(len(texts)), np.diff(offsets))
         weights /= np.sqrt(np.bincount(owners, weights**2))[owners]
         parts = list_array(terms, offsets), list_array(weights, offsets)
@@ -89,9 +99,9 @@ class ToxicityModel:
     def verdict(self, text: Column) -> Column:
         """A text's ``score`` from 0 to 1, and as ``evidence`` the examples that voted, best first.
 
-        A text without any of the model's terms, such as a null or empty one, has no evidence, and
-        scores about the share of toxic texts among such examples. Equally near examples are taken
-        in the order of the index, which is the same in every run.
+        A text without any telling term, such as a null or empty one, has no evidence, and scores
+        about the share of toxic texts among such examples. Equally near examples are taken in the
+        order of the index, which is the same in every run.
         """
         return map_texts(self._judge, _VERDICT, text)
 
@@ -110,7 +120,7 @@ class ToxicityModel:
         terms, offsets = list_parts(vectors.field("terms"))
         weights, _ = list_parts(vectors.field("weights"))
         found = [(np.zeros(0, np.int64), np.zeros(0))] * len(offsets)
-        for row in np.flatnonzero(np.diff(offsets)):
+        for row in np.flatnonzero(np.diff(offsets) > 1):
             own = slice(offsets[row], offsets[row + 1])
             near, cosines = self.index.nearest(terms[own], weights[own], self.neighbours + 1)
             others = np.flatnonzero((near != row) | (not are_examples))[: self.neighbours]
@@ -143,7 +153,7 @@ def fit_toxicity_model(
     table = examples.select("doc_id", "label", F.xxhash64("doc_id").alias("draw"), vector).toArrow()
     # Examples with the same strongest term become neighbours, which keeps block maxima tight.
     strongest = [
-        max(zip(each["weights"], each["terms"]), default=(0, -1))[1]
+        max(zip(each["weights"], each["terms"][:-1]), default=(0, -1))[1]
         for each in table["vector"].to_pylist()
     ]
     table = table.take(np.lexsort((table["draw"].to_numpy(), strongest)))
@@ -175,9 +185,9 @@ def drop_toxic(
     return documents.where(model.verdict(F.col("text"))["score"] < threshold)
 
 
-def _terms(texts: pa.Array, vocabulary: pa.Array | None = None) -> Words:
-    """The words of the texts and their beginnings; with a ``vocabulary``, only those in it."""
-    words = Words.of(texts).normalized()
+def _terms(words: Words, vocabulary: pa.Array | None = None) -> Words:
+    """The normalized words and their beginnings; with a ``vocabulary``, only those in it."""
+    words = words.normalized()
     spelled = words.distinct.cast(pa.string())
     lengths = pc.utf8_length(spelled).to_numpy()
     sources = [np.flatnonzero(lengths <= _LONGEST_TERM)]
@@ -250,7 +260,7 @@ def _telling_terms(examples: DataFrame, sizes: list[int], settings: ToxicitySett
 
 def _count_by_class(batches: Batches) -> Batches:
     for batch in text_slices(batches):
-        terms = _terms(batch["text"])
+        terms = _terms(Words.of(batch["text"]))
         numbers, _, offsets = terms.counts()
         ballots = 2 * numbers + np.repeat(batch["label"].to_numpy(), np.diff(offsets))
         counts = np.bincount(ballots, minlength=2 * len(terms.distinct))
@@ -270,7 +280,8 @@ def _count_holders(terms: pa.Array, batches: Batches) -> Batches:
     """How many texts hold each term, and after the last term how many texts there are."""
     holders = np.zeros(len(terms) + 1, np.int64)
     for batch in text_slices(batches):
-        holders += np.bincount(_terms(batch["text"], terms).counts()[0], minlength=len(holders))
+        held, _, _ = _terms(Words.of(batch["text"]), terms).counts()
+        holders += np.bincount(held, minlength=len(holders))
         holders[-1] += len(batch)
     yield pa.record_batch({"term": np.flatnonzero(holders), "texts": holders[holders > 0]})
 
