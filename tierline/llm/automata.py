@@ -8,7 +8,6 @@ of random characters collapses into a loop.
 
 import math
 import string
-from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 
