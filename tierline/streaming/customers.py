@@ -1,7 +1,6 @@
 """Keeps the silver customer tables current from a stream of versions."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tierline.functions.times import utc_now
