@@ -34,7 +34,9 @@ def map_texts(
 
     def in_slices(*columns: pa.Array) -> pa.Array:
         windows = slices(pc.binary_length(columns[0]).to_numpy())
-        return pa.concat_arrays([function(*[each[rows] for each in columns]) for rows in windows])
+        results = [function(*[each[rows] for each in columns]) for rows in windows]
+        _release_memory()
+        return pa.concat_arrays(results)
 
     return F.arrow_udf(in_slices, result)(F.coalesce(text, F.lit("")), *more)
 
@@ -55,6 +57,7 @@ def text_slices(batches: Iterable[pa.RecordBatch], columns: Sequence[str] = ("te
     for batch in batches:
         sizes = sum(pc.binary_length(batch[name]).to_numpy() for name in columns)
         yield from (batch[rows] for rows in slices(sizes))
+        _release_memory()
 
 
 def whole_groups(
@@ -92,3 +95,8 @@ def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArr
 def list_parts(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The values and offsets of lists of numbers; the inverse of ``list_array``."""
     return pc.list_flatten(lists).to_numpy(), offsets_of(pc.list_value_length(lists).to_numpy())
+
+
+def _release_memory() -> None:
+    """Workers outlive their tasks, and idle ones would keep all that Arrow has ever freed."""
+    pa.default_memory_pool().release_unused()
