@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from tierline.llm.automata import Automaton, infer_automaton
 from tierline.llm.batches import Batches, id_and_text, map_texts, text_slices
 from tierline.runtime import map_batches
-from tierline.scale.ranking import top_per_group
 
 PLACEHOLDER = "[REDACTED]"
 LEARNED = "format"
@@ -147,24 +146,22 @@ def rule_matches(documents: DataFrame) -> DataFrame:
 def fit_secret_scanner(
     documents: DataFrame,
     credentials: DataFrame | None = None,
-    max_examples: int = 3_000,
+    examples_per_kind: int = 1_000,
     min_bits: float = 20.0,
 ) -> SecretScanner:
     """Infer a format for each ``kind`` of ``secret``, and what is ordinary in all ``documents``.
 
-    Without ``credentials``, the rules label the corpus' own. Formats are learnt from at most
-    ``max_examples`` distinct secrets, shared evenly among the kinds. Null and empty ones, and those
-    of over ``LONGEST_EXAMPLE`` characters, are not learnt from. Without any, only the rules apply.
+    Without ``credentials``, the rules label the corpus' own. A format is learnt from at most
+    ``examples_per_kind`` distinct secrets, one from each slot of a hash table. Null and empty ones,
+    and those of over ``LONGEST_EXAMPLE`` characters, are not learnt from. Without any, only the
+    rules apply.
     """
     labelled = rule_matches(documents) if credentials is None else credentials
     usable = F.col("kind").isNotNull() & F.length("secret").between(1, LONGEST_EXAMPLE)
-    # One secret per hash slot bounds each kind before its secrets meet in one task.
     draw = F.xxhash64("secret")
-    slots = labelled.where(usable).groupBy("kind", F.pmod(draw, max_examples).alias("slot"))
-    drawn = slots.agg(F.min_by("secret", draw).alias("secret"))
-    ranked = top_per_group(drawn, ["kind"], ["slot"], max_examples)
+    slots = labelled.where(usable).groupBy("kind", F.pmod(draw, examples_per_kind))
     examples: dict[str, list[str]] = {}
-    for row in ranked.orderBy("position", "kind").take(max_examples):
+    for row in slots.agg(F.min_by("secret", draw).alias("secret")).collect():
         examples.setdefault(row["kind"], []).append(row["secret"])
     formats = {kind: infer_automaton(secrets) for kind, secrets in examples.items()}
     return SecretScanner(formats, _ordinary_text(documents), min_bits)
