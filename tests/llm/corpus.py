@@ -14,7 +14,7 @@ SYLLABLES = ("ka", "lo", "mi", "ten", "ru", "sha", "pé", "vo", "nu", "zü")
 
 # Names that the operators use for their own columns, on the way or in their results.
 CLASHING_NAMES = """
-    a b cell cells component component_id content copies digest features fingerprint first label
+    a b cell cells component component_id content copies digest features fingerprint first id label
     node offset old part path prompt rank rate row score side size spans start tags tile tokens
     turns value vector verdict _block _salt
 """.split()

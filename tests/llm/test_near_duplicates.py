@@ -13,6 +13,7 @@ from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns
 from tests.support import by_key, values
 from tierline.llm.lattice_dedup import LatticeHash, e8_roots, embedding_groups, nearest_e8_point
 from tierline.llm.simhash import drop_near_duplicates, group_fingerprints, simhash_groups
+from tierline.llm.tables import read_corpus
 from tierline.llm.tiles import with_tiles
 from tierline.sources.inputs import literal_rows
 
@@ -64,6 +65,12 @@ def test_one_whole_row_of_each_group_stays(strained_spark):
     assert kept.columns == table.columns and values(kept, "doc_id") == [None, 5, 40, 40, 41]
 
 
+def test_texts_pass_through_one_shuffle(strained_spark, sample_dir):
+    kept = drop_near_duplicates(read_corpus(strained_spark, sample_dir, "documents"))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert plan.partition("documents.parquet")[0].count("Exchange") == 1
+
+
 def test_decoding_finds_the_nearest_lattice_point():
     points = np.random.default_rng(0).normal(0, 3, (500, 8))
     nearest = nearest_e8_point(points)

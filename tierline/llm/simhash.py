@@ -89,13 +89,17 @@ def drop_near_duplicates(
     A null id counts as the greatest, and between rows that share an id a hash of the row decides.
     Null, empty and blank texts are one group. Texts are shuffled once, and never by their group.
     """
-    doc_id, content = F.col("row.doc_id"), F.xxhash64(F.col("row").cast("string"))
-    rank = F.struct(doc_id.isNull().alias("lacks_id"), doc_id.alias("id"), content.alias("content"))
-    rows = documents.select(F.struct("*").alias("row")).withColumn("rank", rank)
-    fingerprints = rows.withColumn("fingerprint", simhash(F.col("row.text"), shingle_words))
+    rank = {
+        "lacks_id": F.isnull("row.doc_id"),
+        "id": F.coalesce("row.doc_id", F.lit(0)),
+        "content": F.xxhash64(F.col("row").cast("string")),
+    }
+    rows = documents.select(F.struct("*").alias("row")).withColumns(rank)
+    fingerprint = simhash(F.col("row.text"), shingle_words).alias("fingerprint")
+    fingerprints = rows.select(F.struct(*rank).alias("rank"), fingerprint)
     linked = _link(fingerprints, "rank", max_distance, BLOCK_ROWS)
-    leaders = linked.groupBy("component").agg(F.min("first").alias("rank"))
-    return rows.dropDuplicates(["rank"]).join(leaders, "rank").select("row.*")
+    leaders = linked.groupBy("component").agg(F.min("first").alias("rank")).select("rank.*")
+    return rows.dropDuplicates([*rank]).join(leaders, [*rank]).select("row.*")
 
 
 def _link(fingerprints: DataFrame, order: str, max_distance: int, block_rows: int) -> DataFrame:
