@@ -41,16 +41,21 @@ def maintain_revenue(
     def book(batch: DataFrame, batch_id: int) -> None:
         mart.fold_if_due(batch_id)
         with cached(batch), cached(_postings(batch, clean_customers)) as postings:
-            (days,) = postings.agg(F.collect_set("order_date")).first()
-            on_those_days = F.col("order_date").isin(days) | F.isnull("order_date")
-            groups = postings.select(*_MART_KEY).distinct()
-            before = having_keys(mart.before(batch_id).where(on_those_days), groups, _MART_KEY)
+            those_days = mart.before(batch_id).where(_on_the_days_of(postings))
+            before = having_keys(those_days, postings.select(*_MART_KEY).distinct(), _MART_KEY)
             totals = marts.add_postings(before, postings, _MART_KEY)
             mart.upsert(totals, batch_id, keep=marts.has_orders())
 
     return run.writer(_changes_of_lead(versions), "update").foreachBatch(book).start()
 
 
+def _on_the_days_of(postings: DataFrame) -> Column:
+    """A filter that reaches the scan. As SQL, a long list of days is one JVM call."""
+    (days,) = postings.agg(F.collect_set(F.col("order_date").cast("string"))).first()
+    listed = ", ".join(f"DATE '{day}'" for day in days) or "NULL"
+    return F.expr(f"order_date IS NULL OR order_date IN ({listed})")
+
+
 def _changes_of_lead(versions: DataFrame) -> DataFrame:
     """Each version that takes its order's lead, with ``sign`` 1, and the displaced one, with -1.
 
