@@ -13,9 +13,9 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierline.llm.jobs import balanced_targets, pack_documents
+from tierline.llm.jobs import balanced_mixture, pack_documents
 from tierline.llm.labelled import training_labels
-from tierline.llm.mixing import fit_mixture, keyword_topic, word_count
+from tierline.llm.mixing import keyword_topic, word_count
 from tierline.llm.secret_scan import fit_secret_scanner
 from tierline.llm.simhash import drop_near_duplicates
 from tierline.llm.tables import COLUMNS, read_corpus
@@ -49,12 +49,13 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the largest sample whose tokens meet the shares of sources, languages and topics.
+    """Sample half of the tokens or more, to the target shares of sources, languages and topics.
 
+    One that is too scarce for its share is kept whole, and the others make up for it.
     A null source or language is one like any other, and rows that share an id stay or go together.
     """
     docs, text = docs.select(*DOCUMENT), F.col("text")
-    mixture = fit_mixture(docs, balanced_targets(keyword_topic(text)), word_count(text))
+    mixture = balanced_mixture(docs, keyword_topic(text), word_count(text))
     return mixture.draw(docs).where("copies > 0").select(*DOCUMENT)
 
 

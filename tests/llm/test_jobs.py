@@ -121,6 +121,20 @@ def test_the_mixture_of_the_sample_evens_out_its_sources(spark, sample_dir):
     assert rows.sampled.mean() == pytest.approx(rows.probability.mean(), abs=0.05)
 
 
+@pytest.mark.parametrize("source", ["tiny", None])
+def test_one_tiny_source_barely_moves_the_kept_share(spark, sample_dir, tmp_path, source):
+    stray = with_all_columns(documents(spark, [(5001, prose(1, 20))]))
+    stray = stray.withColumns({"lang": F.lit("en"), "source": F.lit(source).cast("string")})
+    docs = read_corpus(spark, sample_dir, "documents")
+    docs = docs.unionByName(stray.select(*docs.columns))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    rows = jobs.raked_mixture(spark, str(tmp_path)).toPandas().set_index("doc_id")
+    assert np.average(rows.probability, weights=rows.n_tokens) == pytest.approx(0.5, abs=0.02)
+    assert rows.probability[5001] == rows.probability.max() == 1
+    mixed = corpus_pipeline.mix_sources(spark, docs, sample_dir)
+    assert values(mixed, "doc_id") == sorted(rows.index[rows.sampled])
+
+
 @pytest.mark.parametrize("job", ["chat_trees", "paragraph_fingerprints", "wavelet_shards"])
 def test_the_command_line_stores_results_and_shards(spark, small_dir, tmp_path, job):
     output, shards = str(tmp_path / "output"), str(tmp_path / "shards")

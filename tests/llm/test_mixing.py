@@ -59,6 +59,23 @@ def test_a_budget_repeats_scarce_documents_and_contradictions_are_reported(spark
     assert set(drawn.copies) == {0, 1, 4, 5} and "met only to within" in caplog.text
 
 
+def test_scarce_cells_are_kept_whole_and_the_others_make_up_for_them(spark):
+    sizes = {("a", "en"): 6000, ("a", "fr"): 2000, ("b", "en"): 1900, ("b", "fr"): 100}
+    rows = [(n, *cell, 0, size) for n, (cell, size) in enumerate(sizes.items())]
+    table = literal_rows(spark, rows, SCHEMA)
+    targets = [Target(F.col("lang"), exponent=0), Target(F.col("source"), exponent=0)]
+    mixture = fit_mixture(table, targets, F.col("n_tokens"), tolerance=0.01, min_share=0.1)
+    kept = mixture.draw(table).select("doc_id", F.expr("rate * n_tokens"))
+    assert dict(values(kept)) == pytest.approx({0: 100, 1: 400, 2: 400, 3: 100}, rel=0.05)
+
+
+def test_a_tiny_source_leaves_a_balanced_corpus_whole(spark):
+    rows = [(0, "a", "en", 0, 10**7), (1, "b", "en", 0, 10**7), (2, None, "en", 0, 20)]
+    table, targets = literal_rows(spark, rows, SCHEMA), [Target(F.col("source"), exponent=0.5)]
+    drawn = fit_mixture(table, targets, F.col("n_tokens"), min_share=0.5).draw(table)
+    assert values(drawn, "rate") == pytest.approx([1, 1, 1])
+
+
 def test_odd_and_missing_documents(spark):
     targets, tokens = [Target(keyword_topic(F.col("text")))], word_count(F.col("text"))
     for rows in (ODD_ROWS, ODD_ROWS[:3], []):

@@ -11,7 +11,7 @@ from tierline.llm.chat_trees import build_chat_trees
 from tierline.llm.fingerprints import fingerprint, sketch_text
 from tierline.llm.labelled import is_held_out, training_labels
 from tierline.llm.lattice_dedup import embedding_groups
-from tierline.llm.mixing import Target, fit_mixture, keyword_topic, word_count
+from tierline.llm.mixing import Mixture, Target, fit_mixture, keyword_topic, word_count
 from tierline.llm.packing import pack_examples
 from tierline.llm.secret_scan import LEARNED, RULES, fit_secret_scanner, scan_secrets
 from tierline.llm.simhash import simhash_groups
@@ -20,6 +20,9 @@ from tierline.llm.token_shards import write_token_shards
 from tierline.llm.tokenizing import default_tokenizer_file
 from tierline.runtime import materialize, scratch_path
 
+# The token budget of a balanced mixture: it keeps at least this share of the corpus.
+MIXTURE_SHARE = 0.5
+
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets as ``kind:start:end``, with counts and a digest of the rules' own."""
@@ -79,7 +82,7 @@ def raked_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
         word_count(F.col("text")).alias("n_tokens"),
     )
     described = materialize(described, "described")
-    mixture = fit_mixture(described, balanced_targets(F.col("topic")), F.col("n_tokens"))
+    mixture = balanced_mixture(described, F.col("topic"), F.col("n_tokens"))
     outcome = F.col("rate").alias("probability"), (F.col("copies") > 0).alias("sampled")
     return mixture.draw(described).select(*described.columns, *outcome)
 
@@ -119,6 +122,11 @@ def balanced_targets(topic: Column) -> list[Target]:
     ]
 
 
+def balanced_mixture(documents: DataFrame, topic: Column, tokens: Column) -> Mixture:
+    """A mixture to the balanced targets, without repeats, of ``MIXTURE_SHARE`` or more."""
+    return fit_mixture(documents, balanced_targets(topic), tokens, min_share=MIXTURE_SHARE)
+
+
 def pack_documents(documents: DataFrame) -> DataFrame:
     """The pieces of documents that are cut freely to fill their sequences, with checksums."""
     pieces = pack_examples(documents, default_tokenizer_file(), cut_to_fill=True)

@@ -11,6 +11,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import cycle, islice
+from math import inf
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,9 @@ TOPIC_KEYWORDS = {
     "contact": ("@", "phone"),
 }
 
+_SCARCEST_SHARE = 1e-3
+_ROUNDING = 1e-9
+
 log = logging.getLogger(__name__)
 
 
@@ -107,6 +111,7 @@ def fit_mixture(
     budget: float | None = None,
     tolerance: float = 1e-3,
     max_sweeps: int = 25,
+    min_share: float | None = None,
 ) -> Mixture:
     """Rake the ``tokens`` of all documents to the ``targets``.
 
@@ -115,35 +120,44 @@ def fit_mixture(
     without tokens gets the rate that its values imply. Repeated rows all count, and no rows give a
     mixture without cells.
 
+    One scarce value can shrink that largest mixture to almost nothing. With ``min_share`` in place
+    of a budget, the mixture has at least that share of all tokens that the targets admit, and still
+    repeats nothing: scarce cells are kept whole, and the others are raked again to make up for
+    them. A value that is kept whole and yet misses its share draws a warning. The mixture is larger
+    if all cells allow it, apart from the scarcest, with a thousandth of the tokens between them.
+
     Targets can contradict each other, as when a source has only one language. Fitting then ends
     with a warning, once sweeps stop helping or after ``max_sweeps``, and the last target holds.
     """
     if not targets:
         raise ValueError("A mixture needs at least one target.")
+    if min_share is not None and (budget is not None or not 0 < min_share <= 1):
+        raise ValueError("min_share must be above 0 and at most 1, and cannot go with a budget.")
     cells = documents.groupBy(_cell(targets).alias("cell"))
     cells = cells.agg(F.sum(F.greatest(tokens, F.lit(0))).alias("tokens"))
     for axis, target in enumerate(targets):
         cells = cells.where(target.weight(F.col("cell")[axis], F.lit(1)) > 0)
     cells = materialize(cells.withColumn("rate", F.lit(1.0)), "cells")
     margins = [_margin(cells, axis, target) for axis, target in enumerate(targets)]
-
-    errors: list[float] = []
-    for axis, margin in islice(cycle(enumerate(margins)), max_sweeps * len(targets)):
-        cells, error = _rake(cells, axis, margin)
-        errors.append(error)
-        if _settled(errors, len(targets), tolerance):
-            break
-    error = max(errors[-len(targets) :])
-    if error > tolerance:
-        log.warning("The target shares are met only to within %.1f%%", 100 * error)
+    cells, error = _sweep(cells, margins, inf, tolerance, max_sweeps)
 
     raked, peak = cells.agg(
         F.sum(F.expr("rate * tokens")), F.max(F.when(F.col("tokens") > 0, F.col("rate")))
     ).first()
-    if budget is None:
+    if min_share is not None and raked:
+        usual_peak = F.percentile("rate", 1 - _SCARCEST_SHARE, F.ceil("tokens").cast("bigint"))
+        share = min(max(min_share, 1 / cells.agg(usual_peak).first()[0]), 1.0)
+        cells = cells.withColumn("rate", F.col("rate") * share)
+        if share * peak > 1:
+            margins = [_within_supply(margin, share * raked) for margin in margins]
+            cells, error = _sweep(cells, margins, 1.0, tolerance, max_sweeps)
+        rate = F.least(F.col("rate"), F.lit(1.0))
+    elif budget is None:
         rate = F.least(F.col("rate") / (peak or 1.0), F.lit(1.0))
     else:
         rate = F.col("rate") * (budget / raked if raked else 1.0)
+    if error > tolerance:
+        log.warning("The target shares are met only to within %.1f%%", 100 * error)
     return Mixture(targets, cells.select("cell", "tokens", rate.alias("rate")), error)
 
 
@@ -162,20 +176,68 @@ def _margin(cells: DataFrame, axis: int, target: Target) -> DataFrame:
     weighted = totals.withColumn("weight", target.weight(F.col("value")[0], F.col("tokens")))
     per_weight = F.try_divide(F.sum("tokens"), F.sum("weight"))
     stored, scale = materialize_measuring(weighted, "margin", per_weight)
-    return stored.select("value", (F.col("weight") * (scale or 0.0)).alias("wanted"))
+    return stored.select("value", "tokens", (F.col("weight") * (scale or 0.0)).alias("wanted"))
+
+
+def _within_supply(margin: DataFrame, budget: float) -> DataFrame:
+    """Scale a margin to ``budget``. What a value lacks goes to the others, by their shares."""
+    tokens, wanted = F.col("tokens"), F.col("wanted")
+    scale, n_scarce = 0.0, -1
+    while True:
+        scarce = wanted * scale > tokens
+        count, supplied, others = margin.agg(
+            F.count_if(scarce), F.sum(F.when(scarce, tokens)), F.sum(F.when(~scarce, wanted))
+        ).first()
+        if count <= n_scarce or not others:
+            break
+        scale, n_scarce = (budget - float(supplied or 0)) / others, count
+    if count:
+        log.warning("Values that are kept whole and still miss their target shares: %d", count)
+    return margin.withColumn("wanted", F.least(wanted * scale, tokens))
+
 
+def _sweep(
+    cells: DataFrame, margins: Sequence[DataFrame], cap: float, tolerance: float, max_sweeps: int
+) -> tuple[DataFrame, float]:
+    """Rake to each margin in turn until settled, and give the last sweep's largest correction."""
+    errors: list[float] = []
+    for axis, margin in islice(cycle(enumerate(margins)), max_sweeps * len(margins)):
+        cells, error = _rake(cells, axis, margin, cap)
+        errors.append(error)
+        if _settled(errors, len(margins), tolerance):
+            break
+    # A step that takes cells across the cap falls short, so the last target may need several.
+    remaining = error = max(errors[-len(margins) :])
+    while cap < inf and remaining > max(tolerance, _ROUNDING):
+        cells, remaining = _rake(cells, len(margins) - 1, margins[-1], cap)
+    return cells, error
 
-def _rake(cells: DataFrame, axis: int, margin: DataFrame) -> tuple[DataFrame, float]:
-    """Scale the cells so that one dimension's shares hold, and give the largest correction."""
+
+def _rake(cells: DataFrame, axis: int, margin: DataFrame, cap: float) -> tuple[DataFrame, float]:
+    """Scale the cells so that one dimension's shares hold, and give the largest correction.
+
+    A rate counts only up to ``cap``, so the cells below it have to make the whole correction.
+    """
     cells = cells.select("cell", "tokens", "rate", _value(axis))
-    present = cells.select("value", F.expr("rate * tokens").alias("present"))
+    rate, tokens, wanted = F.col("rate"), F.col("tokens"), F.sum("wanted")
+    capped = F.sum(F.when(rate >= cap, tokens * cap).otherwise(0.0))
+    free = F.sum(F.when(rate < cap, tokens * rate).otherwise(0.0))
+    # Neither quotient overshoots, and the second is exact unless a cell crosses the cap.
+    partly = F.greatest(
+        F.try_divide(wanted, F.sum(tokens * rate)), F.try_divide(wanted - capped, free)
+    )
+    wholly = F.greatest(F.try_divide(F.lit(cap + _ROUNDING), F.min(rate)), F.lit(1.0))
     factors = (
-        present.unionByName(margin, allowMissingColumns=True)
+        cells.where(tokens > 0)
+        .unionByName(margin.select("value", "wanted"), allowMissingColumns=True)
         .groupBy("value")
-        .agg(F.expr("coalesce(try_divide(sum(wanted), sum(present)), 1D)").alias("factor"))
+        .agg(
+            F.when(wanted >= F.sum(tokens) * cap, wholly).otherwise(partly).alias("factor"),
+            F.abs(F.try_divide(wanted, capped + free) - 1).alias("correction"),
+        )
     )
-    raked = lookup(cells, factors, "value").withColumn("rate", F.expr("rate * factor"))
-    stored, error = materialize_measuring(raked, "cells", F.max(F.abs(F.col("factor") - 1)))
+    raked = lookup(cells, factors, "value").withColumn("rate", F.expr("rate * nvl(factor, 1D)"))
+    stored, error = materialize_measuring(raked, "cells", F.max("correction"))
     return stored, error or 0.0
 
 
