@@ -115,16 +115,32 @@ def test_toxicity_of_held_out_texts_with_exact_evidence(spark):
     for key, vector in zip(texts, model.space.vectors(pa.array(texts.values())).to_pylist()):
         vectors[key] = np.zeros(len(model.space.terms) + 1)
         vectors[key][vector["terms"]] = vector["weights"]
+    by_words = {key: np.zeros(len(model.word_space.words)) for key in texts}
+    for key, vector in zip(texts, model.word_space.vectors(pa.array(texts.values())).to_pylist()):
+        by_words[key][vector["terms"]] = vector["weights"]
     for row in held_out:
-        if not vectors[row.doc_id][:-1].any():
-            assert not row.evidence
-            continue
-        cosines = {key: vectors[key] @ vectors[row.doc_id] for key in model.doc_ids}
+        space = vectors if vectors[row.doc_id][:-1].any() else by_words
+        cosines = {key: space[key] @ space[row.doc_id] for key in model.doc_ids}
         best = sorted(filter(None, cosines.values()), reverse=True)[: model.neighbours]
         assert [each.cosine for each in row.evidence] == pytest.approx(best)
         assert [cosines[each.doc_id] for each in row.evidence] == pytest.approx(best)
 
 
+def test_every_telling_term_counts_and_rarer_insults_are_found_by_all_words(spark):
+    # The numbered insults are made up for the test. Each rare one is in just two examples.
+    dice, lists = random.Random(0), [[f"{each}{n:03}" for n in range(700)] for each in "abcd"]
+    abusive = [" ".join(dice.sample(insults, 700)) for insults in lists * 15]
+    abusive += [f"{letter}orx {letter}{n}" for letter in "fghijklmno" for n in range(2)]
+    texts = [*abusive, *[prose(n, 30) for n in range(100)]]
+    unlabelled = [(-1, " ".join(lists[-1])), (-2, "gorx"), (-3, prose(200, 30))]
+    table = documents(spark, [*enumerate(texts), *unlabelled])
+    known = [(n, int(n < len(abusive))) for n in range(len(texts))]
+    model = fit_toxicity_model(table, labels(spark, known))
+    assert set(model.space.terms.to_pylist()) == set().union(*lists)
+    scored = score_toxicity(table, model).where("doc_id < 0 AND score >= 0.5")
+    assert values(scored, "doc_id") == [-2, -1]
+
+
 @pytest.mark.parametrize(
     ("rows", "marks"), [([], [(1, 1)]), ([(1, "a"), (2, None)], []), ([(1, "a")], [(1, 0)])]
 )

@@ -8,8 +8,12 @@ over the whole corpus.
 
 A block-max index finds each text's exact nearest examples by cosine, which vote with their squared
 cosines, and a logistic fit to leave-one-out votes turns the votes into a probability.
+
+A text without any telling term may still hold abuse that is too rare to be singled out. It is
+compared with all examples by TF-IDF over all their words, and those votes have a fit of their own.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import pairwise
@@ -30,6 +34,7 @@ from tierline.llm.batches import (
     text_slices,
 )
 from tierline.llm.block_max import BlockMaxIndex
+from tierline.llm.full_scan import FullScanIndex
 from tierline.llm.labelled import sample_labelled, sigmoid
 from tierline.llm.words import Words
 from tierline.runtime import map_batches, materialize_measuring
@@ -42,6 +47,7 @@ _SKETCH_HASHES = 4
 # The pooled term levels off at this count, so that no amount of harmless text can drown abuse.
 _POOLED_WORDS = 100
 _VECTOR = "struct<terms: array<int>, weights: array<double>>"
+_WORD_VECTOR = "struct<terms: array<int>, weights: array<float>>"
 _VOTER = "struct<doc_id: bigint, label: int, cosine: double>"
 _VERDICT = f"struct<score: double, evidence: array<{_VOTER}>>"
 # The log-odds of no votes, and the worth of clean and of toxic ones, before any example is seen.
@@ -50,14 +56,13 @@ _UNCALIBRATED = (-1.0, -1.0, 1.0)
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """How a model is fitted. ``examples_per_class`` and ``max_terms`` bound its size.
+    """How a model is fitted. ``examples_per_class`` bounds its size.
 
     A term is used if it is ``min_lift`` times as common in toxic examples as in clean ones, with a
     G-test statistic of at least ``min_significance``.
     """
 
     examples_per_class: int = 10_000
-    max_terms: int = 2_000
     min_lift: float = 10.0
     min_significance: float = 10.83
     neighbours: int = 15
@@ -85,12 +90,34 @@ class TfIdf:
         return pa.StructArray.from_arrays(parts, ["terms", "weights"])
 
 
+@dataclass(frozen=True)
+class WordTfIdf:
+    """Turns texts into unit vectors over whole ``words``."""
+
+    words: pa.Array
+    idf: np.ndarray
+
+    def vectors(self, texts: pa.Array) -> pa.StructArray:
+        """Each text's word numbers, ascending, and their weights."""
+        terms, counts, offsets = _terms(Words.of(texts), self.words, prefix_lengths=()).counts()
+        weights = np.sqrt(counts) * self.idf[terms]
+        owners = np.repeat(np.arange(len(texts)), np.diff(offsets))
+        weights /= np.sqrt(np.bincount(owners, weights**2))[owners]
+        parts = list_array(terms, offsets), list_array(weights.astype(np.float32), offsets)
+        return pa.StructArray.from_arrays(parts, ["terms", "weights"])
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The indexed examples, and the ``calibration`` that turns their votes into log-odds."""
+    """The examples, indexed by telling terms and by all words.
+
+    ``calibration`` turns the votes from the one index, and then from the other, into log-odds.
+    """
 
     space: TfIdf
     index: BlockMaxIndex
+    word_space: WordTfIdf
+    word_index: FullScanIndex
     doc_ids: np.ndarray
     labels: np.ndarray
     neighbours: int
@@ -99,41 +126,58 @@ class ToxicityModel:
     def verdict(self, text: Column) -> Column:
         """A text's ``score`` from 0 to 1, and as ``evidence`` the examples that voted, best first.
 
-        A text without any telling term, such as a null or empty one, has no evidence, and scores
-        about the share of toxic texts among such examples. Equally near examples are taken in the
-        order of the index, which is the same in every run.
+        A text that shares no term or word with any example, such as a null or empty one, has no
+        evidence. Equally near examples are taken in the order of the index, which is the same in
+        every run.
         """
         return map_texts(self._judge, _VERDICT, text)
 
     def _judge(self, texts: pa.Array) -> pa.StructArray:
-        examples, cosines, offsets = self._nearest(self.space.vectors(texts))
-        scores = sigmoid(self._votes(examples, cosines, offsets) @ self.calibration)
+        vectors = self.space.vectors(texts)
+        telling = _has_telling_term(vectors)
+        word_vectors = self.word_space.vectors(texts.filter(~telling))
+        examples, cosines, offsets = self._nearest(vectors, word_vectors)
+        scores = sigmoid(self._votes(examples, cosines, offsets, telling) @ self.calibration)
         voters = self.doc_ids[examples], self.labels[examples], cosines
         evidence = pa.StructArray.from_arrays(voters, ["doc_id", "label", "cosine"])
         parts = pa.array(scores), list_array(evidence, offsets)
         return pa.StructArray.from_arrays(parts, ["score", "evidence"])
 
+    def _search(
+        self, vectors: pa.StructArray, word_vectors: pa.StructArray, count: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        terms, weights, offsets = _vector_parts(vectors)
+        by_words = self.word_index.nearest(*_vector_parts(word_vectors), count)
+        for own, telling in zip(map(slice, offsets, offsets[1:]), _has_telling_term(vectors)):
+            yield self.index.nearest(terms[own], weights[own], count) if telling else next(by_words)
+
     def _nearest(
-        self, vectors: pa.StructArray, are_examples: bool = False
+        self, vectors: pa.StructArray, word_vectors: pa.StructArray, are_examples: bool = False
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The neighbours of all vectors, their cosines and offsets. No example is its own."""
-        terms, offsets = list_parts(vectors.field("terms"))
-        weights, _ = list_parts(vectors.field("weights"))
-        found = [(np.zeros(0, np.int64), np.zeros(0))] * len(offsets)
-        for row in np.flatnonzero(np.diff(offsets) > 1):
-            own = slice(offsets[row], offsets[row + 1])
-            near, cosines = self.index.nearest(terms[own], weights[own], self.neighbours + 1)
+        """The neighbours of all vectors, their cosines and offsets. No example is its own.
+
+        ``word_vectors`` stand in, in order, for the vectors without a telling term.
+        """
+        found = [(np.zeros(0, np.int64), np.zeros(0))]
+        searched = self._search(vectors, word_vectors, self.neighbours + 1)
+        for row, (near, cosines) in enumerate(searched):
             others = np.flatnonzero((near != row) | (not are_examples))[: self.neighbours]
-            found[row] = near[others], cosines[others]
+            found.append((near[others], cosines[others]))
         examples, cosines = map(np.concatenate, zip(*found))
-        return examples, cosines, offsets_of([len(near) for near, _ in found[:-1]])
+        return examples, cosines, offsets_of([len(near) for near, _ in found[1:]])
+
+    def _votes(
+        self, examples: np.ndarray, cosines: np.ndarray, offsets: np.ndarray, telling: np.ndarray
+    ) -> np.ndarray:
+        """Per text and index: 1, and the damped weight of the votes for clean and for toxic.
 
-    def _votes(self, examples: np.ndarray, cosines: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Per text: 1, and the damped weight of the votes for clean and for toxic."""
+        All three are 0 for the index in which the text was not searched.
+        """
         n_texts = len(offsets) - 1
         ballots = 2 * np.repeat(np.arange(n_texts), np.diff(offsets)) + self.labels[examples]
         weight = np.bincount(ballots, cosines**2, 2 * n_texts).reshape(n_texts, 2)
-        return np.column_stack([np.ones(n_texts), np.log1p(weight)])
+        votes = np.column_stack([np.ones(n_texts), np.log1p(weight)])
+        return np.hstack([votes * telling[:, None], votes * ~telling[:, None]])
 
 
 def fit_toxicity_model(
@@ -141,16 +185,18 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Index a bounded sample of the documents that ``labels`` (``doc_id``, ``label``) marks.
 
-    Without examples of both classes no term is telling, and every text gets the same score, which
-    is below one half unless all examples are toxic.
+    Without examples of both classes no term is telling, and every text is searched by its words.
     """
     sample = sample_labelled(documents, labels, settings.examples_per_class)
     examples, class_sizes = _without_near_copies(sample.rows)
-    terms = _telling_terms(examples, class_sizes, settings)
-    space = TfIdf(terms, _inverse_document_frequencies(documents, terms))
-
-    vector = map_texts(space.vectors, _VECTOR, F.col("text")).alias("vector")
-    table = examples.select("doc_id", "label", F.xxhash64("doc_id").alias("draw"), vector).toArrow()
+    space, word_space = _spaces(documents, _vocabulary(examples, class_sizes, settings))
+
+    table = examples.select(
+        *("doc_id", "label"),
+        F.xxhash64("doc_id").alias("draw"),
+        map_texts(space.vectors, _VECTOR, F.col("text")).alias("vector"),
+        map_texts(word_space.vectors, _WORD_VECTOR, F.col("text")).alias("words"),
+    ).toArrow()
     # Examples with the same strongest term become neighbours, which keeps block maxima tight.
     strongest = [
         max(zip(each["weights"], each["terms"][:-1]), default=(0, -1))[1]
@@ -158,12 +204,15 @@ def fit_toxicity_model(
     ]
     table = table.take(np.lexsort((table["draw"].to_numpy(), strongest)))
     vectors, marks = table["vector"].combine_chunks(), table["label"].to_numpy()
-    numbers, offsets = list_parts(vectors.field("terms"))
-    index = BlockMaxIndex(numbers, list_parts(vectors.field("weights"))[0], offsets, len(terms))
-
-    ids = table["doc_id"].to_numpy()
-    model = ToxicityModel(space, index, ids, marks, settings.neighbours, np.array(_UNCALIBRATED))
-    votes = model._votes(*model._nearest(vectors, are_examples=True))
+    word_vectors, ids = table["words"].combine_chunks(), table["doc_id"].to_numpy()
+    index = BlockMaxIndex(*_vector_parts(vectors), len(space.terms))
+    word_index = FullScanIndex(*_vector_parts(word_vectors), len(word_space.words))
+
+    indexes, prior = (space, index, word_space, word_index), np.tile(_UNCALIBRATED, 2)
+    model = ToxicityModel(*indexes, ids, marks, settings.neighbours, prior)
+    telling = _has_telling_term(vectors)
+    found = model._nearest(vectors, word_vectors.filter(~telling), are_examples=True)
+    votes = model._votes(*found, telling)
     fitted = _fit_logistic(votes, marks, sample.weights(marks), prior=model.calibration)
     return replace(model, calibration=fitted)
 
@@ -185,14 +234,27 @@ def drop_toxic(
     return documents.where(model.verdict(F.col("text"))["score"] < threshold)
 
 
-def _terms(words: Words, vocabulary: pa.Array | None = None) -> Words:
+def _vector_parts(vectors: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    terms, offsets = list_parts(vectors.field("terms"))
+    return terms, list_parts(vectors.field("weights"))[0], offsets
+
+
+def _has_telling_term(vectors: pa.StructArray) -> np.ndarray:
+    return pc.list_value_length(vectors.field("terms")).to_numpy() > 1
+
+
+def _terms(
+    words: Words,
+    vocabulary: pa.Array | None = None,
+    prefix_lengths: tuple[int, ...] = _PREFIX_LENGTHS,
+) -> Words:
     """The normalized words and their beginnings; with a ``vocabulary``, only those in it."""
     words = words.normalized()
     spelled = words.distinct.cast(pa.string())
     lengths = pc.utf8_length(spelled).to_numpy()
     sources = [np.flatnonzero(lengths <= _LONGEST_TERM)]
     terms = [spelled.take(sources[0])]
-    for length in _PREFIX_LENGTHS:
+    for length in prefix_lengths:
         sources.append(np.flatnonzero(lengths > length))
         beginnings = pc.utf8_slice_codeunits(spelled.take(sources[-1]), 0, length)
         terms.append(pc.binary_join_element_wise(beginnings, "*", ""))
@@ -232,10 +294,9 @@ def _least_trigram_hashes(texts: pa.Array) -> pa.ListArray:
     return pa.array(sketches, pa.list_(pa.int64()))
 
 
-def _telling_terms(examples: DataFrame, sizes: list[int], settings: ToxicitySettings) -> pa.Array:
+def _vocabulary(examples: DataFrame, sizes: list[int], settings: ToxicitySettings) -> pa.Table:
+    """Every ``term`` of the examples that is ``telling`` or a ``whole`` word, the best first."""
     n_clean, n_toxic = sizes
-    if not n_clean or not n_toxic:
-        return pa.array([], pa.string())
 
     def entropy(*counts: Column) -> Column:
         def x_log_x(count: Column) -> Column:
@@ -246,16 +307,25 @@ def _telling_terms(examples: DataFrame, sizes: list[int], settings: ToxicitySett
     clean, toxic = F.col("clean"), F.col("toxic")
     remaining = entropy(clean, toxic) + entropy(n_clean - clean, n_toxic - toxic)
     significance = 2 * (entropy(F.lit(n_clean), F.lit(n_toxic)) - remaining)
-    chosen = (
+    lifted = toxic * n_clean >= settings.min_lift * clean * n_toxic
+    telling = F.lit(all(sizes)) & lifted & (significance >= settings.min_significance)
+    return (
         map_batches(examples, _count_by_class, "term string, clean bigint, toxic bigint")
         .groupBy("term")
         .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-        .where(toxic / n_toxic >= settings.min_lift * clean / n_clean)
-        .where(significance >= settings.min_significance)
-        .orderBy(significance.desc(), "term")
-        .take(settings.max_terms)
+        .select("term", significance.alias("significance"), telling.alias("telling"))
+        .withColumn("whole", ~F.col("term").endswith("*"))
+        .where("telling OR whole")
+        .toArrow()
+        .sort_by([("significance", "descending"), ("term", "ascending")])
     )
-    return pa.array([row["term"] for row in chosen], pa.string())
+
+
+def _spaces(documents: DataFrame, vocabulary: pa.Table) -> tuple[TfIdf, WordTfIdf]:
+    terms = vocabulary["term"].combine_chunks()
+    idf = _inverse_document_frequencies(documents, terms)
+    telling, whole = (np.flatnonzero(vocabulary[name].to_numpy()) for name in ("telling", "whole"))
+    return TfIdf(terms.take(telling), idf[telling]), WordTfIdf(terms.take(whole), idf[whole])
 
 
 def _count_by_class(batches: Batches) -> Batches:
@@ -271,8 +341,8 @@ def _inverse_document_frequencies(documents: DataFrame, terms: pa.Array) -> np.n
     count = partial(_count_holders, terms)
     counts = map_batches(id_and_text(documents).select("text"), count, "term bigint, texts bigint")
     holders = np.zeros(len(terms) + 1)
-    for term, texts in counts.groupBy("term").sum("texts").collect():
-        holders[term] = texts
+    totals = counts.groupBy("term").agg(F.sum("texts").alias("texts")).toArrow()
+    holders[totals["term"].to_numpy()] = totals["texts"].to_numpy()
     return 1 + np.log((1 + holders[-1]) / (1 + holders[:-1]))
 
 
