@@ -82,6 +82,17 @@ def test_the_corpus_labels_its_own_formats(spark):
     assert by_key(safe, "doc_id", "text") == expected
 
 
+@pytest.mark.parametrize("length", [12, 400])
+def test_short_and_long_formats_are_learnt_and_redacted(spark, length):
+    # The keys are made up for the test.
+    dice, alphabet = random.Random(length), string.ascii_uppercase + string.digits
+    keys = ["zzk_" + "".join(dice.choices(alphabet, k=length - 4)) for _ in range(400)]
+    assigned = [(n, f"secret: {key}") for n, key in enumerate(keys[1:], start=1)]
+    table = documents(spark, [(0, f"{keys[0]} leaked unexpectedly"), *assigned])
+    safe = table.withColumn("text", fit_secret_scanner(table).redacted(F.col("text")))
+    assert by_key(safe, "doc_id", "text")[0] == "[REDACTED] leaked unexpectedly"
+
+
 def test_a_placeholder_is_reported_but_scores_far_below_a_key(spark):
     rows = [(1, f"token = {credentials(5, 1)[0][1]}"), (2, "token = put-your-token-here")]
     table = documents(spark, rows)

@@ -10,7 +10,9 @@ The rules' own finds are always reported, and their scores tell keys from placeh
 import re
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from functools import cache
 from typing import NamedTuple
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +26,9 @@ from tierline.runtime import map_batches
 
 PLACEHOLDER = "[REDACTED]"
 LEARNED = "format"
-LONGEST_EXAMPLE = 128
 
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_-][A-Za-z0-9+/_.-]{14,}[A-Za-z0-9+/_-]={0,2}")
+# A run of this length is a candidate even if all labelled credentials are longer.
+_LONG_RUN = 16
 _SPANS = "array<struct<kind: string, start: bigint, end: bigint, format: string, bits: double>>"
 _SPAN_TYPE = pa.struct(
     {
@@ -83,11 +85,15 @@ class Span(NamedTuple):
 
 @dataclass(frozen=True)
 class SecretScanner:
-    """The inferred ``formats``, and the log2 chances of character pairs in ``ordinary`` text."""
+    """The inferred ``formats``, and the log2 chances of character pairs in ``ordinary`` text.
+
+    Runs of at least ``min_length`` credential characters are candidates.
+    """
 
     formats: Mapping[str, Automaton]
     ordinary: np.ndarray
     min_bits: float
+    min_length: int = _LONG_RUN
 
     def spans(self, text: Column) -> Column:
         """A text's secrets as ``Span`` records, by start and then in the order of the rules.
@@ -115,7 +121,8 @@ class SecretScanner:
             return [spans for _, spans in _apply_rules(texts)]
         found = []
         for text, spans in _apply_rules(texts):
-            guesses = [Span(LEARNED, *run.span()) for run in _candidates(text, spans)]
+            runs = _candidates(text, spans, self.min_length)
+            guesses = [Span(LEARNED, *run.span()) for run in runs]
             scored = [self._scored(span, text) for span in (*spans, *guesses)]
             kept = [span for span in scored if span.kind != LEARNED or span.bits >= self.min_bits]
             found.append(sorted(kept, key=lambda span: span.start))
@@ -148,23 +155,32 @@ def fit_secret_scanner(
     credentials: DataFrame | None = None,
     examples_per_kind: int = 1_000,
     min_bits: float = 20.0,
+    characters_per_kind: int = 128_000,
 ) -> SecretScanner:
     """Infer a format for each ``kind`` of ``secret``, and what is ordinary in all ``documents``.
 
     Without ``credentials``, the rules label the corpus' own. A format is learnt from at most
-    ``examples_per_kind`` distinct secrets, one from each slot of a hash table. Null and empty ones,
-    and those of over ``LONGEST_EXAMPLE`` characters, are not learnt from. Without any, only the
-    rules apply.
+    ``examples_per_kind`` distinct secrets of any length, one from each slot of a hash table, which
+    are drawn until they have ``characters_per_kind`` characters. One that alone has more gives that
+    many. Null and empty ones are not learnt from. Without any, only the rules apply.
+
+    Candidates may be as short as the shortest labelled secret, whether or not it was drawn.
     """
     labelled = rule_matches(documents) if credentials is None else credentials
-    usable = F.col("kind").isNotNull() & F.length("secret").between(1, LONGEST_EXAMPLE)
+    usable = F.col("kind").isNotNull() & (F.length("secret") > 0)
     draw = F.xxhash64("secret")
     slots = labelled.where(usable).groupBy("kind", F.pmod(draw, examples_per_kind))
+    drawn = F.min_by(F.substring("secret", 1, characters_per_kind), draw).alias("secret")
     examples: dict[str, list[str]] = {}
-    for row in slots.agg(F.min_by("secret", draw).alias("secret")).collect():
+    min_length = _LONG_RUN
+    for row in slots.agg(drawn, F.min(F.length("secret")).alias("shortest")).collect():
         examples.setdefault(row["kind"], []).append(row["secret"])
-    formats = {kind: infer_automaton(secrets) for kind, secrets in examples.items()}
-    return SecretScanner(formats, _ordinary_text(documents), min_bits)
+        min_length = min(min_length, row["shortest"])
+    formats = {
+        kind: infer_automaton(_sample(secrets, characters_per_kind))
+        for kind, secrets in examples.items()
+    }
+    return SecretScanner(formats, _ordinary_text(documents, min_length), min_bits, min_length)
 
 
 def scan_secrets(documents: DataFrame, scanner: SecretScanner) -> DataFrame:
@@ -176,6 +192,15 @@ def scan_secrets(documents: DataFrame, scanner: SecretScanner) -> DataFrame:
     return id_and_text(documents).select("doc_id", scanner.spans(F.col("text")).alias("spans"))
 
 
+def _sample(secrets: list[str], characters: int) -> Iterator[str]:
+    """Secrets until they have so many characters. Long ones tend to come last, to leave room."""
+    for secret in sorted(secrets, key=lambda each: (len(each) * crc32(each.encode()), each)):
+        if characters <= 0:
+            return
+        characters -= len(secret)
+        yield secret
+
+
 def _apply_rules(texts: pa.Array) -> Iterator[tuple[str, list[Span]]]:
     """Each text with the spans of all rules, by start."""
     hints = zip(*[pc.match_substring_regex(texts, rule.hint).to_pylist() for rule in RULES])
@@ -190,30 +215,38 @@ def _apply_rules(texts: pa.Array) -> Iterator[tuple[str, list[Span]]]:
         yield text, sorted(spans, key=lambda span: span.start)
 
 
-def _candidates(text: str, spans: list[Span]) -> Iterator[re.Match]:
+def _candidates(text: str, spans: list[Span], min_length: int) -> Iterator[re.Match]:
     """The long runs of credential characters that do not lie within one of the sorted ``spans``."""
     passed = covered_to = 0
-    for candidate in _CANDIDATE.finditer(text):
+    for candidate in _run_pattern(min_length).finditer(text):
         while passed < len(spans) and spans[passed].start <= candidate.start():
             covered_to = max(covered_to, spans[passed].end)
             passed += 1
-        if candidate.end() > covered_to:
+        if candidate.end() > covered_to and len(candidate[0]) >= min_length:
             yield candidate
 
 
+@cache
+def _run_pattern(min_length: int) -> re.Pattern:
+    """A run with its padding and without dots at its ends. The lookahead skips short ones early."""
+    long_enough = f"(?=[A-Za-z0-9+/_.=-]{{{min_length - 1}}})"
+    return re.compile(f"[A-Za-z0-9+/_-]{long_enough}(?:[A-Za-z0-9+/_.-]*[A-Za-z0-9+/_-])?={{0,2}}")
+
+
 def _character_pairs(run: str) -> np.ndarray:
     """A number for each pair of neighbours in an ASCII string, with a space before and after it."""
     codes = np.frombuffer(f" {run} ".encode(), np.uint8).astype(np.int64)
     return codes[:-1] * _ASCII + codes[1:]
 
 
-def _ordinary_text(documents: DataFrame) -> np.ndarray:
+def _ordinary_text(documents: DataFrame, min_length: int) -> np.ndarray:
     """The log2 chance of each character after each other, over all candidates of the corpus."""
 
     def count(batches: Batches) -> Batches:
         counts = np.zeros(_ASCII**2, np.int64)
         for batch in text_slices(batches):
-            runs = [run[0] for each in _apply_rules(batch["text"]) for run in _candidates(*each)]
+            ruled = _apply_rules(batch["text"])
+            runs = [run[0] for each in ruled for run in _candidates(*each, min_length)]
             if runs:
                 counts += np.bincount(_character_pairs(" ".join(runs)), minlength=len(counts))
         yield pa.record_batch({"pair": np.flatnonzero(counts), "times": counts[counts > 0]})
