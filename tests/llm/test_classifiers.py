@@ -6,12 +6,14 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_ROWS, documents, labels, prose
 from tests.support import by_key, values
 from tierline.llm.batches import offsets_of
 from tierline.llm.block_max import BlockMaxIndex
+from tierline.llm.full_scan import FullScanIndex
 from tierline.llm.labelled import sample_labelled
 from tierline.llm.quality import (
     FactorisationMachine,
@@ -91,6 +93,31 @@ def test_the_block_max_index_is_exact_also_on_ties(block_size):
         assert found.tolist() == best and scores.tolist() == products[best].tolist()
 
 
+@pytest.mark.parametrize("n_pieces", [1, 7])
+def test_the_full_scan_is_exact_however_its_postings_are_cut(n_pieces):
+    dice = np.random.default_rng(n_pieces)
+    vectors = dice.integers(1, 4, (500, 60)) * (dice.random((500, 60)) < np.arange(60) / 400) / 4
+    postings = np.array_split(dice.permutation(np.argwhere(vectors)), n_pieces)
+    pieces = [(*piece.T, vectors[tuple(piece.T)]) for piece in postings]
+    index = FullScanIndex(lambda: iter(pieces), *vectors.shape)
+    rows, terms = np.nonzero(vectors)
+    offsets = offsets_of(np.count_nonzero(vectors, axis=1))
+    searched = index.nearest(terms, vectors[rows, terms], offsets, 7)
+    for products, (found, scores) in zip(vectors @ vectors.T, searched, strict=True):
+        best = [n for n in np.argsort(-products, kind="stable")[:7] if products[n] > 0]
+        assert found.tolist() == best and scores.tolist() == products[best].tolist()
+
+
+def test_a_fitted_toxicity_model_does_not_carry_the_words_of_each_example(spark):
+    # The numbered words are made up for the test.
+    dice, words = random.Random(0), [f"w{n}" for n in range(2000)]
+    table = documents(spark, [(n, " ".join(dice.sample(words, 1000))) for n in range(300)])
+    model = fit_toxicity_model(table, labels(spark, [(n, n % 2) for n in range(300)]))
+    assert len(cloudpickle.dumps(model)) < 200_000
+    nearest = score_toxicity(table, model).withColumn("nearest", F.col("evidence")[0]["doc_id"])
+    assert by_key(nearest, "doc_id", "nearest") == {n: n for n in range(300)}
+
+
 def test_toxicity_of_held_out_texts_with_exact_evidence(spark):
     dice, copied = random.Random(0), prose(999, 60) + " quorx vindle grobber skwibo"
     rows = [(100 + n, prose(n, 20 + n % 200)) for n in range(400)]

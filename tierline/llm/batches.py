@@ -8,7 +8,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierline.runtime import ship_package
+from tierline.functions.packed import pack, unpack
+from tierline.runtime import map_batches, ship_package
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -16,6 +17,27 @@ SLICE_BYTES = 4 << 20
 SLICE_ROWS = 4096
 
 
+class SharedRows:
+    """A table of bounded size that any task of the application can read, as Arrow batches.
+
+    It is broadcast in compressed pieces, one after another, and so is never collected whole.
+    """
+
+    def __init__(self, rows: DataFrame) -> None:
+        def cut(batches: Batches) -> Batches:
+            for batch in filter(len, batches):
+                for piece in slices(np.full(len(batch), batch.nbytes // len(batch))):
+                    yield pa.record_batch({"piece": [pack(batch[piece])]})
+            _release_memory()
+
+        pieces = map_batches(rows, cut, "piece binary").toLocalIterator()
+        self._pieces = [rows.sparkSession.sparkContext.broadcast(row.piece) for row in pieces]
+
+    def __iter__(self) -> Batches:
+        for piece in self._pieces:
+            yield from unpack(piece.value).to_batches()
+
+
 def text_or_empty(name: str = "text") -> Column:
     """The text column ``name``, with null read as the empty text."""
     return F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name)

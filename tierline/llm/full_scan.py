@@ -4,34 +4,45 @@ Every example is scored. The terms that many examples hold form a dense matrix,
 with many queries at once; the other terms have posting lists.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 
 from tierline.llm.batches import offsets_of, ranges
 
+# For each weight of some vectors: the number of its example, that of its term, and the weight.
+Postings = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 _COMMON_SHARE = 1 / 16
 _QUERIES_AT_ONCE = 128
 
 
 class FullScanIndex:
-    """An index of vectors with positive ``weights``, given as runs of ``terms`` between offsets."""
+    """An index of ``size`` vectors with positive weights.
+
+    ``pieces`` gives their postings in any order. It is read twice, so that building the index takes
+    no more room than the index and one piece.
+    """
 
-    def __init__(
-        self, terms: np.ndarray, weights: np.ndarray, offsets: np.ndarray, n_terms: int
-    ) -> None:
-        size = len(offsets) - 1
-        examples = np.repeat(np.arange(size, dtype=np.min_scalar_type(size)), np.diff(offsets))
-        holders = np.bincount(terms, minlength=n_terms)
+    def __init__(self, pieces: Callable[[], Iterator[Postings]], size: int, n_terms: int) -> None:
+        holders = np.zeros(n_terms, np.int64)
+        for _, terms, _ in pieces():
+            holders += np.bincount(terms, minlength=n_terms)
         common = holders > _COMMON_SHARE * size
         self._columns = np.where(common, np.cumsum(common) - 1, -1).astype(np.int32)
         self._matrix = np.zeros((size, np.count_nonzero(common)), np.float32)
-        dense = common[terms]
-        self._matrix[examples[dense], self._columns[terms[dense]]] = weights[dense]
-        order = np.argsort(terms[~dense], kind="stable")
-        self._examples = examples[~dense][order]
-        self._weights = weights[~dense].astype(np.float32, copy=False)[order]
         self._starts = offsets_of(np.where(common, 0, holders))
+        self._examples = np.zeros(self._starts[-1], np.min_scalar_type(size))
+        self._weights = np.zeros(self._starts[-1], np.float32)
+        free = self._starts[:-1].copy()
+        for examples, terms, weights in pieces():
+            dense = common[terms]
+            self._matrix[examples[dense], self._columns[terms[dense]]] = weights[dense]
+            rare = np.flatnonzero(~dense)[np.argsort(terms[~dense])]
+            held, lengths = np.unique(terms[rare], return_counts=True)
+            places = ranges(free[held], lengths)
+            self._examples[places], self._weights[places] = examples[rare], weights[rare]
+            free[held] += lengths
 
     def nearest(
         self, terms: np.ndarray, weights: np.ndarray, offsets: np.ndarray, count: int
