@@ -121,6 +121,28 @@ def test_a_small_batch_touches_little_of_a_long_history(spark, warehouse, feed):
     assert by_key(log, "order_date", "row.revenue") == {days[1]: None, days[2]: 35}
 
 
+def test_the_revenue_state_stays_small_for_dense_and_sparse_ids(spark, warehouse, feed):
+    buyers = table(spark, "shop_customers", [customer(1)])
+    deliver = partial(feed, "orders_raw", partial(revenue.maintain_revenue, clean_customers=buyers))
+    (state,) = deliver([order(number, 1, "1") for number in range(20_000)]).stateOperators
+    assert 0 < state.customMetrics["rocksdbTotalBytesWritten"] < 20 * 20_000
+    (state,) = deliver([order(number << 40, 1, "1") for number in range(1, 6001)]).stateOperators
+    assert state.numRowsTotal < 5000
+    mart = warehouse.read(tables.DAILY_CITY_REVENUE)
+    assert values(mart, "revenue", "order_count") == [(26_000, 26_000)]
+
+
+def test_the_revenue_stream_keeps_large_values_and_breaks_ties_by_content(spark, warehouse, feed):
+    buyer, most, old_day = 2**62 + 1, "9999999999.99", date(1960, 1, 1)
+    buyers = table(spark, "shop_customers", [customer(buyer)])
+    deliver = partial(feed, "orders_raw", partial(revenue.maintain_revenue, clean_customers=buyers))
+    version = partial(order, order_date=old_day)
+    deliver([version(0, buyer, product_name=None), version(1, None), version(None, buyer, "1")])
+    deliver([version(0, buyer, most, product_name="é"), version(0, buyer, "8", product_name="z")])
+    mart = warehouse.read(tables.DAILY_CITY_REVENUE)
+    assert values(mart) == [(old_day, "Chennai", money(most) + 1, 1)]
+
+
 def test_a_backfill_leaves_the_callers_settings_alone(spark, warehouse, tmp_path):
     caller, widths = spark.newSession(), []
     caller.conf.set("spark.sql.shuffle.partitions", 500)

@@ -1,16 +1,21 @@
 """Keeps revenue per day and city current from a stream of order versions."""
 
+import warnings
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
-from tierline.functions.ordering import sortable_text
+from tierline.functions.packed import pack, unpack
+from tierline.functions.totals import sum_counts, sum_money
 from tierline.operators import cleansing, marts
 from tierline.operators.versions import STAMP
 from tierline.runtime import cached, map_batches
@@ -23,8 +28,11 @@ from tierline.streaming.runner import StreamRun
 _MART_KEY = ("order_date", "city")
 _MART_SCHEMA = "order_date date, city string, revenue decimal(22,2), order_count bigint"
 _POSTED = ("order_id", "customer_id", "quantity", "amount", "order_date")
-# One entry of the state holds the orders whose ids differ only in this many low bits.
+# Orders whose ids differ only in this many low bits share a block, which is one entry of the state.
 _BLOCK_BITS = 10
+# Each block costs a call into Python, so their number is bounded, however sparse the ids are.
+_BLOCKS = 4093
+_ROWS_PACKED_AT_ONCE = 500_000
 
 
 def maintain_revenue(
@@ -32,7 +40,7 @@ def maintain_revenue(
 ) -> StreamingQuery:
     """Count each order's winning version, taking back what it supersedes.
 
-    A batch reads only the state around its own orders and the days of the mart that they move.
+    A batch reads only the state blocks of its own orders and the days of the mart that they move.
     ``clean_customers`` must stay as it is for the life of the checkpoint.
     """
     mart_schema = StructType.fromDDL(_MART_SCHEMA)
@@ -59,61 +67,96 @@ def _on_the_days_of(postings: DataFrame) -> Column:
 def _changes_of_lead(versions: DataFrame) -> DataFrame:
     """Each version that takes its order's lead, with ``sign`` 1, and the displaced one, with -1.
 
-    A version travels as one text that sorts as the version does, so the state only compares texts.
+    Versions are shuffled and kept as compressed columns, block by block. Times, dates and amounts
+    travel as whole numbers, which sort alike and pass through pandas unchanged.
     """
     versions = cleansing.essentials(versions)
-    ranked = versions.select(STAMP, *versions.drop(STAMP, "order_id").columns).schema
-    texts = versions.select(
-        F.shiftright("order_id", _BLOCK_BITS).cast("string").alias("block"),
-        F.concat_ws("", "order_id").alias("order"),
-        F.concat_ws(" ", sortable_text(ranked), F.to_json(F.struct(*_POSTED))).alias("version"),
+    money = versions.schema["amount"].dataType
+    numbers = {
+        STAMP: F.unix_micros(STAMP),
+        "quantity": F.col("quantity").cast("bigint"),
+        "amount": (F.col("amount") * 10**money.scale).cast("bigint"),
+        "order_date": F.unix_date("order_date").cast("bigint"),
+    }
+    ranked = versions.withColumns(numbers).select(
+        F.pmod(F.shiftright("order_id", _BLOCK_BITS), _BLOCKS).cast("int").alias("block"),
+        *("order_id", STAMP, *versions.drop("order_id", STAMP).columns),
     )
     changes = (
-        map_batches(texts, _drop_beaten, "block string, order string, version string")
+        map_batches(ranked.fillna({"block": -1}), _pack_blocks, "block int, versions binary")
         .groupBy("block")
         .applyInPandasWithState(
             _follow_leaders,
-            "version string, sign bigint",
-            "orders array<string>, versions array<string>",
+            ", ".join(f"{name} bigint" for name in (*_POSTED, "sign")),
+            "leaders binary",
             "update",
             GroupStateTimeout.NoTimeout,
         )
     )
-    posted = _parsed(F.col("version"), versions.select(*_POSTED).schema)
-    return changes.select(posted.alias("posted"), "sign").select("posted.*", "sign")
+    amount = (F.col("amount") * F.expr(f"1E-{money.scale}BD")).cast(money)
+    order_date = F.date_from_unix_date(F.col("order_date").cast("int"))
+    return changes.withColumns({"amount": amount, "order_date": order_date})
 
 
-def _parsed(version: Column, schema: StructType) -> Column:
-    return F.from_json(F.substring_index(version, " ", -1), schema)
+def _pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pack the rows by block. Beaten versions stay behind, so a hot id is not shuffled in bulk."""
+    for rows in _gathered(batches):
+        leaders = rows.take(_leading(rows))
+        ends, versions = _run_ends(leaders["block"]), leaders.drop_columns("block")
+        packed = [pack(versions[start:stop]) for start, stop in pairwise([0, *(ends + 1)])]
+        yield pa.record_batch({"block": leaders["block"].to_numpy()[ends], "versions": packed})
 
 
-def _drop_beaten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep one version per order and batch of rows, so that a hot id is not shuffled in bulk."""
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows in tables of bounded size, none of them empty."""
+    waiting, size = [], 0
     for batch in batches:
-        orders = pa.Table.from_batches([batch]).group_by(["block", "order"], use_threads=False)
-        leaders = orders.aggregate([("version", "max")]).rename_columns(batch.schema.names)
-        yield from leaders.to_batches()
+        waiting.append(batch)
+        size += len(batch)
+        if size >= _ROWS_PACKED_AT_ONCE:
+            yield pa.Table.from_batches(waiting).combine_chunks()
+            waiting, size = [], 0
+    if size:
+        yield pa.Table.from_batches(waiting).combine_chunks()
+
+
+def _leading(versions: pa.Table) -> np.ndarray:
+    """Where each order's greatest row is, by all columns with null least. Of equals, the last."""
+    keys = [(name, "ascending") for name in versions.column_names]
+    ranking = pc.sort_indices(versions, sort_keys=keys, null_placement="at_start")
+    return ranking.to_numpy()[_run_ends(versions["order_id"].take(ranking))].astype(np.int64)
+
+
+def _run_ends(numbers: pa.ChunkedArray) -> np.ndarray:
+    """The last position of each run of equal numbers, null being equal to null."""
+    filled, missing = numbers.fill_null(0).to_numpy(), numbers.is_null().to_numpy()
+    differs = (filled[:-1] != filled[1:]) | (missing[:-1] != missing[1:])
+    return np.flatnonzero(np.append(differs, True))
 
 
 def _follow_leaders(
     _block: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    leaders = dict(zip(*state.get, strict=True)) if state.exists else {}
-    before = set(leaders.values())
-    for rows in arrivals:
-        # Of the sorted versions of one order, the last stays in the dictionary.
-        leaders = dict(sorted([*leaders.items(), *zip(rows["order"], rows["version"])]))
-    state.update((list(leaders), list(leaders.values())))
-    moves = [(version, -1 if version in before else 1) for version in before ^ {*leaders.values()}]
-    if moves:
-        yield pd.DataFrame(moves, columns=["version", "sign"])
+    # Spark pads the output with untyped rows, about which pandas would warn for every batch.
+    warnings.filterwarnings("ignore", "The behavior of DataFrame concatenation", FutureWarning)
+    arrived = [unpack(versions) for rows in arrivals for versions in rows["versions"]]
+    standing = [unpack(state.get[0])] if state.exists else []
+    # The standing leaders come last, so that a repeated version does not displace itself.
+    rivals = pa.concat_tables([*arrived, *standing]).combine_chunks()
+    leading = _leading(rivals)
+    signs = np.bincount(leading, minlength=len(rivals))
+    signs[sum(map(len, arrived)) :] -= 1
+    if signs.any():
+        state.update((pack(rivals.take(leading)),))
+        moves = rivals.select(_POSTED).append_column("sign", pa.array(signs)).filter(signs != 0)
+        yield moves.to_pandas(types_mapper=lambda _: pd.Int64Dtype(), use_threads=False)
 
 
 def _postings(changes: DataFrame, customers: DataFrame) -> DataFrame:
-    """What each valid new leader adds to its group, and each valid displaced version takes back."""
+    """What the valid new leaders add to each group, less what valid displaced ones take back."""
     sound = changes.where(cleansing.is_sound_order())
-    return lookup(sound, customers.select("customer_id", "city"), "customer_id", "inner").select(
-        *_MART_KEY,
-        (F.col("sign") * F.col("amount")).alias("revenue"),
-        F.when(F.isnotnull("order_id"), F.col("sign")).alias("order_count"),
+    placed = lookup(sound, customers.select("customer_id", "city"), "customer_id", "inner")
+    return placed.groupBy(*_MART_KEY).agg(
+        sum_money(F.col("sign") * F.col("amount")).alias("revenue"),
+        sum_counts(F.when(F.isnotnull("order_id"), F.col("sign"))).alias("order_count"),
     )
