@@ -50,7 +50,7 @@ def test_secret_spans_are_listed_counted_and_digested(spark, tmp_path):
     # The token is made up for the test.
     table = documents(spark, [(1, "token: 0123456789abcdef"), (2, None)])
     with_all_columns(table).write.parquet(str(tmp_path / "documents.parquet"))
-    spans = "assign:7:23,hex:7:23"
+    spans = "assign:0:23,hex:7:23"
     scanned = jobs.secret_spans(spark, str(tmp_path))
     assert values(scanned.where("top_bits IS NOT NULL"), "doc_id") == [1]
     assert values(scanned.drop("top_bits")) == [
@@ -59,6 +59,16 @@ def test_secret_spans_are_listed_counted_and_digested(spark, tmp_path):
     ]
 
 
+def test_secrets_are_listed_as_whole_matches_by_their_start(spark, tmp_path):
+    # The keys are made up for the test. The first one ends in the name of the assignment.
+    table = documents(spark, [(1, f"😀 AKIA{'Z' * 14}TOKEN = 'AKIA{'0' * 16}'")])
+    with_all_columns(table).write.parquet(str(tmp_path / "documents.parquet"))
+    spans = "access:2:25,assign:20:49,access:29:49,hex:33:49"
+    assert values(jobs.secret_spans(spark, str(tmp_path)).drop("top_bits")) == [
+        (1, 1, 2, 1, hashlib.sha256(spans.encode()).hexdigest(), spans, 0)
+    ]
+
+
 @pytest.mark.parametrize(
     ("scores", "label"), [(jobs.quality_scores, "quality"), (jobs.toxicity_scores, "toxic")]
 )

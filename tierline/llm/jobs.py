@@ -25,12 +25,20 @@ MIXTURE_SHARE = 0.5
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of the rules' own."""
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of the rules' own.
+
+    Each is listed as its rule's whole match, so an assignment starts at its name.
+    """
     documents = read_corpus(spark, data_dir, "documents")
+    kinds = F.lit([*[rule.kind for rule in RULES], LEARNED])
+
+    def entry(span: Column) -> Column:
+        start = span.start - span.lead
+        written = F.concat_ws(":", span.kind, start, span.end).alias("written")
+        return F.struct(start, F.array_position(kinds, span.kind), written)
 
     def listed(spans: Column) -> Column:
-        written = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
-        return F.array_join(written, ",")
+        return F.array_join(F.sort_array(F.transform(spans, entry))["written"], ",")
 
     def count(kind: str) -> Column:
         spans = F.filter("spans", lambda span: span.kind == kind)

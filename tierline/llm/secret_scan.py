@@ -29,7 +29,10 @@ LEARNED = "format"
 
 # A run of this length is a candidate even if all labelled credentials are longer.
 _LONG_RUN = 16
-_SPANS = "array<struct<kind: string, start: bigint, end: bigint, format: string, bits: double>>"
+_SPANS = (
+    "array<struct<kind: string, start: bigint, end: bigint, format: string, bits: double, "
+    "lead: bigint>>"
+)
 _SPAN_TYPE = pa.struct(
     {
         "kind": pa.string(),
@@ -37,6 +40,7 @@ _SPAN_TYPE = pa.struct(
         "end": pa.int64(),
         "format": pa.string(),
         "bits": pa.float64(),
+        "lead": pa.int64(),
     }
 )
 _ASCII = 128
@@ -73,7 +77,8 @@ class Span(NamedTuple):
     """A secret from the code point ``start`` up to ``end``.
 
     Its ``kind`` is the rule that found it, or ``format`` if none did. ``format`` is the likeliest
-    format, which explains it better than ordinary text does by so many ``bits``.
+    format, which explains it better than ordinary text does by so many ``bits``. The rule's whole
+    match starts ``lead`` code points earlier, with the name that the secret is assigned to.
     """
 
     kind: str
@@ -81,6 +86,7 @@ class Span(NamedTuple):
     end: int
     format: str | None = None
     bits: float | None = None
+    lead: int = 0
 
 
 @dataclass(frozen=True)
@@ -206,7 +212,7 @@ def _apply_rules(texts: pa.Array) -> Iterator[tuple[str, list[Span]]]:
     hints = zip(*[pc.match_substring_regex(texts, rule.hint).to_pylist() for rule in RULES])
     for text, hinted in zip(texts.to_pylist(), hints, strict=True):
         spans = [
-            Span(rule.kind, *match.span(match.lastindex))
+            _matched(rule.kind, match)
             for rule, possible in zip(RULES, hinted, strict=True)
             if possible
             for match in rule.pattern.finditer(text)
@@ -215,6 +221,11 @@ def _apply_rules(texts: pa.Array) -> Iterator[tuple[str, list[Span]]]:
         yield text, sorted(spans, key=lambda span: span.start)
 
 
+def _matched(kind: str, match: re.Match) -> Span:
+    start, end = match.span(match.lastindex)
+    return Span(kind, start, end, lead=start - match.start())
+
+
 def _candidates(text: str, spans: list[Span], min_length: int) -> Iterator[re.Match]:
     """The long runs of credential characters that do not lie within one of the sorted ``spans``."""
     passed = covered_to = 0
