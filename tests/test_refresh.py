@@ -5,8 +5,9 @@ from collections import Counter
 import pytest
 
 from tests.rows import customer, order
-from tests.support import by_key, table, values
+from tests.support import assert_same_rows, by_key, table, values
 from tierline.operators.quality import QualityGateError
+from tierline.operators.versions import newest_of_snapshot, newest_versions
 from tierline.plans.refresh import FAILED, SKIPPED, SUCCEEDED, RefreshFailed, run_refresh
 from tierline.runtime import Retry
 from tierline.sources import tables
@@ -28,6 +29,30 @@ def unreachable(entity):
     raise ConnectionError(entity)
 
 
+def test_a_refresh_does_not_shuffle_rows_that_have_no_rival(warehouse, extract, monkeypatch):
+    plans, replace = {}, warehouse.replace
+
+    def recording_replace(name, rows):
+        plans[name] = rows._jdf.queryExecution().executedPlan().toString()
+        return replace(name, rows)
+
+    monkeypatch.setattr(warehouse, "replace", recording_replace)
+    run_refresh(warehouse, extract, stop_after="silver")
+    assert "hashpartitioning" not in plans[tables.JUDGED_CUSTOMERS] + plans[tables.JUDGED_ORDERS]
+    assert values(warehouse.read(tables.ORDERS), "order_id") == [1]
+
+
+@pytest.mark.parametrize(
+    ("repeated", "key_type"),
+    [([None, -1, 63, 2**63 - 1], "bigint"), ([None, 5], "string"), (range(0, 70_000, 64), "int")],
+)
+def test_repeated_keys_of_a_snapshot_keep_only_their_winner(spark, repeated, key_type):
+    first = [order(key, 1) for key in {*range(-200, 200), *repeated}]
+    rows = table(spark, "orders_raw", [*first, *[order(key, 2, day=1) for key in repeated]])
+    rows = rows.withColumn("order_id", rows.order_id.cast(key_type))
+    assert_same_rows(newest_of_snapshot(rows, ["order_id"]), newest_versions(rows, ["order_id"]))
+
+
 def test_a_closed_gate_logs_incidents_and_resuming_doubles_none(warehouse, extract):
     with pytest.raises(RefreshFailed, match="email_not_null, order_customer_exists") as failure:
         run_refresh(warehouse, extract, checked_layer="bronze")

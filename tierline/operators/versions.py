@@ -5,8 +5,10 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tierline.functions.rules import all_broken
+from tierline.scale.profile import find_blocks_with_repeats
 
 STAMP = "_ingested_at"
 SOURCE = "_source_system"
@@ -41,6 +43,22 @@ def newest_versions(rows: DataFrame, keys: Sequence[str], stamp: str = STAMP) ->
     return winners.select(*keys, "_winner.*").select(*rows.columns)
 
 
+def newest_of_snapshot(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same rows as ``newest_versions``, for a stored table in which few keys tend to repeat.
+
+    A pass over the keys finds those with rivals. The other rows win as they are, without being
+    sorted or shuffled. If the repeats are too many to list, all rows are compared.
+    """
+    is_number = len(keys) == 1 and isinstance(rows.schema[keys[0]].dataType, IntegralType)
+    number = F.coalesce(keys[0], F.lit(0)) if is_number else F.xxhash64(*keys)
+    blocked = rows.withColumn("_block", F.shiftright(number, 6))
+    contested = find_blocks_with_repeats(blocked, "_block", number.bitwiseAND(63))
+    if not contested.complete:
+        return newest_versions(rows, keys)
+    winners = newest_versions(blocked.where(contested.matches()).drop("_block"), keys)
+    return blocked.where(~contested.matches()).drop("_block").unionByName(winners)
+
+
 def split_at(rows: DataFrame, cutoff: datetime, stamp: str = STAMP) -> tuple[DataFrame, DataFrame]:
     """The rows stamped before ``cutoff``, and those stamped from then on."""
     return rows.where(F.col(stamp) < cutoff), rows.where(F.col(stamp) >= cutoff)

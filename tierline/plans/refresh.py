@@ -14,7 +14,7 @@ from tierline.operators import quality
 from tierline.operators.governance import DEFAULT_POLICY, Policy
 from tierline.operators.health import RiskSummary
 from tierline.operators.incidents import IncidentSummary
-from tierline.operators.versions import SOURCE, STAMP
+from tierline.operators.versions import SOURCE, STAMP, newest_of_snapshot
 from tierline.plans import stages
 from tierline.runtime import DEFAULT_RETRY, Retry
 from tierline.scale.joins import stack
@@ -127,7 +127,8 @@ def _steps(
     now = report.run_time
 
     def cleanse() -> None:
-        stages.publish_silver(warehouse, *map(warehouse.read, tables.BRONZE), now)
+        landed = map(warehouse.read, tables.BRONZE)
+        stages.publish_silver(warehouse, *landed, now, newest_of_snapshot)
         stages.publish_policy(warehouse, policy)
 
     def check_quality() -> None:

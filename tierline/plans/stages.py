@@ -4,6 +4,7 @@ Repeating a stage under the same run time leaves the tables as one run would.
 """
 
 import logging
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial
 
@@ -22,6 +23,9 @@ from tierline.sources.inputs import SCHEMAS, Extract
 from tierline.sources.jdbc import discreetly
 from tierline.sources.warehouse import Warehouse
 
+# Keeps the winning version of each key.
+Newest = Callable[[DataFrame, Sequence[str]], DataFrame]
+
 _SIDES = {
     tables.JUDGED_CUSTOMERS: (tables.CUSTOMERS, tables.CUSTOMERS_QUARANTINE),
     tables.JUDGED_ORDERS: (tables.ORDERS, tables.ORDERS_QUARANTINE),
@@ -60,21 +64,26 @@ def land_snapshots(
     concurrently(warehouse.spark, partial(land, "customers"), partial(land, "orders"))
 
 
-def publish_customers(warehouse: Warehouse, landed: DataFrame, run_time: datetime) -> None:
+def publish_customers(
+    warehouse: Warehouse, landed: DataFrame, run_time: datetime, newest: Newest = newest_versions
+) -> None:
     """Replace the clean and the quarantine table of the customers."""
-    newest = newest_versions(landed, ["customer_id"])
-    judged = cleansing.judge_remembering(newest, cleansing.judge_customers)
+    judged = cleansing.judge_remembering(newest(landed, ["customer_id"]), cleansing.judge_customers)
     _publish_judged(warehouse, tables.JUDGED_CUSTOMERS, judged, run_time)
 
 
 def publish_silver(
-    warehouse: Warehouse, landed_customers: DataFrame, landed_orders: DataFrame, run_time: datetime
+    warehouse: Warehouse,
+    landed_customers: DataFrame,
+    landed_orders: DataFrame,
+    run_time: datetime,
+    newest: Newest = newest_versions,
 ) -> None:
     """Replace all four silver tables. Orders are checked against the stored clean customers."""
-    publish_customers(warehouse, landed_customers, run_time)
+    publish_customers(warehouse, landed_customers, run_time, newest)
     buyers = warehouse.read(tables.CUSTOMERS)
     judge = partial(cleansing.judge_orders, clean_customers=buyers, profile=landed_orders)
-    judged = cleansing.judge_remembering(newest_versions(landed_orders, ["order_id"]), judge)
+    judged = cleansing.judge_remembering(newest(landed_orders, ["order_id"]), judge)
     _publish_judged(warehouse, tables.JUDGED_ORDERS, judged, run_time)
 
 
