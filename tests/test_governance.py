@@ -2,7 +2,7 @@ import pytest
 
 from tests.rows import customer
 from tests.support import table, values, write_inputs
-from tierline.operators.governance import DEFAULT_POLICY, Grant, Policy, review_accesses
+from tierline.operators.governance import DEFAULT_POLICY, GROUPS, Grant, Policy, review_accesses
 from tierline.plans.compliance import governed_customers
 from tierline.sources import tables
 
@@ -36,6 +36,15 @@ def test_the_policy_is_callable_from_sql(spark, groups, expected):
     assert tuple(result.first()) == expected
 
 
+@pytest.fixture
+def no_views_left_behind(spark):
+    """Temporary views would show in every later listing of tables in the shared session."""
+    yield
+    for group in GROUPS:
+        spark.catalog.dropTempView(f"customers_for_{group}")
+
+
+@pytest.mark.usefixtures("no_views_left_behind")
 def test_views_are_governed_and_the_stored_table_is_not(spark, warehouse, tmp_path):
     data_dir = write_inputs(tmp_path, customers_raw=[customer(1), customer(2, city=None)])
     governed_customers(spark, data_dir, warehouse)
