@@ -62,6 +62,22 @@ def warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse.scratch(spark)
 
 
+@pytest.fixture
+def written_plans(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[list[str]]:
+    """The plans of everything that the test writes, without those of the job runs beside it."""
+    plans, plain_write, context = [], ClassicDataFrame.write, spark.sparkContext
+
+    def recording_write(rows: DataFrame):
+        if context.getLocalProperty("tests.recording"):
+            plans.append(rows._jdf.queryExecution().sparkPlan().toString())
+        return plain_write.fget(rows)
+
+    monkeypatch.setattr(ClassicDataFrame, "write", property(recording_write))
+    context.setLocalProperty("tests.recording", "true")
+    yield plans
+    context.setLocalProperty("tests.recording", None)
+
+
 @pytest.fixture(scope="session")
 def data_root() -> str:
     """The folder that holds the sample data in three sizes."""

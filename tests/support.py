@@ -1,6 +1,7 @@
 """Building small tables, and comparing results with each other or with their SQL statement."""
 
 import math
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
@@ -57,6 +58,11 @@ def by_key(rows: DataFrame, key: str, *columns: str) -> dict:
     return dict(pairs)
 
 
+def scans_of(name: str, plans: Iterable[str]) -> int:
+    """How often the plans read files whose path has a match of the pattern ``name``."""
+    return len(re.findall(f"FileScan.*Location.*{name}", "\n".join(plans)))
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run a DuckDB statement over a folder of input tables."""
     with duckdb.connect() as database:

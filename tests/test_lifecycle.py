@@ -4,16 +4,32 @@ import pytest
 
 from tests import awkward
 from tests.rows import USERS, customer, new_customer, new_order, order, patch, request
-from tests.support import at, by_key, table, values, write_inputs
+from tests.support import at, by_key, scans_of, table, values, write_inputs
 from tests.test_sequential_writes import FIELDS, serve_one_by_one
 from tierline.operators.governance import Policy
-from tierline.plans import lifecycle, service, stages
+from tierline.plans import lifecycle, service, service_store, stages
 from tierline.plans.refresh import run_refresh
-from tierline.sources import tables
+from tierline.sources import live_table, tables
+from tierline.sources.inputs import read_inputs
 
 SERVICE = tables.SERVICE_CUSTOMERS, tables.SERVICE_ORDERS, tables.ACTION_LOG
 
 
+@pytest.fixture
+def serve(spark, warehouse, tmp_path_factory):
+    """Applies requests as one queue to a shop with customer 1 and order 7, and gives statuses."""
+
+    def apply(*sent: dict) -> dict:
+        shop = {"shop_customers": [customer(1)], "shop_orders": [order(7, 1)], "app_users": USERS}
+        folder = write_inputs(tmp_path_factory.mktemp("day"), api_backlog=sent, **shop)
+        queue, users = read_inputs(spark, folder, "api_backlog", "app_users")
+        seeds = service.starting_tables(spark, folder)
+        applied = service.apply_queue(warehouse, queue, users, seeds)
+        return by_key(applied, "request_id", "status_code")
+
+    return apply
+
+
 def test_the_bulk_jobs_build_on_each_other(spark, warehouse, tmp_path):
     def inputs(name, *queue):
         shop = {"shop_customers": [customer(1)], "shop_orders": [order(7, 1)]}
@@ -64,6 +80,63 @@ def test_an_interrupted_queue_is_finished_once(spark, warehouse, tmp_path, monke
     assert values(trail, "id") == [1, 2, 3, 4]
 
 
+def test_a_queue_and_a_log_that_is_due_are_worked_out_once(serve, written_plans, monkeypatch):
+    serve(new_customer(1, "new@example.com"), patch(2, 1, city="Goa"))
+    monkeypatch.setattr(live_table, "MAX_LOGGED_BATCHES", 1)
+    written_plans.clear()
+    assert serve(patch(3, 2, city="Pune"), new_order(4, 2)) == {3: 200, 4: 201}
+    assert scans_of("api_backlog", written_plans) == 1
+    assert sum("request_outcomes/" in plan for plan in written_plans) == 1
+    assert sum("customers__1_" in plan for plan in written_plans) == 1
+    assert sum("_block" in plan and "product_name" in plan for plan in written_plans) == 1
+
+
+def test_empty_queues_copies_nulls_and_vain_references(serve, warehouse):
+    signup, taken = new_customer(1, "new@example.com"), new_customer(2, "p1@example.com")
+    assert serve() == {}
+    assert serve(signup, signup, taken) == {1: 201, 2: 409}
+    refs = {11: 1, 12: 2, 13: 10, 14: 20, 15: 99, 16: 11}
+    sent = [
+        signup,
+        new_customer(10, "ten@example.com", customer_ref=1),
+        *[new_order(number, None) | {"customer_ref": ref} for number, ref in refs.items()],
+        patch(17, None, city="Goa"),
+        request(18, "POST", "orders"),
+        new_order(19, 1) | {"username": None},
+        new_customer(20, "late@example.com"),
+        request(21, "GET", "orders"),
+    ]
+    statuses = [201, 201, 400, 201, 400, 400, 400, 404, 422, 401, 201]
+    assert serve(*sent, *sent) == dict(enumerate(statuses, start=10))
+    assert serve(*sent) == {}
+    orders = warehouse.read(tables.SERVICE_ORDERS)
+    assert by_key(orders, "order_id", "customer_id") == {7: 1, 8: 2, 9: 3}
+
+
+def test_the_last_id_is_sought_only_from_a_recent_one_on(serve, warehouse, monkeypatch):
+    plans, last_id = [], service_store.last_id
+
+    def recording_last_id(rows, key):
+        if key == "order_id":
+            plans.append(rows._jdf.queryExecution().sparkPlan().toString())
+        return last_id(rows, key)
+
+    monkeypatch.setattr(service_store, "last_id", recording_last_id)
+    serve(new_order(1, 1))
+    serve(new_order(2, 1))
+    first, second = [plan for plan in plans if warehouse.catalog in plan]
+    assert "GreaterThanOrEqual(order_id,7)" in first and "GreaterThanOrEqual(order_id,8)" in second
+
+
+@pytest.mark.parametrize(("stored", "next_id"), [([50], 51), ([-5], -4), ([], 1)])
+def test_ids_continue_a_table_that_was_replaced(spark, serve, warehouse, stored, next_id):
+    serve(new_order(1, 1))
+    restored = table(spark, "shop_orders", [order(number, 1) for number in stored])
+    warehouse.replace(tables.SERVICE_ORDERS, restored)
+    serve(new_order(2, 1))
+    assert values(warehouse.read(tables.SERVICE_ORDERS), "order_id") == [*stored, next_id]
+
+
 @pytest.mark.parametrize("tables", ["sample", "awkward"])
 @pytest.mark.parametrize("job", ["cumulative_writes"])
 def test_the_backlog_ends_as_if_served_one_by_one(job_runs, tables, job):

cumulative_writes: work out each step of a write queue once

Symptom: Every queue went over the backlog, the stored outcomes and the service tables many times.
Evidence: Each screening and hot-key search redid the search for new writes and their references. All decisions were numbered twice, whole tables were scanned for their last id, and the customers' patch log was folded only after all reads. On the 0.01 GB input: 2,701,640 rows read, 23 MB shuffled.
Fix: Reuse what is already known. Store the new writes once, by kind; number only accepted inserts to settle references; seek last ids from the one last seeded or journalled; fold a due log first; seek hot keys in stored rows; narrow email holders before joining them.
Effect: at 1 GB of input CPU 1663 -> 1312 s, shuffle 2.81 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 8.49 -> 5.40 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 271 -> 211 MB; at 6 GB of input CPU 6295 -> 4361 s, shuffle 38.84 -> 24.43 GB, spill 0.00 -> 0.00 GB, read 57.68 -> 36.43 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1862 -> 1480 s, shuffle 2.80 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 8.72 -> 5.77 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 266 -> 211 MB.

@@ -58,9 +58,9 @@ def _starting_claims(claims: DataFrame, holdings: DataFrame) -> DataFrame:
     scattered starting times, so that the many holders of one email can be split between tasks.
     """
     movers = claims.select("owner", F.col("owner").alias("mover")).dropna().distinct()
-    holders = holdings.join(movers, "owner", "left").select("mover", "email").distinct()
-    wanted = lookup(holders, claims.select("email").distinct(), "email", "left_semi", holdings)
-    return wanted.select(
+    wanted = lookup(holdings, claims.select("email").distinct(), "email", "left_semi")
+    holders = wanted.join(movers, "owner", "left").select("mover", "email").distinct()
+    return holders.select(
         (F.lit(_DAWN) + F.pmod(F.xxhash64("mover"), F.lit(2**40))).alias("seq"),
         F.col("mover").alias("owner"),
         F.when(F.isnull("mover"), F.xxhash64("email")).alias("newcomer"),

@@ -104,10 +104,13 @@ def decide_in_sequence(screened: DataFrame, customers: DataFrame) -> DataFrame:
     return _settle(screened.join(granted, "request_id", "left"), outcome).drop("_won")
 
 
-def resolve_refs(requests: DataFrame, outcomes: DataFrame) -> DataFrame:
+def resolve_refs(
+    requests: DataFrame, outcomes: DataFrame, profile: DataFrame | None = None
+) -> DataFrame:
     """Replace each ``customer_ref`` to an insert that ``outcomes`` shows as accepted by the new id.
 
-    Any other reference stays, and stands in as ``customer_id`` for the field rules.
+    Any other reference stays, and stands in as ``customer_id`` for the field rules. Hot references
+    are sought in ``profile``, the stored rows that ``requests`` derive from, if it is given.
     """
     created = outcomes.where(F.isnotnull("new_customer_id")).select(
         F.col("request_id").alias("customer_ref"), F.col("new_customer_id").alias("_created")
@@ -117,7 +120,9 @@ def resolve_refs(requests: DataFrame, outcomes: DataFrame) -> DataFrame:
         "customer_id": F.coalesce("_created", "customer_ref", "customer_id"),
         "customer_ref": F.when(F.isnull("_created"), F.col("customer_ref")),
     }
-    found = lookup(requests.withColumn("customer_ref", ref), created, "customer_ref")
+    referring = requests.withColumn("customer_ref", ref)
+    profile = referring if profile is None else profile.withColumn("customer_ref", ref)
+    found = lookup(referring, created, "customer_ref", profile=profile)
     return found.withColumns(resolved).select(*requests.columns)
 
 

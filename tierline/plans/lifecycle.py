@@ -45,21 +45,22 @@ def cumulative_writes(
 
     later = [(F.col("received_at") >= cutoff).cast("int") for cutoff in cutoffs]
     concerned = F.when(writes.is_accepted(), F.coalesce("new_customer_id", "customer_id"))
+    stored = warehouse.read(tables.REQUEST_OUTCOMES).withColumn("customer_id", concerned)
     outcomes = (
-        warehouse.read(tables.REQUEST_OUTCOMES)
-        .join(backlog.select("request_id").distinct(), "request_id", "left_semi")
+        stored.join(backlog.select("request_id").distinct(), "request_id", "left_semi")
         .join(warehouse.read(tables.LOGGED_REQUESTS), "request_id", "left")
         .select(
             "request_id",
             sum(later, F.lit(1)).alias("queue_no"),
             "status_code",
-            concerned.alias("customer_id"),
+            "customer_id",
             F.col("new_order_id").alias("order_id"),
             F.col("event_id").alias("audit_id"),
         )
     )
     customers = warehouse.read(tables.SERVICE_CUSTOMERS)
-    return lookup(outcomes, customers, "customer_id").select(*outcomes.columns, *CUSTOMER_FIELDS)
+    found = lookup(outcomes, customers, "customer_id", profile=stored)
+    return found.select(*outcomes.columns, *CUSTOMER_FIELDS)
 
 
 def writes_to_dashboard(

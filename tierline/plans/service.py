@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tierline.operators import addresses, lookups, requests, writes
 from tierline.operators.lookups import PAGE_SIZE
 from tierline.plans.service_store import ServiceStore
-from tierline.runtime import concurrently, materialize
+from tierline.runtime import concurrently, materialize, materialize_by
 from tierline.scale.joins import stack
 from tierline.sources.inputs import read_input, read_inputs, read_optional_input
 from tierline.sources.tables import (
@@ -26,6 +26,7 @@ from tierline.sources.warehouse import Warehouse
 
 _QUEUE = "api_requests", "app_users"
 _OPERATIONAL = SERVICE_CUSTOMERS, SERVICE_ORDERS, ACTION_LOG
+_STATUS = "request_id", "method", "resource", "status_code"
 
 
 def authorize_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,25 +172,27 @@ def apply_queue(
     A ``customer_id`` finds the customers stored before this run. A ``customer_ref`` also finds one
     that an earlier request of this run has created.
     """
-    shown = "request_id", "method", "resource", "status_code"
     with ServiceStore.open(warehouse, seeds) as store:
-        queue = store.absent_from(REQUEST_OUTCOMES, queue.where(requests.is_write()))
+        submitted = queue.where(requests.is_write())
+        queue = store.absent_from(REQUEST_OUTCOMES, submitted)
         has_refs = "customer_ref" in queue.columns
         if has_refs:
-            queue = writes.resolve_refs(queue, store.outcomes())
+            queue = writes.resolve_refs(queue, store.outcomes(), profile=submitted)
+        queue = materialize_by(queue, "queue", "resource", "method")
         if warehouse.exists(LOGGED_REQUESTS) and queue.isEmpty():
-            return store.outcomes().limit(0).select(*shown)
+            return store.outcomes().limit(0).select(*_STATUS)
 
+        store.compact_customers()
         customers = store.read(SERVICE_CUSTOMERS)
         inserts, patches, new_orders = _screen_writes(queue, users, customers)
-        decided = stack(writes.decide_in_sequence(stack(inserts, patches), customers), new_orders)
+        customer_writes = writes.decide_in_sequence(stack(inserts, patches), customers)
         if has_refs:
-            with store.numbering(decided, [SERVICE_CUSTOMERS]) as numbered:
-                numbered = materialize(numbered, "decided")
-            decided = writes.refuse_unresolved(writes.resolve_refs(numbered, numbered))
+            decided = _follow_refs(store, materialize(customer_writes, "decided"), new_orders)
+        else:
+            decided = stack(customer_writes, new_orders)
         with store.numbering(decided, _OPERATIONAL) as numbered:
             applied = store.commit(numbered, [*_OPERATIONAL, LOGGED_REQUESTS, REQUEST_OUTCOMES])
-    return applied.select(*shown)
+    return applied.select(*_STATUS)
 
 
 def starting_tables(
@@ -204,6 +207,17 @@ def starting_tables(
     return {name: readers[name]() for name in names}
 
 
+def _follow_refs(store: ServiceStore, customer_writes: DataFrame, orders: DataFrame) -> DataFrame:
+    """All stored decisions of a run, with their references to its new customers settled.
+
+    Only accepted inserts use up customer ids, so only they are numbered for that.
+    """
+    accepted = customer_writes.where(requests.is_customer_insert() & writes.is_accepted())
+    with store.numbering(accepted.select(*_STATUS), [SERVICE_CUSTOMERS]) as numbered:
+        created = materialize(numbered, "created")
+    return writes.refuse_unresolved(writes.resolve_refs(stack(customer_writes, orders), created))
+
+
 def _screen_writes(queue: DataFrame, users: DataFrame, customers: DataFrame) -> list[DataFrame]:
     """The stored screened customer inserts, screened patches and decided order inserts."""
     return concurrently(

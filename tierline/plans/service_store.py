@@ -2,9 +2,9 @@
 
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
-from functools import partial
+from functools import cached_property, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tierline.operators import requests, writes
@@ -29,6 +29,12 @@ _KEYS = {
     tables.REQUEST_OUTCOMES: "request_id",
     tables.LOGGED_REQUESTS: "request_id",
 }
+# Each table that gets new ids, with the column of the journal that holds them.
+_NEW_IDS = {
+    tables.SERVICE_CUSTOMERS: "new_customer_id",
+    tables.SERVICE_ORDERS: "new_order_id",
+    tables.ACTION_LOG: "event_id",
+}
 _PENDING = "tierline.pending_tables"
 
 
@@ -41,6 +47,7 @@ class ServiceStore:
 
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
+        self._seeded_ids: dict[str, int | None] = {}
 
     @classmethod
     @contextmanager
@@ -52,7 +59,7 @@ class ServiceStore:
             store = cls(warehouse)
             if pending := warehouse.get_property(tables.WRITE_JOURNAL, _PENDING):
                 store._apply(warehouse.read(tables.WRITE_JOURNAL), pending.split(), resuming=True)
-            starts = [partial(warehouse.seed, *seed) for seed in (seeds or {}).items()]
+            starts = [partial(store._seed, *seed) for seed in (seeds or {}).items()]
             concurrently(warehouse.spark, *starts)
             yield store
 
@@ -70,6 +77,11 @@ class ServiceStore:
             return queue
         return _lacking(queue, self.read(name), "request_id")
 
+    def compact_customers(self) -> None:
+        """Fold the logged patches into the customers if that is due, before a run reads them."""
+        if self._warehouse.has_log(tables.SERVICE_CUSTOMERS):
+            self._live_customers().compact()
+
     @contextmanager
     def numbering(self, decided: DataFrame, names: Collection[str]) -> Iterator[DataFrame]:
         """Give the decisions, with ids that continue those of the tables ``names``."""
@@ -78,8 +90,9 @@ class ServiceStore:
             "last_order_id": tables.SERVICE_ORDERS,
             "last_event_id": tables.ACTION_LOG,
         }
+        recent = self._journalled_ids | self._seeded_ids
         finders = {
-            sequence: partial(last_id, self.read(name), _KEYS[name])
+            sequence: partial(_last_id, self.read(name), _KEYS[name], recent.get(name))
             for sequence, name in sequences.items()
             if name in names
         }
@@ -94,6 +107,23 @@ class ServiceStore:
         self._apply(journal, names, resuming=False)
         return journal
 
+    def _seed(self, name: str, rows: DataFrame) -> None:
+        """Start a missing table, and take its greatest id during the write."""
+        if not self._warehouse.exists(name):
+            observation = Observation()
+            self._warehouse.seed(name, rows.observe(observation, F.max(_KEYS[name]).alias("id")))
+            self._seeded_ids[name] = observation.get["id"]
+
+    @cached_property
+    def _journalled_ids(self) -> dict[str, int | None]:
+        """By table, the greatest id that the journal of the previous run gave out."""
+        journal = self._warehouse.read_or_empty(tables.WRITE_JOURNAL, "request_id bigint")
+        given = {name: column for name, column in _NEW_IDS.items() if column in journal.columns}
+        return dict(zip(given, journal.agg(*map(F.max, given.values())).first())) if given else {}
+
+    def _live_customers(self) -> LiveTable:
+        return LiveTable(self._warehouse, tables.SERVICE_CUSTOMERS, ["customer_id"])
+
     def _apply(self, journal: DataFrame, names: Collection[str], resuming: bool) -> None:
         def extend(name: str) -> None:
             if name == tables.SERVICE_CUSTOMERS and "sent" in journal.columns:
@@ -110,8 +140,7 @@ class ServiceStore:
         patches = journal.where(requests.is_customer_patch() & writes.is_accepted())
         ids = patches.select("customer_id").distinct()
         addressed = self.read(tables.SERVICE_CUSTOMERS).join(ids, "customer_id", "left_semi")
-        table = LiveTable(self._warehouse, tables.SERVICE_CUSTOMERS, ["customer_id"])
-        table.merge(writes.apply_patches(addressed, patches))
+        self._live_customers().merge(writes.apply_patches(addressed, patches))
 
 
 def _additions(name: str, journal: DataFrame) -> DataFrame | None:
@@ -133,6 +162,13 @@ def _additions(name: str, journal: DataFrame) -> DataFrame | None:
     return stack(journal, layout).select(*layout.columns)
 
 
+def _last_id(rows: DataFrame, key: str, recent: int | None) -> int:
+    """The greatest id. If any reaches ``recent``, the files of lower ids are skipped unread."""
+    if recent is not None and (found := last_id(rows.where(F.col(key) >= recent), key)):
+        return found
+    return last_id(rows, key)
+
+
 def _lacking(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """The rows whose key isn't stored. Keys grow with time, so older files are skipped unread."""
     (least,) = rows.agg(F.min(key)).first()

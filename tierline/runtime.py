@@ -56,6 +56,16 @@ def materialize_measuring(rows: DataFrame, label: str, measure: Column) -> tuple
     return stored, observation.get["value"]
 
 
+def materialize_by(rows: DataFrame, label: str, *columns: str) -> DataFrame:
+    """Like ``materialize``, in one folder per value of ``columns``, which should have few values.
+
+    A filter on those columns then reads only the rows that it keeps.
+    """
+    path = scratch_path(rows.sparkSession, label)
+    rows.write.partitionBy(*columns).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute ``rows`` once for several actions. Lost blocks are rebuilt from the lineage."""

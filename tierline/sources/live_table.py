@@ -44,6 +44,11 @@ class LiveTable:
         self.fold_if_due(batch_id)
         self.upsert(changes, batch_id, keep)
 
+    def compact(self) -> None:
+        """Fold the log now if the next merge would, so that the reads until then are spared it."""
+        if logged := self._warehouse.stored_batches(self._log):
+            self.fold_if_due(logged[-1] + 1)
+
     def fold_if_due(self, batch_id: int) -> None:
         """Fold earlier batches into the snapshot. Call it first in a batch, before any read."""
         logged = [n for n in self._warehouse.stored_batches(self._log) if n < batch_id]

@@ -99,6 +99,10 @@ class Warehouse:
             # The folder is new, so that files of a forgotten table are neither read nor replaced.
             self._create_empty(name, schema, f"{self._home(name)}/{uuid4().hex}", batched)
 
+    def has_log(self, name: str) -> bool:
+        """Whether ``ensure_log`` has given the table's current snapshot a log."""
+        return self.exists(self.storage(name) + _LOG_SUFFIX)
+
     def ensure_log(self, name: str, schema: StructType) -> str:
         """The name of a table of batches that lasts as long as the current snapshot of ``name``."""
         snapshot = self.storage(name)
