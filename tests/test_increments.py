@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from tests import awkward
 from tests.rows import customer, order
-from tests.support import assert_same_rows, at, by_key, table, values
+from tests.support import assert_same_rows, at, by_key, scans_of, table, values
 from tierline.operators import cleansing, marts
 from tierline.operators.versions import split_at
 from tierline.plans import increments, stages
 from tierline.sources import live_table, tables
 from tierline.sources.inputs import read_landed
+from tierline.sources.warehouse import Warehouse
 
 
 @pytest.fixture
@@ -48,6 +49,40 @@ def test_merges_equal_a_rebuild_and_a_repeat_changes_nothing(warehouse, landed,
     assert_rebuilt(warehouse, *landed)
 
 
+def test_a_merge_reads_the_orders_once_and_its_repeat_rewrites_no_table(
+    warehouse, increment, written_plans, monkeypatch
+):
+    def merged_files() -> set[str]:
+        increments.merge_increment(warehouse, *increment)
+        return {path for name in merged for path in warehouse.read(name).inputFiles()}
+
+    merged = tables.SILVER + tables.MARTS
+    monkeypatch.setattr(live_table, "MAX_LOGGED_BATCHES", 1)
+    stages.publish_marts(warehouse, at(1))
+    written_plans.clear()
+    files = merged_files()
+    assert scans_of("judged_orders", written_plans) == 1
+    assert merged_files() == files
+
+
+def test_null_ids_copies_and_empty_increments_equal_a_rebuild(strained_spark):
+    def landed(customers, orders):
+        rows = {"customers_raw": customers, "orders_raw": orders}
+        return [table(strained_spark, name, versions) for name, versions in rows.items()]
+
+    customers = [customer(1), customer(2, email=None), customer(3), customer(None, name=None)]
+    orders = [order(None, 1, "7"), order(1, 1), order(2, None), order(3, 3, order_date=None)]
+    orders += [order(4, 2, None), *[order(number, 2) for number in range(5, 10)]]
+    # All rows land again. Order 5 is corrected just as its buyer, a hot key, is repaired.
+    later = [*customers, customer(2, day=1)], [*orders, order(5, 2, "4", day=1), order(10, 1)] * 2
+    warehouse = Warehouse.scratch(strained_spark)
+    stages.publish_silver(warehouse, *landed(customers, orders), at(1))
+    stages.publish_marts(warehouse, at(1))
+    increments.merge_increment(warehouse, *landed([], []))
+    increments.merge_increment(warehouse, *landed(*later))
+    assert_rebuilt(warehouse, *landed(*later))
+
+
 @pytest.mark.parametrize("doomed", [tables.JUDGED_ORDERS, tables.CITY_REVENUE])
 def test_an_interrupted_merge_loses_and_doubles_nothing(
     warehouse, landed, increment, monkeypatch, doomed

incremental_marts: go over stored rows only for what a merge changes

Symptom: A merge read the stored orders four times, and a repeat that changed nothing cost more than the first.
Evidence: Affected orders came from three scans, and hot buyers from a fourth. Mart postings read the change set twice, unchanged rows included. Empty change sets folded the logs, rewriting three tables. On the 0.04 GB input: 25,105,642 rows read, 852 MB shuffled.
Fix: Find the affected orders in one pass and seek hot buyers among them and the increment. Post only rows that differ, in one pass, and leave a table alone when its change set is empty.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1391 -> 1051 s, shuffle 5.29 -> 4.78 GB, spill 0.00 -> 0.00 GB, read 3.62 -> 2.51 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 638 -> 342 MB; at 6 GB of input CPU 5447 -> 3986 s, shuffle 62.25 -> 48.07 GB, spill 0.00 -> 0.00 GB, read 24.58 -> 16.18 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 638 -> 537 MB; with hot keys, at 1 GB of input CPU 1651 -> 1275 s, shuffle 5.05 -> 4.57 GB, spill 0.00 -> 0.00 GB, read 3.55 -> 2.46 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 638 -> 342 MB.

@@ -15,6 +15,7 @@ from tierline.functions.totals import sum_counts, sum_money
 from tierline.operators import cleansing, marts
 from tierline.operators.cleansing import QUARANTINED_AT, REASON, VALID
 from tierline.operators.versions import compare_snapshots, version_order
+from tierline.runtime import materialize
 from tierline.scale.joins import having_keys, lacking_keys, lookup, stack
 
 ABSENT = "absent"
@@ -37,15 +38,9 @@ def order_changes(
     The order without an id is always part of it, because averages count that order and the marts'
     order counts don't. ``clean_customers`` are those before ``changed_customers`` is applied.
     """
-    was_clean, is_clean = F.col("previous_outcome") == VALID, F.isnull(REASON)
-    turned = changed_customers.where(was_clean != is_clean).select("customer_id")
-    rivals = stack(
-        stored.join(increment.select("order_id").distinct(), "order_id", "left_semi"),
-        lookup(stored.where(cleansing.is_sound_order()), turned, "customer_id", "left_semi"),
-        stored.where(F.isnull("order_id")),
-    )
+    rivals = materialize(_affected_orders(stored, increment, changed_customers), "rivals")
     buyers = _after(clean_customers, changed_customers)
-    profile = stack(stored.select("customer_id"), increment.select("customer_id"))
+    profile = stack(rivals.select("customer_id"), increment.select("customer_id"))
     return _contest(
         rivals, increment, "order_id", lambda rows: cleansing.judge_orders(rows, buyers, profile)
     )
@@ -59,7 +54,8 @@ def customer_sales_changes(
 ) -> DataFrame:
     """How two change sets alter the customer mart, in the form of ``compare_snapshots``."""
     postings = _postings(changed_orders)
-    buyers = stack(postings, changed_customers).select("customer_id").dropna().distinct()
+    causes = stack(postings, changed_customers.where("differs"))
+    buyers = causes.select("customer_id").dropna().distinct()
     before = mart.join(buyers, "customer_id", "left_semi")
     orders = F.sum("order_count") + F.count_if("adds_order_without_id")
     totals = (
@@ -93,6 +89,20 @@ def daily_revenue_changes(mart: DataFrame, changed_orders: DataFrame) -> DataFra
     return _moved(mart, _postings(changed_orders), "order_date")
 
 
+def _affected_orders(
+    stored: DataFrame, increment: DataFrame, changed_customers: DataFrame
+) -> DataFrame:
+    """The stored orders that belong in the change set, found in one pass."""
+    was_clean, is_clean = F.col("previous_outcome") == VALID, F.isnull(REASON)
+    turned = changed_customers.where(was_clean != is_clean).select("customer_id")
+    landed = increment.select("order_id").distinct()
+    marked = lookup(stored, turned.withColumn("_turned", F.lit(True)), "customer_id")
+    marked = marked.join(landed.withColumn("_landed", F.lit(True)), "order_id", "left")
+    follows_buyer = F.col("_turned") & cleansing.is_sound_order()
+    affected = F.col("_landed") | follows_buyer | F.isnull("order_id")
+    return marked.where(affected).select(*stored.columns)
+
+
 def _contest(
     rivals: DataFrame, increment: DataFrame, key: str, judge: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
@@ -121,15 +131,20 @@ def _contest(
 
 def _after(clean_customers: DataFrame, changed_customers: DataFrame) -> DataFrame:
     """The clean customers once their change set is applied."""
-    untouched = lacking_keys(clean_customers, changed_customers, ["customer_id"])
-    return untouched.unionByName(cleansing.accepted(changed_customers).select(*untouched.columns))
+    differing = changed_customers.where("differs")
+    untouched = lacking_keys(clean_customers, differing, ["customer_id"])
+    return untouched.unionByName(cleansing.accepted(differing).select(*untouched.columns))
 
 
 def _postings(changed_orders: DataFrame) -> DataFrame:
-    """What each clean new row adds to the marts, and each clean previous row takes back."""
+    """What each clean new row adds to the marts, and each clean previous row takes back.
+
+    An unchanged order would cancel itself and is left out, except for the one without an id.
+    """
 
-    def posted(is_clean: Column, row: str, sign: int) -> DataFrame:
-        return changed_orders.where(is_clean).select(
+    def posted(is_clean: Column, row: str, sign: int) -> Column:
+        return F.struct(
+            is_clean.alias("is_clean"),
             f"{row}customer_id",
             f"{row}order_date",
             (sign * F.col(f"{row}amount")).alias("revenue"),
@@ -138,7 +153,9 @@ def _postings(changed_orders: DataFrame) -> DataFrame:
         )
 
     was_clean = F.col("previous_outcome") == VALID
-    return stack(posted(F.isnull(REASON), "", 1), posted(was_clean, "previous.", -1))
+    both = F.array(posted(F.isnull(REASON), "", 1), posted(was_clean, "previous.", -1))
+    counted = changed_orders.where("differs OR order_id IS NULL")
+    return counted.select(F.inline(both)).where("is_clean").drop("is_clean")
 
 
 def _moved(mart: DataFrame, postings: DataFrame, key: str) -> DataFrame:

@@ -110,12 +110,15 @@ def _apply_pending_changes(warehouse: Warehouse, stop_after: str | None = None)
 def _apply_changes(warehouse: Warehouse, target: str) -> None:
     """Change sets hold whole new rows and not differences, so applying one twice does no harm."""
     key, source = _TARGETS[target]
-    table, changes = LiveTable(warehouse, target, [key]), warehouse.read(source)
+    changes = warehouse.read(source)
     if target in tables.MARTS:
         rows = marts.with_build_time(changes.select(key, "change_type", "new.*"), utc_now())
-        table.merge(rows, keep=F.col("change_type") != "delete")
+        keep = F.col("change_type") != "delete"
     else:
-        table.merge(cleansing.with_quarantine_time(changes.where("differs"), utc_now()))
+        rows, keep = cleansing.with_quarantine_time(changes.where("differs"), utc_now()), None
+    # Even a merge of no rows could fold the log, which rewrites the whole table.
+    if not rows.isEmpty():
+        LiveTable(warehouse, target, [key]).merge(rows, keep)
 
 
 def merge_customer_increment(
