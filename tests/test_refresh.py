@@ -4,10 +4,11 @@ from collections import Counter
 
 import pytest
 
-from tests.rows import customer, order
-from tests.support import assert_same_rows, by_key, table, values
+from tests.rows import audits, customer, order
+from tests.support import assert_same_rows, at, by_key, scans_of, table, values
 from tierline.operators.quality import QualityGateError
 from tierline.operators.versions import newest_of_snapshot, newest_versions
+from tierline.plans import stages
 from tierline.plans.refresh import FAILED, SKIPPED, SUCCEEDED, RefreshFailed, run_refresh
 from tierline.runtime import Retry
 from tierline.sources import tables
@@ -53,6 +54,37 @@ def test_repeated_keys_of_a_snapshot_keep_only_their_winner(spark, repeated, key
     assert_same_rows(newest_of_snapshot(rows, ["order_id"]), newest_versions(rows, ["order_id"]))
 
 
+def audited_silver(warehouse) -> list[int]:
+    stages.record_row_counts(warehouse, at(1))
+    counts = by_key(warehouse.read(tables.AUDIT_LOG), "table_name", "row_count")
+    assert counts.keys() == {*tables.AUDITED}
+    return [counts[name] for name in tables.SILVER]
+
+
+def test_the_audit_counts_clean_and_quarantined_rows_in_one_scan(spark, warehouse, written_plans):
+    customers = [customer(1), customer(1), customer(2, email=None), customer(None)]
+    landed = table(spark, "customers_raw", customers), table(spark, "orders_raw", [])
+    stages.publish_silver(warehouse, *landed, at(1))
+    written_plans.clear()
+    assert audited_silver(warehouse) == [1, 2, 0, 0]
+    assert scans_of("judged_customers", written_plans) == 1
+    assert scans_of("judged_orders", written_plans) == 1
+
+
+def test_the_audit_sees_a_silver_table_that_is_missing_or_stands_alone(spark, warehouse, extract):
+    run_refresh(warehouse, extract, stop_after="silver")
+    warehouse.replace(tables.CUSTOMERS, spark.range(5))
+    spark.sql(f"DROP VIEW {warehouse.sql_name(tables.ORDERS_QUARANTINE)}")
+    assert audited_silver(warehouse) == [5, 1, 1, -1]
+
+
+def test_an_audit_that_recorded_one_side_adds_only_the_other(spark, warehouse, extract):
+    run_refresh(warehouse, extract, stop_after="silver")
+    (begun,) = audits([7], tables.ORDERS, warehouse.catalog)
+    warehouse.append(tables.AUDIT_LOG, table(spark, "count_history", [begun | {"audit_ts": at(1)}]))
+    assert audited_silver(warehouse) == [1, 1, 7, 1]
+
+
 def test_a_closed_gate_logs_incidents_and_resuming_doubles_none(warehouse, extract):
     with pytest.raises(RefreshFailed, match="email_not_null, order_customer_exists") as failure:
         run_refresh(warehouse, extract, checked_layer="bronze")
